@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specloom.jobs import outputs
 from specloom.jobs.outputs import output_folder
-from specloom.plans import candidates, catalog, sketches
+from specloom.plans import candidates, catalog, relevance, sketches
 from specloom.rules import DEFAULT_RULES, MatchRules
 from specloom.sources.formats import write_json
 from specloom.sources.tables import read_table
@@ -42,6 +42,16 @@ def candidates_from_responses(
     return records
 
 
+def hub_relevance_search(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """Search the catalog as loosely as the hub does, so that a row links even if no id contains all its terms.
+
+    Typos are corrected, and punctuation, decorations and the provider need not occur in the id. The
+    looseness is tuned on the hub's recorded hits. Returns candidate records with their ``hf_repo_id``.
+    """
+    rows, hits = read_table(spark, data_dir, "model_rows"), read_table(spark, data_dir, "search_hits")
+    return relevance.relevant_candidates(rows, read_table(spark, data_dir, "hub_catalog", spread=True), hits, rules)
+
+
 def parse_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the hub's landed search answers into one typed row per hit. Failed and cut-off ones give none."""
     return candidates.flatten_search_answers(read_table(spark, data_dir, "search_responses", spread=True))

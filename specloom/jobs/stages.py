@@ -15,7 +15,7 @@ from specloom.jobs.outputs import open_metrics_cache, output_folder
 from specloom.operators.frames import coerce_numeric
 from specloom.plans.candidates import generate_candidates
 from specloom.plans.incremental import MetricsCache
-from specloom.plans.linking import integrate, link_candidate_records
+from specloom.plans.linking import integrate, with_link
 from specloom.plans.report import write_report
 from specloom.plans.repos import roll_up
 from specloom.rules import DEFAULT_RULES, MatchRules
@@ -96,7 +96,7 @@ class Study:
 
     def link(self) -> DataFrame:
         records = read_json(self.spark, self._path(outputs.CANDIDATES), schema.CANDIDATE_RECORD)
-        return self._write_csv(link_candidate_records(records, self.rules), outputs.MAPPING)
+        return self._write_csv(with_link(records, self.rules).select(*schema.MAPPING), outputs.MAPPING)
 
     def metrics(self) -> DataFrame:
         mapping = self._read_csv(outputs.MAPPING, schema.MAPPING)

@@ -24,6 +24,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Spark copies a plain column's expression into later filters and lambdas, and evaluates every copy.
+    It does not look behind a generator.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def strip_headers(df: DataFrame) -> DataFrame:
     """Remove white space and a byte-order mark from the ends of the column names."""
     return df.toDF(*[name.removeprefix("﻿").strip(WHITE_SPACE) for name in df.columns])

@@ -6,11 +6,11 @@ piece that the fewest other searches have, which keeps the checks per text few a
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specloom.operators.frames import with_computed
 from specloom.operators.skew import lookup, max_broadcast_bytes, total_bytes
 from specloom.workspace import materialize
 
@@ -34,19 +34,15 @@ def match_all_terms(searches: DataFrame, documents: DataFrame, text: str) -> Dat
 
     lowered = documents.withColumn("_text", F.lower(text))
     is_small = F.length("_piece").isin(small)
-    pairs = [_text_pieces(lowered, small).join(F.broadcast(anchored.where(is_small)), "_piece")]
+    pairs = _text_pieces(lowered, small).join(F.broadcast(anchored.where(is_small)), "_piece")
     if large:
-        pairs.append(lookup(_text_pieces(lowered, large), anchored.where(~is_small), ["_piece"], ["_text"], "inner"))
+        shuffled = lookup(_text_pieces(lowered, large), anchored.where(~is_small), ["_piece"], ["_text"], "inner")
+        pairs = pairs.unionByName(shuffled)
 
     is_first_occurrence = F.position("_piece", "_text") == F.col("_start")
     has_every_term = F.forall(F.split("terms", " "), lambda term: F.contains("_text", term))
-    checked = [found.select("terms", *documents.columns, _keep_if(is_first_occurrence & has_every_term)) for found in pairs]
-    return reduce(DataFrame.unionByName, checked).drop("_kept")
-
-
-def _keep_if(condition: Column) -> Column:
-    """A filter that stays above the join, whose generated code a higher-order function would switch off."""
-    return F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")
+    checked = with_computed(pairs, _is_match=is_first_occurrence & has_every_term)
+    return checked.where("_is_match").select("terms", *documents.columns)
 
 
 def _choose_anchors(searches: DataFrame) -> DataFrame:

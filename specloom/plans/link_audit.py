@@ -47,8 +47,7 @@ def funnel(
 def margins(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """For each row with a choice of repositories: the winner, the runner-up and what decided between them."""
     contested = attach_candidates(rows, hits.where(F.size("hits") > 1), rules, "inner")
-    # Behind a generator the hits are ranked once, and not again for the filter below.
-    ranked = contested.select(ROW_ID, F.explode_outer(F.array(F.sort_array("eligible", asc=False))).alias("ranked"))
+    ranked = contested.select(ROW_ID, F.sort_array("eligible", asc=False).alias("ranked"))
     winner = F.get("ranked", 0)
     pairs = ranked.select(
         ROW_ID,

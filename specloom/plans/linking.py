@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from specloom.functions.matching import best_candidate, eligible_hits, is_excluded, name_token, namespace_prefixes
 from specloom.functions.numbers import finite
-from specloom.operators.frames import drop_blank_keys, nans_to_null
+from specloom.operators.frames import drop_blank_keys, nans_to_null, with_computed
 from specloom.operators.skew import lookup
 from specloom.plans.candidates import MODEL_KEY, candidates_per_model
 from specloom.plans.metrics import keep_usable_metrics, refresh_cache
@@ -21,18 +21,17 @@ def attach_candidates(rows: DataFrame, hits: DataFrame, rules: MatchRules, how:
 
 
 def _with_rules(models: DataFrame, rules: MatchRules) -> DataFrame:
-    return models.withColumns(
-        {
-            "is_closed": is_excluded("provider", rules),
-            "prefixes": namespace_prefixes("provider", rules),
-            "token": name_token("model_name", rules),
-        }
+    return with_computed(
+        models,
+        is_closed=is_excluded("provider", rules),
+        prefixes=namespace_prefixes("provider", rules),
+        token=name_token("model_name", rules),
     )
 
 
 def _with_eligible(models: DataFrame, hits: str) -> DataFrame:
     eligible = F.when(~F.col("is_closed"), eligible_hits(F.col(hits), F.col("prefixes"), F.col("token")))
-    return models.withColumn("eligible", eligible).drop("prefixes", "token")
+    return with_computed(models, eligible=eligible).drop("prefixes", "token")
 
 
 def link_records(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
@@ -40,10 +39,10 @@ def link_records(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_R
     return attach_candidates(rows, hits, rules).select(*ROW_IDENTITY, best_candidate("eligible").alias(REPO_ID))
 
 
-def link_candidate_records(records: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
-    """The mapping table of candidate records, which carry their own name and provider and so need no join."""
+def with_link(records: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """Add the link to records that carry their own name, provider and ``candidates``, and so need no join."""
     screened = _with_eligible(_with_rules(records, rules), "candidates")
-    return screened.select(*ROW_IDENTITY, best_candidate("eligible").alias(REPO_ID))
+    return screened.select(*records.columns, best_candidate("eligible").alias(REPO_ID))
 
 
 def integrate(rows: DataFrame, mapping: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -81,8 +80,7 @@ def summarize_linked_providers(
         partials |= {f"sum_{name}": F.sum(value), f"count_{name}": F.count(value)}
     models = rows.groupBy(*MODEL_KEY).agg(*[aggregate.alias(name) for name, aggregate in partials.items()])
 
-    screened = _with_eligible(candidates_per_model(_with_rules(models, rules), catalog, rules), "candidates")
-    links = materialize(screened.select(*MODEL_KEY, *partials, best_candidate("eligible").alias(REPO_ID)))
+    links = materialize(with_link(candidates_per_model(models, catalog, rules), rules).drop("query", "candidates"))
     usable = keep_usable_metrics(refresh_cache(cache, links, responses))
     kept = lookup(links, usable, [REPO_ID], MODEL_KEY, "left_semi")
     means = [F.try_divide(F.sum(f"sum_{n}"), F.sum(f"count_{n}")).alias(f"avg_{n}") for n in SUMMARY_MEASURES]

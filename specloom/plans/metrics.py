@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from specloom.functions.hub_answers import HTTP_OK, STATUS_OK, parse_counts, parse_status
 from specloom.functions.text import non_blank
+from specloom.operators.frames import with_computed
 from specloom.operators.ordering import max_before, min_before, with_running
 from specloom.operators.skew import HotKeys
 from specloom.schema import METRICS, POPULARITY, REPO_ID, ROW_ID
@@ -21,8 +22,7 @@ def answer_order() -> Column:
 def parse_metrics(responses: DataFrame) -> DataFrame:
     """Replace ``status_code`` and ``body`` with the status, the three counts and ``is_malformed``."""
     code = F.col("status_code")
-    # Behind a generator the body is parsed once; a plain column would be parsed again for each later filter.
-    parsed = responses.withColumn("_counts", F.explode_outer(F.array(parse_counts(code, F.col("body")))))
+    parsed = with_computed(responses, _counts=parse_counts(code, F.col("body")))
     return parsed.withColumns(
         {
             "hf_status": parse_status(code),

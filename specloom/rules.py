@@ -1,5 +1,6 @@
 """The rules that decide which repositories a model row may be linked to."""
 
+import json
 from dataclasses import dataclass
 
 
@@ -28,5 +29,15 @@ class MatchRules:
         if self.hit_limit < 1:
             raise ValueError(f"hit_limit must be positive, not {self.hit_limit}")
 
+    @classmethod
+    def from_json(cls, text: str) -> "MatchRules":
+        """Read an object with any of the four fields, in which ``namespaces`` maps each word to its prefixes."""
+        fields = json.loads(text)
+        if "closed_providers" in fields:
+            fields["closed_providers"] = tuple(fields["closed_providers"])
+        if "namespaces" in fields:
+            fields["namespaces"] = tuple((word, tuple(prefixes)) for word, prefixes in fields["namespaces"].items())
+        return cls(**fields)
+
 
 DEFAULT_RULES = MatchRules()

@@ -3,10 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from specloom.operators.skew import lookup
 from specloom.sources.files import require_path
+from specloom.sources.tables import read_table_or_empty, table_path
 from specloom.workspace import materialize
 
 
+def land_files(spark: SparkSession, path: str, kind: str, data_dir: str) -> None:
+    """Append ``sheets``, ``candidates`` or ``metrics`` files to their input table, except those it already has."""
+    table = "sheet_lines" if kind == "sheets" else "keyed_files"
+    files = read_sheet_lines(spark, path) if kind == "sheets" else read_keyed_files(spark, path, kind)
+    landed = read_table_or_empty(spark, data_dir, table).select("file_name").distinct()
+    unseen = lookup(files, landed, ["file_name"], spread_by=files.columns, how="left_anti")
+    unseen.write.mode("append").parquet(table_path(data_dir, table))
+
+
 def read_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``sheet_lines`` table of the UTF-8 CSV files at a path, folder or glob pattern.
 
