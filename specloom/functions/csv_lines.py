@@ -7,6 +7,8 @@ sheets need the opposite on both counts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from specloom.schema import quoted
+
 # Cell texts that stand for a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>")
 
@@ -15,6 +17,11 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
+def unless_missing(name: str) -> Column:
+    """The named text column, or null where it is a missing mark."""
+    return F.expr(f"if({quoted(name)} IN {MISSING_MARKS}, NULL, {quoted(name)})")
+
+
 def split_fields(line: Column) -> Column:
     """The line's unquoted fields, or null if its quoting is broken."""
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))

@@ -17,7 +17,7 @@ def is_excluded(provider: Column | str, rules: MatchRules) -> Column:
 
 def namespace_prefixes(provider: Column | str, rules: MatchRules) -> Column:
     """The id prefixes of the first rule whose word occurs in the provider; empty if none does."""
-    name = normalize_text(provider)
+    name = F.lower(provider)
     matches = [F.when(name.contains(word), F.lit(list(prefixes))) for word, prefixes in rules.namespaces]
     return F.coalesce(*matches, F.array().cast("array<string>"))
 
@@ -41,7 +41,7 @@ def has_allowed_prefix(repo_id: Column, prefixes: Column) -> Column:
 
 def contains_token(repo_id: Column, token: Column) -> Column:
     """Whether the id holds the token in any case, even inside a longer word. An empty token always does."""
-    return F.lower(repo_id).contains(token)
+    return (token == "") | F.lower(repo_id).contains(token)
 
 
 def popularity_key(hit: Column) -> list[Column]:

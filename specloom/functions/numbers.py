@@ -1,4 +1,4 @@
-"""Reading and screening numbers. These are applied to many columns at once, so they take column names."""
+"""Reading, screening and bucketing numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,39 +22,33 @@ def nan_to_null(name: str) -> Column:
     return F.expr(f"if(isnan({quoted(name)}), NULL, {quoted(name)})")
 
 
-def is_number(name: str) -> Column:
+def is_number(text: Column) -> Column:
     """Whether the text is a plain decimal number. Spark's cast would also accept ``1d`` and ``0x1p3``."""
-    return F.rlike(quoted(name), F.lit(_NUMBER))
+    return text.rlike(_NUMBER)
 
 
-def is_whole_number(name: str) -> Column:
-    """Whether the text is a number with a whole value, such as ``12.0`` or ``1e3``."""
-    return F.expr(_is_whole(quoted(name)))
+def is_whole(number: Column) -> Column:
+    """Whether a text that ``is_number`` has a whole value, such as ``12.0`` or ``1e3``.
 
+    This is decided on the digits, since a double cannot tell ``1.00000000000000000001`` from 1.
+    """
+    decimals = F.length(F.regexp_extract(number, r"\.(\d*[1-9])", 1))
+    final_zeros = F.length(F.regexp_extract(number, r"\A\s*[+-]?\d*[1-9](0*)", 1))
+    exponent = F.regexp_extract(number, r"[eE]([+-]?\d+)", 1).try_cast("double")
+    shifts_far_enough = exponent >= F.when(decimals > 0, decimals).otherwise(-final_zeros)
+    has_exponent = number.contains("e") | number.contains("E")
+    return F.when(has_exponent, number.rlike(_ZERO) | shifts_far_enough).otherwise(decimals == 0)
 
-def parse_double(name: str) -> Column:
+
+def parse_double(text: Column) -> Column:
     """The text as a double, or null unless it is a decimal number or an infinity."""
-    text = quoted(name)
-    return F.expr(f"if({text} RLIKE r'{_NUMBER_OR_INFINITY}', try_cast({text} AS double), NULL)")
+    return F.when(text.rlike(_NUMBER_OR_INFINITY), text.try_cast("double"))
 
 
-def parse_long(name: str) -> Column:
+def parse_long(text: Column) -> Column:
     """The text as a bigint with all its digits, or null unless it is whole and fits 64 bits."""
-    text = quoted(name)
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint)
-             WHEN {_is_whole(text)}
-             THEN if({text} RLIKE r'{_ZERO}', 0, try_cast(try_cast({text} AS decimal(20)) AS bigint)) END
-    """)
-
-
-def _is_whole(text: str) -> str:
-    """Decided on the digits, since a double cannot tell ``1.00000000000000000001`` from 1."""
-    decimals = rf"length(regexp_extract({text}, r'\.(\d*[1-9])'))"
-    final_zeros = rf"length(regexp_extract({text}, r'\A\s*[+-]?\d*[1-9](0*)'))"
-    exponent = rf"coalesce(try_cast(regexp_extract({text}, r'[eE]([+-]?\d+)') AS double), 0)"
-    places_needed = f"if({decimals} > 0, {decimals}, -{final_zeros})"
-    return f"({text} RLIKE r'{_NUMBER}' AND ({text} RLIKE r'{_ZERO}' OR {exponent} >= {places_needed}))"
+    exact = F.when(text.rlike(_ZERO), 0).otherwise(text.try_cast("decimal(20)").try_cast("bigint"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(is_number(text) & is_whole(text), exact)
 
 
 def power_of_two_floor(name: str) -> Column:

@@ -9,7 +9,7 @@ from specloom.operators import quality
 from specloom.plans import link_audit, row_quality
 from specloom.rules import DEFAULT_RULES, MatchRules
 from specloom.schema import ROW_ID
-from specloom.sources.tables import read_table, read_table_or_empty
+from specloom.sources.tables import read_rows_and_hits, read_table, read_table_or_empty
 
 UNIQUE_KEYS = {"repo_responses": "response_id", "search_responses": "response_id", "archive_rows": ROW_ID}
 
@@ -56,8 +56,7 @@ def provider_spellings(spark: SparkSession, data_dir: str, rules: MatchRules = D
 def link_funnel_by_provider(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Count per provider at which step rows are lost between the clean table and the integrated one."""
     return link_audit.funnel(
-        read_table(spark, data_dir, "model_rows"),
-        read_table(spark, data_dir, "search_hits"),
+        *read_rows_and_hits(spark, data_dir),
         read_table_or_empty(spark, data_dir, "metrics_cache"),
         read_table(spark, data_dir, "repo_responses"),
         rules,
@@ -66,13 +65,13 @@ def link_funnel_by_provider(spark: SparkSession, data_dir: str, rules: MatchRule
 
 def link_margins(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Show the runner-up of each contested link and what decided against it, so that close calls can be checked."""
-    rows, hits = read_table(spark, data_dir, "model_rows"), read_table(spark, data_dir, "search_hits")
+    rows, hits = read_rows_and_hits(spark, data_dir)
     return link_audit.margins(rows, hits, rules)
 
 
 def link_precision_from_reviews(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Measure per provider how often people's verdicts agree with the links that popularity chose."""
-    rows, hits = read_table(spark, data_dir, "model_rows"), read_table(spark, data_dir, "search_hits")
+    rows, hits = read_rows_and_hits(spark, data_dir)
     return link_audit.precision_by_provider(rows, hits, read_table(spark, data_dir, "link_reviews"), rules)
 
 

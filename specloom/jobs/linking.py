@@ -8,7 +8,7 @@ from specloom.plans import linking
 from specloom.plans.repos import roll_up, roll_up_approximately
 from specloom.rules import DEFAULT_RULES, MatchRules
 from specloom.sources.formats import write_csv
-from specloom.sources.tables import read_table, read_table_or_empty
+from specloom.sources.tables import read_rows_and_hits, read_table, read_table_or_empty
 from specloom.workspace import materialize
 
 
@@ -65,7 +65,7 @@ def roll_up_repos(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def link_with_fallback(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Recover the rows whose best repository has no usable cached metrics, by taking their next best hit that has."""
-    rows, hits = read_table(spark, data_dir, "model_rows"), read_table(spark, data_dir, "search_hits")
+    rows, hits = read_rows_and_hits(spark, data_dir)
     return linking.link_to_first_usable(rows, hits, read_table_or_empty(spark, data_dir, "metrics_cache"), rules)
 
 
@@ -86,5 +86,5 @@ def approx_repo_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mapping(spark: SparkSession, data_dir: str, rules: MatchRules) -> DataFrame:
-    rows, hits = read_table(spark, data_dir, "model_rows"), read_table(spark, data_dir, "search_hits")
+    rows, hits = read_rows_and_hits(spark, data_dir)
     return materialize(linking.link_records(rows, hits, rules))

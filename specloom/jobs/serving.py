@@ -29,7 +29,7 @@ def list_repos(spark: SparkSession, data_dir: str, provider: str | None = " ", l
 
     A limit that is no positive integer becomes 200, and one above 2000 becomes 2000.
     """
-    return serving.repo_listing(roll_up(read_table(spark, data_dir, "archive_rows")), provider, limit)
+    return serving.repo_listing_from_rows(read_table(spark, data_dir, "archive_rows"), provider, limit)
 
 
 def repo_detail(spark: SparkSession, data_dir: str, repo_id: str = " brindlewock-ai/Marrowen-2-base ") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from specloom.functions.csv_lines import MISSING_MARKS
+from specloom.functions.csv_lines import unless_missing
 from specloom.functions.numbers import finite, nan_to_null, parse_double, parse_long
 from specloom.functions.text import WHITE_SPACE, normalize_text
 from specloom.schema import quoted
@@ -46,7 +46,7 @@ def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def marks_to_null(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Replace texts such as ``N/A`` with null in the listed columns."""
-    return df.replace(list(MISSING_MARKS), None, subset=[quoted(name) for name in names])
+    return df.withColumns({name: unless_missing(name) for name in names})
 
 
 def nans_to_null(df: DataFrame) -> DataFrame:
@@ -64,19 +64,24 @@ def coerce_numeric(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     What is no number becomes null, as do NaN and a fraction in a bigint column.
     """
-    wrong = [name for name, kind in df.dtypes if types.get(name) in _PARSERS and kind != types[name]]
-    as_text = df.withColumns({name: F.expr(f"string({quoted(name)})") for name in wrong})
-    floats = {name: nan_to_null(name) for name, kind in df.dtypes if kind == types.get(name) == "double"}
-    return as_text.withColumns({**floats, **{name: _PARSERS[types[name]](name) for name in wrong}})
+    found = dict(df.dtypes)
+    df = df.withColumns({name: nan_to_null(name) for name, kind in found.items() if kind == types.get(name) == "double"})
+    for kind, parse in _PARSERS.items():
+        if names := [name for name in found if found[name] != kind == types.get(name)]:
+            # One lambda serves all the columns. A copy per column would make a method too large for the JIT compiler.
+            texts = F.array(*[F.expr(f"string({quoted(name)})") for name in names])
+            numbers = {name: F.expr(f"_numbers[{index}]") for index, name in enumerate(names)}
+            df = df.withColumn("_numbers", F.transform(texts, parse)).withColumns(numbers).drop("_numbers")
+    return df
 
 
 def cast_key(df: DataFrame, name: str) -> DataFrame:
     """Read a key as a bigint. A fraction fails the job, since truncating it would merge different keys."""
     if dict(df.dtypes)[name] == "bigint":
         return df
-    as_text = df.withColumn(name, F.col(name).cast("string"))
-    error = F.raise_error(F.concat(F.lit(f"{name} is not a whole 64-bit number: "), name))
-    return as_text.withColumn(name, F.coalesce(parse_long(name), F.when(parse_double(name).isNotNull(), error)))
+    text = F.col(name).cast("string")
+    error = F.raise_error(F.concat(F.lit(f"{name} is not a whole 64-bit number: "), text))
+    return df.withColumn(name, F.coalesce(parse_long(text), F.when(parse_double(text).isNotNull(), error)))
 
 
 def drop_blank_keys(df: DataFrame, name: str, lower: bool = False) -> DataFrame:
@@ -101,7 +106,8 @@ def filter_optional(
     for name, bounds in (ranges or {}).items():
         for comparison, bound in zip((">=", "<="), bounds, strict=True):
             if bound is not None:
-                df = df.where(f"{quoted(name)} {comparison} {bound:d}")
+                # Spark folds a comparison with a bound beyond 64 bits to true, even for a null.
+                df = df.where(f"{quoted(name)} IS NOT NULL AND {quoted(name)} {comparison} {bound:d}")
     return df
 
 

@@ -39,12 +39,13 @@ Aggregates = Mapping[str, Column | Quantile | Mode]
 
 def rollup_by_key(df: DataFrame, keys: Sequence[str], spec: Aggregates) -> DataFrame:
     """One row per key, null included, with a column for each entry of ``spec``."""
-    needs_values = any(isinstance(aggregate, Quantile | Mode) for aggregate in spec.values())
-    hot = HotKeys.of(df, keys) if needs_values else None
-    if not hot:
+    if all(isinstance(aggregate, Column) for aggregate in spec.values()):
         return _roll_up_in_memory(df, keys, spec)
-    ordinary, large = hot.split(df, keys)
-    return _roll_up_in_memory(ordinary, keys, spec).unionByName(_roll_up_from_counts(large, keys, spec))
+    hot = HotKeys.of(df, keys)
+    ordinary, large = hot.split(df, keys) if hot else (df, None)
+    # Lists of values are no smaller than the rows, so ordinary groups gain nothing from combining before the shuffle.
+    result = _roll_up_in_memory(ordinary.repartition(*keys), keys, spec)
+    return result.unionByName(_roll_up_from_counts(large, keys, spec)) if hot else result
 
 
 def _of_kind(spec: Aggregates, kind: type) -> dict:
@@ -68,8 +69,7 @@ def _roll_up_in_memory(df: DataFrame, keys: Sequence[str], spec: Aggregates) ->
 
 
 def _interpolate(below: str, above: str, place: str) -> Column:
-    share = f"({place} - floor({place}))"
-    return F.expr(f"if({below} = {above}, double({below}), {below} * (1 - {share}) + {above} * {share})")
+    return F.expr(f"{below} * (1 - {place} % 1) + {above} * ({place} % 1)")
 
 
 def _roll_up_from_counts(df: DataFrame, keys: Sequence[str], spec: Aggregates) -> DataFrame:

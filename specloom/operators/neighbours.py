@@ -1,4 +1,4 @@
-"""Exact nearest neighbours in a few dimensions, with equi-joins only.
+"""Exact nearest neighbours in up to five dimensions, with equi-joins only.
 
 Points are sorted along a Z-order curve and packed into leaves of equal size, under a tree of bounding
 boxes. The leaves next to a point give it an upper bound on its k-th distance. It then walks down the
@@ -82,11 +82,8 @@ def _z_order(points: DataFrame, axes: Sequence[str]) -> Column:
     low, high = points.agg(F.min(F.array_min(F.array(*axes))), F.max(F.array_max(F.array(*axes)))).first()
     if low == high:
         return F.lit(0)
-    bits = min(60 // len(axes), 30)
-    scale = (2**bits - 1) / (high - low)
-    terms = [
-        f"shiftleft(bigint(({axis} - ({low!r}D)) * {scale!r}D) & {1 << bit}, {bit * (len(axes) - 1) + index})"
-        for index, axis in enumerate(axes)
-        for bit in range(bits)
-    ]
-    return F.expr(" | ".join(terms))
+    scale = (2 ** min(60 // len(axes), 30) - 1) / (high - low)
+    cells = [f"bigint(({axis} - ({low!r}D)) * {scale!r}D)" for axis in axes]
+    # Reading binary digits in base 2**n leaves n - 1 free bits after each of them.
+    spaced = [f"bigint(conv(bin({cell}), {2 ** len(axes)}, 10))" for cell in cells]
+    return F.expr(" | ".join(f"shiftleft({bits}, {index})" for index, bits in enumerate(spaced)))

@@ -59,7 +59,8 @@ class HotKeys:
         most_slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sizes = df.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}")
         largest = sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect()
-        return cls({key_hash: min(ceil(size / limit), most_slices) for key_hash, size in largest})
+        # Slices are hashed to partitions, so they are cut small enough to even out where several collide.
+        return cls({key_hash: min(ceil(8 * size / limit), most_slices) for key_hash, size in largest})
 
     def __bool__(self) -> bool:
         return bool(self.slices)

@@ -1,14 +1,14 @@
 """Z-scores, histograms, ranks and correlations."""
 
 from collections.abc import Sequence
-from itertools import accumulate, combinations_with_replacement
+from itertools import accumulate
 from math import exp, factorial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from specloom.functions.aggregates import pearson, varies
+from specloom.functions.aggregates import varies
 from specloom.functions.numbers import finite, hash_fraction
 from specloom.operators.frames import complete_cases, non_finite_to_null
 from specloom.operators.ordering import sum_before, with_running
@@ -63,14 +63,20 @@ def corr_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
     There is a row for every ordered pair of columns, or none at all if no input row is complete.
     """
-    cells = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), pearson(a, b).alias("corr"))
-        for a, b in combinations_with_replacement(names, 2)
-    ]
-    totals = complete_cases(df, names).agg(F.count("*").alias("n"), F.array(*cells).alias("cells"))
-    triangle = totals.where("n > 0").select(F.inline("cells"), "n")
-    both_ways = F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a"))))
-    return triangle.withColumn("pair", both_ways).selectExpr("pair[0] AS col_a", "pair[1] AS col_b", "corr", "n")
+    covariances = [F.array(*[F.covar_pop(*sorted((a, b))) for b in names]) for a in names]
+    deviations = [F.when(varies(name), F.stddev_pop(name)) for name in names]
+    moments = complete_cases(df, names).agg(
+        F.count("*").alias("n"),
+        F.lit(list(names)).alias("names"),
+        F.array(*deviations).alias("deviations"),
+        F.array(*covariances).alias("covariances"),
+    )
+    lines = moments.where("n > 0").select("*", F.posexplode("covariances").alias("a", "line"))
+    cells = lines.select("*", F.posexplode("line").alias("b", "covariance"))
+    cells = cells.selectExpr("*", "try_divide(covariance, deviations[a] * deviations[b]) AS ratio")
+    return cells.selectExpr(
+        "names[a] AS col_a", "names[b] AS col_b", "if(a = b OR abs(ratio) > 1, sign(ratio), ratio) AS corr", "n"
+    )
 
 
 def mean_ranks(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:

@@ -14,8 +14,9 @@ from specloom.operators.frames import with_computed
 from specloom.operators.skew import lookup, max_broadcast_bytes, total_bytes
 from specloom.workspace import materialize
 
-# A term is cut into pieces of the first of these widths that it is long enough for.
-PIECE_WIDTHS = (8, 4, 2, 1)
+# A term is cut into pieces of the first width, in UTF-8 bytes, that it is long enough for. A narrow piece
+# occurs in more texts by chance, and each width in use is one more pass over them, so it counts as more common.
+PIECE_PENALTIES = {8: 1, 4: 4, 2: 1_000, 1: 100_000}
 
 
 def match_all_terms(searches: DataFrame, documents: DataFrame, text: str) -> DataFrame:
@@ -32,26 +33,29 @@ def match_all_terms(searches: DataFrame, documents: DataFrame, text: str) -> Dat
     small = [width for width in sizes if sum(size for size in sizes.values() if size <= sizes[width]) <= budget]
     large = [width for width in sizes if width not in small]
 
-    lowered = documents.withColumn("_text", F.lower(text))
+    lowered = with_computed(documents, _text=F.lower(text).cast("binary"))
     is_small = F.length("_piece").isin(small)
     pairs = _text_pieces(lowered, small).join(F.broadcast(anchored.where(is_small)), "_piece")
     if large:
         shuffled = lookup(_text_pieces(lowered, large), anchored.where(~is_small), ["_piece"], ["_text"], "inner")
         pairs = pairs.unionByName(shuffled)
 
-    is_first_occurrence = F.position("_piece", "_text") == F.col("_start")
-    has_every_term = F.forall(F.split("terms", " "), lambda term: F.contains("_text", term))
+    is_first_occurrence = F.expr("NOT contains(substr(_text, 1, _start + _width - 2), _piece)")
+    has_every_term = F.forall(F.split("terms", " "), lambda term: F.col("_text").cast("string").contains(term))
     checked = with_computed(pairs, _is_match=is_first_occurrence & has_every_term)
     return checked.where("_is_match").select("terms", *documents.columns)
 
 
 def _choose_anchors(searches: DataFrame) -> DataFrame:
-    terms = materialize(searches).withColumn("_text", F.explode(F.split("terms", " ")))
-    width = F.coalesce(*[F.when(F.length("_text") >= width, width) for width in PIECE_WIDTHS])
-    pieces = _pieces(terms.withColumn("_width", width)).select("terms", "_piece")
+    terms = materialize(searches).withColumn("_text", F.explode(F.split("terms", " ").cast("array<binary>")))
+    cuts = [
+        F.when(F.length("_text") >= width, F.expr(f"struct({width} AS _width, {penalty} AS penalty)"))
+        for width, penalty in PIECE_PENALTIES.items()
+    ]
+    pieces = _pieces(terms.withColumn("cut", F.coalesce(*cuts)).select("terms", "_text", "cut.*"))
     loaded = lookup(pieces, pieces.groupBy("_piece").count(), ["_piece"], spread_by=["terms"])
-    rarest_then_widest = F.struct("count", -F.length("_piece"), "_piece")
-    return loaded.groupBy("terms").agg(F.min_by("_piece", rarest_then_widest).alias("_piece"))
+    commonness = F.struct(F.col("count") * F.col("penalty"), "penalty", "_piece")
+    return loaded.groupBy("terms").agg(F.min_by("_piece", commonness).alias("_piece"))
 
 
 def _text_pieces(documents: DataFrame, widths: Sequence[int]) -> DataFrame:

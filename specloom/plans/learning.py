@@ -4,20 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specloom.functions.aggregates import varies
 from specloom.functions.matching import namespace_prefixes
 from specloom.functions.numbers import finite
 from specloom.functions.text import namespace_of, strip, words
-from specloom.operators.frames import complete_cases, drop_blank_keys, non_finite_to_null
+from specloom.operators.frames import complete_cases, drop_blank_keys, with_computed
 from specloom.plans.repos import roll_up
 from specloom.rules import DEFAULT_RULES, MatchRules
 from specloom.schema import MEASURES, PERFORMANCE_MEASURES, REPO_ID, ROW_ID
 from specloom.workspace import materialize
 
 HOLD_OUT_EVERY = 5
+CLIP_AT = 4.0
 
 # Measures that span orders of magnitude, and enter a linear model by their logarithm.
 SKEWED_MEASURES = (
@@ -65,76 +67,78 @@ def _regress(examples: DataFrame, measures: Sequence[str], switch: str | None =
     With a ``switch``, the rows that lack this measure get coefficients of their own.
     """
     is_training = "NOT is_held_out AND label IS NOT NULL"
-    scaled = non_finite_to_null(examples).withColumns({name: F.ln(name) for name in measures if name in SKEWED_MEASURES})
-    moments = [f"array(avg({name}), stddev_pop({name}))" for name in ("label", *measures)]
-    n_rows, (label_mean, label_deviation), *spreads = scaled.where(is_training).selectExpr("count(*)", *moments).first()
-
-    # Standardized and clipped, a gross error moves a prediction only so far, and a gap stands at the mean.
-    features = [
-        f"greatest(-4, least(4, zeroifnull(({name} - ({mean!r}D)) / {deviation!r}D)))"
-        for name, (mean, deviation) in zip(measures, spreads, strict=True)
-        if deviation and deviation < float("inf")
-    ]
-    if not (features and label_deviation):
-        return scaled.withColumn("predicted", F.lit(label_mean).cast("double"))
+    values = [F.ln(finite(name)) if name in SKEWED_MEASURES else finite(name) for name in measures]
+    scaled = examples.withColumn("values", F.array(*values))
+    n_rows, label_mean, label_deviation, means, deviations = scaled.where(is_training).select(
+        F.count("*"),
+        F.avg("label"),
+        F.when(varies("label"), F.stddev_pop("label")),
+        F.array(*map(F.avg, values)),
+        F.array(*map(F.stddev_pop, values)),
+    ).first()
+    if not (label_deviation and any(deviations)):
+        return examples.withColumn("predicted", F.lit(label_mean).cast("double"))
+
+    def standardize(value: Column, index: Column) -> Column:
+        """A gap stands at the mean, and a gross error is clipped so that it moves a prediction only so far."""
+        score = F.try_divide(value - F.lit(means)[index], F.lit(deviations)[index])
+        return F.greatest(F.least(F.zeroifnull(score), F.lit(CLIP_AT)), F.lit(-CLIP_AT))
+
+    features = F.col("scores")
     if switch:
-        features += [f"if({switch} IS NULL, {feature}, 0D)" for feature in ["1D", *features]]
+        own = F.when(F.isnull(finite(switch)), F.array_append(features, 1.0))
+        features = F.concat(features, own.otherwise(F.lit([0.0] * (len(measures) + 1))))
+    scaled = with_computed(with_computed(scaled, scores=F.transform("values", standardize)), features=features)
 
     # The penalty weighs as much as two rows, so it steadies a small table and vanishes on a large one.
-    ridge = LinearRegression(solver="normal", regParam=2 * label_deviation / n_rows, standardization=False)
-    model = ridge.fit(_training_set(scaled.where(is_training), features))
-    return scaled.withColumn("predicted", _linear_term(model, features))
+    ridge = GeneralizedLinearRegression(regParam=2 * label_deviation / n_rows)
+    return scaled.withColumn("predicted", _fit_linear_term(ridge, scaled.where(is_training)))
 
 
-def _training_set(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"))
-
-
-def _linear_term(model, features: Sequence[str]) -> Column:
-    """The fitted model as a plain expression, which scores rows in generated code."""
-    terms = [f"({weight!r}D) * {feature}" for weight, feature in zip(model.coefficients.toArray().tolist(), features, strict=True)]
-    return F.expr(" + ".join([f"({model.intercept!r}D)", *terms]))
+def _fit_linear_term(learner: GeneralizedLinearRegression | LogisticRegression, training: DataFrame) -> Column:
+    """Fit on the array column ``features``, and return the model as an expression that needs no UDF to score."""
+    model = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    terms = [f"({weight!r}D) * features[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist())]
+    return F.expr(" + ".join(terms)) + model.intercept
 
 
 def link_features(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
-    """One row per model row and distinct hit id, with numeric evidence that the hit is the row's own repository."""
-    described = rows.select(
-        ROW_ID,
-        words("model_name").alias("name_words"),
-        words("provider").alias("provider_words"),
-        F.transform(namespace_prefixes("provider", rules), F.lower).alias("prefixes"),
-    )
-    listed = described.join(hits, ROW_ID).select(
-        *described.columns, F.array_max("hits.downloads").alias("most"), F.posexplode("hits").alias("place", "hit")
+    """One row per model row and distinct hit id, with ``features`` that hint whether the hit is the row's own repository."""
+    described = with_computed(
+        rows,
+        name_words=words("model_name"),
+        provider_words=words("provider"),
+        prefixes=F.transform(namespace_prefixes("provider", rules), F.lower),
     )
-    pairs = listed.withColumn(REPO_ID, strip("hit.id")).where(F.col(REPO_ID) != "")
-    pairs = pairs.withColumns({"id_words": words(REPO_ID), "owner": F.lower(namespace_of(REPO_ID))})
+    listed = described.join(hits, ROW_ID).withColumn("most", F.array_max("hits.downloads"))
+    listed = with_computed(listed.select("*", F.posexplode("hits").alias("place", "hit")), hf_repo_id=strip("hit.id"))
+    pairs = listed.where(F.col(REPO_ID) != "").withColumn("id_text", F.lower(REPO_ID))
+    pairs = pairs.withColumn("owner", namespace_of("id_text"))
 
-    def share_found(wanted: Column | str, found: Column | str) -> Column:
-        return F.try_divide(F.size(F.array_intersect(wanted, found)), F.size(F.array_distinct(wanted)))
+    def share_found(wanted: str, text: str) -> Column:
+        return F.try_divide(F.size(F.filter(wanted, lambda word: F.contains(text, word))), F.size(wanted))
 
-    versions = F.filter("name_words", lambda word: word.rlike("^[0-9]"))
+    dash = F.lit("-")
     evidence = {
         "in_own_namespace": F.array_contains("prefixes", F.concat("owner", F.lit("/"))),
-        "provider_in_owner": share_found("provider_words", words("owner")),
+        "provider_in_owner": share_found("provider_words", "owner"),
         "provider_is_blank": F.size("provider_words") == 0,
-        "name_in_id": share_found("name_words", "id_words"),
+        "name_words_in_id": share_found("name_words", "id_text"),
+        "whole_name_in_id": F.contains(F.concat("id_text", dash), F.concat(F.array_join("name_words", "-"), dash)),
         "name_is_blank": F.size("name_words") == 0,
-        "version_differs": F.size(F.array_except(versions, "id_words")) > 0,
         # Copies tend to be published as <copier>/<owner>_<name>.
-        "looks_like_copy": F.contains(REPO_ID, F.lit("_")),
-        "extra_words": F.size(F.array_except("id_words", F.concat("name_words", "provider_words"))),
+        "looks_like_copy": F.contains("id_text", F.lit("_")),
+        "log_id_length": F.ln(F.length("id_text")),
         "download_share": F.try_divide(F.log1p("hit.downloads"), F.log1p("most")),
         "earliness": 1 / (F.col("place") + 1),
     }
     numeric = pairs.select(ROW_ID, REPO_ID, *[value.cast("double").alias(name) for name, value in evidence.items()])
-    return numeric.groupBy(ROW_ID, REPO_ID).agg(*[F.expr(f"zeroifnull(max({name})) AS {name}") for name in evidence])
+    return numeric.groupBy(ROW_ID, REPO_ID).agg(F.array(*[F.zeroifnull(F.max(name)) for name in evidence]).alias("features"))
 
 
 def link_scores(rows: DataFrame, hits: DataFrame, reviews: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """The probability that each hit is its row's own repository, by logistic regression on people's verdicts."""
     pairs = materialize(link_features(rows, hits, rules))
-    features = [name for name in pairs.columns if name not in (ROW_ID, REPO_ID)]
     verdicts = reviews.where(~is_held_out(ROW_ID) & F.isnotnull("is_match")).select(
         ROW_ID, strip(REPO_ID).alias(REPO_ID), F.col("is_match").cast("double").alias("label")
     )
@@ -144,7 +148,6 @@ def link_scores(rows: DataFrame, hits: DataFrame, reviews: DataFrame, rules: Mat
     if n_matches in (0, n_verdicts):
         score = F.lit((n_matches + 1) / (n_verdicts + 2))
     else:
-        learner = LogisticRegression(weightCol="count", regParam=1 / n_verdicts, maxIter=25, tol=1e-4)
-        training = examples.select("label", "count", array_to_vector(F.array(*features)).alias("features"))
-        score = 1 / (1 + F.exp(-_linear_term(learner.fit(training), features)))
+        learner = LogisticRegression(weightCol="count", regParam=1 / n_verdicts, maxIter=20, tol=1e-3)
+        score = 1 / (1 + F.exp(-_fit_linear_term(learner, examples)))
     return pairs.select(ROW_ID, REPO_ID, is_held_out(ROW_ID), score.alias("score"))

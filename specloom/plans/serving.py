@@ -9,8 +9,9 @@ from specloom.operators.frames import drop_blank_keys, filter_optional, nans_to_
 from specloom.operators.grouping import group_means
 from specloom.operators.ordering import add_row_id, list_in_order, paginate, top_k
 from specloom.operators.skew import HotKeys, lookup
-from specloom.plans.repos import ROW_COUNT
+from specloom.plans.repos import ROW_COUNT, roll_up
 from specloom.schema import METRICS, REPO_ID, ROW_ID, ROW_IDENTITY, SUMMARY_MEASURES
+from specloom.workspace import materialize
 
 DETAIL_FIELDS = (*ROW_IDENTITY, *SUMMARY_MEASURES, "benchmark_chatbot_arena")
 LISTING_FIELDS = (*DETAIL_FIELDS, *METRICS)
@@ -51,6 +52,14 @@ def repo_listing(repos: DataFrame, provider: str | None = None, limit: str | int
     return top_k(matching, repo_order(), limit_parameter(limit))
 
 
+def repo_listing_from_rows(rows: DataFrame, provider: str | None = None, limit: str | int | None = None) -> DataFrame:
+    """``repo_listing`` without a stored roll-up. The repositories are chosen first, so only they get medians."""
+    deciding = ["hf_downloads", "provider"] if text_parameter(provider) else ["hf_downloads"]
+    # At most MAX_LIMIT ids.
+    chosen = F.broadcast(materialize(repo_listing(roll_up(rows, deciding), provider, limit).select(REPO_ID)))
+    return repo_listing(roll_up(drop_blank_keys(rows, REPO_ID).join(chosen, REPO_ID, "left_semi")), provider, limit)
+
+
 def rows_of_repo(rows: DataFrame, repo_id: str | None) -> DataFrame:
     """The rows whose stripped repository id equals the stripped parameter."""
     wanted = F.lit(text_parameter(repo_id)).cast("string")

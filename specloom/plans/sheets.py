@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specloom.functions.csv_lines import split_fields
-from specloom.functions.numbers import is_number, is_whole_number
+from specloom.functions.numbers import is_number, is_whole
 from specloom.functions.text import strip
-from specloom.operators.frames import coerce_numeric, marks_to_null
+from specloom.operators.frames import coerce_numeric, marks_to_null, with_computed
 from specloom.operators.ordering import add_row_id, top_k
 from specloom.operators.skew import lookup
 from specloom.schema import MEASURES, ROW_ID, SHEET_HEADERS, SHEET_RECORD
@@ -49,7 +49,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("cells") > F.col("n_columns"), "too_many_fields")
         .otherwise("record")
     )
-    return parsed.withColumn("cells", split_fields(F.col("line_text"))).withColumn("kind", kind)
+    return with_computed(parsed, cells=split_fields(F.col("line_text"))).withColumn("kind", kind)
 
 
 def check_sheets(lines: DataFrame) -> DataFrame:
@@ -95,9 +95,9 @@ def audit_cells(lines: DataFrame) -> DataFrame:
     cells = _record_cells(classify_lines(lines)).unpivot("file_name", list(MEASURES), "measure", "cell")
     kind = (
         F.when(F.isnull("cell"), "missing")
-        .when(is_whole_number("cell"), "whole")
-        .when(is_number("cell"), "fraction")
-        .otherwise("other")
+        .when(~is_number(F.col("cell")), "other")
+        .when(is_whole(F.col("cell")), "whole")
+        .otherwise("fraction")
     )
     per_kind = cells.groupBy("file_name", "measure", kind.alias("kind")).count()
     totals = [

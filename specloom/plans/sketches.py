@@ -2,11 +2,12 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specloom.functions.text import non_blank, normalize_text
 from specloom.schema import ROW_ID
+from specloom.workspace import materialize
 
 # 2**12 registers give a standard error of 1.6%, and all but exact counts for small sets.
 DISTINCT_SKETCH_BITS = 12
@@ -19,7 +20,7 @@ def provider_reach(rows: DataFrame, hits: DataFrame) -> DataFrame:
     """Per provider: its rows, and about how many different model names and hit ids they have."""
     rows = rows.withColumn("provider", normalize_text("provider"))
 
-    def estimate(name: str):
+    def estimate(name: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS))
 
     names = rows.withColumn("name", non_blank("model_name", lower=True))
@@ -32,14 +33,12 @@ def provider_reach(rows: DataFrame, hits: DataFrame) -> DataFrame:
 def frequent_hits(hits: DataFrame, support: float) -> DataFrame:
     """Every id with at least the share ``support`` of all hits, and none with less than half of it."""
     ids = hits.select(F.explode("hits.id").alias("id")).select(non_blank("id").alias("id")).dropna()
-    # The sketch errs by at most 3.5 / tracked of all hits: under a quarter of the support.
-    tracked, reported = ceil(20 / support), ceil(2 / support)
-    partial = ids.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(id, {tracked})").alias("sketch"), F.count("*").alias("n_hits")
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_hits").alias("total_hits")
-    )
-    top = merged.where("total_hits > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_hits")
-    is_frequent = F.col("count") >= 0.75 * support * F.col("total_hits")
-    return top.where(is_frequent).selectExpr("item AS id", "count AS approx_count", "total_hits")
+    # A sketch errs by at most 3.5 / tracked of its hits, so all of them together by under a fifth of the support.
+    tracked = ceil(20 / support)
+    groups = ids.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
+    sketches = groups.agg(F.expr(f"approx_top_k(id, {tracked}, {tracked})").alias("top"), F.count("*").alias("n_hits"))
+    sketches = materialize(sketches)
+    total = sketches.agg(F.sum("n_hits")).first()[0] or 0
+
+    counts = sketches.select(F.inline("top")).groupBy(F.col("item").alias("id")).agg(F.sum("count").alias("approx_count"))
+    return counts.where(F.col("approx_count") >= 0.75 * support * total).withColumn("total_hits", F.lit(total).cast("bigint"))

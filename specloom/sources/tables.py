@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table.repartition(cores) if spread and table.rdd.getNumPartitions() < cores else table
 
 
+def read_rows_and_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``model_rows`` and ``search_hits``, spread out for the work of screening every hit."""
+    return read_table(spark, data_dir, "model_rows", spread=True), read_table(spark, data_dir, "search_hits", spread=True)
+
+
 def read_table_as_written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with the schema of its files, for jobs that check or tolerate a different shape."""
     return spark.read.parquet(require_path(spark, table_path(data_dir, name)))

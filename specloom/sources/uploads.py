@@ -44,4 +44,5 @@ def read_keyed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def _file_name() -> Column:
-    return F.col("_metadata.file_path").alias("file_name")
+    """The file's full path. Spark gives it percent-encoded, but a plus sign in it is no encoded space."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -4,15 +4,28 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from specloom.schema import INPUT_TABLES, ddl
+from specloom.schema import HITS_TYPE, INPUT_TABLES
+from specloom.sources import batch_table
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    HITS_TYPE: pa.list_(
+        pa.struct({"id": pa.string(), "likes": pa.int64(), "downloads": pa.int64(), "downloadsAllTime": pa.int64()})
+    ),
+}
 
 # Under these settings a handful of rows takes the paths meant for hot keys and tables too large to broadcast.
 AS_IF_LARGE = {
@@ -38,11 +51,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before_commit(folder: str):
+    """Expect the block to stop with a batch's files written into ``folder``, but not yet committed."""
+    write_marker = batch_table.write_note
+
+    def write_or_stop(spark: SparkSession, path: str) -> None:
+        if f"{folder}/" in path:
+            raise RuntimeError("simulated stop")
+        write_marker(spark, path)
+
+    with patch.object(batch_table, "write_note", write_or_stop), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def add_rows(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add one more file to an input table. Columns that a row leaves out are null."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(ddl(INPUT_TABLES[table])))
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
     pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{len(list(folder.iterdir())):03}.parquet")
 
 

@@ -1,0 +1,17 @@
+"""Every job that SQL can state gives the same rows as its DuckDB statement."""
+
+import pytest
+
+from specloom.registry import JOBS
+from tests.expected_sql import EXPECTED_SQL
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_on_the_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, EXPECTED_SQL[name])
+
+
+@pytest.mark.parametrize("name", EXPECTED_SQL)
+def test_on_awkward_rows_with_every_busy_key_split(spark, awkward_dir, as_if_large, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, EXPECTED_SQL[name])
