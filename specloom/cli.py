@@ -43,7 +43,7 @@ def _run_job(spark: SparkSession, job: Callable[..., DataFrame], options: argpar
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="specloom", description="Link model spec sheets to hub repositories, on Spark.")
+    parser = argparse.ArgumentParser(prog="specloom", description="Link model spec sheets to hub repositories.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     land = commands.add_parser("land", help="Add raw CSV sheets or keyed JSON files to the input tables.")
@@ -53,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
         for parameter in _own_parameters(job):
             flag = "--" + parameter.name.replace("_", "-")
@@ -71,8 +72,12 @@ def _own_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 def _reading_of(parameter: inspect.Parameter) -> dict:
     if parameter.annotation is MatchRules:
-        return {"type": lambda path: MatchRules.from_json(Path(path).read_text("utf-8")), "help": "a JSON file of rules"}
+        return {"type": _read_rules, "help": "a JSON file of matching rules"}
     if parameter.name == "parameters":
         return {"type": json.loads, "help": "a JSON object"}
     plain_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
     return {"type": plain_type, "help": "default: %(default)r"}
+
+
+def _read_rules(path: str) -> MatchRules:
+    return MatchRules.from_json(Path(path).read_text("utf-8"))

@@ -6,14 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specloom.operators import quality
-from specloom.plans import link_audit, row_quality
+from specloom.plans import link_audit, request_log, row_quality
 from specloom.rules import DEFAULT_RULES, MatchRules
-from specloom.schema import ROW_ID
-from specloom.sources.tables import read_rows_and_hits, read_table, read_table_or_empty
+from specloom.schema import INPUT_TABLES, ROW_ID
+from specloom.sources.tables import read_rows_and_hits, read_table, read_table_as_written, read_table_or_empty
 
 UNIQUE_KEYS = {"repo_responses": "response_id", "search_responses": "response_id", "archive_rows": ROW_ID}
 
 
+def profile_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each input table's size and the declared columns it lacks, which other jobs would read as null."""
+    profiles = []
+    for name, declared in INPUT_TABLES.items():
+        missing = F.array_except(F.lit(list(declared)), "column_names").alias("missing_columns")
+        shape = quality.profile(read_table_as_written(spark, data_dir, name))
+        profiles.append(shape.select(F.lit(name).alias("table_name"), "*", missing))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def audit_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the logged bounds and limits that were silently ignored or capped, to find clients that ask wrongly."""
+    return request_log.parameter_outcomes(read_table(spark, data_dir, "api_requests"))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that occur more than once in the tables that are to be stored under a unique key."""
     repeats = [
@@ -75,6 +90,19 @@ def link_precision_from_reviews(spark: SparkSession, data_dir: str, rules: Match
     return link_audit.precision_by_provider(rows, hits, read_table(spark, data_dir, "link_reviews"), rules)
 
 
+def link_agreement_by_provider(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """Compare links from the hub's hits with links from the catalog, to see where one can stand in for the other."""
+    listing = read_table(spark, data_dir, "hub_catalog", spread=True)
+    return link_audit.source_agreement(*read_rows_and_hits(spark, data_dir), listing, rules)
+
+
+def rows_lost_to_cached_failures(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """Show how many rows each unusable cache entry costs, and whether a landed answer could already heal it."""
+    cache = read_table_or_empty(spark, data_dir, "metrics_cache")
+    responses = read_table(spark, data_dir, "repo_responses", spread=True)
+    return link_audit.failure_losses(*read_rows_and_hits(spark, data_dir), cache, responses, rules)
+
+
 def token_boundary_suspects(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Find links such as ``llama-1`` to ``Llama-120``, where the token is only the start of a number, or absent."""
     return link_audit.token_suspects(read_table(spark, data_dir, "archive_rows"), rules)

@@ -1,7 +1,7 @@
 """The results of the audit jobs, as DuckDB SQL."""
 
 from specloom.jobs import shared_sql as sql
-from specloom.schema import MEASURES, PERFORMANCE_MEASURES
+from specloom.schema import INPUT_TABLES, MEASURES, PERFORMANCE_MEASURES
 
 REPEATED_KEYS = """
     SELECT table_name, key_value, count(*) AS c
@@ -25,7 +25,7 @@ MEASURE_PROFILES = f"""
 DISTINCT_OBSERVATIONS = f"""
     SELECT min(kaggle_row_id) AS kaggle_row_id, count(*) AS n_copies,
            min(observed_at) AS first_observed_at, max(observed_at) AS last_observed_at
-    FROM (SELECT * REPLACE ({sql.without_nan({n: kind for n, kind in MEASURES.items() if kind == "double"})}) FROM model_rows)
+    FROM (SELECT {sql.without_nan(INPUT_TABLES["model_rows"])} FROM model_rows)
     GROUP BY {sql.normal("model_name")}, {sql.normal("provider")}, {", ".join(MEASURES)}
 """
 
@@ -105,3 +105,49 @@ UNSTABLE_LINKS = f"""
     FROM (SELECT *, count(*) AS n FROM ({_NAMED_LINKS}) GROUP BY ALL)
     GROUP BY model_name, provider HAVING n_repos > 1
 """
+
+TABLE_SHAPES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS n_rows, len(names)::INT AS n_columns,
+           names AS column_names, [name FOR name IN {list(declared)} IF name NOT IN names] AS missing_columns
+    FROM (SELECT list(column_name) AS names FROM (DESCRIBE {table}))
+    """
+    for table, declared in INPUT_TABLES.items()
+)
+
+PARAMETER_OUTCOMES = f"""
+    WITH sent AS (
+        SELECT endpoint, 'row_limit' AS parameter, row_limit AS text
+        FROM api_requests WHERE endpoint IN ('models', 'repos')
+        UNION ALL SELECT endpoint, 'min_context_window', min_context_window FROM api_requests WHERE endpoint = 'models'
+        UNION ALL SELECT endpoint, 'max_context_window', max_context_window FROM api_requests WHERE endpoint = 'models'
+    )
+    SELECT endpoint, parameter,
+           CASE WHEN text IS NULL THEN 'absent' WHEN value IS NULL THEN 'ignored'
+                WHEN parameter != 'row_limit' OR value BETWEEN 1 AND 2000 THEN 'applied'
+                WHEN value > 2000 THEN 'capped' ELSE 'ignored' END AS outcome,
+           sum(n)::BIGINT AS n_requests, first(text ORDER BY n DESC, text) AS usual_value
+    FROM (SELECT *, {sql.integer_parameter("text")} AS value, count(*) AS n FROM sent GROUP BY ALL)
+    GROUP BY ALL
+"""
+
+LINK_AGREEMENT = f"""
+    WITH links AS (
+        SELECT {sql.normal("hub.provider")} AS provider, hub.hf_repo_id AS a, listed.hf_repo_id AS b
+        FROM ({sql.linked_rows()}) AS hub
+        JOIN ({sql.linked_rows(hits=sql.catalog_hits("model_rows"))}) AS listed USING (kaggle_row_id)
+        SEMI JOIN search_hits USING (kaggle_row_id)
+    )
+    SELECT provider, count(*) FILTER (a = b) AS n_same, count(*) FILTER (a != b) AS n_different,
+           count(a) FILTER (b IS NULL) AS n_hub_only, count(b) FILTER (a IS NULL) AS n_catalog_only,
+           count(*) FILTER (a IS NULL AND b IS NULL) AS n_neither
+    FROM links WHERE provider NOT IN {sql.CLOSED} GROUP BY provider
+"""
+
+FAILURE_LOSSES = f"""
+    SELECT hf_repo_id, hf_status, count(*) AS n_rows_lost, usable_since
+    FROM ({sql.linked_rows()}) JOIN metrics_cache USING (hf_repo_id)
+    LEFT JOIN (SELECT hf_repo_id, min(fetched_at) AS usable_since FROM ({sql.REPO_ANSWERS})
+               WHERE {sql.IS_USABLE} GROUP BY hf_repo_id) USING (hf_repo_id)
+    WHERE NOT ({sql.IS_USABLE}) GROUP BY ALL
+"""

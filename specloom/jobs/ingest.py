@@ -63,8 +63,9 @@ def import_metrics_files(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = output_folder(spark, out_dir)
     merged, unreadable = keyed_files.read_metrics_cache(read_table(spark, data_dir, "keyed_files", spread=True))
     _report_unreadable(unreadable, f"{folder}/unreadable_metrics_files")
-    write_parquet(merged, f"{folder}/imported_metrics")
-    return spark.read.schema(merged.schema).parquet(f"{folder}/imported_metrics")
+    path = f"{folder}/imported_metrics"
+    write_parquet(merged, path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def _report_unreadable(files: DataFrame, path: str) -> None:

@@ -10,8 +10,10 @@ from specloom.operators.frames import drop_blank_keys
 from specloom.operators.ordering import add_row_id
 from specloom.plans import catalog, metrics
 from specloom.plans.incremental import CleanTable, StoredRollup
+from specloom.plans.repos import roll_up
 from specloom.schema import METRICS, REPO_ID
 from specloom.sources.tables import read_table, read_table_or_empty
+from specloom.workspace import materialize
 
 
 def append_new_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,3 +85,9 @@ def metrics_as_of_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_moved_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow renames to the repository that each catalog id now stands for, and expose dead ends and loops."""
     return catalog.resolve_renames(read_table(spark, data_dir, "hub_catalog"))
+
+
+def roll_up_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the linked rows up under each repository's current id, so that a rename does not split it in two."""
+    rows, listing = read_table(spark, data_dir, "archive_rows"), read_table(spark, data_dir, "hub_catalog")
+    return roll_up(materialize(catalog.with_current_ids(rows.drop("model_name", "observed_at"), listing)))

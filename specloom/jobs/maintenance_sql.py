@@ -32,7 +32,7 @@ UPSERTED_CACHE = f"""
     ), changed AS (
         SELECT * FROM latest EXCEPT SELECT {sql.METRICS} FROM metrics_cache
     )
-    SELECT *, CASE WHEN hf_repo_id IN (SELECT hf_repo_id FROM metrics_cache) THEN 'updated' ELSE 'inserted' END AS change
+    SELECT *, if(hf_repo_id IN (SELECT hf_repo_id FROM metrics_cache), 'updated', 'inserted') AS change
     FROM changed
     UNION ALL
     SELECT {sql.METRICS}, 'unchanged' FROM metrics_cache ANTI JOIN changed USING (hf_repo_id)
@@ -75,8 +75,8 @@ POPULARITY_HISTORY = f"""
 
 DOWNLOADS_AS_OF = f"""
     SELECT kaggle_row_id, observed.hf_repo_id, max(fetched_at) AS fetched_at,
-           arg_max(hf_downloads, fetched_at) AS downloads_as_of
-    FROM (SELECT kaggle_row_id, observed_at, nullif({sql.strip("hf_repo_id")}, '') AS hf_repo_id FROM archive_rows) AS observed
+           arg_max(reading.hf_downloads, fetched_at) AS downloads_as_of
+    FROM (SELECT * REPLACE (nullif({sql.strip("hf_repo_id")}, '') AS hf_repo_id) FROM archive_rows) AS observed
     LEFT JOIN ({_READINGS}) AS reading ON reading.hf_repo_id = observed.hf_repo_id AND fetched_at <= observed_at
     GROUP BY kaggle_row_id, observed.hf_repo_id
 """
@@ -96,3 +96,8 @@ RESOLVED_RENAMES = """
     SELECT id, coalesce(state, 'loop') AS state, final_id, hops, final_downloads
     FROM hub_catalog LEFT JOIN reached USING (id)
 """
+
+ROLLUP_ACROSS_RENAMES = sql.rolled_up(f"""(
+    SELECT * REPLACE (coalesce(final_id, hf_repo_id) AS hf_repo_id)
+    FROM {sql.ARCHIVE_LINKS} LEFT JOIN ({RESOLVED_RENAMES}) ON id = hf_repo_id
+)""")

@@ -1,8 +1,9 @@
 """The layout of an output folder. Jobs that are given the same folder find each other's results in it."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from specloom.plans.incremental import MetricsCache
+from specloom.sources.formats import write_json
 from specloom.sources.tables import read_table_or_empty
 from specloom.workspace import new_folder
 
@@ -28,3 +29,8 @@ def open_metrics_cache(spark: SparkSession, data_dir: str, folder: str) -> Metri
     cache = MetricsCache(spark, f"{folder}/{METRICS_CACHE}")
     cache.start_from(read_table_or_empty(spark, data_dir, "metrics_cache"))
     return cache
+
+
+def write_candidates(records: DataFrame, folder: str) -> None:
+    """Replace the candidate records. They are compressed, because all rows of a model repeat its list of hits."""
+    write_json(records, f"{folder}/{CANDIDATES}", gzip=True)

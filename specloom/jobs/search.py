@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specloom.jobs import outputs
-from specloom.jobs.outputs import output_folder
+from specloom.jobs.outputs import output_folder, write_candidates
 from specloom.plans import candidates, catalog, relevance, sketches
 from specloom.rules import DEFAULT_RULES, MatchRules
-from specloom.sources.formats import write_json
 from specloom.sources.tables import read_table
 
 
@@ -21,11 +19,11 @@ def candidates_from_catalog(
 ) -> DataFrame:
     """Search the catalog for every model row and keep the most downloaded hits in its provider's namespaces.
 
-    A hit is an id that contains every term of the row's query. Replaces ``candidates`` (JSON Lines).
+    A hit is an id that contains every term of the row's query. Replaces ``candidates`` (gzipped JSON).
     """
     listing = read_table(spark, data_dir, "hub_catalog", spread=True)
     records = candidates.generate_candidates(read_table(spark, data_dir, "model_rows"), listing, rules)
-    write_json(records, f"{output_folder(spark, out_dir)}/{outputs.CANDIDATES}")
+    write_candidates(records, output_folder(spark, out_dir))
     return records
 
 
@@ -34,11 +32,11 @@ def candidates_from_responses(
 ) -> DataFrame:
     """Give every model row the hits in its provider's namespaces from the hub's latest answer to its query.
 
-    A row whose query has no readable answer is noted as ``no_response``. Replaces ``candidates`` (JSON Lines).
+    A row whose query has no readable answer is noted as ``no_response``. Replaces ``candidates`` (gzipped JSON).
     """
     responses = read_table(spark, data_dir, "search_responses", spread=True)
     records = candidates.candidates_from_answers(read_table(spark, data_dir, "model_rows"), responses, rules)
-    write_json(records, f"{output_folder(spark, out_dir)}/{outputs.CANDIDATES}")
+    write_candidates(records, output_folder(spark, out_dir))
     return records
 
 
@@ -75,10 +73,11 @@ def rank_catalog_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_hits(spark: SparkSession, data_dir: str, support: float = 0.002) -> DataFrame:
-    """Find the repositories that crowd the search results, and will be hot keys in linking, without counting every id."""
+    """Find the repositories that crowd the search results and will be hot keys in linking."""
     return sketches.frequent_hits(read_table(spark, data_dir, "search_hits"), support)
 
 
 def approx_provider_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different models each provider has, and how many repositories its searches bring up."""
-    return sketches.provider_reach(read_table(spark, data_dir, "model_rows"), read_table(spark, data_dir, "search_hits"))
+    rows, hits = read_table(spark, data_dir, "model_rows"), read_table(spark, data_dir, "search_hits")
+    return sketches.provider_reach(rows, hits)

@@ -42,7 +42,8 @@ OFFICIAL_HITS_LOST = f"""
         SELECT lower(query) AS query, {sql.normal("provider")} AS provider, prefixes, count(*) AS n_rows
         FROM ({sql.with_rules("model_rows")}) WHERE NOT is_closed AND prefixes != [] GROUP BY ALL
     ), hits AS (
-        SELECT *, {sql.is_allowed("id")} AS is_official FROM searches JOIN ({sql.catalog_matches("searches")}) USING (query)
+        SELECT *, {sql.is_allowed("id")} AS is_official
+        FROM searches JOIN ({sql.catalog_matches("searches")}) USING (query)
     )
     SELECT query, provider, n_rows, count(*) AS n_hits,
            count(*) FILTER (is_official AND pos <= 50) AS n_official_kept,

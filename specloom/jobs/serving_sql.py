@@ -41,15 +41,11 @@ PROVIDER_SUMMARY = f"""
     FROM archive_rows GROUP BY provider
 """
 
-
-def _integer(parameter: str) -> str:
-    return f"try_cast(regexp_extract({sql.strip(parameter)}, '^[+-]?[0-9]+$') AS HUGEINT)"
-
-
 _REQUESTS = f"""
-    SELECT request_id, endpoint, coalesce({sql.strip("provider")}, '') AS wanted, {sql.strip("hf_repo_id")} AS wanted_id,
-           {_integer("min_context_window")} AS low, {_integer("max_context_window")} AS high,
-           CASE WHEN {_integer("row_limit")} > 0 THEN least({_integer("row_limit")}, 2000) ELSE 200 END::INT AS applied_limit
+    SELECT request_id, endpoint,
+           coalesce({sql.strip("provider")}, '') AS wanted, {sql.strip("hf_repo_id")} AS wanted_id,
+           {sql.integer_parameter("min_context_window")} AS low, {sql.integer_parameter("max_context_window")} AS high,
+           {sql.integer_parameter("row_limit")} AS asked, if(asked > 0, least(asked, 2000), 200)::INT AS applied_limit
     FROM api_requests
 """
 

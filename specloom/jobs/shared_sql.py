@@ -8,7 +8,6 @@ from specloom.schema import MEDIAN_MEASURES, REPO_LEVEL, SHEET_HEADERS, STUDY_CO
 SPACE = r"[\t\n\v\f\r\x{85}\p{Z}]"
 CLOSED = "('openai', 'google', 'anthropic', 'aws')"
 MISSING_MARKS = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None', '#N/A', '<NA>')"
-HITS_TYPE = "STRUCT(id VARCHAR, likes BIGINT, downloads BIGINT, downloadsAllTime BIGINT)[]"
 
 
 def strip(text: str) -> str:
@@ -19,6 +18,10 @@ def normal(text: str) -> str:
     return f"lower(coalesce({strip(text)}, ''))"
 
 
+def integer_parameter(text: str) -> str:
+    return f"try_cast(regexp_extract({strip(text)}, '^[+-]?[0-9]+$') AS HUGEINT)"
+
+
 def finite(value: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
@@ -116,7 +119,8 @@ def typed_cells(columns: dict[str, str]) -> str:
     """Select-list items that read ``SHEET_CELLS`` as the given types."""
     readers = {
         "string": "{cell}",
-        "double": f"CASE WHEN regexp_full_match({{cell}}, '{_NUMBER_OR_INFINITY}') THEN try_cast({{cell}} AS DOUBLE) END",
+        "double": f"""CASE WHEN regexp_full_match({{cell}}, '{_NUMBER_OR_INFINITY}')
+            THEN try_cast({{cell}} AS DOUBLE) END""",
         "bigint": f"""CASE WHEN regexp_full_match({{cell}}, '{NUMBER}') AND try_cast({{cell}} AS DOUBLE) % 1 = 0
             THEN try_cast(trim({{cell}}) AS BIGINT) END""",
     }
@@ -157,7 +161,8 @@ def catalog_matches(queries: str) -> str:
 def catalog_candidates(rows: str) -> str:
     return f"""
         WITH searched AS ({with_rules(rows)}), pages AS (
-            SELECT query, list(struct_pack(id, likes, downloads, downloadsAllTime := downloads_all_time) ORDER BY pos) AS hits
+            SELECT query,
+                   list(struct_pack(id, likes, downloads, downloadsAllTime := downloads_all_time) ORDER BY pos) AS hits
             FROM ({catalog_matches("searched")}) WHERE pos <= 50 GROUP BY query
         )
         SELECT kaggle_row_id, model_name, provider, query,
@@ -200,7 +205,8 @@ REPO_ANSWERS = f"""
            {json_integer("document", "likes")} AS hf_likes, {json_integer("document", "downloads")} AS hf_downloads,
            {json_integer("document", "downloadsAllTime")} AS hf_downloads_all_time,
            status_code = 200 AND document IS NULL AS is_malformed
-    FROM (SELECT *, CASE WHEN status_code = 200 THEN {json_of_kind("body", "OBJECT")} END AS document FROM repo_responses)
+    FROM (SELECT *, CASE WHEN status_code = 200 THEN {json_of_kind("body", "OBJECT")} END AS document
+          FROM repo_responses)
 """
 
 METRICS = "hf_repo_id, hf_status, hf_likes, hf_downloads, hf_downloads_all_time"

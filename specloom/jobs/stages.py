@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from specloom import schema
 from specloom.jobs import outputs
 from specloom.jobs.ingest import check_sheet_files, clean_model_sheets
-from specloom.jobs.outputs import open_metrics_cache, output_folder
+from specloom.jobs.outputs import open_metrics_cache, output_folder, write_candidates
 from specloom.operators.frames import coerce_numeric
 from specloom.plans.candidates import generate_candidates
 from specloom.plans.incremental import MetricsCache
@@ -91,11 +91,11 @@ class Study:
         rows = materialize(self._read_csv(outputs.CLEAN, schema.CLEAN_ROW).select(*schema.ROW_IDENTITY))
         catalog = read_table(self.spark, self.data_dir, "hub_catalog", spread=True)
         records = generate_candidates(rows, catalog, self.rules)
-        write_json(records, self._path(outputs.CANDIDATES))
+        write_candidates(records, self.folder)
         return records
 
     def link(self) -> DataFrame:
-        records = read_json(self.spark, self._path(outputs.CANDIDATES), schema.CANDIDATE_RECORD)
+        records = read_json(self.spark, self._input(outputs.CANDIDATES), schema.CANDIDATE_RECORD)
         return self._write_csv(with_link(records, self.rules).select(*schema.MAPPING), outputs.MAPPING)
 
     def metrics(self) -> DataFrame:
@@ -125,11 +125,16 @@ class Study:
         return materialize(rows), materialize(repos)
 
     def _read_csv(self, name: str, columns: dict[str, str]) -> DataFrame:
-        return read_csv(self.spark, self._path(name), columns)
+        return read_csv(self.spark, self._input(name), columns)
 
     def _write_csv(self, df: DataFrame, name: str) -> DataFrame:
         write_csv(df, self._path(name))
         return self._read_csv(name, dict(df.dtypes))
 
+    def _input(self, name: str) -> str:
+        """An earlier stage's output. A stopped write leaves its folder without data files, which counts as missing."""
+        require_path(self.spark, f"{self._path(name)}/[^_.]*")
+        return self._path(name)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"

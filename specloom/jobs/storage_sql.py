@@ -14,7 +14,8 @@ STORE_CONTENTS = f"""
 
 STORE_CONSISTENCY = f"""
     SELECT count(*) AS n_rows, (SELECT count(DISTINCT hf_repo_id) FROM {sql.ARCHIVE_LINKS}) AS n_repos,
-           (SELECT count(*) FROM (SELECT 1 FROM archive_rows GROUP BY kaggle_row_id HAVING count(*) > 1)) AS n_repeated_ids,
+           (SELECT count(*) FROM (SELECT 1 FROM archive_rows GROUP BY kaggle_row_id HAVING count(*) > 1))
+               AS n_repeated_ids,
            count(*) FILTER (hf_repo_id IS NULL OR trim(hf_repo_id, ' ') = '') AS null_repo
     FROM archive_rows
 """
@@ -34,6 +35,8 @@ _TEXTS_WITHOUT_MARKS = ", ".join(
     for name, kind in ROW_LEVEL.items()
     if kind == "string"
 )
-ROWS_AFTER_CSV = f"SELECT * REPLACE ({_TEXTS_WITHOUT_MARKS}) FROM (SELECT {sql.without_nan(ROW_LEVEL)} FROM archive_rows)"
+ROWS_AFTER_CSV = f"""
+    SELECT * REPLACE ({_TEXTS_WITHOUT_MARKS}) FROM (SELECT {sql.without_nan(ROW_LEVEL)} FROM archive_rows)
+"""
 
 HITS_AFTER_JSON = "SELECT kaggle_row_id, hits FROM search_hits"

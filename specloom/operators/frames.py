@@ -1,4 +1,4 @@
-"""Projections and filters that need no shuffle."""
+"""Projections, filters and other small steps on a whole table."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -24,6 +24,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def spread_out(saved: DataFrame) -> DataFrame:
+    """Before costly work per row, repartition a scan or a checkpoint that has fewer splits than there are cores."""
+    cores = saved.sparkSession.sparkContext.defaultParallelism
+    return saved.repartition(cores) if saved.rdd.getNumPartitions() < cores else saved
+
+
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
@@ -35,7 +41,7 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
 
 def strip_headers(df: DataFrame) -> DataFrame:
     """Remove white space and a byte-order mark from the ends of the column names."""
-    return df.toDF(*[name.removeprefix("﻿").strip(WHITE_SPACE) for name in df.columns])
+    return df.toDF(*[name.removeprefix("\ufeff").strip(WHITE_SPACE) for name in df.columns])
 
 
 def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -65,7 +71,7 @@ def coerce_numeric(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     What is no number becomes null, as do NaN and a fraction in a bigint column.
     """
     found = dict(df.dtypes)
-    df = df.withColumns({name: nan_to_null(name) for name, kind in found.items() if kind == types.get(name) == "double"})
+    df = df.withColumns({name: nan_to_null(name) for name in found if found[name] == types.get(name) == "double"})
     for kind, parse in _PARSERS.items():
         if names := [name for name in found if found[name] != kind == types.get(name)]:
             # One lambda serves all the columns. A copy per column would make a method too large for the JIT compiler.

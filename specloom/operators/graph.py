@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _new_names(graph: DataFrame, step: int) -> DataFrame:
-    """A node may keep its own name in every other pass. Without that a pair never merges; with it a star only halves."""
+    """A node may keep its own name in every other pass only: that merges a pair, but would merely halve a star."""
     neighbour, own = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("name")) for end in ("target", "source"))
     smallest = F.min(F.least(neighbour, own) if step % 2 else neighbour)
     return graph.groupBy(F.col("source").alias("node")).agg(smallest["name"].alias("target"))
@@ -58,7 +58,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     for step in count():
         pending = walks.where("is_open")
         onward = walks.toDF("target", "next_target", "next_hops", "next_is_open")
-        advanced = lookup(pending, onward, ["target"], ["node"], hot=HotKeys.of(pending, ["target"], n_open)).selectExpr(
+        hot = HotKeys.of(pending, ["target"], n_open)
+        advanced = lookup(pending, onward, ["target"], spread_by=["node"], hot=hot).selectExpr(
             "node",
             "coalesce(next_target, target) AS target",
             "hops + coalesce(next_hops, 0) AS hops",

@@ -45,8 +45,11 @@ def _lloyd_pass(
 
 
 def _sq_distances(axes: Sequence[str], centres: np.ndarray) -> str:
-    gaps = [[f"({axis} - ({value!r}D))" for axis, value in zip(axes, centre, strict=True)] for centre in centres.tolist()]
-    return "array(" + ", ".join(" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps) + ")"
+    def sq_distance(centre: list[float]) -> str:
+        gaps = [f"({axis} - ({value!r}D))" for axis, value in zip(axes, centre, strict=True)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return f"array({', '.join(map(sq_distance, centres.tolist()))})"
 
 
 def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:

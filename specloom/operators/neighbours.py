@@ -26,12 +26,12 @@ def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str],
     placed = add_row_id(points.withColumn("curve", _z_order(points, axes)), "place", ["curve", *axes, "id"])
     placed = placed.selectExpr("id", *axes, f"place div {leaf_size} AS leaf")
     members = F.collect_list(F.struct("id", *axes)).alias("members")
-    leaves = materialize(placed.groupBy(F.col("leaf").alias("node")).agg(members, *_box(axes, "{axis}", "{axis}")))
+    leaves = materialize(placed.groupBy(F.col("leaf").alias("node")).agg(members, *_box(axes)))
 
     def closest(visits: DataFrame) -> DataFrame:
         pairs = visits.join(leaves.select("node", "members"), "node").withColumn("other", F.explode("members"))
-        distance = _norm([f"{axis} - other.{axis}" for axis in axes])
-        return pairs.where("id != other.id").selectExpr(*placed.columns, "other.id AS neighbor_id", f"{distance} AS distance")
+        distance = F.expr(_norm([f"{axis} - other.{axis}" for axis in axes])).alias("distance")
+        return pairs.where("id != other.id").select(*placed.columns, F.col("other.id").alias("neighbor_id"), distance)
 
     def keep_nearest(pairs: DataFrame) -> DataFrame:
         return top_n_per_key(pairs, ["id"], ["distance", "neighbor_id"], k)
@@ -53,7 +53,7 @@ def _leaves_within_radius(points: DataFrame, leaves: DataFrame, axes: Sequence[s
     while n_boxes > FAN_OUT or not levels:
         children = F.collect_list(F.struct("node", *corners)).alias("children")
         parents = boxes.groupBy(F.expr(f"node div {FAN_OUT}").alias("node"))
-        parents = materialize(parents.agg(children, *_box(axes, "lo_{axis}", "hi_{axis}")))
+        parents = materialize(parents.agg(children, *_box(axes, "lo_", "hi_")))
         # All points pass through the few nodes near the root; further down, no node is a hot key.
         level = parents.select("node", "children")
         levels.append(F.broadcast(level) if n_boxes <= most_broadcast else level)
@@ -67,10 +67,10 @@ def _leaves_within_radius(points: DataFrame, leaves: DataFrame, axes: Sequence[s
     return visits
 
 
-def _box(axes: Sequence[str], low: str, high: str) -> list[Column]:
-    """Aggregates for a bounding box. ``low`` and ``high`` are templates for the columns of an axis."""
-    sides = (("lo", F.min, low), ("hi", F.max, high))
-    return [extreme(column.format(axis=axis)).alias(f"{side}_{axis}") for axis in axes for side, extreme, column in sides]
+def _box(axes: Sequence[str], low_prefix: str = "", high_prefix: str = "") -> list[Column]:
+    """Aggregates for the bounding box of points or, given the prefixes of their corners, of boxes."""
+    lows = [F.min(low_prefix + axis).alias(f"lo_{axis}") for axis in axes]
+    return lows + [F.max(high_prefix + axis).alias(f"hi_{axis}") for axis in axes]
 
 
 def _norm(differences: Sequence[str]) -> str:

@@ -1,6 +1,7 @@
 """Regressions that Spark's ML library does not offer: many small ones at once, robust or with fixed effects."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,6 +16,11 @@ from specloom.workspace import materialize
 # Features count as collinear once their correlation matrix has an eigenvalue below this.
 COLLINEAR_BELOW = 1e-12
 
+# How much the points beyond the Huber threshold add to the curvature, for each step that a pass tries.
+# 1 is reweighted least squares, which always lowers the loss. Towards 0 it is Newton's step, which ends the search.
+DAMPINGS = (1.0, 0.2, 0.03, 0.003, 1e-4, 1e-8)
+MAX_PASSES = 200
+
 
 def least_squares(df: DataFrame, targets: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Fit each target on its own complete rows, all in one pass: ``target, n_rows, intercept, b_<feature>..., r2``.
@@ -62,7 +68,7 @@ def two_way_fit(df: DataFrame, many: str, few: str, target: str) -> DataFrame:
     equations, and leaves one small system that is solved directly.
     """
     cells = materialize(df.groupBy(many, few).agg(F.count("*").alias("n_rows"), F.avg(target).alias("mean")))
-    levels = sorted(level for level, in cells.select(few).distinct().collect())
+    levels = sorted(row[few] for row in cells.select(few).distinct().collect())
     if not levels:
         return cells.withColumnRenamed("mean", "fitted")
     siblings = Window.partitionBy(many)
@@ -82,12 +88,6 @@ def two_way_fit(df: DataFrame, many: str, few: str, target: str) -> DataFrame:
     return cells.select(many, few, "n_rows", (effect + sibling_mean(F.col("mean") - effect)).alias("fitted"))
 
 
-# How much the points beyond the Huber threshold add to the curvature, for each step that a pass tries.
-# 1 is reweighted least squares, which always lowers the loss. Towards 0 it is Newton's step, which ends the search.
-DAMPINGS = (1.0, 0.2, 0.03, 0.003, 1e-4, 1e-8)
-MAX_PASSES = 200
-
-
 def huber_lines(df: DataFrame, key: str, x: str, y: str, min_rows: int = 2, delta: float = 1.0) -> DataFrame:
     """The line of least Huber loss for each group: ``key, n_rows, intercept, slope, mean_loss``.
 
@@ -98,7 +98,10 @@ def huber_lines(df: DataFrame, key: str, x: str, y: str, min_rows: int = 2, delt
     hot = HotKeys.of(points, [key])
     flat_line = F.struct(F.percentile_approx("y", 0.5, 100).alias("level"), F.lit(0.0).alias("slope"))
     groups = points.groupBy(key).agg(
-        F.sum("weight").alias("n_rows"), varies("x").alias("varies"), F.avg("x").alias("centre"), flat_line.alias("line")
+        F.sum("weight").alias("n_rows"),
+        varies("x").alias("varies"),
+        F.avg("x").alias("centre"),
+        flat_line.alias("line"),
     )
     trials = materialize(groups).where(f"varies AND n_rows >= {min_rows}")
     trials = trials.selectExpr(key, "centre", "double('inf') AS last_loss", "line.*")
@@ -118,9 +121,7 @@ def huber_lines(df: DataFrame, key: str, x: str, y: str, min_rows: int = 2, delt
     else:
         raise ArithmeticError(f"The robust fit did not converge in {MAX_PASSES} passes")
 
-    lines = finished[0]
-    for more in finished[1:]:
-        lines = lines.unionByName(more)
+    lines = reduce(DataFrame.unionByName, finished)
     return lines.selectExpr(key, "n_rows", "level - slope * centre AS intercept", "slope", "loss / n_rows AS mean_loss")
 
 

@@ -20,6 +20,9 @@ MAX_BROADCAST_BYTES_SETTING = "spark.specloom.maxBroadcastBytes"
 
 MAX_LISTED_KEYS = 20_000
 
+# Keys are counted on a sample in which a key at the limit has this many rows. That finds its size within a few percent.
+SAMPLED_ROWS_AT_LIMIT = 500
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to handle."""
@@ -56,11 +59,13 @@ class HotKeys:
         limit = max_group_rows(df.sparkSession)
         if n_rows is not None and n_rows <= limit:
             return cls({})
-        most_slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sizes = df.groupBy(F.xxhash64(*keys)).count().where(f"count > {limit}")
-        largest = sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS).collect()
+        fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+        sampled = df.sample(fraction, seed=0).groupBy(F.xxhash64(*keys))
+        loads = sampled.agg(F.expr(f"count(*) / {fraction * limit}D AS load")).where("load > 1")
+        largest = loads.orderBy(F.desc("load")).limit(MAX_LISTED_KEYS).collect()
         # Slices are hashed to partitions, so they are cut small enough to even out where several collide.
-        return cls({key_hash: min(ceil(8 * size / limit), most_slices) for key_hash, size in largest})
+        most_slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls({key_hash: min(ceil(8 * load), most_slices) for key_hash, load in largest})
 
     def __bool__(self) -> bool:
         return bool(self.slices)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from specloom.functions.matching import POPULARITY_CRITERIA
 from specloom.functions.text import namespace_of
+from specloom.operators.frames import drop_blank_keys
 from specloom.operators.graph import follow_pointers
 from specloom.operators.ordering import add_group_position, add_row_id
 from specloom.operators.skew import lookup
+from specloom.schema import REPO_ID, ROW_ID
 
 
 def popularity_ranks(catalog: DataFrame) -> DataFrame:
@@ -35,3 +37,10 @@ def resolve_renames(catalog: DataFrame) -> DataFrame:
     )
     stayed = settled.selectExpr("target AS id", "'resolved' AS state", "final_id", "0 AS hops", "final_downloads")
     return moved.unionByName(stayed)
+
+
+def with_current_ids(linked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The linked rows, each under the id that its repository has now. An id whose renames lead nowhere stays."""
+    renamed = resolve_renames(catalog).where("hops > 0").select(F.col("id").alias(REPO_ID), "final_id")
+    rows = lookup(drop_blank_keys(linked, REPO_ID), renamed, [REPO_ID], spread_by=[ROW_ID])
+    return rows.withColumn(REPO_ID, F.coalesce("final_id", REPO_ID)).select(*linked.columns)

@@ -32,7 +32,8 @@ def study_correlations(repos: DataFrame) -> DataFrame:
 
 def scatter_points(df: DataFrame, key: str, x: str, y: str, log_x: bool = False, log_y: bool = False) -> DataFrame:
     """The key, ``x`` and ``y`` of each complete pair, and where it is drawn; null where a log axis has no place."""
-    points = complete_cases(df, [x, y]).select(key, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    points = complete_cases(df, [x, y]).select(key, F.col(x).cast("double"), F.col(y).cast("double"))
+    points = points.toDF(key, "x", "y")
     return points.withColumns(
         {"x_plot": F.log10("x") if log_x else F.col("x"), "y_plot": F.log10("y") if log_y else F.col("y")}
     )

@@ -53,7 +53,7 @@ class StoredRollup:
             self.repos.write(roll_up(self.rows.read(until=0)), 0)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose ids are new, and roll up their repositories again. Returns the table with each ``change``."""
+        """Add the rows with new ids and roll their repositories up again. Returns the table with each ``change``."""
         batch = self.repos.last_batch() + 1
         self.rows.write(drop_blank_keys(rows, REPO_ID).join(self.rows.read(batch - 1), ROW_ID, "left_anti"), batch)
         stored = self.rows.read_with_batch(batch)
@@ -95,7 +95,8 @@ class CleanTable:
         records, bad_lines = clean_models(unseen, first_id=0 if last_id is None else last_id + 1)
 
         self.bad_lines.write(bad_lines, batch)
-        self.rows.write(coerce_numeric(records, MEASURES).withColumn("observed_at", F.lit(None).cast("timestamp")), batch)
+        new_rows = coerce_numeric(records, MEASURES).withColumn("observed_at", F.lit(None).cast("timestamp"))
+        self.rows.write(new_rows, batch)
         ranges = records.groupBy("file_name").agg(
             F.count("*").alias("n_rows"), F.min(ROW_ID).alias("first_row_id"), F.max(ROW_ID).alias("last_row_id")
         )

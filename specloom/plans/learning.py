@@ -1,6 +1,6 @@
 """Predictive models, trained with Spark's ML library. Every row is scored; one in five is kept out of training."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -30,10 +30,12 @@ SKEWED_MEASURES = (
     "training_dataset_size",
     "energy_efficiency",
 )
+# Downloads are noisy. These measures are expected to matter; the others count only once much data says so.
+POPULARITY_MEASURES = ("context_window", "benchmark_mmlu", "open_source")
 
 
 def is_held_out(row_id: str) -> Column:
-    """Whether a row is kept out of training, to judge the model by."""
+    """Whether a row is kept out of training, to measure the model on."""
     return (F.col(row_id) % HOLD_OUT_EVERY == 0).alias("is_held_out")
 
 
@@ -41,9 +43,10 @@ def download_predictions(linked: DataFrame) -> DataFrame:
     """Each repository's ``log_downloads``, and the estimate ``predicted`` from its rolled-up measures."""
     first_rows = drop_blank_keys(linked, REPO_ID).groupBy(REPO_ID).agg(F.min(ROW_ID).alias("first_row_id"))
     repos = materialize(roll_up(linked, [*MEASURES, "hf_downloads"]).join(first_rows, REPO_ID))
-    usable = complete_cases(repos, [*PERFORMANCE_MEASURES, "open_source"]).where("context_window > 0 AND hf_downloads >= 0")
+    usable = complete_cases(repos, [*PERFORMANCE_MEASURES, "open_source"])
+    usable = usable.where("context_window > 0 AND hf_downloads >= 0")
     examples = usable.select(REPO_ID, is_held_out("first_row_id"), F.log1p("hf_downloads").alias("label"), *MEASURES)
-    predicted = _regress(examples, list(MEASURES))
+    predicted = _regress(examples, {name: 1.0 if name in POPULARITY_MEASURES else 0.05 for name in MEASURES})
     return predicted.select(REPO_ID, "is_held_out", F.col("label").alias("log_downloads"), "predicted")
 
 
@@ -52,7 +55,7 @@ def impute_score(rows: DataFrame) -> DataFrame:
     others = [name for name in MEASURES if name != "benchmark_mmlu"]
     examples = rows.select(ROW_ID, is_held_out(ROW_ID), finite("benchmark_mmlu").alias("label"), *others)
     # The arena rating says the most, so the other measures weigh differently where it is missing.
-    return _regress(examples, others, switch="benchmark_chatbot_arena").select(
+    return _regress(examples, dict.fromkeys(others, 1.0), switch="benchmark_chatbot_arena").select(
         ROW_ID,
         "is_held_out",
         F.isnull("label").alias("was_missing"),
@@ -61,34 +64,32 @@ def impute_score(rows: DataFrame) -> DataFrame:
     )
 
 
-def _regress(examples: DataFrame, measures: Sequence[str], switch: str | None = None) -> DataFrame:
-    """Add ``predicted``: a ridge regression of ``label`` on the measures, of which any may be missing.
+def _regress(examples: DataFrame, priors: Mapping[str, float], switch: str | None = None) -> DataFrame:
+    """Add ``predicted``: a ridge regression of ``label`` on the measures in ``priors``, of which any may be missing.
 
-    With a ``switch``, the rows that lack this measure get coefficients of their own.
+    The smaller a measure's prior, the harder its effect is shrunk. With a ``switch``, the rows that
+    lack this measure get coefficients of their own.
     """
     is_training = "NOT is_held_out AND label IS NOT NULL"
-    values = [F.ln(finite(name)) if name in SKEWED_MEASURES else finite(name) for name in measures]
-    scaled = examples.withColumn("values", F.array(*values))
-    n_rows, label_mean, label_deviation, means, deviations = scaled.where(is_training).select(
-        F.count("*"),
-        F.avg("label"),
-        F.when(varies("label"), F.stddev_pop("label")),
-        F.array(*map(F.avg, values)),
-        F.array(*map(F.stddev_pop, values)),
-    ).first()
+    values = [F.ln(finite(name)) if name in SKEWED_MEASURES else finite(name) for name in priors]
+    label_moments = [F.count("*"), F.avg("label"), F.when(varies("label"), F.stddev_pop("label"))]
+    value_moments = [F.array(*map(moment, values)) for moment in (F.avg, F.stddev_pop)]
+    moments = examples.where(is_training).agg(*label_moments, *value_moments).first()
+    n_rows, label_mean, label_deviation, means, deviations = moments
     if not (label_deviation and any(deviations)):
         return examples.withColumn("predicted", F.lit(label_mean).cast("double"))
 
     def standardize(value: Column, index: Column) -> Column:
         """A gap stands at the mean, and a gross error is clipped so that it moves a prediction only so far."""
-        score = F.try_divide(value - F.lit(means)[index], F.lit(deviations)[index])
-        return F.greatest(F.least(F.zeroifnull(score), F.lit(CLIP_AT)), F.lit(-CLIP_AT))
+        score = F.zeroifnull(F.try_divide(value - F.lit(means)[index], F.lit(deviations)[index]))
+        return F.greatest(F.least(score, F.lit(CLIP_AT)), F.lit(-CLIP_AT)) * F.lit(list(priors.values()))[index]
 
     features = F.col("scores")
     if switch:
         own = F.when(F.isnull(finite(switch)), F.array_append(features, 1.0))
-        features = F.concat(features, own.otherwise(F.lit([0.0] * (len(measures) + 1))))
-    scaled = with_computed(with_computed(scaled, scores=F.transform("values", standardize)), features=features)
+        features = F.concat(features, own.otherwise(F.lit([0.0] * (len(priors) + 1))))
+    scored = with_computed(examples, scores=F.transform(F.array(*values), standardize))
+    scaled = with_computed(scored, features=features)
 
     # The penalty weighs as much as two rows, so it steadies a small table and vanishes on a large one.
     ridge = GeneralizedLinearRegression(regParam=2 * label_deviation / n_rows)
@@ -103,17 +104,17 @@ def _fit_linear_term(learner: GeneralizedLinearRegression | LogisticRegression,
 
 
 def link_features(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
-    """One row per model row and distinct hit id, with ``features`` that hint whether the hit is the row's own repository."""
+    """Per model row and distinct hit id, ``features`` that hint whether the hit is the row's own repository."""
     described = with_computed(
-        rows,
+        rows.join(hits, ROW_ID),
+        most=F.array_max("hits.downloads"),
         name_words=words("model_name"),
         provider_words=words("provider"),
         prefixes=F.transform(namespace_prefixes("provider", rules), F.lower),
     )
-    listed = described.join(hits, ROW_ID).withColumn("most", F.array_max("hits.downloads"))
-    listed = with_computed(listed.select("*", F.posexplode("hits").alias("place", "hit")), hf_repo_id=strip("hit.id"))
-    pairs = listed.where(F.col(REPO_ID) != "").withColumn("id_text", F.lower(REPO_ID))
-    pairs = pairs.withColumn("owner", namespace_of("id_text"))
+    listed = described.select("*", F.posexplode("hits").alias("place", "hit"))
+    pairs = with_computed(listed, hf_repo_id=strip("hit.id")).where(F.col(REPO_ID) != "")
+    pairs = pairs.withColumn("id_text", F.lower(REPO_ID)).withColumn("owner", namespace_of("id_text"))
 
     def share_found(wanted: str, text: str) -> Column:
         return F.try_divide(F.size(F.filter(wanted, lambda word: F.contains(text, word))), F.size(wanted))
@@ -133,7 +134,8 @@ def link_features(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_
         "earliness": 1 / (F.col("place") + 1),
     }
     numeric = pairs.select(ROW_ID, REPO_ID, *[value.cast("double").alias(name) for name, value in evidence.items()])
-    return numeric.groupBy(ROW_ID, REPO_ID).agg(F.array(*[F.zeroifnull(F.max(name)) for name in evidence]).alias("features"))
+    features = F.array(*[F.zeroifnull(F.max(name)) for name in evidence])
+    return numeric.groupBy(ROW_ID, REPO_ID).agg(features.alias("features"))
 
 
 def link_scores(rows: DataFrame, hits: DataFrame, reviews: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:

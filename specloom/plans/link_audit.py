@@ -7,11 +7,12 @@ from specloom.functions.aggregates import heaviest
 from specloom.functions.hub_answers import STATUS_OK
 from specloom.functions.matching import POPULARITY_CRITERIA, best_candidate, contains_token, name_token
 from specloom.functions.text import normalize_text
-from specloom.operators.frames import drop_blank_keys
+from specloom.operators.frames import drop_blank_keys, with_computed
 from specloom.operators.graph import connected_components
 from specloom.operators.skew import lookup
-from specloom.plans.linking import attach_candidates, link_records
-from specloom.plans.metrics import refresh_cache
+from specloom.plans.candidates import MODEL_KEY, candidates_per_model
+from specloom.plans.linking import attach_candidates, link_records, with_link
+from specloom.plans.metrics import is_usable, keep_usable_metrics, parse_metrics, refresh_cache
 from specloom.rules import DEFAULT_RULES, MatchRules
 from specloom.schema import REPO_ID, ROW_ID
 from specloom.workspace import materialize
@@ -21,7 +22,8 @@ def funnel(
     rows: DataFrame, hits: DataFrame, cache: DataFrame, responses: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Rows per provider and ``outcome``: the first step that lost them, or ``integrated``."""
-    before_ranking = F.when(F.col("is_closed"), "closed_provider").when(F.zeroifnull(F.array_size("hits")) == 0, "no_hits")
+    has_no_hits = F.zeroifnull(F.array_size("hits")) == 0
+    before_ranking = F.when(F.col("is_closed"), "closed_provider").when(has_no_hits, "no_hits")
     links = attach_candidates(rows, hits, rules).select(
         normalize_text("provider").alias("provider"),
         before_ranking.alias("lost_early"),
@@ -86,14 +88,48 @@ def precision_by_provider(
     return counts.where("n_linked > 0").withColumn("link_precision", precision)
 
 
+def source_agreement(
+    rows: DataFrame, hits: DataFrame, catalog: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per provider, how the links from the hub's hits compare with those from the catalog, over the searched rows."""
+    searched = attach_candidates(rows, hits, rules, "inner").where("NOT is_closed")
+    model = F.struct(*MODEL_KEY).alias("model")
+    from_hub = materialize(searched.groupBy(model, best_candidate("eligible").alias("hub_link")).count())
+    models = from_hub.select("model.*").distinct()
+    from_catalog = with_link(candidates_per_model(models, catalog, rules), rules).select(model, REPO_ID)
+    outcomes = {
+        "n_same": "hub_link = hf_repo_id",
+        "n_different": "hub_link != hf_repo_id",
+        "n_hub_only": "hub_link IS NOT NULL AND hf_repo_id IS NULL",
+        "n_catalog_only": "hub_link IS NULL AND hf_repo_id IS NOT NULL",
+        "n_neither": "hub_link IS NULL AND hf_repo_id IS NULL",
+    }
+    return (
+        lookup(from_hub, from_catalog, ["model"], spread_by=["hub_link"])
+        .groupBy(normalize_text("model.provider").alias("provider"))
+        .agg(*[F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in outcomes.items()])
+    )
+
+
+def failure_losses(
+    rows: DataFrame, hits: DataFrame, cache: DataFrame, responses: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """The unusable cache entries that rows link to, and since when the hub has had a usable answer for each."""
+    links = attach_candidates(rows, hits, rules, "inner").groupBy(best_candidate("eligible").alias(REPO_ID))
+    losses = links.agg(F.count("*").alias("n_rows_lost")).join(cache.where(~is_usable()), REPO_ID)
+    usable = keep_usable_metrics(parse_metrics(responses))
+    cures = usable.groupBy(REPO_ID).agg(F.min("fetched_at").alias("usable_since"))
+    return losses.join(cures, REPO_ID, "left").select(REPO_ID, "hf_status", "n_rows_lost", "usable_since")
+
+
 def token_suspects(linked: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Links whose id lacks the family token, or has it only as the start of a longer number."""
     links = drop_blank_keys(linked, REPO_ID).withColumn("token", name_token("model_name", rules)).where("token != ''")
     pairs = links.groupBy("token", REPO_ID).agg(F.count("*").alias("n_rows"), F.min(ROW_ID).alias("first_row_id"))
     is_sound = F.rlike(F.lower(REPO_ID), F.concat(F.lit(r"\Q"), "token", F.lit(r"\E(?![0-9])")))
     reason = F.when(contains_token(F.col(REPO_ID), F.col("token")), "longer_number").otherwise("token_absent")
-    # Saved first, so that the pattern is compiled per distinct link and not pushed down to every row.
-    return materialize(pairs).where(~is_sound).select("token", REPO_ID, reason.alias("reason"), "n_rows", "first_row_id")
+    suspects = with_computed(pairs, is_sound=is_sound).where("NOT is_sound")
+    return suspects.select("token", REPO_ID, reason.alias("reason"), "n_rows", "first_row_id")
 
 
 def unstable_links(linked: DataFrame) -> DataFrame:

@@ -16,22 +16,18 @@ from specloom.workspace import materialize
 
 def attach_candidates(rows: DataFrame, hits: DataFrame, rules: MatchRules, how: str = "left") -> DataFrame:
     """Each row with its ``hits``, and those of them that are ``eligible``; null without hits or if ``is_closed``."""
-    joined = _with_rules(rows.select(*ROW_IDENTITY), rules).join(hits.select(ROW_ID, "hits"), ROW_ID, how)
-    return _with_eligible(joined, "hits")
+    return _with_eligible(rows.select(*ROW_IDENTITY).join(hits.select(ROW_ID, "hits"), ROW_ID, how), "hits", rules)
 
 
-def _with_rules(models: DataFrame, rules: MatchRules) -> DataFrame:
-    return with_computed(
+def _with_eligible(models: DataFrame, hits: str, rules: MatchRules) -> DataFrame:
+    ruled = with_computed(
         models,
         is_closed=is_excluded("provider", rules),
         prefixes=namespace_prefixes("provider", rules),
         token=name_token("model_name", rules),
     )
-
-
-def _with_eligible(models: DataFrame, hits: str) -> DataFrame:
     eligible = F.when(~F.col("is_closed"), eligible_hits(F.col(hits), F.col("prefixes"), F.col("token")))
-    return with_computed(models, eligible=eligible).drop("prefixes", "token")
+    return with_computed(ruled, eligible=eligible).drop("prefixes", "token")
 
 
 def link_records(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
@@ -41,7 +37,7 @@ def link_records(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_R
 
 def with_link(records: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Add the link to records that carry their own name, provider and ``candidates``, and so need no join."""
-    screened = _with_eligible(_with_rules(records, rules), "candidates")
+    screened = _with_eligible(records, "candidates", rules)
     return screened.select(*records.columns, best_candidate("eligible").alias(REPO_ID))
 
 

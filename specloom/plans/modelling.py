@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from specloom.functions.aggregates import pearson
 from specloom.functions.text import normalize_text
-from specloom.operators.frames import complete_cases, drop_blank_keys, small_table
+from specloom.operators.frames import complete_cases, drop_blank_keys, small_table, spread_out
 from specloom.operators.kmeans import kmeans
 from specloom.operators.neighbours import nearest_neighbours
 from specloom.operators.regression import huber_lines, least_squares, two_way_fit
@@ -28,14 +28,15 @@ def performance_fits(rows: DataFrame) -> DataFrame:
 
 def robust_latency_lines(rows: DataFrame, min_rows: int) -> DataFrame:
     """Each provider's Huber line of latency on ``log_context``."""
-    points = with_context_scales(complete_cases(rows, ["latency_sec"])).withColumn("provider", normalize_text("provider"))
+    points = with_context_scales(complete_cases(rows, ["latency_sec"]))
+    points = points.withColumn("provider", normalize_text("provider"))
     return huber_lines(points, "provider", "log_context", "latency_sec", min_rows)
 
 
 def context_slowdowns(rows: DataFrame) -> DataFrame:
     """Fitted latency per model and context band, and its ratio to that of the model's smallest band."""
-    timed = complete_cases(rows, ["latency_sec"]).where("latency_sec > 0").withColumn("log_latency", F.ln("latency_sec"))
-    timed = with_context_scales(drop_blank_keys(timed, "model_name", lower=True))
+    named = with_context_scales(drop_blank_keys(rows, "model_name", lower=True))
+    timed = complete_cases(named.withColumn("log_latency", F.ln("latency_sec")), ["log_latency"])
     # A model has at most 63 bands.
     at_smallest_band = F.first("fitted").over(Window.partitionBy("model_name").orderBy(BAND))
     return two_way_fit(timed, "model_name", BAND, "log_latency").select(
@@ -61,20 +62,22 @@ def rank_correlations(repos: DataFrame) -> DataFrame:
     return corr_matrix(ranks, RANKED_COLUMNS).withColumnsRenamed({"corr": "rho", "n": "n_repos"})
 
 
-def correlation_intervals(repos: DataFrame, n_resamples: int) -> DataFrame:
+def correlation_intervals(repos: DataFrame, min_resamples: int) -> DataFrame:
     """The context window's correlation with each other study column, and its 95% bootstrap interval."""
     complete = complete_cases(materialize(repos.select(REPO_ID, *STUDY_COLUMNS)), STUDY_COLUMNS)
     anchor, *measures = STUDY_COLUMNS
     correlations = [pearson(anchor, name).alias(name) for name in measures]
-    observed = complete.agg(F.count("*").alias("n_repos"), *correlations).unpivot("n_repos", measures, "measure", "corr")
+    observed = complete.agg(F.count("*").alias("n_repos"), *correlations)
 
-    resampled = bootstrap_resamples(complete, REPO_ID, n_resamples).groupBy("resample").agg(*correlations)
+    # With few repositories the resampled values are lumpy and need more draws, which then cost little.
+    n_resamples = max(min_resamples, 500_000 // max(complete.count(), 100))
+    resampled = bootstrap_resamples(spread_out(complete), REPO_ID, n_resamples).groupBy("resample").agg(*correlations)
     intervals = (
         resampled.unpivot([], measures, "measure", "corr")
         .groupBy("measure")
         .agg(F.percentile("corr", 0.025).alias("ci_low"), F.percentile("corr", 0.975).alias("ci_high"))
     )
-    return observed.join(intervals, "measure", "left")
+    return observed.unpivot("n_repos", measures, "measure", "corr").join(intervals, "measure", "left")
 
 
 def principal_components(repos: DataFrame) -> DataFrame:

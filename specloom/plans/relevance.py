@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from specloom.functions.matching import is_excluded
 from specloom.functions.text import digits_of, strip, words
-from specloom.operators.edit_distance import close_pairs
+from specloom.operators.edit_distance import best_matches, close_matches
+from specloom.operators.frames import spread_out, with_computed
 from specloom.operators.ordering import list_in_order, top_n_per_key
 from specloom.operators.skew import lookup
 from specloom.plans.candidates import MODEL_KEY, NOTE_CLOSED, catalog_hit, hit_order, screen_hits, spread_to_rows
@@ -51,27 +52,35 @@ def relevant_candidates(
 
 
 def score_catalog(queries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pairs of a ``query`` (words joined by spaces) and a catalog row: all that reach the lowest threshold, and a few more."""
+    """Each ``query`` (words joined by spaces) with every catalog row of at least the lowest ``relevance``."""
     split_camel_case = F.regexp_replace("id", r"(?<=\p{Ll})(?=\p{Lu})", " ")
-    features = F.transform(F.array(words("id"), words(split_camel_case)), lambda found: _features(found)["feature"])
+    readings = F.array_distinct(F.array("id", split_camel_case))
+    features = F.transform(F.transform(readings, words), lambda found: _features(found)["feature"])
     documents = materialize(catalog.withColumn("features", F.array_distinct(F.flatten(features))))
-    postings = documents.withColumn("feature", F.explode("features"))
-    frequencies = materialize(postings.groupBy("feature").count())
+    frequencies = materialize(documents.select(F.explode("features").alias("feature")).groupBy("feature").count())
 
     weighted = _weighted_features(_correct_spelling(queries, frequencies), frequencies, documents.count())
     # Light and common features are not looked up, as long as they cannot reach the threshold on their own.
     whole, least_telling_first = Window.partitionBy("query"), [F.try_divide("share", "count"), "feature"]
     probes = (
         weighted.where("count > 0")
-        .withColumn("shares", F.collect_list(F.struct("feature", "share")).over(whole))
+        .withColumn("shares", F.collect_list(F.struct(F.xxhash64("feature").alias("hash"), "share")).over(whole))
         .withColumn("reachable", F.sum("share").over(whole.orderBy(*least_telling_first)))
         .where(F.round("reachable", 6) >= LOWEST_THRESHOLD)
         .select("query", "feature", "shares")
     )
-    held = F.filter("shares", lambda item: F.array_contains("features", item["feature"]))
+
+    # Every posting carries all features of its id, as hashes, so that a pair is scored where it meets.
+    hashed = with_computed(documents, hashes=F.transform("features", lambda feature: F.xxhash64(feature)))
+    postings = hashed.withColumn("feature", F.explode("features"))
+    held = F.filter("shares", lambda item: F.array_contains("hashes", item["hash"]))
     relevance = F.round(F.aggregate(held["share"], F.lit(0.0), lambda total, share: total + share), 6)
-    pairs = lookup(postings, probes, ["feature"], ["id"], "inner")
-    return pairs.groupBy("query", *catalog.columns).agg(F.max(relevance).alias("relevance"))
+    return (
+        lookup(postings, probes.hint("merge"), ["feature"], ["id"], "inner")
+        .groupBy("query", *catalog.columns)
+        .agg(F.max(relevance).alias("relevance"))
+        .where(F.col("relevance") >= LOWEST_THRESHOLD)
+    )
 
 
 def learn_threshold(scored: DataFrame, returned: DataFrame) -> int:
@@ -94,14 +103,13 @@ def _features(word_list: Column) -> Column:
 def _correct_spelling(queries: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Each query's ``words``, with those that no id has replaced by the closest one that some id does have."""
     typed = materialize(queries.select("query", F.posexplode(F.split("query", " ")).alias("place", "text")))
-    known = frequencies.where(~F.col("feature").contains(" ")).withColumnRenamed("feature", "text")
-    unknown = typed.select("text").distinct().join(known, "text", "left_anti")
+    known = frequencies.where(~F.col("feature").contains(" ")).toDF("text", "weight")
+    unknown = typed.groupBy("text").agg(F.count("*").alias("weight")).join(known, "text", "left_anti")
     probes, targets = (
         side.where(F.length("text") >= SHORTEST_CORRECTED_WORD).withColumn("block", digits_of("text"))
-        for side in (materialize(unknown), known)
+        for side in (materialize(unknown), spread_out(known))
     )
-    closest = F.min_by("target.text", F.struct("distance", -F.col("target.count"), "target.text"))
-    corrections = close_pairs(probes, targets).groupBy(F.col("probe.text").alias("text")).agg(closest.alias("meant"))
+    corrections = best_matches(close_matches(probes, targets)).selectExpr("probe.text", "target.text AS meant")
     corrected = lookup(typed, corrections, ["text"], spread_by=["query"])
     return corrected.groupBy("query").agg(list_in_order(F.coalesce("meant", "text"), "place").alias("words"))
 

@@ -4,9 +4,10 @@ Rows are sorted once per scope: one provider, or all of them. Every answer is th
 scope's order, and is cut from the one or two pages that hold it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specloom.functions.aggregates import heaviest
 from specloom.functions.parameters import BEYOND_BIGINT, MAX_LIMIT, WIDE_INTEGER, integer_column, limit_column
 from specloom.functions.text import normalize_text, strip
 from specloom.operators.ordering import list_in_order, paginate, sum_before, top_n_per_key, with_running
@@ -62,7 +63,7 @@ def _locate_stretches(asked: DataFrame, scoped: DataFrame) -> DataFrame:
     lower = F.struct(F.coalesce(low, F.when(high.isNotNull(), -beyond)).alias("size"), F.lit(2).alias("side"))
     bounds = asked.select("scope", "request_id", "applied_limit", F.inline(F.array(upper, lower)))
     sizes = scoped.groupBy("scope", "context_window").count()
-    sizes = sizes.select("scope", F.col("context_window").cast(WIDE_INTEGER).alias("size"), F.lit(1).alias("side"), "count")
+    sizes = sizes.selectExpr("scope", f"cast(context_window AS {WIDE_INTEGER}) AS size", "1 AS side", "count")
 
     merged = materialize(bounds.unionByName(sizes, allowMissingColumns=True))
     order = [F.desc_nulls_last("size"), "side", "request_id"]
@@ -94,3 +95,24 @@ def answer_repo_calls(requests: DataFrame, repos: DataFrame) -> DataFrame:
         F.coalesce("ids", F.array()).alias("hf_repo_ids"),
     )
     return listings.unionByName(details, allowMissingColumns=True)
+
+
+def parameter_outcomes(requests: DataFrame) -> DataFrame:
+    """Listing requests per endpoint, numeric parameter and ``outcome``: absent, applied, capped or ignored."""
+
+    def judged(name: str, outcome: Column) -> Column:
+        outcome = F.when(F.isnull(name), "absent").otherwise(outcome.otherwise("ignored"))
+        return F.struct(F.lit(name).alias("parameter"), outcome.alias("outcome"), F.col(name).alias("sent"))
+
+    limit = integer_column("row_limit")
+    verdicts = [judged("row_limit", F.when(limit > MAX_LIMIT, "capped").when(limit > 0, "applied"))]
+    for bound in ("min_context_window", "max_context_window"):
+        verdicts.append(judged(bound, F.when(integer_column(bound).isNotNull(), "applied")))
+    return (
+        requests.select("endpoint", F.inline(F.array(*verdicts)))
+        .where("endpoint = 'models' OR (endpoint = 'repos' AND parameter = 'row_limit')")
+        .groupBy("endpoint", "parameter", "outcome", "sent")
+        .count()
+        .groupBy("endpoint", "parameter", "outcome")
+        .agg(F.sum("count").alias("n_requests"), heaviest("sent", "count").alias("usual_value"))
+    )

@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from specloom.functions.aggregates import heaviest, varies
 from specloom.functions.matching import is_excluded, namespace_prefixes
 from specloom.functions.text import digits_of, normalize_text
-from specloom.operators.edit_distance import close_pairs
-from specloom.operators.frames import drop_blank_keys, measures_to_rows, nans_to_null, non_finite_to_null, small_table
+from specloom.operators.edit_distance import best_matches, close_matches
+from specloom.operators.frames import (
+    drop_blank_keys,
+    measures_to_rows,
+    nans_to_null,
+    non_finite_to_null,
+    small_table,
+    spread_out,
+)
 from specloom.operators.skew import lookup
 from specloom.rules import DEFAULT_RULES, MatchRules
 from specloom.schema import MEASURES, PERFORMANCE_MEASURES, ROW_ID
@@ -75,16 +82,17 @@ def outliers(rows: DataFrame, threshold: float) -> DataFrame:
 
 def name_suggestions(rows: DataFrame, min_ratio: int) -> DataFrame:
     """For each name, the closest one within two edits that has the same digits and ``min_ratio`` times its rows."""
-    names = drop_blank_keys(rows, "model_name", lower=True).groupBy(F.col("model_name").alias("text")).count()
-    names = materialize(names.withColumn("block", digits_of("text")))
-    pairs = close_pairs(names, names.where(F.col("count") >= min_ratio))
-    preference = F.struct("distance", -F.col("target.count"), "target.text")
-    best = (
-        pairs.where(F.col("target.count") >= min_ratio * F.col("probe.count"))
-        .groupBy(F.col("probe.text").alias("model_name"), F.col("probe.count").alias("n_rows"))
-        .agg(F.min_by("target", preference).alias("best"), F.min("distance").alias("distance"))
+    named = drop_blank_keys(rows, "model_name", lower=True)
+    names = named.groupBy(F.col("model_name").alias("text")).agg(F.count("*").alias("weight"))
+    names = spread_out(materialize(names.withColumn("block", digits_of("text"))))
+    matches = close_matches(names, names.where(F.col("weight") >= min_ratio))
+    return best_matches(matches.where(F.col("target.weight") >= min_ratio * F.col("probe.weight"))).selectExpr(
+        "probe.text AS model_name",
+        "probe.weight AS n_rows",
+        "target.text AS suggested_name",
+        "distance",
+        "target.weight AS suggested_rows",
     )
-    return best.selectExpr("model_name", "n_rows", "best.text AS suggested_name", "distance", "best.count AS suggested_rows")
 
 
 def spellings(rows: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:

@@ -16,8 +16,8 @@ from specloom.workspace import materialize
 DETAIL_FIELDS = (*ROW_IDENTITY, *SUMMARY_MEASURES, "benchmark_chatbot_arena")
 LISTING_FIELDS = (*DETAIL_FIELDS, *METRICS)
 
-# One nested document must fit in one task. A repository with more rows than this is served in pages.
-MAX_DOCUMENT_ROWS = 2_000_000
+# A document is one Spark row, which cannot exceed 2 GB. A repository with more rows than this is served in pages.
+MAX_DOCUMENT_ROWS = 10_000_000
 
 
 def row_order() -> list[Column]:

@@ -40,5 +40,6 @@ def frequent_hits(hits: DataFrame, support: float) -> DataFrame:
     sketches = materialize(sketches)
     total = sketches.agg(F.sum("n_hits")).first()[0] or 0
 
-    counts = sketches.select(F.inline("top")).groupBy(F.col("item").alias("id")).agg(F.sum("count").alias("approx_count"))
-    return counts.where(F.col("approx_count") >= 0.75 * support * total).withColumn("total_hits", F.lit(total).cast("bigint"))
+    tracked_ids = sketches.select(F.inline("top")).groupBy(F.col("item").alias("id"))
+    counts = tracked_ids.agg(F.sum("count").alias("approx_count"), F.lit(total).cast("bigint").alias("total_hits"))
+    return counts.where(F.col("approx_count") >= 0.75 * support * total)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from specloom.jobs import analysis, audits, ingest, linking, maintenance, modelling, search, serving, stages, storage
 from specloom.streaming import responses, rows
 
-JOB_MODULES = (stages, ingest, search, linking, maintenance, storage, serving, analysis, modelling, audits, rows, responses)
+BATCH_MODULES = (stages, ingest, search, linking, maintenance, storage, serving, analysis, modelling, audits)
+STREAM_MODULES = (rows, responses)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in JOB_MODULES
+    for module in (*BATCH_MODULES, *STREAM_MODULES)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -40,9 +40,10 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None =
     return marks_to_null(table, [name for name, kind in table.dtypes if kind == "string"])
 
 
-def write_json(df: DataFrame, path: str) -> int:
-    """Replace a folder of JSON Lines, with null members written out. Returns the number of rows."""
-    return _overwrite(df, path, "json", {"ignoreNullFields": "false", "encoding": "UTF-8"})
+def write_json(df: DataFrame, path: str, gzip: bool = False) -> int:
+    """Replace a folder of UTF-8 JSON Lines, with null members written out. Returns the number of rows."""
+    compression = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"} if gzip else {}
+    return _overwrite(df, path, "json", {"ignoreNullFields": "false", **compression})
 
 
 def read_json(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specloom.operators.frames import small_table
+from specloom.operators.frames import small_table, spread_out
 from specloom.schema import INPUT_TABLES, ddl
 from specloom.sources.files import exists, require_path
 
@@ -13,19 +13,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a table with its declared schema; fail if it is missing.
-
-    Ask for ``spread`` before costly work per row. A table with fewer splits than the cluster has
-    cores is then repartitioned; a larger one is left as it is.
-    """
+    """Scan a table with its declared schema; fail if it is missing. ``spread`` puts a small one on all cores."""
     table = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(require_path(spark, table_path(data_dir, name)))
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if spread and table.rdd.getNumPartitions() < cores else table
+    return spread_out(table) if spread else table
 
 
 def read_rows_and_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``model_rows`` and ``search_hits``, spread out for the work of screening every hit."""
-    return read_table(spark, data_dir, "model_rows", spread=True), read_table(spark, data_dir, "search_hits", spread=True)
+    rows = read_table(spark, data_dir, "model_rows", spread=True)
+    return rows, read_table(spark, data_dir, "search_hits", spread=True)
 
 
 def read_table_as_written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

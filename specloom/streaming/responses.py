@@ -100,8 +100,9 @@ def _episode_changes(arrived: DataFrame, known: DataFrame, stored: DataFrame) ->
     is_in_reach = ~(is_later_by("first", "ended_at", EPISODE_GAP) | is_later_by("started_at", "last", EPISODE_GAP))
     touched = materialize(lookup(stored, spans, ["namespace"], ["started_at"], "inner").where(is_in_reach))
     widened = _spans(spans.unionByName(_spans(touched, "started_at", "ended_at")), "first", "last")
-    affected = lookup(known, widened, ["namespace"], ["response_id"], "inner").where("fetched_at BETWEEN first AND last")
-    return _episodes(materialize(affected)).join(touched.select(*EPISODE_KEY), EPISODE_KEY, "full")
+    nearby = lookup(known, widened, ["namespace"], ["response_id"], "inner")
+    affected = materialize(nearby.where("fetched_at BETWEEN first AND last"))
+    return _episodes(affected).join(touched.select(*EPISODE_KEY), EPISODE_KEY, "full")
 
 
 def _spans(df: DataFrame, first: str, last: str) -> DataFrame:

@@ -55,7 +55,7 @@ def stream_link_and_enrich(
     files_per_batch: int | None = None,
     rules: MatchRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Link each row as soon as its hits arrive, and say whether its metrics are ``ready``, ``unusable`` or ``pending``."""
+    """Link each row as soon as its hits arrive, and say whether its metrics are ready, unusable or pending."""
     folder = f"{output_folder(spark, out_dir)}/stream_link_and_enrich"
     table = BatchTable(spark, f"{folder}/table", ENRICHED_LINK)
     rows, cache = read_table(spark, data_dir, "model_rows"), read_table_or_empty(spark, data_dir, "metrics_cache")

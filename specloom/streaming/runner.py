@@ -1,13 +1,17 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from specloom.sources.batch_table import BatchTable
 
 COMPACT_EVERY = 50
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def drain(stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int], None]) -> None:
     """Process all that has arrived, then stop.
@@ -22,7 +26,8 @@ def drain(stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int]
 def upsert_stream(updates: DataFrame, key: list[str], folder: str) -> DataFrame:
     """Drain a streaming aggregate into a table with one row per key, and return that table."""
     table = BatchTable(updates.sparkSession, f"{folder}/table", dict(updates.dtypes), key)
-    drain(updates, folder, lambda changed, batch: upsert_batch(table, changed, batch))
+    with _state_on_disk(updates.sparkSession):
+        drain(updates, folder, lambda changed, batch: upsert_batch(table, changed, batch))
     return table.read()
 
 
@@ -31,3 +36,16 @@ def upsert_batch(table: BatchTable, changed: DataFrame, batch: int) -> None:
     table.write(changed, batch)
     if (batch + 1) % COMPACT_EVERY == 0:
         table.compact()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State that no watermark ever evicts would outgrow the heap. A store that the session names is respected."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)

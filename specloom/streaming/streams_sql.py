@@ -44,10 +44,12 @@ RATE_LIMIT_EPISODES = """
         SELECT DISTINCT response_id, hf_repo_id, fetched_at, split_part(hf_repo_id, '/', 1) AS namespace
         FROM repo_responses WHERE status_code = 429
     ), pauses AS (
-        SELECT *, epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (PARTITION BY namespace ORDER BY fetched_at)) AS pause
+        SELECT *, lag(fetched_at) OVER (PARTITION BY namespace ORDER BY fetched_at) AS previous,
+               epoch_us(fetched_at) - epoch_us(previous) AS pause
         FROM refusals
     ), numbered AS (
-        SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY namespace ORDER BY fetched_at) AS episode FROM pauses
+        SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY namespace ORDER BY fetched_at) AS episode
+        FROM pauses
     )
     SELECT namespace, min(fetched_at) AS started_at, max(fetched_at) AS ended_at,
            count(*) AS n_responses, count(DISTINCT hf_repo_id) AS n_repos

@@ -13,34 +13,54 @@ NAMES = [
     *["Quorvane-3"] * 8,
     *["Llama-3", " LLAMA-3\n", "llama-30", "Llama-3.1", "Llama-٣", "CodeLlama-3"],
     *["Marrowen-2", "marrowen-2\xa0", "Éclarne-7", "Quorvane 3", "3", "a b", "研", "🦉"],
-    *[None, "", "　", "NA", 'say "hi", \\ twice'],
+    *[None, "", "\u3000", "NA", 'say "hi", \\ twice'],
 ]
 PROVIDERS = [
     *["Tessaquine Labs"] * 6,
     *["tessaquine labs", "\tTessaquine Labs ", "Meta", "Meta Mistral", "Metaquillon", "COHERE", "Deepseek"],
-    *[" OpenAI\xa0", "aws", "Google DeepMind", "Brindlewock AI", "Ørvanne", "￥", "🦉", "", " ", None],
+    *[" OpenAI\xa0", "aws", "Google DeepMind", "Brindlewock AI", "Ørvanne", "\uffe5", "🦉", "", " ", None],
 ]
 REPOS = [
     *["tessaquine-labs/Quorvane-3-base"] * 5,
     *["brindlewock-ai/Marrowen-2-base", "meta-llama/Llama-3-8b", "meta-llama/CodeLlama-30b", "Meta-Llama/llama-3"],
     *["meta-llama/llama-30-llama-3", "Cohere/Quorvane-3", "CohereLabs/marrowen-2", "deepseek-ai/Éclarne-7"],
-    *["ørvanne/ÉCLARNE-7", "mistralai/Llama-3", "no-slash", "研究所/🦉.v1", "￥/a-b", "/"],
+    *["ørvanne/ÉCLARNE-7", "mistralai/Llama-3", "no-slash", "研究所/🦉.v1", "\uffe5/a-b", "/"],
 ]
-DIRTY_REPOS = [*REPOS, None, "", " ", "\t", "　brindlewock-ai/Marrowen-2-base\n", " meta-llama/Llama-3-8b"]
+DIRTY_REPOS = [*REPOS, None, "", " ", "\t", "\u3000brindlewock-ai/Marrowen-2-base\n", " meta-llama/Llama-3-8b"]
 COUNTS = [None, 0, 0, 5, 5, 5, 1200, 70_000, -1, 2**53 + 1]
 WINDOWS = [None, 0, -1, 1, 4095, 4096, 8192, 200_000, 200_000, 200_000, 262_144, 2**31]
 NUMBER_CELLS = [
-    *["12", "12", "7", " 12 ", "+3", "-0", "12.0", "1e3", "1.5", ".5", "5.", "15E-1", "120e-1", "0e9", "9007199254740993"],
+    *[
+        "12",
+        "12",
+        "7",
+        " 12 ",
+        "+3",
+        "-0",
+        "12.0",
+        "1e3",
+        "1.5",
+        ".5",
+        "5.",
+        "15E-1",
+        "120e-1",
+        "0e9",
+        "9007199254740993",
+    ],
     *["", " ", "NA", '"N/A"', " NA", "inf", "-Infinity", "nan", '"1,000"', "1d", "0x1F", "１２", "1e", ".", "1e30"],
 ]
-PARAMETERS = [None, None, None, "", "abc", "0", "-1", "007", " 3\t", "+4096", "200000", "1e5", "5000", "9" * 25, "-" + "9" * 25]
+PARAMETERS = [
+    None, None, None, "", "abc", "0", "-1", "007", " 3\t", "+4096", "200000", "1e5", "5000", "9" * 25, "-" + "9" * 25
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     rng = Random(seed)
     return {
         "model_rows": [_observation(rng, 2 * index) for index in range(160)],
-        "archive_rows": [{**_observation(rng, 3 * index), **_entry(rng, rng.choice(DIRTY_REPOS))} for index in range(160)],
+        "archive_rows": [
+            {**_observation(rng, 3 * index), **_entry(rng, rng.choice(DIRTY_REPOS))} for index in range(160)
+        ],
         "search_hits": [
             {"kaggle_row_id": row_id, "fetched_at": _instant(rng), "hits": rng.choice([None, _hits(rng), _hits(rng)])}
             for row_id in rng.sample(range(0, 340, 2), 150)
@@ -74,7 +94,9 @@ def _instant(rng: Random) -> datetime:
 
 def _observation(rng: Random, row_id: int) -> dict:
     doubles = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.25, *[1.5, 2.0, 2.75, 61.3, 80.0, 3000.0] * 3]
-    measures = {name: rng.choice(doubles if kind == "double" else [None, 0, 1, 1, 3]) for name, kind in MEASURES.items()}
+    measures = {
+        name: rng.choice(doubles if kind == "double" else [None, 0, 1, 1, 3]) for name, kind in MEASURES.items()
+    }
     if rng.random() < 0.15:
         measures = dict.fromkeys(MEASURES) | {"latency_sec": rng.choice([None, math.nan])}
     return {
@@ -95,13 +117,18 @@ def _entry(rng: Random, repo: str | None) -> dict:
 
 def _hits(rng: Random) -> list[dict]:
     return [
-        {"id": rng.choice(DIRTY_REPOS), **{name: rng.choice(COUNTS[:6]) for name in ("likes", "downloads", "downloadsAllTime")}}
+        {
+            "id": rng.choice(DIRTY_REPOS),
+            **{name: rng.choice(COUNTS[:6]) for name in ("likes", "downloads", "downloadsAllTime")},
+        }
         for _ in range(rng.randrange(9))
     ]
 
 
 def _loose_hits(rng: Random) -> list:
-    strays = [None, 7, [], '{"id": "text/not-object"}', {}, {"id": 5, "likes": "5", "downloads": 5.0}, {"id": {"id": "x"}}]
+    strays = [
+        None, 7, [], '{"id": "text/not-object"}', {}, {"id": 5, "likes": "5", "downloads": 5.0}, {"id": {"id": "x"}}
+    ]
     hits = [*_hits(rng), *rng.sample(strays, 2)] * rng.choice([1, 1, 1, 12])
     rng.shuffle(hits)
     return hits
@@ -109,12 +136,24 @@ def _loose_hits(rng: Random) -> list:
 
 def _damaged(rng: Random, document) -> str | None:
     text = json.dumps(document, ensure_ascii=rng.random() < 0.5)
-    broken = [None, "", "null", text[:-1], text + " x", text + text, text + "]", text.replace('"', "'"), json.dumps(text)]
+    broken = [
+        None, "", "null", text[:-1], text + " x", text + text, text + "]", text.replace('"', "'"), json.dumps(text)
+    ]
     return rng.choice(broken) if rng.random() < 0.3 else rng.choice(["", " \n"]) + text
 
 
 def _search_response(rng: Random, index: int) -> dict:
-    texts = ["llama-3", "LLAMA-3", "Quorvane-3 Tessaquine Labs", "labs　quorvane-3 LABS", "Quorvane-3 COHERE", "", " ", "3", "研"]
+    texts = [
+        "llama-3",
+        "LLAMA-3",
+        "Quorvane-3 Tessaquine Labs",
+        "labs\u3000quorvane-3 LABS",
+        "Quorvane-3 COHERE",
+        "",
+        " ",
+        "3",
+        "研",
+    ]
     return {
         "response_id": index,
         "search_text": rng.choice(texts),
@@ -134,7 +173,9 @@ def _repo_response(rng: Random, index: int) -> dict:
         "fetched_at": fetched_at,
         "landed_at": fetched_at + timedelta(hours=rng.choice([0, 24]), microseconds=rng.choice([0, 1])),
         "status_code": rng.choice([200, 200, 200, 200, 404, 429, 429]),
-        "body": _damaged(rng, {"card": {"likes": 99, "text": 'a "quoted" \\'}, **body} if rng.random() < 0.95 else [body]),
+        "body": _damaged(
+            rng, {"card": {"likes": 99, "text": 'a "quoted" \\'}, **body} if rng.random() < 0.95 else [body]
+        ),
     }
 
 
@@ -159,12 +200,12 @@ def _sheet_lines(rng: Random) -> list[dict]:
     usual = list(SHEET_HEADERS)
     headers = {
         "b.csv": usual,
-        "B.csv": ['﻿"Model"', " Provider\xa0", *usual[2:], "Remark"],
+        "B.csv": ['\ufeff"Model"', " Provider\xa0", *usual[2:], "Remark"],
         "é.csv": ["Model", "Provider", "context window", "Price Rating", "Price Rating"],
         "🦉.csv": usual[::-1],
-        "￥.csv": ["Model"],
+        "\uffe5.csv": ["Model"],
         "broken.csv": ['"Model', *usual[1:]],
-        "blank.csv": ["﻿"],
+        "blank.csv": ["\ufeff"],
     }
     lines = [{"file_name": "only_header.csv", "line_no": 1, "line_text": ",".join(usual)}]
     for file_name, header in headers.items():

@@ -43,6 +43,7 @@ EXPECTED_SQL = {
     "repo_metrics_history": maintenance_sql.POPULARITY_HISTORY,
     "metrics_as_of_observation": maintenance_sql.DOWNLOADS_AS_OF,
     "resolve_moved_repos": maintenance_sql.RESOLVED_RENAMES,
+    "roll_up_across_renames": maintenance_sql.ROLLUP_ACROSS_RENAMES,
     "store_tables": storage_sql.STORE_CONTENTS,
     "store_consistency_checks": storage_sql.STORE_CONSISTENCY,
     "adhoc_sql_over_store": storage_sql.EXTRA_LATENCY_OF_LONG_CONTEXTS,
@@ -67,6 +68,10 @@ EXPECTED_SQL = {
     "price_quality_frontier": analysis_sql.UNBEATEN_OFFERS,
     "provider_openness_subtotals": analysis_sql.OPENNESS_SUBTOTALS,
     "repo_rank_correlations": modelling_sql.RANK_CORRELATIONS,
+    "profile_input_tables": audits_sql.TABLE_SHAPES,
+    "audit_request_parameters": audits_sql.PARAMETER_OUTCOMES,
+    "link_agreement_by_provider": audits_sql.LINK_AGREEMENT,
+    "rows_lost_to_cached_failures": audits_sql.FAILURE_LOSSES,
     "duplicate_keys": audits_sql.REPEATED_KEYS,
     "profile_measures": audits_sql.MEASURE_PROFILES,
     "collapse_repeated_observations": audits_sql.DISTINCT_OBSERVATIONS,

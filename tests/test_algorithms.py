@@ -1,14 +1,15 @@
 """The distributed joins, graph walks and searches, against brute force."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
+from string import ascii_uppercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from specloom.functions.text import term_set
-from specloom.operators.edit_distance import LONGEST_SHORT_TEXT, close_pairs
+from specloom.operators.edit_distance import LONGEST_SHORT_TEXT, best_matches, close_matches
 from specloom.operators.frames import small_table
 from specloom.operators.graph import connected_components, follow_pointers
 from specloom.operators.neighbours import nearest_neighbours
@@ -26,7 +27,9 @@ def test_substring_join_finds_each_match_once(spark, any_size):
         text, start = rng.choice(sorted(texts)), rng.randrange(8)
         return text[start : start + rng.randrange(1, 12)]
 
-    queries = ["", " ", "aaaaaaaaa", "absent", *[" ".join(term() for _ in range(rng.randrange(1, 4))) for _ in range(200)]]
+    queries = [
+        "", " ", "aaaaaaaaa", "absent", *[" ".join(term() for _ in range(rng.randrange(1, 4))) for _ in range(200)]
+    ]
     searches = small_table(spark, [(query,) for query in [*queries, None]], "query string")
     documents = small_table(spark, [(text,) for text in texts], "text string")
     expected = {
@@ -35,29 +38,47 @@ def test_substring_join_finds_each_match_once(spark, any_size):
         for text in texts
         if terms and all(part in text.lower() for part in terms)
     }
-    assert_same_rows(tuples(match_all_terms(searches.select(term_set("query").alias("terms")), documents, "text")), expected)
+    assert_same_rows(
+        tuples(match_all_terms(searches.select(term_set("query").alias("terms")), documents, "text")), expected
+    )
 
 
-def test_edit_distance_join_misses_no_pair_at_any_length(spark):
+def test_the_best_heavier_text_is_found_at_any_length(spark, any_size):
     rng = Random(0)
     texts = set()
     for length in [1, 2, 5, 9, *range(LONGEST_SHORT_TEXT - 1, LONGEST_SHORT_TEXT + 3), 150]:
-        original = rng.choices("abcé🦉", k=length)
-        for _ in range(12):
+        original = rng.choices("aaabé🦉", k=length)
+        for _ in range(20):
             edited = list(original)
             for _ in range(rng.randrange(3)):
                 place = rng.choice([0, len(edited), rng.randrange(len(edited) + 1)])
                 edited[place : place + rng.randrange(2)] = rng.choices("ax🦉", k=rng.randrange(2))
             texts.add("".join(edited))
-    table = small_table(spark, [(text, "same") for text in texts] + [("z", "other")], "text string, block string")
-    distances = [(a, b, brute_force.levenshtein(a, b)) for a in texts for b in texts if abs(len(a) - len(b)) <= 2]
-    found = close_pairs(table, table).selectExpr("probe.text AS a", "target.text AS b", "distance")
-    assert_same_rows(tuples(found), [pair for pair in distances if 0 < pair[2] <= 2])
+    weights = {text: rng.randrange(30) for text in sorted(texts)}
+    expected = []
+    for text, weight in weights.items():
+        heavier = [other for other in texts if weights[other] > weight and abs(len(other) - len(text)) <= 2]
+        options = sorted((brute_force.levenshtein(text, other), -weights[other], other) for other in heavier)
+        expected += [(text, other, distance) for distance, _, other in options[:1] if distance <= 2]
+
+    rows = [*[(text, weight, "same") for text, weight in weights.items()], ("z", 99, "other")]
+    table = small_table(spark, rows, "text string, weight int, block string")
+    found = best_matches(close_matches(table, table).where("target.weight > probe.weight"))
+    assert_same_rows(tuples(found.selectExpr("probe.text AS a", "target.text AS b", "distance")), expected)
+
+
+@pytest.mark.parametrize("stem", ["model-", "a long name that all of them share, " * 2])
+def test_a_crowd_of_near_copies_is_not_paired_up(spark, stem):
+    crowd = [(stem + a + b, n, "") for n, (a, b) in enumerate(product(ascii_uppercase, repeat=2))]
+    table = small_table(spark, crowd, "text string, weight int, block string")
+    assert len(crowd) <= close_matches(table, table).count() < 10 * len(crowd)
 
 
 def test_connected_components_of_chains_stars_and_loops(spark, any_size):
     rng = Random(0)
-    edges = [*pairwise(range(300)), *[(1000, leaf) for leaf in range(1001, 1200)], (2000, 2000), (2001, 2002), (2002, 2001)]
+    edges = [
+        *pairwise(range(300)), *[(1000, leaf) for leaf in range(1001, 1200)], (2000, 2000), (2001, 2002), (2002, 2001)
+    ]
     edges += [(rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(120)]
     labels = connected_components(small_table(spark, edges, "source int, target int"))
     found = tuples(labels.groupBy("component").agg(F.collect_list("node")))
@@ -86,7 +107,9 @@ def test_skyline_of_points_that_mostly_trade_off(spark, any_size):
 
 
 def assert_exact_neighbours(spark, points: np.ndarray, k: int) -> None:
-    table = small_table(spark, [(n, *point) for n, point in enumerate(points.tolist())], "n int, a double, b double, c double")
+    table = small_table(
+        spark, [(n, *point) for n, point in enumerate(points.tolist())], "n int, a double, b double, c double"
+    )
     found = tuples(nearest_neighbours(table, "n", ["a", "b", "c"], k))
     distances = np.sqrt(brute_force.sq_distances(points, points))
     nearest = np.sort(distances)[:, 1 : k + 1].tolist()

@@ -20,7 +20,7 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_sheet_is_landed_once_and_cleaned(spark, tmp_path):
-    (tmp_path / "upload.csv").write_text('﻿Model,Context Window\n"Fox, 1",4e3\n', "utf-8")
+    (tmp_path / "upload.csv").write_text('\ufeffModel,Context Window\n"Fox, 1",4e3\n', "utf-8")
     for _ in range(2):
         main(["land", f"{tmp_path}/data", "sheets", f"{tmp_path}/*.csv"])
     main(["clean_model_sheets", f"{tmp_path}/data", "--save", f"{tmp_path}/result", "--format", "json"])
@@ -31,7 +31,18 @@ def test_a_sheet_is_landed_once_and_cleaned(spark, tmp_path):
 def test_rules_come_from_a_file(spark, tmp_path):
     (tmp_path / "rules.json").write_text(json.dumps({"closed_providers": ["acme"], "namespaces": {"ac": ["a/", "b/"]}}))
     data_dir = write_tables(tmp_path, model_rows=[{"provider": "Acme"}])
-    main(["provider_spellings", data_dir, "--rules", f"{tmp_path}/rules.json", "--save", f"{tmp_path}/result", "--format", "json"])
+    main(
+        [
+            "provider_spellings",
+            data_dir,
+            "--rules",
+            f"{tmp_path}/rules.json",
+            "--save",
+            f"{tmp_path}/result",
+            "--format",
+            "json",
+        ],
+    )
     (row,) = saved_records(tmp_path / "result")
     assert (row["is_closed"], row["prefixes"]) == (True, ["a/", "b/"])
 

@@ -107,7 +107,9 @@ def test_robust_lines_reach_the_least_loss(spark, tmp_path, any_size):
 
 def test_principal_components(spark, data_dir):
     matrix = load(data_dir, NORMALIZED_REPOS)[list(STUDY_COLUMNS)].dropna().corr().to_numpy()
-    numbers, values, shares, loadings = map(np.array, zip(*tuples(modelling.repo_principal_components(spark, data_dir))))
+    numbers, values, shares, loadings = map(
+        np.array, zip(*tuples(modelling.repo_principal_components(spark, data_dir)))
+    )
     assert list(numbers) == [1, 2, 3, 4, 5, 6] and list(values) == sorted(values, reverse=True)
     assert loadings.T @ np.diag(values) @ loadings == pytest.approx(matrix)
     assert loadings @ loadings.T == pytest.approx(np.eye(6)) and shares == pytest.approx(values / 6)
@@ -129,7 +131,9 @@ def test_bootstrap_intervals_are_near_those_of_plain_resampling(spark, larger_sa
 
 
 def test_nearest_alternatives(spark, data_dir):
-    scores = load(data_dir, NORMALIZED_REPOS).set_index("hf_repo_id")[[f"{name}_z" for name in SUMMARY_MEASURES]].dropna()
+    scores = load(data_dir, NORMALIZED_REPOS).set_index("hf_repo_id")[
+        [f"{name}_z" for name in SUMMARY_MEASURES]
+    ].dropna()
     nearest = np.sort(np.sqrt(brute_force.sq_distances(scores.to_numpy(), scores.to_numpy())))[:, 1:6].tolist()
     expected = [(repo, pos, gap) for repo, gaps in zip(scores.index, nearest) for pos, gap in enumerate(gaps, start=1)]
     assert_same_rows(tuples(modelling.nearest_repo_alternatives(spark, data_dir).drop("neighbor_id")), expected)
@@ -178,7 +182,9 @@ def test_approximate_medians(spark, data_dir):
     rows = load(data_dir, "FROM archive_rows")
     groups = {repo: own for repo, own in rows.groupby(rows.hf_repo_id.str.strip()) if repo}
     found = records(linking.approx_repo_medians(spark, data_dir))
-    assert {repo["hf_repo_id"]: repo["n_kaggle_rows"] for repo in found} == {repo: len(own) for repo, own in groups.items()}
+    assert {
+        repo["hf_repo_id"]: repo["n_kaggle_rows"] for repo in found
+    } == {repo: len(own) for repo, own in groups.items()}
     for repo in found:
         for name in MEDIAN_MEASURES:
             values = groups[repo["hf_repo_id"]][name].dropna().to_numpy()
@@ -219,16 +225,23 @@ def test_frequent_hits_among_far_more_ids_than_the_sketch_holds(spark, tmp_path,
 
 
 def test_download_predictions_keep_up_with_a_plain_fit(spark, larger_sample_dir):
-    repos = frame(modelling.predict_repo_downloads(spark, larger_sample_dir)).merge(load(larger_sample_dir, NORMALIZED_REPOS))
+    repos = frame(
+        modelling.predict_repo_downloads(spark, larger_sample_dir)
+    ).merge(load(larger_sample_dir, NORMALIZED_REPOS))
     assert repos.log_downloads.to_numpy() == pytest.approx(np.log1p(repos.hf_downloads))
     features = np.column_stack([np.log(repos.context_window), repos.benchmark_mmlu, repos.open_source])
     intercept, *slopes = brute_force.linear_fit(features[~repos.is_held_out], repos.log_downloads[~repos.is_held_out])
-    errors = [abs(guess - repos.log_downloads)[repos.is_held_out].mean() for guess in (repos.predicted, intercept + features @ slopes)]
+    errors = [
+        abs(guess - repos.log_downloads)[repos.is_held_out].mean()
+        for guess in (repos.predicted, intercept + features @ slopes)
+    ]
     assert errors[0] <= 1.1 * errors[1]
 
 
 def test_imputed_scores_beat_a_line_on_the_arena_rating(spark, larger_sample_dir):
-    rows = frame(modelling.impute_missing_mmlu(spark, larger_sample_dir)).merge(load(larger_sample_dir, "FROM model_rows"))
+    rows = frame(
+        modelling.impute_missing_mmlu(spark, larger_sample_dir)
+    ).merge(load(larger_sample_dir, "FROM model_rows"))
     assert rows.filled_mmlu.equals(rows.benchmark_mmlu.fillna(rows.predicted))
     assert rows.was_missing.equals(rows.benchmark_mmlu.isna()) and rows.is_held_out.equals(rows.kaggle_row_id % 5 == 0)
 
@@ -249,7 +262,9 @@ def test_link_scores_separate_the_held_out_verdicts(spark, larger_sample_dir):
 def test_every_distinct_hit_gets_a_score(spark, awkward_dir):
     lists = load(awkward_dir, "SELECT kaggle_row_id, hits FROM search_hits SEMI JOIN model_rows USING (kaggle_row_id)")
     scores = tuples(modelling.learn_link_scorer(spark, awkward_dir))
-    assert [pair[:2] for pair in scores] == sorted({(n, repo) for n, hits in lists.itertuples(False) for repo in hit_ids(hits)})
+    assert [pair[:2] for pair in scores] == sorted(
+        {(n, repo) for n, hits in lists.itertuples(False) for repo in hit_ids(hits)}
+    )
     assert all(0 <= score <= 1 for *_, score in scores)
 
 

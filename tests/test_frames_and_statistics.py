@@ -12,12 +12,14 @@ from tests.support import assert_same_rows, records, tuples
 
 
 def test_headers_are_stripped_and_absent_columns_skipped(spark):
-    table = frames.strip_headers(small_table(spark, [(1, 2)], "`﻿a ` int, ` b.c` int"))
+    table = frames.strip_headers(small_table(spark, [(1, 2)], "`\ufeffa ` int, ` b.c` int"))
     assert frames.select_existing(table, ["b.c", "absent", "a"]).columns == ["b.c", "a"]
 
 
 def test_coerce_numeric_reads_any_type_and_leaves_other_columns(spark):
-    table = small_table(spark, [("1e3", 2.0, math.nan, "7"), ("x", 2.5, 1.0, "7")], "a string, b double, c double, d string")
+    table = small_table(
+        spark, [("1e3", 2.0, math.nan, "7"), ("x", 2.5, 1.0, "7")], "a string, b double, c double, d string"
+    )
     coerced = frames.coerce_numeric(table, {"a": "double", "b": "bigint", "c": "double", "absent": "double"})
     assert tuples(coerced) == [(None, None, 1.0, "7"), (1000.0, 2, None, "7")]
 

@@ -36,7 +36,7 @@ def check(evaluate):
 
 
 def test_strip_removes_unicode_white_space_from_the_ends_only(check):
-    check(text.strip("value"), {"　\xa0 a\tb \n": "a\tb", "​a": "​a", "à": "à", "\x85": "", None: None})
+    check(text.strip("value"), {"\u3000\xa0 a\tb \n": "a\tb", "\u200ba": "\u200ba", "à": "à", "\x85": "", None: None})
 
 
 def test_white_space_is_what_unicode_says(evaluate):
@@ -46,11 +46,11 @@ def test_white_space_is_what_unicode_says(evaluate):
 
 
 def test_term_set_ignores_case_order_and_repeats(check):
-    check(text.term_set("value"), {"B a　b": "a b", " \t": "", None: None})
+    check(text.term_set("value"), {"B a\u3000b": "a b", " \t": "", None: None})
 
 
 def test_words_keep_versions_whole(check):
-    check(text.words("value"), {"Éclarne‑4.5 (β).": ["éclarne", "4.5", "β"], None: []})
+    check(text.words("value"), {"Éclarne\u20114.5 (β).": ["éclarne", "4.5", "β"], None: []})
 
 
 def test_parse_double(check):
@@ -71,7 +71,9 @@ def test_parse_long_is_exact(check):
         "-9223372036854775808": -(2**63),
         "0" * 50 + "7." + "0" * 50: 7,
     }
-    other = ["1.5", "1201e-2", "1." + "0" * 40 + "1", "9223372036854775808", "1e19", "1e999999999", "1e-999999999", "inf"]
+    other = [
+        "1.5", "1201e-2", "1." + "0" * 40 + "1", "9223372036854775808", "1e19", "1e999999999", "1e-999999999", "inf"
+    ]
     check(numbers.parse_long(F.col("value")), whole | dict.fromkeys(other))
 
 
@@ -87,7 +89,9 @@ def test_split_fields(check):
 
 def test_split_fields_inverts_a_csv_writer(evaluate):
     rng = Random(0)
-    rows = [["".join(rng.choices('a," \\🦉', k=rng.randrange(5))) for _ in range(rng.randrange(1, 6))] for _ in range(300)]
+    rows = [
+        ["".join(rng.choices('a," \\🦉', k=rng.randrange(5))) for _ in range(rng.randrange(1, 6))] for _ in range(300)
+    ]
     rows += [['x"' * 50_000], ['"'] * 20_000]
     written = io.StringIO()
     csv.writer(written, lineterminator="\n").writerows(rows)
@@ -95,7 +99,9 @@ def test_split_fields_inverts_a_csv_writer(evaluate):
 
 
 def test_strict_json_accepts_exactly_one_valid_object(check):
-    invalid = ['{"n":1} x', '{"n":1}]', '{"n":1},2', "{'n':1}", '{"n":NaN}', '{"n":01}', '{"n":1,}', '{"s":"a\tb"}', '{"s":"a']
+    invalid = [
+        '{"n":1} x', '{"n":1}]', '{"n":1},2', "{'n':1}", '{"n":NaN}', '{"n":01}', '{"n":1,}', '{"s":"a\tb"}', '{"s":"a'
+    ]
     not_objects = ['[{"n":1}]', '"{}"', "null", "", None]
     valid = {
         ' {"n": 1, "s": "a\\u00e9\\"", "x": {"n": 2}}\n': {"n": 1, "s": 'aé"'},

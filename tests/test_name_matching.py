@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, records, run_sql, tuples, write_tabl
 
 def test_name_suggestions(spark, tmp_path):
     long_name = "Very " * 30 + "long-2"
-    common = {"Quorvane-3": 40, "Quorvale-3": 20, "Quorvate-3": 20, "Quorvane-4": 30, "Éa🦉": 10, "ab": 10, long_name: 10}
+    common = {
+        "Quorvane-3": 40, "Quorvale-3": 20, "Quorvate-3": 20, "Quorvane-4": 30, "Éa🦉": 10, "ab": 10, long_name: 10
+    }
     rare = ["quorvane-3\n", "Quorvaen-3", "Quorvaxe-3", "Quorvalte-3", "Quorvane-33", "Qrvne-3", "éa", "x", "", None]
     names = [*Counter(common).elements(), *rare, *["Quorvan-3"] * 5, long_name[1:-2] + "2"]
     data_dir = write_tables(tmp_path, model_rows=[{"model_name": name} for name in names])
@@ -36,7 +38,9 @@ def test_name_suggestions(spark, tmp_path):
 
 @pytest.mark.parametrize("source", ["sample", "awkward"])
 def test_repo_clusters(spark, sample_dir, tmp_path, source):
-    rows = run_sql(sample_dir, "FROM archive_rows").to_pylist() if source == "sample" else awkward_tables()["archive_rows"][:25]
+    rows = run_sql(
+        sample_dir, "FROM archive_rows"
+    ).to_pylist() if source == "sample" else awkward_tables()["archive_rows"][:25]
     rows += [{"model_name": "same", "hf_repo_id": "one"}, {"model_name": "two", "hf_repo_id": "same"}]
     links = [((row["model_name"] or "").strip().lower(), (row["hf_repo_id"] or "").strip()) for row in rows]
     expected = []
@@ -47,10 +51,16 @@ def test_repo_clusters(spark, sample_dir, tmp_path, source):
 
 
 def test_catalog_search_follows_the_given_rules(spark, tmp_path):
-    catalog = [{"id": repo, "downloads": n} for n, repo in enumerate(["acme/Fox-1-small", "acme/Fox-1", "copier/Fox-1"])]
-    rows = [{"kaggle_row_id": n, "model_name": "FOX-1", "provider": name} for n, name in enumerate(["Acme", "aws", "Shut"])]
+    catalog = [
+        {"id": repo, "downloads": n} for n, repo in enumerate(["acme/Fox-1-small", "acme/Fox-1", "copier/Fox-1"])
+    ]
+    rows = [
+        {"kaggle_row_id": n, "model_name": "FOX-1", "provider": name} for n, name in enumerate(["Acme", "aws", "Shut"])
+    ]
     rules = MatchRules(("shut",), (("acme", ("acme/",)),), family_pattern="fox-[0-9]", hit_limit=2)
-    found = records(search.candidates_from_catalog(spark, write_tables(tmp_path, model_rows=rows, hub_catalog=catalog), rules=rules))
+    found = records(
+        search.candidates_from_catalog(spark, write_tables(tmp_path, model_rows=rows, hub_catalog=catalog), rules=rules)
+    )
     expected = {"Acme": ["acme/Fox-1"], "aws": ["copier/Fox-1", "acme/Fox-1"], "Shut": []}
     assert {row["provider"]: [hit["id"] for hit in row["candidates"]] for row in found} == expected
 
@@ -59,13 +69,17 @@ def test_loose_search_links_what_the_name_means(spark, tmp_path):
     repos = {"acme/Quorvane-3-base": 10, "acme/Quorvane-30-base": 99, "acme/Marrowen-3": 50, "x/FernDrevanth-2.5": 1}
     repos |= {f"other/Filler{n}-{n % 5}": 1000 for n in range(60)}
     links = {
-        **dict.fromkeys(["Quorvane-3", " QUORVANE 3\n", "Qourvane‑3", 'Quorvane-3 "preview" 🦉'], "acme/Quorvane-3-base"),
+        **dict.fromkeys(
+            ["Quorvane-3", " QUORVANE 3\n", "Qourvane\u20113", 'Quorvane-3 "preview" 🦉'], "acme/Quorvane-3-base"
+        ),
         "Quorvane-3 - " + " ".join(f"pad{n}" for n in range(300)): "acme/Quorvane-3-base",
         "Drevanth-2.5": "x/FernDrevanth-2.5",
         **dict.fromkeys(["Unheard-3", "🦉", "", None]),
     }
     rows = [{"kaggle_row_id": n, "model_name": name, "provider": "Absent Ltd"} for n, name in enumerate(links)]
-    rows += [{"kaggle_row_id": -n, "model_name": "Quorvane-3", "provider": name} for n, name in enumerate(["aws", "Meta"], 1)]
+    rows += [
+        {"kaggle_row_id": -n, "model_name": "Quorvane-3", "provider": name} for n, name in enumerate(["aws", "Meta"], 1)
+    ]
     catalog = [{"id": repo, "downloads": downloads} for repo, downloads in repos.items()]
     data_dir = write_tables(tmp_path, model_rows=rows, hub_catalog=catalog, search_hits=[])
 
@@ -74,7 +88,9 @@ def test_loose_search_links_what_the_name_means(spark, tmp_path):
 
 
 def test_loose_search_finds_more_confirmed_repositories_than_the_exact_one(spark, larger_sample_dir):
-    confirmed = run_sql(larger_sample_dir, "SELECT kaggle_row_id, hf_repo_id FROM link_reviews WHERE is_match").to_pylist()
+    confirmed = run_sql(
+        larger_sample_dir, "SELECT kaggle_row_id, hf_repo_id FROM link_reviews WHERE is_match"
+    ).to_pylist()
 
     def pairs(candidate_records: list[dict]) -> set[tuple]:
         return {(record["kaggle_row_id"], hit["id"]) for record in candidate_records for hit in record["candidates"]}
@@ -88,7 +104,9 @@ def test_loose_search_finds_more_confirmed_repositories_than_the_exact_one(spark
 
 def test_identities_of_planted_models(spark, tmp_path):
     rng = Random(0)
-    models = [(f"{family}-{version}", "Acme") for family in ("Quorvane", "Marrowen") for version in ("3", "4", "3-Mini")]
+    models = [
+        (f"{family}-{version}", "Acme") for family in ("Quorvane", "Marrowen") for version in ("3", "4", "3-Mini")
+    ]
     models.append(("Quorvane-3", "Brindlewock"))
     rows, hits, truth = [], [], {}
     for number, (name, provider) in enumerate(models):
@@ -101,9 +119,13 @@ def test_identities_of_planted_models(spark, tmp_path):
             measures = {trait: 10 * 1.4**number * rng.uniform(0.97, 1.03) for trait in traits}
             rows.append({"kaggle_row_id": len(rows), "model_name": spelling[0], "provider": spelling[1], **measures})
             hits.append({"kaggle_row_id": len(hits), "hits": [{"id": f"{provider}/{name}"}, {"id": None}]})
-    rows += [{"kaggle_row_id": -1, "provider": "Acme"}, {"kaggle_row_id": -2, "model_name": "Alone", "benchmark_mmlu": -1.0}]
+    rows += [
+        {"kaggle_row_id": -1, "provider": "Acme"}, {"kaggle_row_id": -2, "model_name": "Alone", "benchmark_mmlu": -1.0}
+    ]
     truth |= {(None, "Acme"): (None, None), ("Alone", None): ("Alone", None)}
 
-    found = records(modelling.resolve_model_identities(spark, write_tables(tmp_path, model_rows=rows, search_hits=hits)))
+    found = records(
+        modelling.resolve_model_identities(spark, write_tables(tmp_path, model_rows=rows, search_hits=hits))
+    )
     assert {(r["model_name"], r["provider"]): (r["identity_name"], r["identity_provider"]) for r in found} == truth
     assert sum(row["n_rows"] for row in found) == len(rows)

@@ -24,7 +24,9 @@ def test_a_stopped_run_continues_behind_the_finished_stages(spark, awkward_dir,
     assert_matches_sql(run_all_stages(spark, awkward_dir, str(tmp_path)), awkward_dir, ingest_sql.REPOS_FROM_SHEETS)
     written = {"sheet_checks", "clean", "candidates", "mapping", "row_level", "repo_level", "report", "store"}
     assert written <= {path.name for path in tmp_path.iterdir()}
-    bad_lines = [json.loads(line) for part in tmp_path.glob("bad_lines/*.json") for line in part.read_bytes().splitlines()]
+    bad_lines = [
+        json.loads(line) for part in tmp_path.glob("bad_lines/*.json") for line in part.read_bytes().splitlines()
+    ]
     assert {line["reason"] for line in bad_lines} == {"no_header", "broken_quoting", "too_many_fields"}
     assert all(line["file_name"] and line["line_no"] and line["line_text"] for line in bad_lines)
 
@@ -50,7 +52,13 @@ def test_which_stages_run(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize(
     ("stage", "missing"),
-    [("check", "sheet_lines"), ("candidates", "clean"), ("link", "candidates"), ("metrics", "mapping"), ("store", "row_level")],
+    [
+        ("check", "sheet_lines"),
+        ("candidates", "clean"),
+        ("link", "candidates"),
+        ("metrics", "mapping"),
+        ("store", "row_level"),
+    ],
 )
 def test_a_stage_names_its_missing_input(spark, tmp_path, stage, missing):
     with pytest.raises(FileNotFoundError, match=f"/{missing}"):

@@ -18,7 +18,13 @@ from tests.support import assert_matches_sql, records, tuples, write_tables
 def data_dir(tmp_path_factory):
     rows = [(0, "Acme", None), (1, "Acme", -1), (2, "Acme", 0), (3, "Acme", 8), (4, "Acme", 8), (5, " Acme", 9)]
     archive = [
-        {"kaggle_row_id": n, "provider": provider, "context_window": size, "hf_repo_id": f"a/{n // 4} ", "hf_downloads": n}
+        {
+            "kaggle_row_id": n,
+            "provider": provider,
+            "context_window": size,
+            "hf_repo_id": f"a/{n // 4} ",
+            "hf_downloads": n,
+        }
         for n, provider, size in rows
     ]
     return write_tables(tmp_path_factory.mktemp("serving"), archive_rows=archive)
@@ -85,8 +91,12 @@ def test_json_records_parse_back_to_the_rows(spark, awkward_dir):
         return None if isinstance(value, float) and not math.isfinite(value) else value
 
     rows = awkward_tables()["archive_rows"]
-    expected = {row["kaggle_row_id"]: {name: servable(row[name]) for name in serving_plans.LISTING_FIELDS} for row in rows}
-    assert {row_id: json.loads(text) for row_id, text in tuples(serving.rows_as_json_records(spark, awkward_dir))} == expected
+    expected = {
+        row["kaggle_row_id"]: {name: servable(row[name]) for name in serving_plans.LISTING_FIELDS} for row in rows
+    }
+    assert {
+        row_id: json.loads(text) for row_id, text in tuples(serving.rows_as_json_records(spark, awkward_dir))
+    } == expected
 
 
 def test_own_sql_binds_its_parameters_and_a_second_store_replaces_the_first(spark, data_dir, tmp_path):
@@ -95,7 +105,9 @@ def test_own_sql_binds_its_parameters_and_a_second_store_replaces_the_first(spar
 
     def count(provider: str) -> list[tuple]:
         statement = "SELECT count(*) FROM llm_row WHERE provider = :provider"
-        return tuples(storage.adhoc_sql_over_store(spark, data_dir, f"{tmp_path}/store", statement, {"provider": provider}))
+        return tuples(
+            storage.adhoc_sql_over_store(spark, data_dir, f"{tmp_path}/store", statement, {"provider": provider})
+        )
 
     assert count("Acme") == [(5,)]
     assert count("x' OR '1'='1") == [(0,)]

@@ -42,7 +42,7 @@ def test_a_second_write_replaces_the_first_and_nothing_is_no_error(spark, tmp_pa
 
 
 def test_foreign_csv_is_read_as_text_with_clean_names(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('﻿ Model ,Size\n"a, b",NA\n', "utf-8")
+    (tmp_path / "a.csv").write_text('\ufeff Model ,Size\n"a, b",NA\n', "utf-8")
     table = formats.read_csv(spark, str(tmp_path))
     assert (table.columns, tuples(table)) == (["Model", "Size"], [("a, b", None)])
 
@@ -58,7 +58,9 @@ def test_json_spells_out_nulls_and_keeps_text_unescaped(spark, tmp_path):
 
 
 def test_line_numbers_hold_across_files_and_splits(spark, tmp_path):
-    sheets = {"a.csv": [f"line {n}" if n % 7 else "" for n in range(1, 600)], "b c+1%.csv": ["only"], "é.csv": ["x", "x"]}
+    sheets = {
+        "a.csv": [f"line {n}" if n % 7 else "" for n in range(1, 600)], "b c+1%.csv": ["only"], "é.csv": ["x", "x"]
+    }
     for name, lines in sheets.items():
         (tmp_path / name).write_text("".join(line + "\r\n" for line in lines), "utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
@@ -107,7 +109,9 @@ def test_compaction_keeps_the_rows_and_skips_the_old_files(spark, keyed_table):
 
 @pytest.fixture
 def store_dir(spark, tmp_path):
-    rows = small_table(spark, [(1.0, "a/b", "4096")], "` kaggle_row_id` double, hf_repo_id string, context_window string")
+    rows = small_table(
+        spark, [(1.0, "a/b", "4096")], "` kaggle_row_id` double, hf_repo_id string, context_window string"
+    )
     replace_store(rows, small_table(spark, [("a/b",)], "hf_repo_id string"), str(tmp_path))
     return str(tmp_path)
 
@@ -129,7 +133,9 @@ def test_a_bad_table_replaces_nothing(spark, store_dir):
 
 
 def test_a_half_replaced_store_cannot_be_opened(spark, store_dir):
-    rows = spark.range(1).selectExpr("id AS kaggle_row_id", "'x' AS hf_repo_id", "string(raise_error('stop')) AS model_name")
+    rows = spark.range(1).selectExpr(
+        "id AS kaggle_row_id", "'x' AS hf_repo_id", "string(raise_error('stop')) AS model_name"
+    )
     with pytest.raises(Exception, match="stop"):
         replace_store(rows, spark.sql("SELECT 'x' AS hf_repo_id"), store_dir)
     with pytest.raises(FileNotFoundError, match="unfinished store"):
