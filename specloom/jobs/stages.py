@@ -19,7 +19,7 @@ from specloom.plans.linking import integrate, with_link
 from specloom.plans.report import write_report
 from specloom.plans.repos import roll_up
 from specloom.rules import DEFAULT_RULES, MatchRules
-from specloom.sources.files import read_note, require_path, write_note
+from specloom.sources.files import exists, read_note, write_note
 from specloom.sources.formats import read_csv, read_json, write_csv, write_json
 from specloom.sources.store import open_store, replace_store
 from specloom.sources.tables import read_table
@@ -106,23 +106,24 @@ class Study:
     def integrate(self) -> DataFrame:
         rows = coerce_numeric(self._read_csv(outputs.CLEAN, schema.CLEAN_ROW), schema.MEASURES)
         mapping = self._read_csv(outputs.MAPPING, schema.MAPPING)
-        cache = MetricsCache(self.spark, require_path(self.spark, self._path(outputs.METRICS_CACHE)))
+        cache = MetricsCache(self.spark, self._input(outputs.METRICS_CACHE))
         return self._write_csv(integrate(rows, mapping, cache.table.read()), outputs.ROW_LEVEL)
 
     def roll_up(self) -> DataFrame:
-        return self._write_csv(roll_up(self._read_csv(outputs.ROW_LEVEL, schema.ROW_LEVEL)), outputs.REPO_LEVEL)
+        return self._write_csv(roll_up(self._row_level()), outputs.REPO_LEVEL)
 
     def report(self) -> DataFrame:
-        return write_report(*self._both_levels(), self._path(outputs.REPORT))
+        repos = materialize(self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL))
+        return write_report(self._row_level(), repos, self._path(outputs.REPORT))
 
     def store(self) -> DataFrame:
-        replace_store(*self._both_levels(), self._path(outputs.STORE))
+        repos = self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL)
+        replace_store(self._row_level(), repos, self._path(outputs.STORE))
         return open_store(self.spark, self._path(outputs.STORE))[1]
 
-    def _both_levels(self) -> tuple[DataFrame, DataFrame]:
-        rows = self._read_csv(outputs.ROW_LEVEL, schema.ROW_LEVEL)
-        repos = self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL)
-        return materialize(rows), materialize(repos)
+    def _row_level(self) -> DataFrame:
+        """Parsed once, for a stage that passes over the rows several times."""
+        return materialize(self._read_csv(outputs.ROW_LEVEL, schema.ROW_LEVEL))
 
     def _read_csv(self, name: str, columns: dict[str, str]) -> DataFrame:
         return read_csv(self.spark, self._input(name), columns)
@@ -133,7 +134,8 @@ class Study:
 
     def _input(self, name: str) -> str:
         """An earlier stage's output. A stopped write leaves its folder without data files, which counts as missing."""
-        require_path(self.spark, f"{self._path(name)}/[^_.]*")
+        if not exists(self.spark, f"{self._path(name)}/[^_.]*"):
+            raise FileNotFoundError(f"Missing input: {self._path(name)}; run the stage that writes it first")
         return self._path(name)
 
     def _path(self, name: str) -> str:

@@ -23,6 +23,9 @@ MAX_LISTED_KEYS = 20_000
 # Keys are counted on a sample in which a key at the limit has this many rows. That finds its size within a few percent.
 SAMPLED_ROWS_AT_LIMIT = 500
 
+# Slices of a hot key are hashed to tasks, so they are cut small enough to even out where several collide.
+SLICES_PER_TASK = 32
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to handle."""
@@ -63,9 +66,8 @@ class HotKeys:
         sampled = df.sample(fraction, seed=0).groupBy(F.xxhash64(*keys))
         loads = sampled.agg(F.expr(f"count(*) / {fraction * limit}D AS load")).where("load > 1")
         largest = loads.orderBy(F.desc("load")).limit(MAX_LISTED_KEYS).collect()
-        # Slices are hashed to partitions, so they are cut small enough to even out where several collide.
-        most_slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls({key_hash: min(ceil(8 * load), most_slices) for key_hash, load in largest})
+        n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls({key_hash: ceil(SLICES_PER_TASK * min(load, n_partitions)) for key_hash, load in largest})
 
     def __bool__(self) -> bool:
         return bool(self.slices)

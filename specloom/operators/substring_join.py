@@ -33,17 +33,29 @@ def match_all_terms(searches: DataFrame, documents: DataFrame, text: str) -> Dat
     small = [width for width in sizes if sum(size for size in sizes.values() if size <= sizes[width]) <= budget]
     large = [width for width in sizes if width not in small]
 
-    lowered = with_computed(documents, _text=F.lower(text).cast("binary"))
+    texts = with_computed(documents, _text=F.lower(text).cast("binary"))
     is_small = F.length("_piece").isin(small)
-    pairs = _text_pieces(lowered, small).join(F.broadcast(anchored.where(is_small)), "_piece")
+    pairs = _pair_in_place(texts, anchored.where(is_small), small)
     if large:
-        shuffled = lookup(_text_pieces(lowered, large), anchored.where(~is_small), ["_piece"], ["_text"], "inner")
-        pairs = pairs.unionByName(shuffled)
+        pairs = pairs.unionByName(_pair_by_shuffle(texts, anchored.where(~is_small), large))
 
-    is_first_occurrence = F.expr("NOT contains(substr(_text, 1, _start + _width - 2), _piece)")
     has_every_term = F.forall(F.split("terms", " "), lambda term: F.col("_text").cast("string").contains(term))
-    checked = with_computed(pairs, _is_match=is_first_occurrence & has_every_term)
-    return checked.where("_is_match").select("terms", *documents.columns)
+    return with_computed(pairs, _is_match=has_every_term).where("_is_match").select("terms", *documents.columns)
+
+
+def _pair_in_place(texts: DataFrame, anchored: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each text with the searches whose anchor it holds, for anchors of a measured, small size."""
+    is_first_occurrence = "NOT contains(substr(_text, 1, _start + _width - 2), _piece)"
+    pairs = _text_pieces(texts, widths).join(F.broadcast(anchored), "_piece")
+    return with_computed(pairs, _is_new=F.expr(is_first_occurrence)).where("_is_new").select("terms", *texts.columns)
+
+
+def _pair_by_shuffle(texts: DataFrame, anchored: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The same for any number of anchors. A text's many pieces travel with its hash only, and it is fetched after."""
+    hashed = with_computed(texts, _text_hash=F.xxhash64("_text"))
+    met = lookup(_text_pieces(hashed, widths), anchored.hint("merge"), ["_piece"], ["_text_hash"], "inner")
+    pairs = materialize(met.select("terms", "_text_hash").distinct())
+    return lookup(pairs, hashed, ["_text_hash"], ["terms"], "inner").select("terms", *texts.columns)
 
 
 def _choose_anchors(searches: DataFrame) -> DataFrame:

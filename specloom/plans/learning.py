@@ -12,14 +12,13 @@ from specloom.functions.aggregates import varies
 from specloom.functions.matching import namespace_prefixes
 from specloom.functions.numbers import finite
 from specloom.functions.text import namespace_of, strip, words
-from specloom.operators.frames import complete_cases, drop_blank_keys, with_computed
+from specloom.operators.frames import complete_cases, drop_blank_keys, non_finite_to_null, with_computed
 from specloom.plans.repos import roll_up
 from specloom.rules import DEFAULT_RULES, MatchRules
 from specloom.schema import MEASURES, PERFORMANCE_MEASURES, REPO_ID, ROW_ID
 from specloom.workspace import materialize
 
 HOLD_OUT_EVERY = 5
-CLIP_AT = 4.0
 
 # Measures that span orders of magnitude, and enter a linear model by their logarithm.
 SKEWED_MEASURES = (
@@ -71,25 +70,26 @@ def _regress(examples: DataFrame, priors: Mapping[str, float], switch: str | Non
     lack this measure get coefficients of their own.
     """
     is_training = "NOT is_held_out AND label IS NOT NULL"
-    values = [F.ln(finite(name)) if name in SKEWED_MEASURES else finite(name) for name in priors]
+    logarithms = {name: F.ln(name) for name in SKEWED_MEASURES if name in priors}
+    examples = non_finite_to_null(examples).withColumns(logarithms)
     label_moments = [F.count("*"), F.avg("label"), F.when(varies("label"), F.stddev_pop("label"))]
-    value_moments = [F.array(*map(moment, values)) for moment in (F.avg, F.stddev_pop)]
+    value_moments = [F.array(*map(moment, priors)) for moment in (F.avg, F.stddev_pop)]
     moments = examples.where(is_training).agg(*label_moments, *value_moments).first()
     n_rows, label_mean, label_deviation, means, deviations = moments
     if not (label_deviation and any(deviations)):
         return examples.withColumn("predicted", F.lit(label_mean).cast("double"))
 
-    def standardize(value: Column, index: Column) -> Column:
-        """A gap stands at the mean, and a gross error is clipped so that it moves a prediction only so far."""
-        score = F.zeroifnull(F.try_divide(value - F.lit(means)[index], F.lit(deviations)[index]))
-        return F.greatest(F.least(score, F.lit(CLIP_AT)), F.lit(-CLIP_AT)) * F.lit(list(priors.values()))[index]
-
-    features = F.col("scores")
+    # A gap stands at the mean, and a gross error is clipped so that it moves a prediction only so far.
+    scores = {
+        f"{name}_score": F.expr(f"least(greatest(coalesce(({name} - {mean}D) / {deviation}D, 0), -4), 4) * {prior}D")
+        for (name, prior), mean, deviation in zip(priors.items(), means, deviations, strict=True)
+        if deviation
+    }
+    features = F.array(*scores)
     if switch:
-        own = F.when(F.isnull(finite(switch)), F.array_append(features, 1.0))
-        features = F.concat(features, own.otherwise(F.lit([0.0] * (len(priors) + 1))))
-    scored = with_computed(examples, scores=F.transform(F.array(*values), standardize))
-    scaled = with_computed(scored, features=features)
+        own = F.when(F.isnull(switch), F.array_append(features, 1.0))
+        features = F.concat(features, own.otherwise(F.lit([0.0] * (len(scores) + 1))))
+    scaled = examples.withColumns(scores).withColumn("features", features)
 
     # The penalty weighs as much as two rows, so it steadies a small table and vanishes on a large one.
     ridge = GeneralizedLinearRegression(regParam=2 * label_deviation / n_rows)
@@ -99,8 +99,8 @@ def _regress(examples: DataFrame, priors: Mapping[str, float], switch: str | Non
 def _fit_linear_term(learner: GeneralizedLinearRegression | LogisticRegression, training: DataFrame) -> Column:
     """Fit on the array column ``features``, and return the model as an expression that needs no UDF to score."""
     model = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
-    terms = [f"({weight!r}D) * features[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist())]
-    return F.expr(" + ".join(terms)) + model.intercept
+    terms = F.zip_with("features", F.lit(model.coefficients.toArray().tolist()), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 
 
 def link_features(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:

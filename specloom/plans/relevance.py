@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specloom.functions.matching import is_excluded
-from specloom.functions.text import digits_of, strip, words
+from specloom.functions.text import strip, words
 from specloom.operators.edit_distance import best_matches, close_matches
 from specloom.operators.frames import spread_out, with_computed
 from specloom.operators.ordering import list_in_order, top_n_per_key
@@ -27,20 +27,20 @@ TARGET_COVERAGE = 0.995
 # A search that has good hits is not diluted: a hit needs this share of the relevance of the search's best.
 NEAR_BEST = 0.9
 
-# Two edits can turn a shorter word into almost any other.
-SHORTEST_CORRECTED_WORD = 4
+# Only such words are corrected. Digits are meant exactly, and two edits turn a shorter word into almost any other.
+CORRECTABLE_WORD = r"\A\p{L}{4,}\z"
 
 
 def relevant_candidates(
     rows: DataFrame, catalog: DataFrame, hub_hits: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """One candidate record per model row, most relevant hit first, and the ``hf_repo_id`` that it links to."""
-    query = F.when(~is_excluded("provider", rules), F.array_join(words("model_name"), " ")).alias("query")
-    models = materialize(rows.select(*MODEL_KEY).distinct().select("*", query))
-    scored = materialize(score_catalog(models.select("query").dropna().distinct(), catalog))
+    documents = materialize(catalog.withColumn("features", _id_features()))
+    frequencies = materialize(documents.select(F.explode("features").alias("feature")).groupBy("feature").count())
+    models = materialize(_with_queries(rows.select(*MODEL_KEY).distinct(), frequencies, rules))
+    scored = materialize(_score_documents(models.select("query").dropna().distinct(), documents, frequencies))
 
-    returned = rows.select(ROW_ID, query).join(hub_hits, ROW_ID).select("query", F.explode("hits.id").alias("id"))
-    threshold = learn_threshold(scored, returned.withColumn("id", strip("id")).distinct())
+    threshold = learn_threshold(scored, _returned_ids(rows, hub_hits, models))
     order = [F.desc("relevance"), *hit_order()]
     page = top_n_per_key(scored.where(F.col("relevance") >= threshold), ["query"], order, rules.hit_limit)
     page = page.withColumn("best", F.max("relevance").over(Window.partitionBy("query")))
@@ -51,15 +51,9 @@ def relevant_candidates(
     return spread_to_rows(rows, with_link(answered.withColumn("note", F.when(F.isnull("query"), NOTE_CLOSED)), rules))
 
 
-def score_catalog(queries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each ``query`` (words joined by spaces) with every catalog row of at least the lowest ``relevance``."""
-    split_camel_case = F.regexp_replace("id", r"(?<=\p{Ll})(?=\p{Lu})", " ")
-    readings = F.array_distinct(F.array("id", split_camel_case))
-    features = F.transform(F.transform(readings, words), lambda found: _features(found)["feature"])
-    documents = materialize(catalog.withColumn("features", F.array_distinct(F.flatten(features))))
-    frequencies = materialize(documents.select(F.explode("features").alias("feature")).groupBy("feature").count())
-
-    weighted = _weighted_features(_correct_spelling(queries, frequencies), frequencies, documents.count())
+def _score_documents(queries: DataFrame, documents: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each ``query`` with every catalog row of at least the lowest ``relevance``."""
+    weighted = _weighted_features(queries, frequencies, documents.count())
     # Light and common features are not looked up, as long as they cannot reach the threshold on their own.
     whole, least_telling_first = Window.partitionBy("query"), [F.try_divide("share", "count"), "feature"]
     probes = (
@@ -77,7 +71,7 @@ def score_catalog(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     relevance = F.round(F.aggregate(held["share"], F.lit(0.0), lambda total, share: total + share), 6)
     return (
         lookup(postings, probes.hint("merge"), ["feature"], ["id"], "inner")
-        .groupBy("query", *catalog.columns)
+        .groupBy("query", *documents.drop("features").columns)
         .agg(F.max(relevance).alias("relevance"))
         .where(F.col("relevance") >= LOWEST_THRESHOLD)
     )
@@ -100,23 +94,38 @@ def _features(word_list: Column) -> Column:
     return F.flatten(F.transform(word_list, starting_at))
 
 
-def _correct_spelling(queries: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Each query's ``words``, with those that no id has replaced by the closest one that some id does have."""
-    typed = materialize(queries.select("query", F.posexplode(F.split("query", " ")).alias("place", "text")))
-    known = frequencies.where(~F.col("feature").contains(" ")).toDF("text", "weight")
+def _id_features() -> Column:
+    """The features of an id as written, and with a word such as ``CodeLlama`` taken apart."""
+    split_camel_case = F.regexp_replace("id", r"(?<=\p{Ll})(?=\p{Lu})", " ")
+    readings = F.transform(F.array_distinct(F.array("id", split_camel_case)), words)
+    return F.array_distinct(F.flatten(F.transform(readings, lambda reading: _features(reading)["feature"])))
+
+
+def _with_queries(models: DataFrame, frequencies: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add ``query``: the name's words, with those that no id has replaced by the closest that some id does have."""
+    name_words = F.posexplode_outer(words("model_name")).alias("place", "text")
+    typed = materialize(models.select("*", name_words))
+    known = frequencies.toDF("text", "weight")
     unknown = typed.groupBy("text").agg(F.count("*").alias("weight")).join(known, "text", "left_anti")
     probes, targets = (
-        side.where(F.length("text") >= SHORTEST_CORRECTED_WORD).withColumn("block", digits_of("text"))
-        for side in (materialize(unknown), spread_out(known))
+        spread_out(side.where(F.col("text").rlike(CORRECTABLE_WORD))).withColumn("block", F.lit(""))
+        for side in (materialize(unknown), known)
     )
     corrections = best_matches(close_matches(probes, targets)).selectExpr("probe.text", "target.text AS meant")
-    corrected = lookup(typed, corrections, ["text"], spread_by=["query"])
-    return corrected.groupBy("query").agg(list_in_order(F.coalesce("meant", "text"), "place").alias("words"))
+    corrected = lookup(typed, corrections, ["text"], spread_by=MODEL_KEY)
+    query = F.array_join(list_in_order(F.coalesce("meant", "text"), "place"), " ")
+    return corrected.groupBy(*MODEL_KEY).agg(F.when(~is_excluded("provider", rules), query).alias("query"))
+
+
+def _returned_ids(rows: DataFrame, hub_hits: DataFrame, models: DataFrame) -> DataFrame:
+    """Each distinct ``id`` that the hub returned for the rows of each ``query``."""
+    listed = spread_to_rows(rows, models).join(hub_hits, ROW_ID).select("query", F.explode("hits.id").alias("id"))
+    return listed.select("query", strip("id").alias("id")).distinct()
 
 
 def _weighted_features(queries: DataFrame, frequencies: DataFrame, n_documents: int) -> DataFrame:
     """Per query and feature: in how many ids it occurs (``count``), and its ``share`` of the weight in percent."""
-    placed = queries.select("query", F.inline(_features(F.col("words"))))
+    placed = with_computed(queries, words=F.split("query", " ")).select("query", F.inline(_features(F.col("words"))))
     placed = materialize(placed.groupBy("query", "feature").agg(F.min("place").alias("place")))
     counted = lookup(placed, frequencies, ["feature"], spread_by=["query"]).fillna(0, ["count"])
     # A word that no id has counts against every id. A pair that no id has says nothing more than its words.

@@ -16,6 +16,8 @@ BATCH = "batch"
 _SNAPSHOT = "snapshot"
 _MARKER = "_COMMITTED"
 
+COMPACT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -38,6 +40,9 @@ class BatchTable:
     def write(self, df: DataFrame, batch: int) -> None:
         """Store the rows as the given batch, in place of an earlier attempt at it."""
         self._commit(df.select(*self.columns), f"{self.path}/{BATCH}={batch}")
+        # Replaced rows would otherwise pile up and slow every read.
+        if self.key and (batch + 1) % COMPACT_EVERY == 0:
+            self.compact()
 
     def append(self, df: DataFrame) -> int:
         """Store the rows as a new batch and return its number."""

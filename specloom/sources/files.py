@@ -9,9 +9,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+    """Whether there is a file or folder at ``path``, which may be a glob pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return bool(file_system.globStatus(location))
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -21,9 +21,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def require_path(spark: SparkSession, path: str) -> str:
-    """Return ``path``, which may be a glob pattern, or fail and name it if nothing is there."""
-    file_system, location = _locate(spark, path)
-    if not file_system.globStatus(location):
+    """Return ``path``, or fail and name it if nothing is there."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"Missing input: {path}")
     return path
 

@@ -1,5 +1,6 @@
 """Structured Streaming entry points.
 
 Each call processes whatever has arrived since the last call with the same ``out_dir``, then returns
-the stored table. There are no watermarks, because a late record must count however late it is.
+the stored table. With ``spark.specloom.streamInterval`` set, it keeps running at that interval instead.
+There are no watermarks, because a late record must count however late it is.
 """

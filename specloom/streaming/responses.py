@@ -15,7 +15,7 @@ from specloom.plans.metrics import ENTRY_FIELDS, parse_metrics
 from specloom.schema import REPO_ID
 from specloom.sources.batch_table import BATCH, BatchTable
 from specloom.sources.tables import stream_table
-from specloom.streaming.runner import drain, upsert_batch, upsert_stream
+from specloom.streaming.runner import drain, upsert_stream
 from specloom.workspace import materialize
 
 LATE_AFTER = timedelta(hours=24)
@@ -77,7 +77,7 @@ def stream_rate_limit_episodes(
             changes = _episodes(known)
         else:
             changes = _episode_changes(known.where(F.col(BATCH) == batch), known, _standing(episodes.read(batch - 1)))
-        upsert_batch(episodes, changes, batch)
+        episodes.write(changes, batch)
 
     responses = stream_table(spark, data_dir, "repo_responses", files_per_batch)
     limited = responses.where(F.col("status_code") == HTTP_RATE_LIMITED).withColumn("namespace", namespace_of(REPO_ID))

@@ -7,37 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specloom.sources.batch_table import BatchTable
 
-COMPACT_EVERY = 50
+INTERVAL_SETTING = "spark.specloom.streamInterval"
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def drain(stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int], None]) -> None:
-    """Process all that has arrived, then stop.
+    """Process all that has arrived, then stop; or, if the session sets an interval, go on until stopped.
 
     Spark keeps its progress in ``folder``. After a stop it repeats the unfinished batch under the same
     number, which a ``BatchTable`` stores in place of the first attempt.
     """
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-    writer.foreachBatch(store_batch).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(store_batch).trigger(**trigger).start().awaitTermination()
 
 
 def upsert_stream(updates: DataFrame, key: list[str], folder: str) -> DataFrame:
     """Drain a streaming aggregate into a table with one row per key, and return that table."""
     table = BatchTable(updates.sparkSession, f"{folder}/table", dict(updates.dtypes), key)
     with _state_on_disk(updates.sparkSession):
-        drain(updates, folder, lambda changed, batch: upsert_batch(table, changed, batch))
+        drain(updates, folder, table.write)
     return table.read()
 
 
-def upsert_batch(table: BatchTable, changed: DataFrame, batch: int) -> None:
-    """Store one batch of changed rows, and now and then fold the batches so that reading stays cheap."""
-    table.write(changed, batch)
-    if (batch + 1) % COMPACT_EVERY == 0:
-        table.compact()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State that no watermark ever evicts would outgrow the heap. A store that the session names is respected."""
