@@ -113,12 +113,12 @@ class Study:
         return self._write_csv(roll_up(self._row_level()), outputs.REPO_LEVEL)
 
     def report(self) -> DataFrame:
-        repos = materialize(self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL))
-        return write_report(self._row_level(), repos, self._path(outputs.REPORT))
+        rows, repos = self._row_level(), materialize(self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL))
+        return write_report(rows, repos, self._path(outputs.REPORT))
 
     def store(self) -> DataFrame:
-        repos = self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL)
-        replace_store(self._row_level(), repos, self._path(outputs.STORE))
+        rows, repos = self._row_level(), self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL)
+        replace_store(rows, repos, self._path(outputs.STORE))
         return open_store(self.spark, self._path(outputs.STORE))[1]
 
     def _row_level(self) -> DataFrame:

@@ -89,6 +89,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def plan_of(df: DataFrame) -> str:
+    """What ``explain("formatted")`` prints. Capturing the print would not be safe across threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 

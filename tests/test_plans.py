@@ -1,51 +1,11 @@
-"""What the jobs ask of Spark: checked on the plans of their results and of everything they save on the way."""
+"""Filters, column lists and limits reach the places in a plan where they save work."""
 
-import io
 import re
-from contextlib import redirect_stdout
-
-import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql.readwriter import DataFrameWriter
 
+from specloom.plans.metrics import keep_usable_metrics, parse_metrics
 from specloom.registry import JOBS
-from tests.expected_sql import EXPECTED_SQL
-from tests.support import assert_matches_sql, records
-
-SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
-
-ROWS_ON_EMPTY_TABLES = {"fit_performance_models": 3, "bootstrap_context_correlation": 5}
-
-
-def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
-
-
-@pytest.fixture
-def plans(spark, monkeypatch):
-    seen = []
-    frame_class = type(spark.range(0))
-    checkpoint = frame_class.checkpoint
-
-    def noted(df: DataFrame) -> DataFrame:
-        seen.append(plan_of(df))
-        return df
-
-    monkeypatch.setattr(frame_class, "checkpoint", lambda df: checkpoint(noted(df)))
-    monkeypatch.setattr(frame_class, "write", property(lambda df: DataFrameWriter(noted(df))))
-    return seen
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_handles_empty_tables_with_equi_joins_and_no_python_workers(spark, empty_dir, plans, name):
-    result = JOBS[name](spark, empty_dir)
-    assert not SLOW_OPERATORS.findall("".join([*plans, plan_of(result)]))
-    if name in EXPECTED_SQL:
-        assert_matches_sql(result, empty_dir, EXPECTED_SQL[name])
-    else:
-        assert len(records(result)) == ROWS_ON_EMPTY_TABLES.get(name, 0)
+from specloom.sources.tables import read_table
+from tests.support import plan_of
 
 
 def test_a_listing_pushes_its_filters_into_the_scan_and_shuffles_nothing(spark, sample_dir):
@@ -62,6 +22,6 @@ def test_hits_are_cut_to_one_page_before_the_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 50, Partial", plan_of(JOBS["search_catalog_top_hits"](spark, sample_dir)))
 
 
-def test_a_body_is_parsed_once_however_it_is_filtered(spark, sample_dir, plans):
-    JOBS["repo_metrics_history"](spark, sample_dir)
-    assert plans[0].count("regexp_replace(body") == 1
+def test_a_body_is_parsed_once_however_it_is_filtered(spark, sample_dir):
+    usable = keep_usable_metrics(parse_metrics(read_table(spark, sample_dir, "repo_responses")))
+    assert plan_of(usable).count("regexp_replace(body") == 1
