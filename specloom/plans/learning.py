@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def download_predictions(linked: DataFrame) -> DataFrame:
     usable = complete_cases(repos, [*PERFORMANCE_MEASURES, "open_source"])
     usable = usable.where("context_window > 0 AND hf_downloads >= 0")
     examples = usable.select(REPO_ID, is_held_out("first_row_id"), F.log1p("hf_downloads").alias("label"), *MEASURES)
-    predicted = _regress(examples, {name: 1.0 if name in POPULARITY_MEASURES else 0.05 for name in MEASURES})
+    priors = {name: 1.0 if name in POPULARITY_MEASURES else 0.05 for name in MEASURES}
+    predicted = _regress(examples, LinearRegression(solver="normal", standardization=False), priors)
     return predicted.select(REPO_ID, "is_held_out", F.col("label").alias("log_downloads"), "predicted")
 
 
@@ -53,8 +55,10 @@ def impute_score(rows: DataFrame) -> DataFrame:
     """Each row's MMLU score as ``predicted`` from its other measures, and filled in where it was missing."""
     others = [name for name in MEASURES if name != "benchmark_mmlu"]
     examples = rows.select(ROW_ID, is_held_out(ROW_ID), finite("benchmark_mmlu").alias("label"), *others)
+    # This learner fits in one pass over the rows, where LinearRegression takes a second for its summary.
+    learner = GeneralizedLinearRegression()
     # The arena rating says the most, so the other measures weigh differently where it is missing.
-    return _regress(examples, dict.fromkeys(others, 1.0), switch="benchmark_chatbot_arena").select(
+    return _regress(examples, learner, dict.fromkeys(others, 1.0), switch="benchmark_chatbot_arena").select(
         ROW_ID,
         "is_held_out",
         F.isnull("label").alias("was_missing"),
@@ -63,11 +67,16 @@ def impute_score(rows: DataFrame) -> DataFrame:
     )
 
 
-def _regress(examples: DataFrame, priors: Mapping[str, float], switch: str | None = None) -> DataFrame:
+def _regress(
+    examples: DataFrame,
+    learner: LinearRegression | GeneralizedLinearRegression,
+    priors: Mapping[str, float],
+    switch: str | None = None,
+) -> DataFrame:
     """Add ``predicted``: a ridge regression of ``label`` on the measures in ``priors``, of which any may be missing.
 
-    The smaller a measure's prior, the harder its effect is shrunk. With a ``switch``, the rows that
-    lack this measure get coefficients of their own.
+    The smaller a measure's prior, the harder its effect is shrunk, unless the learner standardizes the
+    features again. With a ``switch``, the rows that lack this measure get coefficients of their own.
     """
     is_training = "NOT is_held_out AND label IS NOT NULL"
     logarithms = {name: F.ln(name) for name in SKEWED_MEASURES if name in priors}
@@ -92,11 +101,11 @@ def _regress(examples: DataFrame, priors: Mapping[str, float], switch: str | Non
     scaled = examples.withColumns(scores).withColumn("features", features)
 
     # The penalty weighs as much as two rows, so it steadies a small table and vanishes on a large one.
-    ridge = GeneralizedLinearRegression(regParam=2 * label_deviation / n_rows)
+    ridge = learner.setRegParam(2 * label_deviation / n_rows)
     return scaled.withColumn("predicted", _fit_linear_term(ridge, scaled.where(is_training)))
 
 
-def _fit_linear_term(learner: GeneralizedLinearRegression | LogisticRegression, training: DataFrame) -> Column:
+def _fit_linear_term(learner: Predictor, training: DataFrame) -> Column:
     """Fit on the array column ``features``, and return the model as an expression that needs no UDF to score."""
     model = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
     terms = F.zip_with("features", F.lit(model.coefficients.toArray().tolist()), lambda value, weight: value * weight)

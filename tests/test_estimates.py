@@ -238,6 +238,19 @@ def test_download_predictions_keep_up_with_a_plain_fit(spark, larger_sample_dir)
     assert errors[0] <= 1.1 * errors[1]
 
 
+def test_few_repositories_are_believed_about_their_score_but_not_about_their_compute_power(spark, tmp_path):
+    rows = [
+        {"kaggle_row_id": 1 + 5 * n, "hf_repo_id": f"a/{n}", "hf_downloads": 10 ** (2 + n % 2 + n // 2 % 2)}
+        | {"benchmark_mmlu": float(n % 2), "compute_power": float(n // 2 % 2)}
+        | {"context_window": 8, "latency_sec": 1.0, "speed_tokens_per_sec": 1.0, "open_source": 1}
+        for n in range(40)
+    ]
+    found = modelling.predict_repo_downloads(spark, write_tables(tmp_path, archive_rows=rows))
+    predicted = dict(tuples(found.select("hf_repo_id", "predicted")))
+    assert predicted["a/1"] - predicted["a/0"] == pytest.approx(np.log(10), rel=0.1)
+    assert 0 < predicted["a/2"] - predicted["a/0"] < 0.1 * np.log(10)
+
+
 def test_imputed_scores_beat_a_line_on_the_arena_rating(spark, larger_sample_dir):
     rows = frame(
         modelling.impute_missing_mmlu(spark, larger_sample_dir)
