@@ -42,11 +42,12 @@ class Tokens(NamedTuple):
 
 
 def split_tokens(texts: Sequence[str]) -> Tokens:
-    """A token is a run of letters, of digits or of symbols, or one ideograph. ``owners`` says whose it is."""
+    """A token is a run of letters, of digits or of one symbol, or an ideograph. ``owners`` says whose it is."""
     points = code_points("\n".join(texts) + "\n")
     kinds = kinds_of(points)
     caseless = np.minimum(kinds, LETTER)
-    starts, lengths = runs_between((caseless[1:] != caseless[:-1]) | (caseless[1:] == IDEOGRAPH))
+    is_other_symbol = (kinds[1:] == SYMBOL) & (points[1:] != points[:-1])
+    starts, lengths = runs_between((caseless[1:] != caseless[:-1]) | (kinds[1:] == IDEOGRAPH) | is_other_symbol)
     visible = np.flatnonzero(kinds[starts] != SPACE)
     starts, lengths = starts[visible], lengths[visible]
     text_ends = np.cumsum([len(text) + 1 for text in texts])
