@@ -1,23 +1,16 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import os
 from functools import lru_cache
-from itertools import batched, chain, filterfalse
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import AddedToken, Tokenizer
 
 from specloom.llm.batches import Batches, chunks, map_batches
 from specloom.llm.corpus import keyed_texts
+from specloom.llm.encoder import ID_TYPE, Encoder
 from specloom.llm.vocabularies import read_vocabulary_file
 
-ID_TYPE = np.dtype("<u4")
-
-_MAX_REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 512
-
 
 def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
     """Per piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document, ``length``, and its ``ids``.
@@ -27,60 +20,24 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_
     pieces and a rest. ``ids`` is binary, in little-endian unsigned 32-bit numbers. Repeated rows repeat their pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary_file(tokenizer_path))
-    texts = keyed_texts(docs).selectExpr("doc.doc_id", "binary(text) AS text")
+    texts = keyed_texts(docs).select("doc.doc_id", "text")
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return map_batches(texts, _tokenize, schema, definition, end_id, max_length)
 
 
-class Encoder:
-    """Encodes UTF-8 texts. If the tokenizer drops white space, each distinct word is encoded only once."""
-
-    def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self.encodes_by_word = self._drops_white_space()
-        if self.encodes_by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text, in binary."""
-        if not self.encodes_by_word:
-            return [self._ids(text.decode()).tobytes() for text in texts]
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set(filterfalse(self._known.__contains__, chain(*split))), _WORDS_PER_CALL):
-            ids = self._ids(b"\n".join(words).decode())
-            stops = (ID_TYPE.itemsize * np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))).tolist()
-            starts, data = [0, *(stop + ID_TYPE.itemsize for stop in stops)], ids.tobytes()
-            self._known.update(zip(words, map(data.__getitem__, map(slice, starts, [*stops, None])), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _drops_white_space(self) -> bool:
-        probe = " Two  words,\t1 2\n. .\r\n'll\x0b́a\x0cé "
-        by_word = np.concatenate([self._ids(word.decode()) for word in probe.encode().split()])
-        return np.array_equal(self._ids(probe), by_word)
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> Encoder:
-    """One encoder per worker process, so that its words outlast a task. Spark already keeps every core busy."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """One encoder per worker process, so that its words outlast a task."""
     return Encoder(definition)
 
 
 def _tokenize(batches: Batches, definition: Broadcast, end_id: int, max_length: int):
-    encoder, end, width = _encoder(definition.value), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    encoder = _encoder(definition.value)
     for chunk in chunks(batches):
         pieces = []
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"].to_pylist())):
-            ids += end
-            for piece, start in enumerate(range(0, len(ids) // width, max_length)):
-                part = ids[width * start : width * (start + max_length)]
-                pieces.append((doc_id, piece, start, len(part) // width, part))
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"].to_pylist()), strict=True):
+            ids = np.append(ids, ID_TYPE.type(end_id))
+            for piece, start in enumerate(range(0, len(ids), max_length)):
+                part = ids[start : start + max_length]
+                pieces.append((doc_id, piece, start, len(part), part.tobytes()))
         yield list(zip(*pieces))
