@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specloom.operators.ordering import add_row_id, top_n_per_key
-from specloom.operators.skew import max_broadcast_bytes
+from specloom.operators.skew import HotKeys, lookup, max_broadcast_bytes
 from specloom.workspace import materialize
 
 FAN_OUT = 16
@@ -28,8 +28,9 @@ def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str],
     members = F.collect_list(F.struct("id", *axes)).alias("members")
     leaves = materialize(placed.groupBy(F.col("leaf").alias("node")).agg(members, *_box(axes)))
 
-    def closest(visits: DataFrame) -> DataFrame:
-        pairs = visits.join(leaves.select("node", "members"), "node").withColumn("other", F.explode("members"))
+    def closest(visits: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        visited = lookup(visits, leaves.select("node", "members"), ["node"], ["id"], "inner", hot)
+        pairs = visited.withColumn("other", F.explode("members"))
         distance = F.expr(_norm([f"{axis} - other.{axis}" for axis in axes])).alias("distance")
         return pairs.where("id != other.id").select(*placed.columns, F.col("other.id").alias("neighbor_id"), distance)
 
@@ -37,7 +38,8 @@ def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str],
         return top_n_per_key(pairs, ["id"], ["distance", "neighbor_id"], k)
 
     adjacent = placed.withColumn("node", F.explode(F.expr("sequence(leaf - 1, leaf + 1)")))
-    near = materialize(keep_nearest(closest(adjacent)))
+    # A leaf is adjacent to three leaves' points only, so none is hot.
+    near = materialize(keep_nearest(closest(adjacent, HotKeys())))
     bounded = near.where(f"pos = {k} AND distance > 0").selectExpr(*placed.columns, "distance AS radius")
     further = closest(_leaves_within_radius(bounded, leaves, axes).where("abs(node - leaf) > 1"))
     nearest = keep_nearest(near.drop("pos").unionByName(further))
@@ -54,7 +56,6 @@ def _leaves_within_radius(points: DataFrame, leaves: DataFrame, axes: Sequence[s
         children = F.collect_list(F.struct("node", *corners)).alias("children")
         parents = boxes.groupBy(F.expr(f"node div {FAN_OUT}").alias("node"))
         parents = materialize(parents.agg(children, *_box(axes, "lo_", "hi_")))
-        # All points pass through the few nodes near the root; further down, no node is a hot key.
         level = parents.select("node", "children")
         levels.append(F.broadcast(level) if n_boxes <= most_broadcast else level)
         boxes, n_boxes = parents.drop("children"), ceil(n_boxes / FAN_OUT)
@@ -62,8 +63,8 @@ def _leaves_within_radius(points: DataFrame, leaves: DataFrame, axes: Sequence[s
     gap = _norm([f"greatest(child.lo_{axis} - {axis}, {axis} - child.hi_{axis}, 0)" for axis in axes])
     visits = points.withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(n_boxes - 1))))
     for level in reversed(levels):
-        entered = visits.join(level, "node").withColumn("child", F.explode("children")).where(f"{gap} < radius")
-        visits = entered.select(*points.columns, "child.node")
+        opened = lookup(visits, level, ["node"], ["id"], "inner").withColumn("child", F.explode("children"))
+        visits = opened.where(f"{gap} < radius").select(*points.columns, "child.node")
     return visits
 
 

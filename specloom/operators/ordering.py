@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from specloom.operators.frames import small_table
 from specloom.operators.skew import HotKeys
+from specloom.session import setting
 from specloom.workspace import materialize
 
 Ordering = Sequence[Column | str]
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 class Running(NamedTuple):
     """An aggregate over the rows before the current one, and how two partial results of it combine."""
@@ -119,13 +122,16 @@ def top_k(df: DataFrame, order_by: Ordering, k: int) -> DataFrame:
 
 
 def top_n_per_key(df: DataFrame, keys: Sequence[str], order_by: Ordering, n: int) -> DataFrame:
-    """Each group's first ``n`` rows with their place ``pos`` from 1. ``order_by`` must tell them apart."""
-    if n >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = add_group_position(df, "pos", keys, order_by, start=1)
-        return ranked.where(F.col("pos") <= n).withColumn("pos", F.col("pos").cast("int"))
-    # Below that threshold Spark cuts every group to n rows in each task, before the shuffle.
+    """Each group's first ``n`` rows with their place ``pos`` from 1. ``order_by`` must tell them apart.
+
+    Every task cuts its groups to ``n`` rows before the shuffle. Spark plans that cut only up to a threshold, so a
+    longer list is computed right away under a higher one.
+    """
     ranked = df.withColumn("pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    return ranked.where(F.col("pos") <= n)
+    if n < int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        return ranked.where(F.col("pos") <= n)
+    with setting(df.sparkSession, _GROUP_LIMIT_SETTING, str(n + 1)):
+        return materialize(ranked.where(F.col("pos") <= n))
 
 
 def list_in_order(item: Column | str, position: Column | str) -> Column:

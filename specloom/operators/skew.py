@@ -4,21 +4,22 @@ Operators measure their keys first. Ordinary groups take Spark's plain join, win
 only groups above ``spark.specloom.maxGroupRows`` pay for being split across tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from specloom.operators.frames import small_table
-from specloom.schema import quoted
+from specloom.session import shuffle_partitions
+from specloom.workspace import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.specloom.maxGroupRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.specloom.maxBroadcastBytes"
 
-MAX_LISTED_KEYS = 20_000
+# So many of the hottest keys are broadcast. Any further hot keys are joined from a saved table.
+MAX_BROADCAST_KEYS = 20_000
 
 # Keys are counted on a sample in which a key at the limit has this many rows. That finds its size within a few percent.
 SAMPLED_ROWS_AT_LIMIT = 500
@@ -46,39 +47,76 @@ def total_bytes(df: DataFrame) -> Column:
     return F.zeroifnull(F.sum(row_bytes))
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Save a table without nested columns, and mark it for broadcast if it measures small enough."""
+    saved = materialize(df)
+    n_bytes = saved.agg(total_bytes(saved)).first()[0]
+    return F.broadcast(saved) if n_bytes <= max_broadcast_bytes(df.sparkSession) else saved
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task: each key's hash, and how many slices it is cut into.
+    """The keys with too many rows for one task: each key's ``_hash``, and how many ``_slices`` it is cut into.
 
-    Hashes bound the size of this list. A collision only sends an ordinary key down the split path,
-    which gives the same result.
+    ``hottest`` is broadcast, and ``every`` is there only if that does not hold them all. A hash collision merely
+    sends an ordinary key down the split path, which gives the same result.
     """
 
-    slices: Mapping[int, int]
+    hottest: DataFrame | None = None
+    every: DataFrame | None = None
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> "HotKeys":
-        """Count the keys of ``df``. A known upper bound ``n_rows`` saves that pass on a small table."""
+    def of(
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        n_rows: int | None = None,
+        expand: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+    ) -> "HotKeys":
+        """Count the keys of ``df``. A known upper bound ``n_rows`` saves that pass on a small table.
+
+        Where the keys come from exploding each row, pass that step as ``expand``: only sampled rows then take it.
+        """
         limit = max_group_rows(df.sparkSession)
         if n_rows is not None and n_rows <= limit:
-            return cls({})
+            return cls()
         fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-        sampled = df.sample(fraction, seed=0).groupBy(F.xxhash64(*keys))
-        loads = sampled.agg(F.expr(f"count(*) / {fraction * limit}D AS load")).where("load > 1")
-        largest = loads.orderBy(F.desc("load")).limit(MAX_LISTED_KEYS).collect()
-        n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls({key_hash: ceil(SLICES_PER_TASK * min(load, n_partitions)) for key_hash, load in largest})
+        sampled = expand(df.sample(fraction, seed=0)).groupBy(F.xxhash64(*keys).alias("_hash"))
+        return cls._from_loads(sampled.agg(F.expr(f"count(*) / {fraction * limit}D AS load")))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], limit: int) -> "HotKeys":
+        """The keys above ``limit`` in a table that already has each key's ``count``."""
+        loads = counts.where(F.col("count") > limit).groupBy(F.xxhash64(*keys).alias("_hash"))
+        return cls._from_loads(loads.agg((F.sum("count") / limit).alias("load")))
+
+    @classmethod
+    def _from_loads(cls, loads: DataFrame) -> "HotKeys":
+        spark = loads.sparkSession
+        n_tasks = F.least("load", F.lit(shuffle_partitions(spark)))
+        sliced = loads.where("load > 1").select("_hash", F.ceil(SLICES_PER_TASK * n_tasks).alias("_slices"))
+        hottest = sliced.orderBy(F.desc("_slices")).limit(MAX_BROADCAST_KEYS).collect()
+        if not hottest:
+            return cls()
+        listed = F.broadcast(small_table(spark, hottest, "_hash bigint, _slices bigint"))
+        return cls(listed, materialize(sliced) if len(hottest) == MAX_BROADCAST_KEYS else None)
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return self.hottest is not None
+
+    def with_slices(self, df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        """Add the ``_slices`` of each row's key; null for an ordinary key."""
+        marked = df.withColumn("_hash", F.xxhash64(*keys)).join(self.hottest, "_hash", "left")
+        if self.every is not None:
+            # The hottest keys bypass this join, so none in it has more than a tiny share of the rows.
+            others = marked.where("_slices IS NULL").drop("_slices").join(self.every, "_hash", "left")
+            marked = marked.where("_slices IS NOT NULL").unionByName(others)
+        return marked.drop("_hash")
 
     def split(self, df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys, and those of hot keys. If the list overflowed, every key counts as hot."""
-        if len(self.slices) >= MAX_LISTED_KEYS:
-            return df.limit(0), df
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.slices)
-        is_hot = F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({hashes})")
-        return df.where(~is_hot), df.where(is_hot)
+        """The rows of ordinary keys, and those of hot keys."""
+        marked = self.with_slices(df, keys)
+        return marked.where("_slices IS NULL").drop("_slices"), marked.where("_slices IS NOT NULL").drop("_slices")
 
 
 def lookup(
@@ -93,20 +131,25 @@ def lookup(
 
     Facts of a hot key are salted by the ``spread_by`` columns, which must vary within a key, and the
     key's table rows are copied once per salt. Finding hot keys reads the keys of ``facts`` once more,
-    so materialize facts that are costly to compute, or pass ``hot``.
+    so materialize facts that are costly to compute, or pass ``hot``. A broadcast join needs no such pass.
     """
-    hot = HotKeys.of(facts, keys) if hot is None else hot
+    plain = facts.join(table, list(keys), how)
+    if hot is None and not _is_broadcast_join(plain):
+        hot = HotKeys.of(facts, keys)
     if not hot:
-        return facts.join(table, list(keys), how)
+        return plain
 
-    # At most MAX_LISTED_KEYS pairs of integers.
-    listed = F.broadcast(small_table(facts.sparkSession, hot.slices.items(), "_hash bigint, _slices bigint"))
     n_slices = F.coalesce("_slices", F.lit(1))
-
-    def salted(df: DataFrame, salt: Column) -> DataFrame:
-        with_slices = df.withColumn("_hash", F.xxhash64(*keys)).join(listed, "_hash", "left")
-        return with_slices.withColumn("_salt", salt).drop("_hash", "_slices")
-
-    sliced = salted(facts, F.pmod(F.xxhash64(*spread_by), n_slices))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return sliced.join(copies, [*keys, "_salt"], how).drop("_salt")
+    sliced = hot.with_slices(facts, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_slices))
+    # Equal keys of different types, such as an int and a bigint, would hash apart.
+    as_in_facts = [F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys]
+    copies = hot.with_slices(table, as_in_facts).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return sliced.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_broadcast_join(joined: DataFrame) -> bool:
+    """Whether Spark plans the last join of a DataFrame as a broadcast, which no hot key can slow down."""
+    step = joined._jdf.queryExecution().sparkPlan()
+    while step.children().size() == 1:
+        step = step.child()
+    return step.nodeName() == "BroadcastHashJoin"

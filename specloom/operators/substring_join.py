@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specloom.operators.frames import with_computed
-from specloom.operators.skew import lookup, max_broadcast_bytes, total_bytes
+from specloom.operators.skew import HotKeys, lookup, max_broadcast_bytes, total_bytes
 from specloom.workspace import materialize
 
 # A term is cut into pieces of the first width, in UTF-8 bytes, that it is long enough for. A narrow piece
@@ -53,9 +53,10 @@ def _pair_in_place(texts: DataFrame, anchored: DataFrame, widths: Sequence[int])
 def _pair_by_shuffle(texts: DataFrame, anchored: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The same for any number of anchors. A text's many pieces travel with its hash only, and it is fetched after."""
     hashed = with_computed(texts, _text_hash=F.xxhash64("_text"))
-    met = lookup(_text_pieces(hashed, widths), anchored.hint("merge"), ["_piece"], ["_text_hash"], "inner")
-    pairs = materialize(met.select("terms", "_text_hash").distinct())
-    return lookup(pairs, hashed, ["_text_hash"], ["terms"], "inner").select("terms", *texts.columns)
+    hot = HotKeys.of(hashed, ["_piece"], expand=lambda sample: _text_pieces(sample, widths))
+    met = lookup(_text_pieces(hashed, widths), anchored.hint("merge"), ["_piece"], ["_text_hash"], "inner", hot)
+    # Searches spread out over their rarest pieces, so a text meets few of them. The pairs are never saved.
+    return met.select("terms", "_text_hash").distinct().join(hashed, "_text_hash").select("terms", *texts.columns)
 
 
 def _choose_anchors(searches: DataFrame) -> DataFrame:

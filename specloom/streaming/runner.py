@@ -1,10 +1,10 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from specloom.session import setting
 from specloom.sources.batch_table import BatchTable
 
 INTERVAL_SETTING = "spark.specloom.streamInterval"
@@ -28,19 +28,8 @@ def drain(stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int]
 def upsert_stream(updates: DataFrame, key: list[str], folder: str) -> DataFrame:
     """Drain a streaming aggregate into a table with one row per key, and return that table."""
     table = BatchTable(updates.sparkSession, f"{folder}/table", dict(updates.dtypes), key)
-    with _state_on_disk(updates.sparkSession):
+    # State that no watermark ever evicts would outgrow the heap. A store that the session names is respected.
+    spark = updates.sparkSession
+    with setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, None) or DISK_STATE_STORE):
         drain(updates, folder, table.write)
     return table.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that no watermark ever evicts would outgrow the heap. A store that the session names is respected."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

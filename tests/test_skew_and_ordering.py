@@ -50,10 +50,20 @@ def test_only_keys_above_the_limit_are_hot(skewed, as_if_large):
     assert ordinary.count() == 70
 
 
-def test_every_key_is_split_when_the_hot_ones_are_too_many_to_list(skewed, as_if_large, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+def test_hot_keys_beyond_the_broadcast_ones_are_split_and_salted_too(spark, skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
     ordinary, large = HotKeys.of(skewed, ["key"]).split(skewed, ["key"])
-    assert (ordinary.count(), large.count()) == (0, 230)
+    assert (ordinary.count(), large.count()) == (70, 160)
+
+    facts = spark.range(5000).selectExpr("id", "id % 25 AS key")
+    joined = lookup(facts, spark.range(25).selectExpr("id AS key", "-id AS label"), ["key"], ["id"])
+    spread = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "label")
+    assert tuples(spread.agg(F.count("*"), F.count_distinct("task"))) == [(key, -key, 200, 4) for key in range(25)]
+
+
+def test_a_lookup_that_spark_broadcasts_counts_no_keys(spark, skewed, monkeypatch):
+    monkeypatch.delattr(HotKeys, "of")
+    assert lookup(skewed, small_table(spark, [("hot",)], "key string"), ["key"], ["place"], "left_semi").count() == 120
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -62,6 +72,11 @@ def test_salted_lookup_equals_the_plain_join(spark, skewed, as_if_large, how):
     assert tuples(lookup(skewed, table, ["key"], ["place"], how)) == tuples(skewed.join(table, "key", how))
 
 
+def test_a_salted_key_matches_across_types(spark, as_if_large):
+    facts = spark.range(100).selectExpr("id", "int(id % 2) AS key")
+    assert lookup(facts, spark.range(2).toDF("key"), ["key"], ["id"], "inner").count() == 100
+
+
 def test_lookup_spreads_one_key_over_the_tasks(spark, as_if_large):
     facts = spark.range(4000).selectExpr("id", "if(id < 3900, 'hot', string(id)) AS key")
     joined = lookup(facts, small_table(spark, [("hot", 1)], "key string, label int"), ["key"], ["id"])
