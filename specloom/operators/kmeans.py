@@ -1,6 +1,6 @@
 """K-means whose result does not depend on row order or partitioning, unlike that of Spark's ML library."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -8,80 +8,98 @@ from pyspark.sql import functions as F
 
 from specloom.functions.numbers import hash_fraction
 
-SEED_SAMPLE_SIZE = 1000
-SEED_ATTEMPTS = 20
-SEED_PASSES = 20
+N_STARTS = 6
 MAX_PASSES = 100
 
+# The centres of each start, by its number.
+Starts = Mapping[int, np.ndarray]
 
-def kmeans(points: DataFrame, key: str, axes: Sequence[str], k: int, max_moving: float = 0.02) -> DataFrame:
-    """Add each point's ``cluster`` and its ``sq_distance`` to that cluster's mean. The axes are z-scores.
 
-    Lloyd's passes run over all points until at most the share ``max_moving`` of them would still
-    change cluster. Reads ``points`` once per pass.
+def kmeans(
+    points: DataFrame, key: str, axes: Sequence[str], k: int, max_moving: float = 0.02, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """Add each point's ``cluster`` and its ``sq_distance`` to that cluster's mean.
+
+    Several k-means++ starts are seeded and refined side by side, on all points and with one pass over them per
+    step. A start is finished once at most the share ``max_moving`` of the points would still change cluster, and
+    the one with the least cost wins. Fails if a start is not finished after ``max_passes``.
     """
-    centres = _starting_centres(points, key, axes, k)
-    means, _ = _lloyd_pass(points, axes, centres, centres)
-    for _ in range(MAX_PASSES):
-        next_means, moving = _lloyd_pass(points, axes, means, centres)
-        if moving <= max_moving:
-            break
-        centres, means = means, next_means
-    labelled = points.withColumn("cluster", _nearest(axes, centres))
-    return labelled.withColumn("sq_distance", F.get(F.expr(_sq_distances(axes, means)), "cluster"))
+    centres = _seed(points, key, axes, k)
+    means, _, _ = _lloyd_pass(points, axes, centres, centres)
+    finished = []
+    for _ in range(max_passes):
+        next_means, moving, costs = _lloyd_pass(points, axes, means, centres)
+        settled = [start for start in means if moving[start] <= max_moving]
+        # Rounding keeps the order of summation from deciding between two equally good starts.
+        finished += [(float(f"{costs[start]:.9g}"), start, centres[start], means[start]) for start in settled]
+        centres, means = means, {start: next_means[start] for start in means if start not in settled}
+        if not means:
+            _, start, best_centres, best_means = min(finished)
+            labelled = _in_starts(points, centres={start: best_centres}, means={start: best_means})
+            labelled = labelled.withColumn("cluster", _nearest(axes, "centres", k))
+            sq_distance = _sq_distance(axes, "means", "cluster").alias("sq_distance")
+            return labelled.select(*points.columns, "cluster", sq_distance)
+    raise RuntimeError(f"K-means did not converge in {max_passes} passes")
+
+
+def _seed(points: DataFrame, key: str, axes: Sequence[str], k: int) -> Starts:
+    """K-means++: each further centre is a point drawn with odds of its squared distance to those chosen before."""
+    centres = dict(enumerate(np.zeros((N_STARTS, k, len(axes)))))
+    for chosen in range(k):
+        odds = F.array_min(_sq_distances(axes, "centres", chosen)) if chosen else F.lit(1.0)
+        # Of exponential waiting times at these rates, the shortest falls to a point in proportion to its rate.
+        promptness = F.try_divide(odds, -F.ln(hash_fraction(key, "start", "chosen")))
+        racing = _in_starts(points, centres=centres).withColumn("chosen", F.lit(chosen))
+        racing = racing.select("start", F.struct(promptness.alias("promptness"), *axes).alias("entry"))
+        # Grouping by the start would make Spark sort the points, since the aggregate is a struct.
+        winners = racing.selectExpr(*[f"max(entry) FILTER (WHERE start = {start})" for start in centres]).first()
+        for start, winner in enumerate(filter(None, winners)):
+            centres[start][chosen] = winner[1:]
+    return centres
 
 
 def _lloyd_pass(
-    points: DataFrame, axes: Sequence[str], centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The mean of each centre's points, and the share of points that had another of the ``earlier`` centres."""
-    labelled = points.select(*axes, _nearest(axes, centres).alias("now"), _nearest(axes, earlier).alias("before"))
-    has_moved = F.col("now") != F.col("before")
-    clusters = labelled.groupBy("now").agg(F.count("*"), F.count_if(has_moved), F.array(*map(F.avg, axes))).collect()
-    means = centres.copy()
-    for cluster, _, _, mean in clusters:
-        means[cluster] = mean
-    return means, sum(row[2] for row in clusters) / max(sum(row[1] for row in clusters), 1)
-
-
-def _sq_distances(axes: Sequence[str], centres: np.ndarray) -> str:
-    def sq_distance(centre: list[float]) -> str:
-        gaps = [f"({axis} - ({value!r}D))" for axis, value in zip(axes, centre, strict=True)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return f"array({', '.join(map(sq_distance, centres.tolist()))})"
-
-
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _sq_distances(axes, centres)
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
-
-
-def _starting_centres(points: DataFrame, key: str, axes: Sequence[str], k: int) -> np.ndarray:
-    """The best of several k-means++ starts on a small weighted sample, which favours far-out points."""
-    importance = F.expr(" + ".join([str(len(axes)), *[f"{axis} * {axis}" for axis in axes]]))
-    drawn = points.select(*axes, importance.alias("importance"), (hash_fraction(key) / importance).alias("draw"))
-    sample = np.array(drawn.orderBy("draw", *axes).limit(SEED_SAMPLE_SIZE).collect())
-    if len(sample) == 0:
-        return np.zeros((1, len(axes)))
-    coordinates = sample[:, :-2]
-    threshold = sample[-1, -1] if len(sample) == SEED_SAMPLE_SIZE else 1.0
-    weights = 1 / np.minimum(sample[:, -2] * threshold, 1)
-    attempts = [_fit_sample(coordinates, weights, k, np.random.default_rng(seed)) for seed in range(SEED_ATTEMPTS)]
-    return min(attempts, key=lambda attempt: attempt[0])[1]
-
-
-def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
-    def sq_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres = sample[:0]
-    odds = weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, sample[rng.choice(len(sample), p=odds / odds.sum())]])
-        odds = weights * sq_distances(centres).min(axis=1)
-    for _ in range(SEED_PASSES):
-        shares = np.eye(len(centres))[sq_distances(centres).argmin(axis=1)].T * weights
-        is_used = shares.sum(axis=1) > 0
-        centres[is_used] = shares[is_used] @ sample / shares[is_used].sum(axis=1, keepdims=True)
-    return float(weights @ sq_distances(centres).min(axis=1)), centres
+    points: DataFrame, axes: Sequence[str], centres: Starts, earlier: Starts
+) -> tuple[Starts, np.ndarray, np.ndarray]:
+    """Per start: the mean of each centre's points, and how the clusters of the ``earlier`` centres fare.
+
+    That is the share of points that leave their earlier cluster, and the cost of those clusters around ``centres``.
+    """
+    k = len(next(iter(centres.values())))
+    labelled = _in_starts(points, centres=centres, earlier=earlier)
+    labelled = labelled.withColumns({"now": _nearest(axes, "centres", k), "before": _nearest(axes, "earlier", k)})
+    tallies = [F.count("*"), F.count_if(F.expr("now != before")), F.sum(_sq_distance(axes, "centres", "before"))]
+    clusters = labelled.groupBy("start", "now").agg(F.array(*map(F.avg, axes)), *tallies).collect()
+
+    means, totals = {start: own.copy() for start, own in centres.items()}, np.zeros((N_STARTS, len(tallies)))
+    for start, cluster, mean, *tally in clusters:
+        means[start][cluster] = mean
+        totals[start] += tally
+    n_points, n_moving, costs = totals.T
+    return means, n_moving / np.maximum(n_points, 1), costs
+
+
+def _in_starts(points: DataFrame, **columns: Starts) -> DataFrame:
+    """Each point once per ``start`` of the first argument, with that start's centres as flat arrays."""
+
+    def literal(centres: np.ndarray) -> str:
+        return f"array({', '.join(f'{value!r}D' for value in centres.ravel().tolist())})"
+
+    def row(start: int) -> str:
+        return f"struct({start} AS start, {', '.join(f'{literal(own[start])} AS {n}' for n, own in columns.items())})"
+
+    return points.selectExpr("*", f"inline(array({', '.join(map(row, next(iter(columns.values()))))}))")
+
+
+def _sq_distance(axes: Sequence[str], centres: str, cluster: int | str) -> Column:
+    gaps = [f"({axis} - {centres}[{len(axes)} * {cluster} + {place}])" for place, axis in enumerate(axes)]
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+
+def _sq_distances(axes: Sequence[str], centres: str, k: int) -> Column:
+    return F.array(*[_sq_distance(axes, centres, cluster) for cluster in range(k)])
+
+
+def _nearest(axes: Sequence[str], centres: str, k: int) -> Column:
+    distances = _sq_distances(axes, centres, k)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

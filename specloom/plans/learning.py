@@ -21,6 +21,9 @@ from specloom.workspace import materialize
 
 HOLD_OUT_EVERY = 5
 
+# A fit that has not converged after so many iterations fails.
+MAX_ITERATIONS = 500
+
 # Measures that span orders of magnitude, and enter a linear model by their logarithm.
 SKEWED_MEASURES = (
     "context_window",
@@ -108,6 +111,8 @@ def _regress(
 def _fit_linear_term(learner: Predictor, training: DataFrame) -> Column:
     """Fit on the array column ``features``, and return the model as an expression that needs no UDF to score."""
     model = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    if isinstance(learner, LogisticRegression) and model.summary.totalIterations >= learner.getMaxIter():
+        raise RuntimeError(f"The logistic regression did not converge in {learner.getMaxIter()} iterations")
     terms = F.zip_with("features", F.lit(model.coefficients.toArray().tolist()), lambda value, weight: value * weight)
     return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 
@@ -159,6 +164,6 @@ def link_scores(rows: DataFrame, hits: DataFrame, reviews: DataFrame, rules: Mat
     if n_matches in (0, n_verdicts):
         score = F.lit((n_matches + 1) / (n_verdicts + 2))
     else:
-        learner = LogisticRegression(weightCol="count", regParam=1 / n_verdicts, maxIter=20, tol=1e-3)
+        learner = LogisticRegression(weightCol="count", regParam=1 / n_verdicts, maxIter=MAX_ITERATIONS, tol=1e-6)
         score = 1 / (1 + F.exp(-_fit_linear_term(learner, examples)))
     return pairs.select(ROW_ID, REPO_ID, is_held_out(ROW_ID), score.alias("score"))

@@ -8,6 +8,8 @@ import pytest
 
 from specloom.jobs import analysis, linking, modelling, search
 from specloom.jobs.analysis_sql import NORMALIZED_REPOS
+from specloom.operators.kmeans import kmeans
+from specloom.plans import learning
 from specloom.plans.modelling import PROFILE_MEASURES
 from specloom.schema import MEDIAN_MEASURES, STUDY_COLUMNS, SUMMARY_MEASURES
 from tests import brute_force
@@ -153,6 +155,21 @@ def test_profile_clusters(spark, data_dir):
     assert own.sum() <= 1.1 * brute_force.best_kmeans_cost(points.to_numpy(), 8)
 
 
+def test_fits_that_do_not_converge_fail(spark, sample_dir, monkeypatch):
+    points = spark.range(500).selectExpr("id", "sin(id) AS x", "cos(3 * id) AS y")
+    with pytest.raises(RuntimeError, match="K-means did not converge"):
+        kmeans(points, "id", ["x", "y"], k=3, max_moving=0, max_passes=1)
+    monkeypatch.setattr(learning, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="regression did not converge"):
+        modelling.learn_link_scorer(spark, sample_dir)
+
+
+def test_seeding_sees_a_few_far_points_among_many(spark):
+    points = spark.range(30_000).selectExpr("id", "if(id < 2, 1e5 * (id + 1), sin(id)) AS x")
+    sizes = kmeans(points, "id", ["x"], 3).groupBy("cluster").count().select("count")
+    assert tuples(sizes) == [(1,), (1,), (29_998,)]
+
+
 @pytest.mark.parametrize(
     "job", [modelling.cluster_model_profiles, modelling.bootstrap_context_correlation, analysis.sample_scatter_points]
 )
