@@ -4,13 +4,13 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from specloom.registry import JOBS
+from specloom.registry import JOBS, Job
 from specloom.rules import MatchRules
 from specloom.session import build_session
 from specloom.sources.formats import write_csv, write_json, write_parquet
@@ -19,9 +19,9 @@ from specloom.sources.uploads import land_files
 WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one command."""
-    options = _parser().parse_args(argv)
+    options = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("specloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
@@ -29,12 +29,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         if options.command == "land":
             land_files(spark, options.files, options.kind, options.data_dir)
         else:
-            _run_job(spark, JOBS[options.command], options)
+            _run_job(spark, jobs[options.command], options)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"specloom: {error}") from error
 
 
-def _run_job(spark: SparkSession, job: Callable[..., DataFrame], options: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
     result = job(spark, options.data_dir, **{own.name: getattr(options, own.name) for own in _own_parameters(job)})
     if options.save:
         WRITERS[options.format](result, options.save)
@@ -42,7 +42,7 @@ def _run_job(spark: SparkSession, job: Callable[..., DataFrame], options: argpar
         result.show(options.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="specloom", description="Link model spec sheets to hub repositories.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -51,11 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("kind", choices=["sheets", "candidates", "metrics"])
     land.add_argument("files", help="a file, a folder or a glob pattern")
 
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command.add_argument("data_dir", help="the folder of the job's input")
         for parameter in _own_parameters(job):
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, **_reading_of(parameter))
@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _own_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _own_parameters(job: Job) -> list[inspect.Parameter]:
     """Those after the session and the data folder."""
     return list(inspect.signature(job).parameters.values())[2:]
 
@@ -75,6 +75,8 @@ def _reading_of(parameter: inspect.Parameter) -> dict:
         return {"type": _read_rules, "help": "a JSON file of matching rules"}
     if parameter.name == "parameters":
         return {"type": json.loads, "help": "a JSON object"}
+    if parameter.annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     plain_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
     return {"type": plain_type, "help": "default: %(default)r"}
 

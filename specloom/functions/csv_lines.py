@@ -1,4 +1,4 @@
-"""Strict RFC 4180 parsing of single lines.
+"""Strict RFC 4180 parsing of single records.
 
 Spark's CSV reader repairs broken quoting silently and applies one header to all files. Uploaded
 sheets need the opposite on both counts.
@@ -15,6 +15,7 @@ MISSING_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "
 # Possessive quantifiers keep the match linear and off the JVM stack, however long the line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_LINE = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 
 
 def unless_missing(name: str) -> Column:
@@ -22,11 +23,21 @@ def unless_missing(name: str) -> Column:
     return F.expr(f"if({quoted(name)} IN {MISSING_MARKS}, NULL, {quoted(name)})")
 
 
+def is_complete(line: Column) -> Column:
+    """Whether the line is a whole record with sound quoting."""
+    return line.rlike(_LINE)
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether the line is sound so far, but ends inside a quoted field."""
+    return line.rlike(_OPEN_LINE)
+
+
 def split_fields(line: Column) -> Column:
     """The line's unquoted fields, or null if its quoting is broken."""
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     unquoted = F.transform(raw_fields, _unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_complete(line), unquoted)
 
 
 def _unquote(field: Column) -> Column:

@@ -28,6 +28,11 @@ def parse_strict(text: Column, schema: str) -> Column:
     return _bind(_only_value(marked, F.xxhash64(text)), lambda value: _decode(value, DataType.fromDDL(schema)))
 
 
+def is_json_array(text: Column) -> Column:
+    """Whether ``parse_strict`` would read the text as an array. This takes one pass and decodes nothing."""
+    return _only_value(text, F.xxhash64(text)).startswith("[")
+
+
 def _only_value(text: Column, seal: Column) -> Column:
     """The text is exactly one value if ``[text, seal]`` parses to two elements and ends with the seal."""
     seal = seal.cast("string")

@@ -78,6 +78,16 @@ def link_funnel_by_provider(spark: SparkSession, data_dir: str, rules: MatchRule
     )
 
 
+def integration_selection_bias(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """Show per measure how the integrated rows, on which every chart rests, differ from those that were dropped."""
+    return link_audit.selection_bias(
+        *read_rows_and_hits(spark, data_dir),
+        read_table_or_empty(spark, data_dir, "metrics_cache"),
+        read_table(spark, data_dir, "repo_responses"),
+        rules,
+    )
+
+
 def link_margins(spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Show the runner-up of each contested link and what decided against it, so that close calls can be checked."""
     rows, hits = read_rows_and_hits(spark, data_dir)

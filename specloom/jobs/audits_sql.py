@@ -14,10 +14,11 @@ REPEATED_KEYS = """
 MEASURE_PROFILES = f"""
     WITH cells AS (
         SELECT *, count(value) OVER (PARTITION BY kaggle_row_id) AS n_present
-        FROM (SELECT kaggle_row_id, {sql.stacked(MEASURES)} FROM model_rows)
+        FROM (SELECT kaggle_row_id, {sql.stacked(MEASURES)}, {sql.exact_values(MEASURES)} FROM model_rows)
     )
     SELECT measure, count(kaggle_row_id) AS n_rows, count(kaggle_row_id) - count(value) AS n_missing,
-           count(*) FILTER (value IS NULL AND n_present = 12) AS n_only_missing, count(DISTINCT value) AS n_distinct,
+           count(*) FILTER (value IS NULL AND n_present = 12) AS n_only_missing,
+           count(DISTINCT (value, exact)) FILTER (value IS NOT NULL) AS n_distinct,
            min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value, stddev_pop(value) AS deviation
     FROM (SELECT unnest({list(MEASURES)}) AS measure) LEFT JOIN cells USING (measure) GROUP BY measure
 """
@@ -151,3 +152,20 @@ FAILURE_LOSSES = f"""
                WHERE {sql.IS_USABLE} GROUP BY hf_repo_id) USING (hf_repo_id)
     WHERE NOT ({sql.IS_USABLE}) GROUP BY ALL
 """
+
+SELECTION_BIAS = f"""
+    WITH cells AS (
+        SELECT kaggle_row_id IN (SELECT kaggle_row_id FROM ({sql.integrated_rows()})) AS is_kept,
+               {sql.stacked(MEASURES)}, {sql.exact_values(MEASURES)}
+        FROM model_rows
+    ), gaps AS (
+        SELECT *, count(*) FILTER (is_kept) OVER below / nullif(count(*) FILTER (is_kept) OVER whole, 0)
+                - count(*) FILTER (NOT is_kept) OVER below / nullif(count(*) FILTER (NOT is_kept) OVER whole, 0) AS gap
+        FROM cells WHERE value IS NOT NULL
+        WINDOW whole AS (PARTITION BY measure), below AS (PARTITION BY measure ORDER BY value, exact)
+    )
+    SELECT measure, count(value) FILTER (is_kept) AS n_kept, count(value) FILTER (NOT is_kept) AS n_dropped,
+           avg(value) FILTER (is_kept) AS mean_kept, avg(value) FILTER (NOT is_kept) AS mean_dropped,
+           max(abs(gap)) AS ks_distance
+    FROM (SELECT unnest({list(MEASURES)}) AS measure) LEFT JOIN gaps USING (measure) GROUP BY measure
+"""

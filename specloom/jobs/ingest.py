@@ -3,13 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specloom.jobs import outputs
 from specloom.jobs.outputs import output_folder
+from specloom.operators.frames import coerce_numeric
 from specloom.plans import keyed_files, sheets
-from specloom.schema import CLEAN_ROW
-from specloom.sources.formats import write_csv, write_json, write_parquet
+from specloom.schema import CLEAN_ROW, MEASURES
+from specloom.sources.formats import stored_copy, write_csv, write_json
 from specloom.sources.tables import read_table
+from specloom.sources.uploads import read_sheet_lines
+from specloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +23,8 @@ def check_sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sheet ``is_ok`` if it has all 15 expected headers and no line with broken quoting or too many fields.
     """
-    return sheets.check_sheets(read_table(spark, data_dir, "sheet_lines"))
+    lines = read_table(spark, data_dir, "sheet_lines")
+    return sheets.check_sheets(sheets.classify_lines(lines), sheets.sheet_headers(lines))
 
 
 def preview_sheet_rows(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
@@ -37,22 +42,37 @@ def clean_model_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Replaces ``clean`` (CSV) and ``bad_lines`` (JSON Lines, with file name, line number and reason).
     """
-    folder = output_folder(spark, out_dir)
-    records, bad_lines = sheets.clean_models(read_table(spark, data_dir, "sheet_lines"))
+    folder, lines = output_folder(spark, out_dir), read_table(spark, data_dir, "sheet_lines", spread=True)
+    records, bad_lines = sheets.clean_models(materialize(sheets.classify_lines(lines)))
     clean = records.select(*CLEAN_ROW)
     write_json(bad_lines, f"{folder}/{outputs.BAD_LINES}")
     write_csv(clean, f"{folder}/{outputs.CLEAN}")
     return clean
 
 
+def land_sheet_files(spark: SparkSession, uploads_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read a folder of raw CSV uploads, each by its own header, into typed records. Quoted cells may span lines.
+
+    Replaces ``landed_records`` (Parquet) and ``bad_records`` (JSON Lines), both by file name and place in the file.
+    """
+    folder = output_folder(spark, out_dir)
+    lines = read_sheet_lines(spark, uploads_dir)
+    records, bad_records = (
+        table.withColumn("file_name", F.substring_index("file_name", "/", -1)) for table in sheets.clean_by_place(lines)
+    )
+    write_json(bad_records, f"{folder}/bad_records")
+    return stored_copy(coerce_numeric(records, MEASURES), f"{folder}/landed_records")
+
+
 def import_candidate_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read old JSON files that are keyed by row id into one typed table of candidate records.
 
-    A damaged file gives no rows, and is listed in ``unreadable_candidate_files``.
+    Replaces ``imported_candidates`` (Parquet). A damaged file is listed in ``unreadable_candidate_files``.
     """
+    folder = output_folder(spark, out_dir)
     records, unreadable = keyed_files.read_candidates(read_table(spark, data_dir, "keyed_files", spread=True))
-    _report_unreadable(unreadable, f"{output_folder(spark, out_dir)}/unreadable_candidate_files")
-    return records
+    _report_unreadable(unreadable, f"{folder}/unreadable_candidate_files")
+    return stored_copy(records, f"{folder}/imported_candidates")
 
 
 def import_metrics_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,9 +83,7 @@ def import_metrics_files(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = output_folder(spark, out_dir)
     merged, unreadable = keyed_files.read_metrics_cache(read_table(spark, data_dir, "keyed_files", spread=True))
     _report_unreadable(unreadable, f"{folder}/unreadable_metrics_files")
-    path = f"{folder}/imported_metrics"
-    write_parquet(merged, path)
-    return spark.read.schema(merged.schema).parquet(path)
+    return stored_copy(merged, f"{folder}/imported_metrics")
 
 
 def _report_unreadable(files: DataFrame, path: str) -> None:

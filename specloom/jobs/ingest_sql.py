@@ -32,12 +32,14 @@ CELL_KINDS = f"""
 
 CLEAN_ROWS = f"SELECT kaggle_row_id, {sql.typed_cells(SHEET_RECORD)} FROM ({sql.SHEET_CELLS})"
 
-REPOS_FROM_SHEETS = f"""
-    WITH clean AS MATERIALIZED (SELECT kaggle_row_id, {sql.typed_cells(MODEL)} FROM ({sql.SHEET_CELLS})),
-         integrated AS ({sql.integrated_rows("clean", sql.catalog_hits("clean"))})
-    {sql.rolled_up("integrated")}
+_TYPED_ROWS = f"SELECT kaggle_row_id, {sql.typed_cells(MODEL)} FROM ({sql.SHEET_CELLS})"
+
+ROWS_FROM_SHEETS = f"""
+    WITH clean AS MATERIALIZED ({_TYPED_ROWS}) {sql.integrated_rows("clean", sql.catalog_hits("clean"))}
 """
 
+REPOS_FROM_SHEETS = sql.rolled_up(f"({ROWS_FROM_SHEETS})")
+
 
 def _entries(kind: str) -> str:
     return f"""
@@ -65,3 +67,26 @@ IMPORTED_METRICS = f"""
     FROM ({_entries("metrics")})
     QUALIFY row_number() OVER (PARTITION BY entry_key ORDER BY file_name) = 1
 """
+
+REPOS_FROM_LANDED_ANSWERS = f"""
+    WITH clean AS MATERIALIZED ({_TYPED_ROWS}),
+         found AS (SELECT kaggle_row_id, candidates AS hits FROM ({sql.answered_candidates("clean")})),
+         seeded AS (
+            SELECT {sql.METRICS} FROM metrics_cache
+            UNION ALL
+            SELECT {sql.METRICS} FROM ({IMPORTED_METRICS}) ANTI JOIN metrics_cache USING (hf_repo_id)
+         ),
+         integrated AS ({sql.integrated_rows("clean", "found", "seeded")})
+    {sql.rolled_up("integrated")}
+"""
+
+ENRICHED_SAVED_RECORDS = f"""
+    WITH saved AS MATERIALIZED (
+        SELECT row_number() OVER () AS kaggle_row_id, file_name, entry_key, model_name, provider,
+               records.kaggle_row_id AS own_id, candidates AS hits
+        FROM ({IMPORTED_CANDIDATES}) AS records
+    ), seeded AS ({IMPORTED_METRICS})
+    SELECT file_name, entry_key, own_id AS kaggle_row_id, model_name, provider, {sql.METRICS},
+           coalesce({sql.IS_USABLE}, false) AS is_integrated
+    FROM ({sql.linked_rows("saved", "saved")}) LEFT JOIN ({sql.available_metrics("seeded")}) USING (hf_repo_id)
+"""

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from specloom.jobs import outputs
+from specloom.jobs.ingest import import_candidate_files, import_metrics_files
 from specloom.jobs.outputs import open_metrics_cache, output_folder
 from specloom.plans import linking
+from specloom.plans.incremental import MetricsCache
 from specloom.plans.repos import roll_up, roll_up_approximately
 from specloom.rules import DEFAULT_RULES, MatchRules
+from specloom.schema import MAPPING
 from specloom.sources.formats import write_csv
 from specloom.sources.tables import read_rows_and_hits, read_table, read_table_or_empty
 from specloom.workspace import materialize
@@ -52,6 +55,24 @@ def integrate_rows(
     return row_level
 
 
+def integrate_saved_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Link and enrich the records of saved candidate files without a new search, starting from the saved caches.
+
+    Seeds and refreshes the stored ``metrics_cache``, and replaces ``mapping`` (CSV). Every record is returned, and
+    ``is_integrated`` says whether its repository has a known download count.
+    """
+    folder = output_folder(spark, out_dir)
+    records = linking.with_link(import_candidate_files(spark, data_dir, folder), rules)
+    mapping = materialize(records.select("file_name", "entry_key", *MAPPING))
+    write_csv(mapping, f"{folder}/{outputs.MAPPING}")
+    cache = MetricsCache(spark, f"{folder}/{outputs.METRICS_CACHE}")
+    cache.seed(import_metrics_files(spark, data_dir, folder))
+    metrics = cache.refresh(mapping, read_table(spark, data_dir, "repo_responses"))
+    return linking.with_metrics(mapping, metrics, spread_by=["file_name", "entry_key"])
+
+
 def roll_up_repos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll the linked rows up to one row per repository, so that a much-observed model counts only once.
 

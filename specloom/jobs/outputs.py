@@ -18,6 +18,11 @@ REPO_LEVEL = "repo_level"
 REPORT = "report"
 STORE = "store"
 
+# The Parquet tables that stages hand over lie in this folder. Two of them have no export.
+TABLES = "tables"
+CLASSIFIED_LINES = "classified_lines"
+LINKED_METRICS = "linked_metrics"
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The caller's folder, or else a new one in the cluster's shared folder."""

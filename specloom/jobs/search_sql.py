@@ -10,26 +10,11 @@ PLANNED_SEARCHES = f"""
 
 CATALOG_CANDIDATES = sql.catalog_candidates("model_rows")
 
-_READABLE_ANSWERS = f"""
-    SELECT response_id, search_text, fetched_at, {sql.json_hits("document")} AS hits
-    FROM (SELECT DISTINCT *, {sql.json_of_kind("body", "ARRAY")} AS document FROM search_responses)
-    WHERE status_code = 200 AND document IS NOT NULL
-"""
-
-ANSWERED_CANDIDATES = f"""
-    WITH latest AS (
-        SELECT search_text AS query, hits FROM ({_READABLE_ANSWERS})
-        QUALIFY row_number() OVER (PARTITION BY search_text ORDER BY fetched_at DESC, response_id DESC) = 1
-    )
-    SELECT kaggle_row_id, model_name, provider, query,
-           coalesce([hit FOR hit IN hits IF {sql.is_allowed("hit.id")}], [])[:50] AS candidates,
-           CASE WHEN is_closed THEN 'closed_source_provider_skipped' WHEN hits IS NULL THEN 'no_response' END AS note
-    FROM ({sql.with_rules("model_rows")}) LEFT JOIN latest USING (query)
-"""
+ANSWERED_CANDIDATES = sql.answered_candidates("model_rows")
 
 ANSWERED_HITS = f"""
     SELECT response_id, pos, search_text, hit.id, hit.likes, hit.downloads, hit.downloadsAllTime AS downloads_all_time
-    FROM (SELECT *, unnest(hits) AS hit, generate_subscripts(hits, 1)::INT AS pos FROM ({_READABLE_ANSWERS}))
+    FROM (SELECT *, unnest(hits) AS hit, generate_subscripts(hits, 1)::INT AS pos FROM ({sql.READABLE_ANSWERS}))
 """
 
 TOP_CATALOG_HITS = f"""

@@ -1,9 +1,16 @@
-"""Jobs that answer listing and lookup requests. Parameters are text, as sent; the defaults are example requests."""
+"""Jobs that answer listing and lookup requests. Parameters are text, as sent, and an omitted one filters nothing.
+
+Given a ``store_dir``, a job answers from that store's tables. Otherwise it works from ``archive_rows``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from specloom.jobs import outputs
+from specloom.jobs.outputs import output_folder
+from specloom.jobs.stages import run_all_stages
 from specloom.plans import request_log, serving
 from specloom.plans.repos import roll_up
+from specloom.sources.store import open_store
 from specloom.sources.tables import read_table
 from specloom.workspace import materialize
 
@@ -11,41 +18,66 @@ from specloom.workspace import materialize
 def list_models(
     spark: SparkSession,
     data_dir: str,
-    provider: str | None = " Tessaquine Labs ",
-    min_context_window: str | None = "200000",
+    provider: str | None = None,
+    min_context_window: str | None = None,
     max_context_window: str | None = None,
     limit: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """List the linked rows with the largest context windows, for one provider or, if that is blank, for all.
 
     Bounds are inclusive, and ignored unless they are integers. The limit is 200 by default and 2000 at most.
     """
-    rows = read_table(spark, data_dir, "archive_rows")
+    rows = _rows(spark, data_dir, store_dir)
     return serving.model_listing(rows, provider, min_context_window, max_context_window, limit)
 
 
-def list_repos(spark: SparkSession, data_dir: str, provider: str | None = " ", limit: str | None = "5000") -> DataFrame:
+def list_repos(
+    spark: SparkSession,
+    data_dir: str,
+    provider: str | None = None,
+    limit: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """List the most downloaded repositories with their roll-up, for one provider or, if that is blank, for all.
 
     A limit that is no positive integer becomes 200, and one above 2000 becomes 2000.
     """
+    if store_dir:
+        return serving.repo_listing(open_store(spark, store_dir)[1], provider, limit)
     return serving.repo_listing_from_rows(read_table(spark, data_dir, "archive_rows"), provider, limit)
 
 
-def repo_detail(spark: SparkSession, data_dir: str, repo_id: str = " brindlewock-ai/Marrowen-2-base ") -> DataFrame:
-    """Look up one repository: its roll-up, and its rows by falling context window. An unknown id gives no row."""
-    own_rows = materialize(serving.rows_of_repo(read_table(spark, data_dir, "archive_rows"), repo_id))
-    return serving.repo_document(roll_up(own_rows), own_rows, repo_id)
+def repo_detail(
+    spark: SparkSession,
+    data_dir: str,
+    repo_id: str | None = None,
+    page: int | None = None,
+    page_size: int = 2000,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Look up one repository: its roll-up, and its rows by falling context window. An unknown id gives no row.
 
+    All its rows are nested, or only those of one ``page``, counted from 1.
+    """
+    if store_dir:
+        rows, repos = open_store(spark, store_dir)
+    else:
+        rows = materialize(serving.rows_of_repo(read_table(spark, data_dir, "archive_rows"), repo_id))
+        repos = roll_up(rows)
+    return serving.repo_document(repos, rows, repo_id, page, page_size)
 
-def repo_detail_pages(spark: SparkSession, data_dir: str, page_size: int = 2000) -> DataFrame:
+
+def repo_detail_pages(
+    spark: SparkSession, data_dir: str, page_size: int = 2000, store_dir: str | None = None
+) -> DataFrame:
     """Nest the rows of all repositories in serving order, in pages, so that no document grows without bound."""
-    return serving.detail_pages(read_table(spark, data_dir, "archive_rows"), page_size)
+    return serving.detail_pages(_rows(spark, data_dir, store_dir), page_size)
 
 
-def provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rank the providers by their linked rows, with their mean context window, latency, speed and score."""
-    return serving.summarize_providers(read_table(spark, data_dir, "archive_rows"))
+    return serving.summarize_providers(_rows(spark, data_dir, store_dir))
 
 
 def rows_as_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +95,20 @@ def answer_repo_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged repository listings and lookups at once. An unknown repository gets status 404."""
     repos = materialize(roll_up(read_table(spark, data_dir, "archive_rows"), ["provider", "hf_downloads"]))
     return request_log.answer_repo_calls(read_table(spark, data_dir, "api_requests"), repos)
+
+
+def serve_from_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Answer the logged requests of all four endpoints from the stored tables alone, one row per listed record.
+
+    Equal requests are answered once, under their smallest id. A ``store_dir`` must hold a complete store, which is
+    only read. Without one, a store is built from the uploaded sheets first.
+    """
+    if not store_dir:
+        folder = output_folder(spark, None)
+        run_all_stages(spark, data_dir, folder)
+        store_dir = f"{folder}/{outputs.STORE}"
+    return request_log.answer_all(read_table(spark, data_dir, "api_requests"), *open_store(spark, store_dir))
+
+
+def _rows(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    return open_store(spark, store_dir)[0] if store_dir else read_table(spark, data_dir, "archive_rows")

@@ -1,6 +1,7 @@
-"""The results of the serving jobs under their default parameters, as DuckDB SQL."""
+"""The results of the serving jobs as DuckDB SQL. The first three statements each answer one example request."""
 
 from specloom.jobs import shared_sql as sql
+from specloom.jobs.ingest_sql import ROWS_FROM_SHEETS
 from specloom.schema import ROW_LEVEL
 
 _DETAIL = """kaggle_row_id, model_name, provider, context_window,
@@ -67,3 +68,38 @@ REPO_REQUEST_ANSWERS = f"""
     SELECT request_id, if(hf_repo_id IS NULL, 404, 200), NULL, if(hf_repo_id IS NULL, [], [hf_repo_id])
     FROM requests LEFT JOIN repos ON hf_repo_id = wanted_id WHERE endpoint = 'repo'
 """
+
+_SENT = ("provider", "min_context_window", "max_context_window", "row_limit", "hf_repo_id")
+_PLACE = "row_number() OVER (PARTITION BY request_id ORDER BY {}) AS pos"
+
+ANSWERS_FROM_STORE = f"""
+    WITH llm_row AS MATERIALIZED ({ROWS_FROM_SHEETS}), llm_repo AS ({sql.rolled_up("llm_row")}), requests AS (
+        SELECT * FROM ({_REQUESTS}) JOIN (
+            SELECT min(request_id) AS request_id, count(*) AS n_requests FROM api_requests
+            GROUP BY endpoint, {", ".join(f"coalesce({sql.strip(name)}, '')" for name in _SENT)}
+        ) USING (request_id)
+        WHERE endpoint IN ('models', 'repos', 'repo', 'providers/summary')
+    ), records AS (
+        SELECT request_id, {_PLACE.format(_ROW_ORDER)}, kaggle_row_id, hf_repo_id, provider, context_window,
+               NULL::BIGINT AS n_rows
+        FROM requests, llm_row
+        WHERE endpoint = 'models' AND wanted IN ('', provider)
+          AND (low IS NULL OR context_window >= low) AND (high IS NULL OR context_window <= high)
+        QUALIFY pos <= applied_limit
+        UNION ALL
+        SELECT request_id, {_PLACE.format(_REPO_ORDER)}, NULL, hf_repo_id, provider, context_window, n_kaggle_rows
+        FROM requests, llm_repo WHERE endpoint = 'repos' AND wanted IN ('', provider) QUALIFY pos <= applied_limit
+        UNION ALL
+        SELECT request_id, {_PLACE.format(_ROW_ORDER)}, kaggle_row_id, hf_repo_id, provider, context_window,
+               count(*) OVER (PARTITION BY request_id)
+        FROM requests, llm_row WHERE endpoint = 'repo' AND hf_repo_id = wanted_id
+        UNION ALL
+        SELECT request_id, {_PLACE.format("count(*) DESC, provider NULLS FIRST")}, NULL, NULL, provider,
+               avg(context_window), count(*)
+        FROM requests, llm_row WHERE endpoint = 'providers/summary' GROUP BY request_id, provider
+    )
+    SELECT request_id, coalesce(records.pos, 0) AS pos, n_requests,
+           if(endpoint = 'repo' AND records.pos IS NULL, 404, 200) AS status,
+           kaggle_row_id, hf_repo_id, provider, context_window, n_rows
+    FROM requests LEFT JOIN records USING (request_id)
+"""

@@ -74,6 +74,11 @@ def stacked(names) -> str:
     return f"unnest({list(names)}) AS measure, unnest([{values}]) AS value"
 
 
+def exact_values(columns: dict[str, str]) -> str:
+    """A select-list item to go with ``stacked``: each bigint measure in full as ``exact``, and 0 for the others."""
+    return f"unnest([{', '.join(name if kind == 'bigint' else '0' for name, kind in columns.items())}]) AS exact"
+
+
 CONTEXT_BAND = "1::BIGINT << (length(bin(context_window)) - 1)"
 MEANS = ", ".join(f"avg({finite(name)}) AS avg_{name}" for name in SUMMARY_MEASURES)
 
@@ -176,6 +181,26 @@ def catalog_hits(rows: str) -> str:
     return f"(SELECT kaggle_row_id, candidates AS hits FROM ({catalog_candidates(rows)}))"
 
 
+READABLE_ANSWERS = f"""
+    SELECT response_id, search_text, fetched_at, {json_hits("document")} AS hits
+    FROM (SELECT DISTINCT *, {json_of_kind("body", "ARRAY")} AS document FROM search_responses)
+    WHERE status_code = 200 AND document IS NOT NULL
+"""
+
+
+def answered_candidates(rows: str) -> str:
+    return f"""
+        WITH latest AS (
+            SELECT search_text AS query, hits FROM ({READABLE_ANSWERS})
+            QUALIFY row_number() OVER (PARTITION BY search_text ORDER BY fetched_at DESC, response_id DESC) = 1
+        )
+        SELECT kaggle_row_id, model_name, provider, query,
+               coalesce([hit FOR hit IN hits IF {is_allowed("hit.id")}], [])[:50] AS candidates,
+               CASE WHEN is_closed THEN 'closed_source_provider_skipped' WHEN hits IS NULL THEN 'no_response' END note
+        FROM ({with_rules(rows)}) LEFT JOIN latest USING (query)
+    """
+
+
 def eligible_hits(rows: str = "model_rows", hits: str = "search_hits") -> str:
     """One row per eligible hit, with its rank ``choice``."""
     return f"""
@@ -212,18 +237,25 @@ REPO_ANSWERS = f"""
 METRICS = "hf_repo_id, hf_status, hf_likes, hf_downloads, hf_downloads_all_time"
 IS_USABLE = "hf_status = 'ok' AND hf_downloads IS NOT NULL"
 
-# The metrics that each repository has once some row links to it.
-AVAILABLE_METRICS = f"""
-    SELECT {METRICS}, false AS is_new FROM metrics_cache
-    UNION ALL
-    SELECT {METRICS}, true FROM ({REPO_ANSWERS})
-    WHERE hf_repo_id NOT IN (SELECT hf_repo_id FROM metrics_cache)
-    QUALIFY row_number() OVER (PARTITION BY hf_repo_id ORDER BY fetched_at, response_id) = 1
-"""
+
+def available_metrics(cache: str = "metrics_cache") -> str:
+    """The metrics that each repository has once some row links to it."""
+    return f"""
+        SELECT {METRICS}, false AS is_new FROM {cache}
+        UNION ALL
+        SELECT {METRICS}, true FROM ({REPO_ANSWERS})
+        WHERE hf_repo_id NOT IN (SELECT hf_repo_id FROM {cache})
+        QUALIFY row_number() OVER (PARTITION BY hf_repo_id ORDER BY fetched_at, response_id) = 1
+    """
 
 
-def integrated_rows(rows: str = "model_rows", hits: str = "search_hits") -> str:
-    return f"SELECT * FROM ({linked_rows(rows, hits)}) JOIN ({AVAILABLE_METRICS}) USING (hf_repo_id) WHERE {IS_USABLE}"
+AVAILABLE_METRICS = available_metrics()
+
+
+def integrated_rows(rows: str = "model_rows", hits: str = "search_hits", cache: str = "metrics_cache") -> str:
+    return f"""
+        SELECT * FROM ({linked_rows(rows, hits)}) JOIN ({available_metrics(cache)}) USING (hf_repo_id) WHERE {IS_USABLE}
+    """
 
 
 ARCHIVE_LINKS = f"""(

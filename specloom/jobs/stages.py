@@ -1,6 +1,7 @@
 """The whole study in stages, from uploaded sheets to the report and the SQL store.
 
-Each stage reads what the earlier ones wrote to the output folder, so any of them can be run alone.
+Stages hand over typed Parquet tables in the output folder's ``tables``, so any of them can be run alone. The CSV
+and JSON folders beside it are exports for other tools, which no stage reads.
 """
 
 import logging
@@ -8,19 +9,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specloom import schema
 from specloom.jobs import outputs
-from specloom.jobs.ingest import check_sheet_files, clean_model_sheets
+from specloom.jobs.ingest import import_candidate_files, import_metrics_files
 from specloom.jobs.outputs import open_metrics_cache, output_folder, write_candidates
 from specloom.operators.frames import coerce_numeric
-from specloom.plans.candidates import generate_candidates
-from specloom.plans.incremental import MetricsCache
+from specloom.plans import candidates, sheets
+from specloom.plans.candidates import MODEL_KEY, spread_to_rows
 from specloom.plans.linking import integrate, with_link
 from specloom.plans.report import write_report
 from specloom.plans.repos import roll_up
 from specloom.rules import DEFAULT_RULES, MatchRules
+from specloom.schema import CLEAN_ROW, MAPPING, MEASURES, REPO_ID, ROW_ID
 from specloom.sources.files import exists, read_note, write_note
-from specloom.sources.formats import read_csv, read_json, write_csv, write_json
+from specloom.sources.formats import stored_copy, write_csv, write_json
 from specloom.sources.store import open_store, replace_store
 from specloom.sources.tables import read_table
 from specloom.workspace import materialize
@@ -28,6 +29,7 @@ from specloom.workspace import materialize
 log = logging.getLogger(__name__)
 
 STAGES = ("check", "clean", "candidates", "link", "metrics", "integrate", "roll_up", "report", "store")
+CANDIDATE_SOURCES = ("catalog", "answers", "files")
 PROGRESS_FILE = "_LAST_FINISHED_STAGE"
 
 
@@ -37,20 +39,39 @@ def run_all_stages(
     out_dir: str | None = None,
     stage: str | None = None,
     rules: MatchRules = DEFAULT_RULES,
+    source: str = "catalog",
+    seed_cache: bool = False,
 ) -> DataFrame:
     """Run everything from the uploaded sheets to the stored tables, and return the repository-level table.
 
     After a stop, the same ``out_dir`` continues behind the last finished stage. After a complete run it
     starts over, keeping only the metrics cache. Given a ``stage``, only that runs and returns its output.
+
+    The ``source`` of candidates is the ``catalog``, the hub's landed ``answers``, or saved ``files`` keyed by row
+    id. With ``seed_cache``, saved cache files fill the gaps of the metrics cache before the hub's answers do.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
-    study = Study(spark, data_dir, output_folder(spark, out_dir), rules)
+    if source not in CANDIDATE_SOURCES:
+        raise ValueError(f"Unknown source {source!r}; the sources are {', '.join(CANDIDATE_SOURCES)}")
+    study = Study(spark, data_dir, output_folder(spark, out_dir), rules, source, seed_cache)
     for name in [stage] if stage else STAGES[study.n_finished() % len(STAGES) :]:
         result = study.run(name)
     return result
 
 
+def run_from_landed_answers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stage: str | None = None,
+    rules: MatchRules = DEFAULT_RULES,
+    source: str = "answers",
+) -> DataFrame:
+    """Run all stages without a catalog, from the hub's landed search answers and a cache seeded from saved files."""
+    return run_all_stages(spark, data_dir, out_dir, stage, rules, source, seed_cache=True)
+
+
 @dataclass(frozen=True)
 class Study:
     """The stages over one data folder and one output folder. Each method in ``STAGES`` returns what it wrote."""
@@ -59,6 +80,8 @@ class Study:
     data_dir: str
     folder: str
     rules: MatchRules
+    source: str
+    seed_cache: bool
 
     def n_finished(self) -> int:
         """How many of the first stages have output that is complete and up to date."""
@@ -78,65 +101,80 @@ class Study:
 
     def check(self) -> DataFrame:
         """A faulty sheet is reported but does not stop the run, since its good records are still of use."""
-        checks = materialize(check_sheet_files(self.spark, self.data_dir))
+        lines = self._save(sheets.classify_lines(self._table("sheet_lines")), outputs.CLASSIFIED_LINES)
+        checks = materialize(sheets.check_sheets(lines, sheets.sheet_headers(lines.where("kind = 'header'"))))
         write_json(checks, self._path(outputs.SHEET_CHECKS))
         if n_faulty := checks.where("NOT is_ok").count():
             log.warning("%d sheets lack columns or have bad lines; see %s", n_faulty, self._path(outputs.SHEET_CHECKS))
         return checks
 
     def clean(self) -> DataFrame:
-        return clean_model_sheets(self.spark, self.data_dir, self.folder)
+        records, bad_lines = sheets.clean_models(self._load(outputs.CLASSIFIED_LINES))
+        write_json(bad_lines, self._path(outputs.BAD_LINES))
+        return self._save_and_export(records.select(*CLEAN_ROW), outputs.CLEAN)
 
     def candidates(self) -> DataFrame:
-        rows = materialize(self._read_csv(outputs.CLEAN, schema.CLEAN_ROW).select(*schema.ROW_IDENTITY))
-        catalog = read_table(self.spark, self.data_dir, "hub_catalog", spread=True)
-        records = generate_candidates(rows, catalog, self.rules)
+        """A search depends on name and provider only, so its hits are handed over once per such pair."""
+        rows = self._load(outputs.CLEAN)
+        models = rows.select(*MODEL_KEY).distinct()
+        if self.source == "catalog":
+            found = candidates.candidates_per_model(models, self._table("hub_catalog"), self.rules)
+        elif self.source == "answers":
+            found = candidates.answers_per_model(models, self._table("search_responses"), self.rules)
+        else:
+            imported = import_candidate_files(self.spark, self.data_dir, self.folder)
+            found = candidates.candidates_from_files(rows, imported)
+        records = self._per_row(self._save(found, outputs.CANDIDATES))
         write_candidates(records, self.folder)
         return records
 
     def link(self) -> DataFrame:
-        records = read_json(self.spark, self._input(outputs.CANDIDATES), schema.CANDIDATE_RECORD)
-        return self._write_csv(with_link(records, self.rules).select(*schema.MAPPING), outputs.MAPPING)
+        links = with_link(self._load(outputs.CANDIDATES), self.rules)
+        return self._save_and_export(self._per_row(links).select(*MAPPING), outputs.MAPPING)
 
     def metrics(self) -> DataFrame:
-        mapping = self._read_csv(outputs.MAPPING, schema.MAPPING)
-        responses = read_table(self.spark, self.data_dir, "repo_responses")
-        return open_metrics_cache(self.spark, self.data_dir, self.folder).refresh(mapping, responses)
+        mapping = self._load(outputs.MAPPING)
+        cache = open_metrics_cache(self.spark, self.data_dir, self.folder)
+        if self.seed_cache:
+            cache.seed(import_metrics_files(self.spark, self.data_dir, self.folder))
+        refreshed = cache.refresh(mapping, read_table(self.spark, self.data_dir, "repo_responses"))
+        self._save(refreshed.join(mapping.select(REPO_ID).distinct(), REPO_ID, "left_semi"), outputs.LINKED_METRICS)
+        return refreshed
 
     def integrate(self) -> DataFrame:
-        rows = coerce_numeric(self._read_csv(outputs.CLEAN, schema.CLEAN_ROW), schema.MEASURES)
-        mapping = self._read_csv(outputs.MAPPING, schema.MAPPING)
-        cache = MetricsCache(self.spark, self._input(outputs.METRICS_CACHE))
-        return self._write_csv(integrate(rows, mapping, cache.table.read()), outputs.ROW_LEVEL)
+        rows, mapping = coerce_numeric(self._load(outputs.CLEAN), MEASURES), self._load(outputs.MAPPING)
+        return self._save_and_export(integrate(rows, mapping, self._load(outputs.LINKED_METRICS)), outputs.ROW_LEVEL)
 
     def roll_up(self) -> DataFrame:
-        return self._write_csv(roll_up(self._row_level()), outputs.REPO_LEVEL)
+        return self._save_and_export(roll_up(self._load(outputs.ROW_LEVEL)), outputs.REPO_LEVEL)
 
     def report(self) -> DataFrame:
-        rows, repos = self._row_level(), materialize(self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL))
-        return write_report(rows, repos, self._path(outputs.REPORT))
+        return write_report(self._load(outputs.ROW_LEVEL), self._load(outputs.REPO_LEVEL), self._path(outputs.REPORT))
 
     def store(self) -> DataFrame:
-        rows, repos = self._row_level(), self._read_csv(outputs.REPO_LEVEL, schema.REPO_LEVEL)
-        replace_store(rows, repos, self._path(outputs.STORE))
+        replace_store(self._load(outputs.ROW_LEVEL), self._load(outputs.REPO_LEVEL), self._path(outputs.STORE))
         return open_store(self.spark, self._path(outputs.STORE))[1]
 
-    def _row_level(self) -> DataFrame:
-        """Parsed once, for a stage that passes over the rows several times."""
-        return materialize(self._read_csv(outputs.ROW_LEVEL, schema.ROW_LEVEL))
+    def _per_row(self, table: DataFrame) -> DataFrame:
+        return table if ROW_ID in table.columns else spread_to_rows(self._load(outputs.CLEAN), table)
+
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, spread=True)
 
-    def _read_csv(self, name: str, columns: dict[str, str]) -> DataFrame:
-        return read_csv(self.spark, self._input(name), columns)
+    def _save(self, df: DataFrame, name: str) -> DataFrame:
+        return stored_copy(df, self._path(f"{outputs.TABLES}/{name}"))
 
-    def _write_csv(self, df: DataFrame, name: str) -> DataFrame:
-        write_csv(df, self._path(name))
-        return self._read_csv(name, dict(df.dtypes))
+    def _save_and_export(self, df: DataFrame, name: str) -> DataFrame:
+        saved = self._save(df, name)
+        write_csv(saved, self._path(name))
+        return saved
 
-    def _input(self, name: str) -> str:
-        """An earlier stage's output. A stopped write leaves its folder without data files, which counts as missing."""
-        if not exists(self.spark, f"{self._path(name)}/[^_.]*"):
-            raise FileNotFoundError(f"Missing input: {self._path(name)}; run the stage that writes it first")
-        return self._path(name)
+    def _load(self, name: str) -> DataFrame:
+        """An earlier stage's table. One whose write was not committed counts as missing."""
+        path = self._path(f"{outputs.TABLES}/{name}")
+        if not exists(self.spark, f"{path}/_SUCCESS"):
+            raise FileNotFoundError(f"Missing or unfinished input: {path}; run the stage that writes it first")
+        return self.spark.read.parquet(path)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from specloom.functions.text import WHITE_SPACE
 from specloom.jobs import outputs
 from specloom.jobs.outputs import output_folder
 from specloom.plans.repos import roll_up
@@ -34,10 +35,10 @@ CONSISTENCY_CHECKS = """
 # How the long-context observations of each provider's popular repositories compare with those repositories' medians.
 EXAMPLE_STATEMENT = """
     WITH long_context AS (
-        SELECT hf_repo_id, count(*) AS n_rows, avg(latency_sec) AS latency_sec
+        SELECT btrim(hf_repo_id, :white_space) AS hf_repo_id, count(*) AS n_rows, avg(latency_sec) AS latency_sec
         FROM llm_row
         WHERE context_window >= :min_context_window
-        GROUP BY hf_repo_id
+        GROUP BY 1
     )
     SELECT provider, count(*) AS n_repos, sum(n_rows) AS n_rows,
            avg(long_context.latency_sec - llm_repo.latency_sec) AS avg_extra_latency_sec
@@ -45,7 +46,7 @@ EXAMPLE_STATEMENT = """
     WHERE hf_downloads >= :min_downloads
     GROUP BY provider
 """
-EXAMPLE_PARAMETERS = {"min_context_window": 200_000, "min_downloads": 1_000}
+EXAMPLE_PARAMETERS = {"min_context_window": 200_000, "min_downloads": 1_000, "white_space": WHITE_SPACE}
 
 
 def store_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

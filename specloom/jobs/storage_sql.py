@@ -25,7 +25,7 @@ EXTRA_LATENCY_OF_LONG_CONTEXTS = f"""
            avg(long_latency - latency_sec) AS avg_extra_latency_sec
     FROM ({sql.rolled_up()}) JOIN (
         SELECT hf_repo_id, count(*) AS n_rows, avg(latency_sec) FILTER (NOT isnan(latency_sec)) AS long_latency
-        FROM archive_rows WHERE context_window >= 200000 GROUP BY hf_repo_id
+        FROM {sql.ARCHIVE_LINKS} WHERE context_window >= 200000 GROUP BY hf_repo_id
     ) USING (hf_repo_id)
     WHERE hf_downloads >= 1000 GROUP BY provider
 """

@@ -123,6 +123,27 @@ def measures_to_rows(df: DataFrame, ids: Sequence[Column | str], measures: Itera
     return df.unpivot(list(ids), values, "measure", "value")
 
 
+def exact_measures_to_rows(df: DataFrame, ids: Sequence[str], measures: Iterable[str]) -> DataFrame:
+    """``measures_to_rows`` with a ``tiebreak`` that tells apart, and orders, the bigints that round to one double."""
+    kinds = dict(df.dtypes)
+    tiebreaks = {name: F.col(name) if kinds[name] == "bigint" else F.lit(0).cast("bigint") for name in measures}
+    cells = [
+        F.struct(finite(name).cast("double").alias("value"), tiebreak.alias("tiebreak")).alias(name)
+        for name, tiebreak in tiebreaks.items()
+    ]
+    return df.unpivot(list(ids), cells, "measure", "cell").select(*ids, "measure", "cell.*")
+
+
+def value_range(df: DataFrame, name: str) -> tuple:
+    """The least and the greatest value of a column, or two ``None``. Through Arrow, a timestamp keeps its zone."""
+    return tuple(column[0].as_py() for column in df.agg(F.min(name), F.max(name)).toArrow().columns)
+
+
+def within_range_of(df: DataFrame, name: str) -> Column:
+    """Whether a column lies within its range of values in ``df``. The bounds are literals, so they reach a scan."""
+    return F.col(name).between(*value_range(df, name))
+
+
 def to_json_records(df: DataFrame, key: str) -> DataFrame:
     """The key and the whole row as ``json_record``. JSON has no NaN or infinity, so those are null too."""
     record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})

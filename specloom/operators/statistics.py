@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from specloom.functions.aggregates import varies
 from specloom.functions.numbers import finite, hash_fraction
-from specloom.operators.frames import complete_cases, non_finite_to_null
+from specloom.operators.frames import complete_cases, exact_measures_to_rows, non_finite_to_null, small_table
 from specloom.operators.ordering import sum_before, with_running
 from specloom.operators.skew import lookup
 from specloom.workspace import materialize
@@ -91,6 +91,28 @@ def mean_ranks(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     )
 
 
+def compare_samples(df: DataFrame, flag: str, measures: Sequence[str], names: tuple[str, str]) -> DataFrame:
+    """Per measure: ``n_<name>`` and ``mean_<name>`` of the rows with and without ``flag``, and their ``ks_distance``.
+
+    The distance is exact. Rows are reduced to counts per value, whose running totals span tasks.
+    """
+    cells = exact_measures_to_rows(df, [flag], measures).where(F.isnotnull("value"))
+    sides = dict(zip(names, (F.col(flag), ~F.col(flag)), strict=True))
+    counts = cells.groupBy("measure", "value", "tiebreak").agg(*[F.count_if(sides[n]).alias(n) for n in names])
+    counts = materialize(counts)
+    totals = counts.groupBy("measure").agg(
+        *[F.sum(name).alias(f"n_{name}") for name in names],
+        *[F.try_divide(F.sum(F.col(name) * F.col("value")), F.sum(name)).alias(f"mean_{name}") for name in names],
+    )
+    running = with_running(counts, ["measure"], ["value", "tiebreak"], {f"{n}_below": sum_before(n) for n in names})
+    first, second = (F.expr(f"try_divide({name}_below + {name}, n_{name})") for name in names)
+    # One row per measure.
+    gaps = running.join(F.broadcast(totals), "measure").groupBy(*totals.columns)
+    distances = gaps.agg(F.max(F.abs(first - second)).alias("ks_distance"))
+    every_measure = small_table(df.sparkSession, [(name,) for name in measures], "measure string")
+    return every_measure.join(distances, "measure", "left").fillna(0, [f"n_{name}" for name in names])
+
+
 def bootstrap_resamples(df: DataFrame, key: str, n_resamples: int) -> DataFrame:
     """The rows of ``n_resamples`` repeatable bootstrap resamples, numbered by ``resample``.
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from specloom.operators.frames import coerce_numeric, drop_blank_keys
 from specloom.operators.skew import lookup
-from specloom.plans.metrics import changed_entries, new_entries
+from specloom.plans.metrics import changed_entries, missing_keys, new_entries
 from specloom.plans.repos import roll_up
-from specloom.plans.sheets import BAD_LINE, clean_models
+from specloom.plans.sheets import BAD_LINE, classify_lines, clean_models
 from specloom.schema import INPUT_TABLES, MEASURES, METRICS, REPO_ID, REPO_LEVEL, ROW_ID, ROW_LEVEL
 from specloom.sources.batch_table import BATCH, BatchTable
 
@@ -29,6 +29,10 @@ class MetricsCache:
         if self.table.last_batch() < 0:
             self.table.append(entries)
 
+    def seed(self, entries: DataFrame) -> None:
+        """Insert the entries of those repositories that are not cached yet."""
+        self.table.append(missing_keys(entries, self.table.read()))
+
     def refresh(self, links: DataFrame, responses: DataFrame) -> DataFrame:
         """Insert the linked repositories that are not cached yet. Returns the cache, with ``is_new`` set on those."""
         batch = self.table.append(new_entries(self.table.read(), links, responses))
@@ -92,7 +96,7 @@ class CleanTable:
         batch = self._last_load() + 1
         last_id = self.read().agg(F.max(ROW_ID)).first()[0]
         unseen = lookup(lines, self.load_log.read(), ["file_name"], ["line_no"], "left_anti")
-        records, bad_lines = clean_models(unseen, first_id=0 if last_id is None else last_id + 1)
+        records, bad_lines = clean_models(classify_lines(unseen), first_id=0 if last_id is None else last_id + 1)
 
         self.bad_lines.write(bad_lines, batch)
         new_rows = coerce_numeric(records, MEASURES).withColumn("observed_at", F.lit(None).cast("timestamp"))

@@ -10,11 +10,12 @@ from specloom.functions.text import normalize_text
 from specloom.operators.frames import drop_blank_keys, with_computed
 from specloom.operators.graph import connected_components
 from specloom.operators.skew import lookup
+from specloom.operators.statistics import compare_samples
 from specloom.plans.candidates import MODEL_KEY, candidates_per_model
-from specloom.plans.linking import attach_candidates, link_records, with_link
+from specloom.plans.linking import attach_candidates, link_records, with_link, with_metrics
 from specloom.plans.metrics import is_usable, keep_usable_metrics, parse_metrics, refresh_cache
 from specloom.rules import DEFAULT_RULES, MatchRules
-from specloom.schema import REPO_ID, ROW_ID
+from specloom.schema import MEASURES, REPO_ID, ROW_ID
 from specloom.workspace import materialize
 
 
@@ -46,6 +47,15 @@ def funnel(
     return outcomes.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("provider")))
 
 
+def selection_bias(
+    rows: DataFrame, hits: DataFrame, cache: DataFrame, responses: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per measure: the counts and means of the integrated and the other rows, and their Kolmogorov-Smirnov distance."""
+    links = materialize(link_records(rows, hits, rules).select(ROW_ID, REPO_ID))
+    judged = rows.join(with_metrics(links, refresh_cache(cache, links, responses), [ROW_ID]), ROW_ID)
+    return compare_samples(judged, "is_integrated", list(MEASURES), names=("kept", "dropped"))
+
+
 def margins(rows: DataFrame, hits: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """For each row with a choice of repositories: the winner, the runner-up and what decided between them."""
     contested = attach_candidates(rows, hits.where(F.size("hits") > 1), rules, "inner")

@@ -1,5 +1,7 @@
 """Choosing each model row's repository among its hits, and attaching that repository's popularity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from specloom.functions.numbers import finite
 from specloom.operators.frames import drop_blank_keys, nans_to_null, with_computed
 from specloom.operators.skew import lookup
 from specloom.plans.candidates import MODEL_KEY, candidates_per_model
-from specloom.plans.metrics import keep_usable_metrics, refresh_cache
+from specloom.plans.metrics import ENTRY_FIELDS, is_usable, keep_usable_metrics, refresh_cache
 from specloom.rules import DEFAULT_RULES, MatchRules
 from specloom.schema import REPO_ID, ROW_ID, ROW_IDENTITY, ROW_LEVEL, SUMMARY_MEASURES
 from specloom.workspace import materialize
@@ -51,6 +53,12 @@ def integrate(rows: DataFrame, mapping: DataFrame, metrics: DataFrame) -> DataFr
     return nans_to_null(rows.join(enriched, ROW_ID).select(*ROW_LEVEL))
 
 
+def with_metrics(links: DataFrame, metrics: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Every link with its repository's cache entry, usable or not, and whether it ``is_integrated``."""
+    enriched = lookup(links, metrics, [REPO_ID], spread_by)
+    return enriched.select(*links.columns, *ENTRY_FIELDS, is_usable().eqNullSafe(True).alias("is_integrated"))
+
+
 def link_to_first_usable(
     rows: DataFrame, hits: DataFrame, metrics: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from specloom.functions.hub_answers import HTTP_OK, STATUS_OK, parse_counts, par
 from specloom.functions.text import non_blank
 from specloom.operators.frames import with_computed
 from specloom.operators.ordering import max_before, min_before, with_running
-from specloom.operators.skew import HotKeys
+from specloom.operators.skew import HotKeys, broadcast_if_small
 from specloom.schema import METRICS, POPULARITY, REPO_ID, ROW_ID
 from specloom.workspace import materialize
 
@@ -49,10 +49,16 @@ def missing_keys(keys: DataFrame, cache: DataFrame) -> DataFrame:
     return keys.join(cache, REPO_ID, "left_anti")
 
 
+def fetch_responses(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each response that ``chosen`` names by ``response_id``, once. If they are few, no other body is shuffled."""
+    ids = broadcast_if_small(chosen.select("response_id"))
+    return responses.join(ids, "response_id", "left_semi").dropDuplicates(["response_id"])
+
+
 def lookup_metrics(keys: DataFrame, responses: DataFrame) -> DataFrame:
-    """A cache entry for each key, from its earliest answer. Only the bodies of those answers are parsed."""
-    earliest = responses.groupBy(REPO_ID).agg(F.min_by(F.struct("status_code", "body"), answer_order()).alias("first"))
-    return parse_metrics(keys.select(REPO_ID).join(earliest, REPO_ID).select(REPO_ID, "first.*")).select(*METRICS)
+    """A cache entry for each key, from its earliest answer. That answer is found without reading any body."""
+    earliest = responses.groupBy(REPO_ID).agg(F.min(answer_order())["response_id"].alias("response_id"))
+    return parse_metrics(fetch_responses(responses, earliest.join(keys, REPO_ID, "left_semi"))).select(*METRICS)
 
 
 def new_entries(cache: DataFrame, links: DataFrame, responses: DataFrame) -> DataFrame:

@@ -38,48 +38,65 @@ def relevant_candidates(
     documents = materialize(catalog.withColumn("features", _id_features()))
     frequencies = materialize(documents.select(F.explode("features").alias("feature")).groupBy("feature").count())
     models = materialize(_with_queries(rows.select(*MODEL_KEY).distinct(), frequencies, rules))
-    scored = materialize(_score_documents(models.select("query").dropna().distinct(), documents, frequencies))
+    weighted = _weighted_features(models.select("query").dropna().distinct(), frequencies, documents.count())
+    probes = materialize(_probes(weighted))
+    hashed = with_computed(documents, hashes=F.transform("features", lambda feature: F.xxhash64(feature)))
 
-    threshold = learn_threshold(scored, _returned_ids(rows, hub_hits, models))
-    order = [F.desc("relevance"), *hit_order()]
-    page = top_n_per_key(scored.where(F.col("relevance") >= threshold), ["query"], order, rules.hit_limit)
+    threshold = learn_threshold(_score_pairs(_returned_ids(rows, hub_hits, models), probes, hashed))
+    scored = _search(probes, hashed).where(F.col("relevance") >= threshold)
+    page = top_n_per_key(scored, ["query"], [F.desc("relevance"), *hit_order()], rules.hit_limit)
     page = page.withColumn("best", F.max("relevance").over(Window.partitionBy("query")))
     hits = page.where(F.col("relevance") >= NEAR_BEST * F.col("best"))
 
     pages = hits.groupBy("query").agg(list_in_order(catalog_hit(), "pos").alias("hits"))
     answered = screen_hits(lookup(models, pages, ["query"], spread_by=MODEL_KEY), rules).drop("hits")
-    return spread_to_rows(rows, with_link(answered.withColumn("note", F.when(F.isnull("query"), NOTE_CLOSED)), rules))
+    linked = with_link(answered.withColumn("note", F.when(F.isnull("query"), NOTE_CLOSED)), rules)
+    return spread_to_rows(rows, materialize(linked))
 
 
-def _score_documents(queries: DataFrame, documents: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Each ``query`` with every catalog row of at least the lowest ``relevance``."""
-    weighted = _weighted_features(queries, frequencies, documents.count())
+def _probes(weighted: DataFrame) -> DataFrame:
+    """Each ``feature`` to look up for a ``query``, with all the query's ``shares`` and its ``later`` probes."""
+    whole = Window.partitionBy("query")
+    least_telling_first = whole.orderBy(F.try_divide("share", "count"), "feature")
+    following = least_telling_first.rowsBetween(1, Window.unboundedFollowing)
     # Light and common features are not looked up, as long as they cannot reach the threshold on their own.
-    whole, least_telling_first = Window.partitionBy("query"), [F.try_divide("share", "count"), "feature"]
-    probes = (
+    return (
         weighted.where("count > 0")
         .withColumn("shares", F.collect_list(F.struct(F.xxhash64("feature").alias("hash"), "share")).over(whole))
-        .withColumn("reachable", F.sum("share").over(whole.orderBy(*least_telling_first)))
+        .withColumn("reachable", F.sum("share").over(least_telling_first))
         .where(F.round("reachable", 6) >= LOWEST_THRESHOLD)
-        .select("query", "feature", "shares")
+        .select("query", "feature", "shares", F.collect_list(F.xxhash64("feature")).over(following).alias("later"))
     )
 
-    # Every posting carries all features of its id, as hashes, so that a pair is scored where it meets.
-    hashed = with_computed(documents, hashes=F.transform("features", lambda feature: F.xxhash64(feature)))
-    postings = hashed.withColumn("feature", F.explode("features"))
+
+def _with_relevance(pairs: DataFrame) -> DataFrame:
     held = F.filter("shares", lambda item: F.array_contains("hashes", item["hash"]))
-    relevance = F.round(F.aggregate(held["share"], F.lit(0.0), lambda total, share: total + share), 6)
-    return (
-        lookup(postings, probes.hint("merge"), ["feature"], ["id"], "inner")
-        .groupBy("query", *documents.drop("features").columns)
-        .agg(F.max(relevance).alias("relevance"))
-        .where(F.col("relevance") >= LOWEST_THRESHOLD)
-    )
+    total = F.aggregate(held["share"], F.lit(0.0), lambda so_far, share: so_far + share)
+    return with_computed(pairs, relevance=F.round(total, 6)).where(F.col("relevance") >= LOWEST_THRESHOLD)
+
+
+def _search(probes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each ``query`` with every catalog row of at least the lowest ``relevance``.
+
+    A posting carries all features of its id, as hashes. So a pair is scored where it meets, and counts only at the
+    last probe that it shares. That leaves no repeats to remove, and the pairs can be cut before any shuffle.
+    """
+    postings = documents.withColumn("feature", F.explode("features"))
+    met = lookup(postings, probes.hint("merge"), ["feature"], ["id"], "inner")
+    scored = _with_relevance(met.where(~F.arrays_overlap("hashes", "later")))
+    return scored.select("query", "relevance", *documents.drop("features", "hashes").columns)
+
+
+def _score_pairs(pairs: DataFrame, probes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the given ``query, id`` pairs that have at least the lowest ``relevance``."""
+    described = lookup(materialize(pairs), documents.select("id", "hashes"), ["id"], ["query"], "inner")
+    queries = probes.where("size(later) = 0").select("query", "shares")
+    return _with_relevance(lookup(described, queries, ["query"], ["id"], "inner"))
 
 
-def learn_threshold(scored: DataFrame, returned: DataFrame) -> int:
-    """The strictest threshold under which nearly every query still finds an ``id`` that the hub ``returned`` for it."""
-    best = scored.join(returned, ["query", "id"]).groupBy("query").agg(F.floor(F.max("relevance")).alias("relevance"))
+def learn_threshold(returned: DataFrame) -> int:
+    """The strictest threshold under which nearly every query still finds an id that the hub ``returned`` for it."""
+    best = returned.groupBy("query").agg(F.floor(F.max("relevance")).alias("relevance"))
     needed = best.agg(F.floor(F.percentile("relevance", 1 - TARGET_COVERAGE))).first()[0]
     return max(needed or 0, LOWEST_THRESHOLD)
 

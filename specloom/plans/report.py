@@ -5,9 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from specloom.operators.frames import small_table
-from specloom.operators.quality import row_counts
 from specloom.plans.charts import CHARTS, NORMALIZED_TABLE, chart_tables, normalize
-from specloom.sources.formats import read_csv, write_csv, write_parquet
+from specloom.sources.formats import write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +23,6 @@ def write_report(rows: DataFrame, repos: DataFrame, folder: str) -> DataFrame:
         if name not in charts:
             log.warning("Skipping the chart %s, whose columns are absent", name)
             charts[name] = small_table(spark, [], "chart string")
-        write_parquet(charts[name], f"{folder}/{name}")
-        written[name] = spark.read.schema(charts[name].schema).parquet(f"{folder}/{name}")
-
-    normalized = normalize(repos)
-    write_csv(normalized, f"{folder}/{NORMALIZED_TABLE}")
-    written[NORMALIZED_TABLE] = read_csv(spark, f"{folder}/{NORMALIZED_TABLE}", dict(normalized.dtypes))
-    return row_counts(written).withColumnRenamed("table_name", "artifact")
+        written[name] = write_parquet(charts[name], f"{folder}/{name}")
+    written[NORMALIZED_TABLE] = write_csv(normalize(repos), f"{folder}/{NORMALIZED_TABLE}")
+    return small_table(spark, written.items(), "artifact string, n_rows bigint")

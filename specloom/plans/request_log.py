@@ -1,29 +1,47 @@
 """Answering a whole log of requests in one job, without pairing requests with the rows they match.
 
-Rows are sorted once per scope: one provider, or all of them. Every answer is then one stretch of its
-scope's order, and is cut from the one or two pages that hold it.
+A scope is one provider, or all of them. Every answer is one stretch of its scope's order, which counts
+alone can locate. Only the rows near some stretch are then put in order, and each answer is cut from
+the one or two pages that hold it.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specloom.functions.aggregates import heaviest
 from specloom.functions.parameters import BEYOND_BIGINT, MAX_LIMIT, WIDE_INTEGER, integer_column, limit_column
 from specloom.functions.text import normalize_text, strip
-from specloom.operators.ordering import list_in_order, paginate, sum_before, top_n_per_key, with_running
-from specloom.operators.skew import lookup
-from specloom.plans.serving import repo_order, row_order
-from specloom.schema import REPO_ID, ROW_ID
+from specloom.operators.ordering import (
+    add_group_position,
+    list_in_order,
+    max_before,
+    sum_before,
+    top_n_per_key,
+    with_running,
+)
+from specloom.operators.skew import broadcast_if_small, lookup
+from specloom.plans.repos import ROW_COUNT
+from specloom.plans.serving import repo_order, row_order, summarize_providers
+from specloom.schema import REPO_ID, REPO_KEY, ROW_ID
 from specloom.workspace import materialize
 
 # A blank provider parameter asks for all providers, so the empty text can name that scope.
 ALL_PROVIDERS = ""
 
+ENDPOINTS = ("models", "repos", "repo", "providers/summary")
+PARAMETERS = ("provider", "min_context_window", "max_context_window", "row_limit", REPO_ID)
+
+# The order of what shares a window size.
+_UPPER, _ROWS, _LOWER = range(3)
+
 
-def _in_scopes(table: DataFrame) -> DataFrame:
-    """Each row once in the scope of all providers, and once in its own provider's."""
+def _in_scopes(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """Each row in the scope of all providers and in its own provider's, as far as these are ``asked`` for."""
     scopes = F.array_distinct(F.array(F.lit(ALL_PROVIDERS), F.coalesce("provider", F.lit(ALL_PROVIDERS))))
-    return table.withColumn("scope", F.explode(scopes)).drop("provider")
+    scoped = table.withColumn("scope", F.explode(scopes)).drop("provider")
+    return lookup(scoped, broadcast_if_small(asked.select("scope").distinct()), ["scope"], [key], "left_semi")
 
 
 def _listing_requests(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -35,15 +53,18 @@ def _listing_requests(requests: DataFrame, endpoint: str) -> DataFrame:
 def answer_model_listings(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """The row ids that answer each request to the ``models`` endpoint."""
     asked = _listing_requests(requests, "models")
-    scoped = _in_scopes(rows.select("provider", "context_window", ROW_ID))
-    stretches = materialize(_locate_stretches(asked, scoped))
+    scoped = _in_scopes(rows.select("provider", "context_window", ROW_ID), asked, ROW_ID)
+    counted = _count_down_to_bounds(asked, scoped)
+    start, stop = (F.max(F.when(F.col("side") == side, F.col("rows_before"))) for side in (_UPPER, _LOWER))
+    bounds = counted.where(F.col("side") != _ROWS).groupBy("request_id", "scope", "applied_limit")
+    limited = F.least(stop, start + F.col("applied_limit"))
+    stretches = materialize(bounds.agg(start.alias("start"), limited.alias("stop")))
 
     first_page, last_page = (F.expr(f"({place}) div {MAX_LIMIT}") for place in ("start", "stop - 1"))
     wanted = stretches.where("start < stop").withColumn("page", F.explode(F.sequence(first_page, last_page)))
-    pages = paginate(scoped, ["scope"], row_order(), F.col(ROW_ID), MAX_LIMIT)
-    page_start = F.col("page") * MAX_LIMIT
-    begin = F.greatest("start", page_start)
-    part = F.slice("items", (begin - page_start + 1).cast("int"), (F.col("stop") - begin).cast("int"))
+    pages = _pages_within_reach(counted, scoped)
+    begin = F.greatest("start", F.col("page") * MAX_LIMIT)
+    part = F.slice("items", F.array_position("places", begin).cast("int"), (F.col("stop") - begin).cast("int"))
     answers = (
         lookup(wanted, pages, ["scope", "page"], ["request_id"], "inner")
         .groupBy("request_id", "applied_limit")
@@ -53,34 +74,50 @@ def answer_model_listings(requests: DataFrame, rows: DataFrame) -> DataFrame:
     return answers.union(empty)
 
 
-def _locate_stretches(asked: DataFrame, scoped: DataFrame) -> DataFrame:
-    """Where each answer starts and stops in its scope's order, by a running count of rows down to each bound."""
+def _count_down_to_bounds(asked: DataFrame, scoped: DataFrame) -> DataFrame:
+    """The requests' bounds and the window sizes of each scope, with the number of ``rows_before`` each.
+
+    An answer starts at the first row of some size, so no more than one full listing of each size counts.
+    """
     low, high = integer_column("min_context_window"), integer_column("max_context_window")
     beyond = F.lit(str(BEYOND_BIGINT)).cast(WIDE_INTEGER)
-    # At an equal size the order is upper bound, rows, lower bound. A null size comes last, where rows
-    # without a window lie, and only a request without any bound reaches it.
-    upper = F.struct(F.coalesce(high, beyond).alias("size"), F.lit(0).alias("side"))
-    lower = F.struct(F.coalesce(low, F.when(high.isNotNull(), -beyond)).alias("size"), F.lit(2).alias("side"))
+    # A null size comes last, where rows without a window lie, and only a request without any bound reaches it.
+    upper = F.struct(F.coalesce(high, beyond).alias("size"), F.lit(_UPPER).alias("side"))
+    lower = F.struct(F.coalesce(low, F.when(high.isNotNull(), -beyond)).alias("size"), F.lit(_LOWER).alias("side"))
     bounds = asked.select("scope", "request_id", "applied_limit", F.inline(F.array(upper, lower)))
-    sizes = scoped.groupBy("scope", "context_window").count()
-    sizes = sizes.selectExpr("scope", f"cast(context_window AS {WIDE_INTEGER}) AS size", "1 AS side", "count")
-
-    merged = materialize(bounds.unionByName(sizes, allowMissingColumns=True))
-    order = [F.desc_nulls_last("size"), "side", "request_id"]
-    counted = with_running(merged, ["scope"], order, {"rows_before": sum_before("count")})
-    start, stop = (F.max(F.when(F.col("side") == side, F.col("rows_before"))) for side in (0, 2))
-    return (
-        counted.where(F.isnotnull("request_id"))
-        .groupBy("request_id", "scope", "applied_limit")
-        .agg(start.alias("start"), F.least(stop, start + F.col("applied_limit")).alias("stop"))
+    sizes = scoped.groupBy("scope", F.col("context_window").cast(WIDE_INTEGER).alias("size")).agg(
+        F.lit(_ROWS).alias("side"), F.least(F.count("*"), F.lit(MAX_LIMIT)).alias("count")
     )
+    merged = materialize(bounds.unionByName(sizes, allowMissingColumns=True))
+    return materialize(with_running(merged, ["scope"], _falling_sizes(), {"rows_before": sum_before("count")}))
+
+
+def _pages_within_reach(counted: DataFrame, scoped: DataFrame) -> DataFrame:
+    """Per scope and ``page``: the row ids of the sizes that some request can reach, and their ``places``."""
+    reach = {"reach": max_before(F.when(F.col("side") == _UPPER, F.col("rows_before") + F.col("applied_limit")))}
+    sizes = with_running(counted, ["scope"], _falling_sizes(), reach).where(f"side = {_ROWS} AND rows_before < reach")
+    # Packed into a struct, a null size matches itself.
+    sizes = sizes.selectExpr("struct(scope, try_cast(size AS bigint) AS context_window) AS size", "rows_before")
+    sized = scoped.select(F.struct("scope", "context_window").alias("size"), ROW_ID)
+    reached = lookup(sized, materialize(sizes), ["size"], [ROW_ID], "inner")
+    placed = top_n_per_key(reached, ["size"], [ROW_ID], MAX_LIMIT)
+    placed = placed.selectExpr("size.scope", "rows_before + pos - 1 AS place", ROW_ID)
+    pages = placed.groupBy("scope", F.expr(f"place div {MAX_LIMIT} AS page"))
+    pages = pages.agg(F.sort_array(F.collect_list(F.struct("place", ROW_ID))).alias("rows"))
+    return pages.selectExpr("scope", "page", "rows.place AS places", f"rows.{ROW_ID} AS items")
+
+
+def _falling_sizes() -> list[Column | str]:
+    return [F.desc_nulls_last("size"), "side", "request_id"]
 
 
 def answer_repo_calls(requests: DataFrame, repos: DataFrame) -> DataFrame:
     """The status and repository ids that answer each request to ``repos`` or ``repo``. Reads ``repos`` repeatedly."""
-    leading = top_n_per_key(_in_scopes(repos), ["scope"], repo_order(), MAX_LIMIT)
+    listed = _listing_requests(requests, "repos")
+    scoped = _in_scopes(repos.select(REPO_ID, "provider", "hf_downloads"), listed, REPO_ID)
+    leading = top_n_per_key(scoped, ["scope"], repo_order(), MAX_LIMIT)
     longest = leading.groupBy("scope").agg(list_in_order(REPO_ID, "pos").alias("ids"))
-    listings = lookup(_listing_requests(requests, "repos"), longest, ["scope"], spread_by=["request_id"]).select(
+    listings = lookup(listed, longest, ["scope"], spread_by=["request_id"]).select(
         "request_id",
         F.lit(200).alias("status"),
         "applied_limit",
@@ -97,6 +134,53 @@ def answer_repo_calls(requests: DataFrame, repos: DataFrame) -> DataFrame:
     return listings.unionByName(details, allowMissingColumns=True)
 
 
+def answer_all(requests: DataFrame, rows: DataFrame, repos: DataFrame) -> DataFrame:
+    """One row per distinct request and record of its answer, at place ``pos``; one with ``pos`` 0 if it has none."""
+    sent = [normalize_text(name, lower=False).alias(name) for name in PARAMETERS]
+    distinct = requests.where(F.col("endpoint").isin(*ENDPOINTS)).groupBy("endpoint", *sent)
+    distinct = materialize(distinct.agg(F.min("request_id").alias("request_id"), F.count("*").alias("n_requests")))
+    rows = rows.select(ROW_ID, REPO_ID, "provider", "context_window")
+    repo_records = repos.select(REPO_ID, "provider", "context_window", F.col(ROW_COUNT).alias("n_rows"))
+    calls = materialize(answer_repo_calls(distinct, repos))
+
+    found = _listed(calls.where("applied_limit IS NULL"), "hf_repo_ids", repo_records, REPO_ID)
+    found = materialize(found.select("request_id", F.col(REPO_ID).alias(REPO_KEY), "n_rows"))
+    keyed = rows.withColumn(REPO_KEY, strip(REPO_ID))
+    own_rows = materialize(lookup(keyed, found.select(REPO_KEY).distinct(), [REPO_KEY], [ROW_ID], "left_semi"))
+    own_rows = materialize(add_group_position(own_rows, "pos", [REPO_KEY], row_order(), start=1))
+
+    providers = summarize_providers(rows, ["context_window"]).withColumnRenamed("avg_context_window", "context_window")
+    providers = materialize(providers.withColumn("endpoint", F.lit("providers/summary")))
+
+    answers = [
+        _listed(materialize(answer_model_listings(distinct, rows)), "kaggle_row_ids", rows, ROW_ID),
+        _listed(calls.where("applied_limit IS NOT NULL"), "hf_repo_ids", repo_records, REPO_ID),
+        lookup(own_rows, found, [REPO_KEY], [ROW_ID], "inner"),
+        lookup(providers, distinct.select("endpoint", "request_id"), ["endpoint"], ["pos"], "inner"),
+    ]
+    records = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers))
+    heads = distinct.join(calls, "request_id", "left").select("request_id", "n_requests", "status")
+    answered = lookup(records, heads, ["request_id"], ["pos"], "inner")
+    unanswered = heads.join(records.where("pos = 1"), "request_id", "left_anti")
+    return answered.unionByName(unanswered, allowMissingColumns=True).selectExpr(
+        "request_id",
+        "nvl(pos, 0) AS pos",
+        "n_requests",
+        "nvl(status, 200) AS status",
+        ROW_ID,
+        REPO_ID,
+        "provider",
+        "context_window",
+        "n_rows",
+    )
+
+
+def _listed(answers: DataFrame, keys: str, records: DataFrame, key: str) -> DataFrame:
+    """The record of each of the ``keys`` that an answer lists, with its place."""
+    places = answers.select("request_id", F.posexplode(keys).alias("pos", key)).withColumn("pos", F.col("pos") + 1)
+    return lookup(places, records, [key], ["request_id"], "inner")
+
+
 def parameter_outcomes(requests: DataFrame) -> DataFrame:
     """Listing requests per endpoint, numeric parameter and ``outcome``: absent, applied, capped or ignored."""
 

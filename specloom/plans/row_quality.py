@@ -9,6 +9,7 @@ from specloom.functions.text import digits_of, normalize_text
 from specloom.operators.edit_distance import best_matches, close_matches
 from specloom.operators.frames import (
     drop_blank_keys,
+    exact_measures_to_rows,
     measures_to_rows,
     nans_to_null,
     non_finite_to_null,
@@ -28,13 +29,13 @@ def measure_profiles(rows: DataFrame) -> DataFrame:
     n_gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in MEASURES))
     flagged = non_finite_to_null(rows.select(*MEASURES)).withColumn("has_one_gap", n_gaps == 1)
     profiles = (
-        measures_to_rows(flagged, ["has_one_gap"], MEASURES)
+        exact_measures_to_rows(flagged, ["has_one_gap"], MEASURES)
         .groupBy("measure")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull("value")).alias("n_missing"),
             F.count_if(F.isnull("value") & F.col("has_one_gap")).alias("n_only_missing"),
-            F.count_distinct("value").alias("n_distinct"),
+            F.count_distinct("value", "tiebreak").alias("n_distinct"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),

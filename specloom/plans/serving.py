@@ -1,5 +1,7 @@
 """The questions that users ask of the row-level and repository-level tables, one request at a time."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,12 @@ from specloom.operators.grouping import group_means
 from specloom.operators.ordering import add_row_id, list_in_order, paginate, top_k
 from specloom.operators.skew import HotKeys, lookup
 from specloom.plans.repos import ROW_COUNT, roll_up
-from specloom.schema import METRICS, REPO_ID, ROW_ID, ROW_IDENTITY, SUMMARY_MEASURES
+from specloom.schema import METRICS, REPO_ID, REPO_KEY, ROW_ID, ROW_IDENTITY, SUMMARY_MEASURES
 from specloom.workspace import materialize
 
 DETAIL_FIELDS = (*ROW_IDENTITY, *SUMMARY_MEASURES, "benchmark_chatbot_arena")
 LISTING_FIELDS = (*DETAIL_FIELDS, *METRICS)
 
-# A document is one Spark row, which cannot exceed 2 GB. A repository with more rows than this is served in pages.
-MAX_DOCUMENT_ROWS = 10_000_000
-
 
 def row_order() -> list[Column]:
     """The order in which rows are served."""
@@ -63,6 +62,8 @@ def repo_listing_from_rows(rows: DataFrame, provider: str | None = None, limit:
 def rows_of_repo(rows: DataFrame, repo_id: str | None) -> DataFrame:
     """The rows whose stripped repository id equals the stripped parameter."""
     wanted = F.lit(text_parameter(repo_id)).cast("string")
+    if REPO_KEY in rows.columns:
+        return rows.where(F.col(REPO_KEY) == wanted)
     # The file scan can apply the first condition, which the second implies.
     return rows.where(F.contains(REPO_ID, wanted) & (strip(REPO_ID) == wanted))
 
@@ -77,23 +78,25 @@ def detail_pages(rows: DataFrame, page_size: int = MAX_LIMIT) -> DataFrame:
     return counted.selectExpr(REPO_ID, "int(page + 1) AS page", ROW_COUNT, "items AS kaggle_rows")
 
 
-def repo_document(repos: DataFrame, rows: DataFrame, repo_id: str | None) -> DataFrame:
-    """One repository's roll-up with all its rows nested in serving order; no row if it is unknown.
+def repo_document(
+    repos: DataFrame, rows: DataFrame, repo_id: str | None, page: int | None = None, page_size: int = MAX_LIMIT
+) -> DataFrame:
+    """One repository's roll-up with its rows nested in serving order; no row if it is unknown.
 
-    A repository above ``MAX_DOCUMENT_ROWS`` is refused rather than cut short: use ``detail_pages``.
+    The rows are sorted and paged across tasks, and the last step only joins the pages. It takes them all, unless
+    one ``page``, from 1, is asked for. That is the way to read a document beyond Spark's limit of 2 GB for a row.
     """
     own_rows = nans_to_null(rows_of_repo(rows, repo_id).select(strip(REPO_ID).alias(REPO_ID), *DETAIL_FIELDS))
-    if (n_rows := own_rows.count()) > MAX_DOCUMENT_ROWS:
-        raise ValueError(f"{repo_id!r} has {n_rows} rows, too many for one document; ask for its detail pages")
-    serving_key = F.struct(F.isnull("context_window"), F.bitwise_not("context_window"), ROW_ID)
-    nested = own_rows.groupBy(REPO_ID).agg(list_in_order(F.struct(*DETAIL_FIELDS), serving_key).alias("kaggle_rows"))
+    pages = paginate(own_rows, [REPO_ID], row_order(), F.struct(*DETAIL_FIELDS), page_size)
+    pages = pages if page is None else pages.where(F.col("page") == page - 1)
+    nested = pages.groupBy(REPO_ID).agg(F.flatten(list_in_order("items", "page")).alias("kaggle_rows"))
     document = repos.where(F.col(REPO_ID) == text_parameter(repo_id)).join(nested, REPO_ID, "left")
     return document.withColumn("kaggle_rows", F.coalesce("kaggle_rows", F.array()))
 
 
-def summarize_providers(rows: DataFrame) -> DataFrame:
+def summarize_providers(rows: DataFrame, measures: Iterable[str] = SUMMARY_MEASURES) -> DataFrame:
     """Row count and mean measures per provider, with its place ``pos`` by row count."""
-    means = group_means(rows, ["provider"], SUMMARY_MEASURES)
+    means = group_means(rows, ["provider"], measures)
     placed = add_row_id(means, "pos", [F.desc("n_rows"), F.asc_nulls_first("provider")], start=1)
     return placed.withColumn("pos", F.col("pos").cast("int"))
 

@@ -9,9 +9,10 @@ from specloom.functions.csv_lines import split_fields
 from specloom.functions.numbers import is_number, is_whole
 from specloom.functions.text import strip
 from specloom.operators.frames import coerce_numeric, marks_to_null, with_computed
-from specloom.operators.ordering import add_row_id, top_k
+from specloom.operators.ordering import add_group_position, add_row_id, top_k
 from specloom.operators.skew import lookup
 from specloom.schema import MEASURES, ROW_ID, SHEET_HEADERS, SHEET_RECORD
+from specloom.workspace import materialize
 
 LINE_KEY = ("file_name", "line_no")
 BAD_LINE = {"file_name": "string", "line_no": "bigint", "line_text": "string", "reason": "string"}
@@ -52,15 +53,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return with_computed(parsed, cells=split_fields(F.col("line_text"))).withColumn("kind", kind)
 
 
-def check_sheets(lines: DataFrame) -> DataFrame:
+def check_sheets(classified: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file: how many records and bad lines it has, its columns, and which expected ones it lacks."""
-    counts = (
-        classify_lines(lines)
-        .groupBy("file_name")
-        .agg(F.count_if(F.expr(_IS_RECORD)).alias("n_rows"), F.count_if(F.expr(_IS_BAD)).alias("n_bad_lines"))
+    counts = classified.groupBy("file_name").agg(
+        F.count_if(F.expr(_IS_RECORD)).alias("n_rows"), F.count_if(F.expr(_IS_BAD)).alias("n_bad_lines")
     )
     missing = F.array_except(F.lit(list(SHEET_HEADERS)), "column_names")
-    return counts.join(sheet_headers(lines), "file_name").select(
+    return counts.join(headers, "file_name").select(
         "file_name",
         "n_rows",
         "n_bad_lines",
@@ -77,14 +76,22 @@ def clean_lines(classified: DataFrame) -> CleanedSheets:
     return CleanedSheets(coerce_numeric(_record_cells(classified), SHEET_RECORD), bad_lines)
 
 
-def clean_models(lines: DataFrame, first_id: int = 0) -> CleanedSheets:
-    """Clean the sheets and number their records by file name and line. The same lines get the same ids."""
-    kept = classify_lines(lines).where(f"{_IS_RECORD} OR {_IS_BAD}")
+def clean_models(classified: DataFrame, first_id: int = 0) -> CleanedSheets:
+    """Clean classified lines and number the records by file name and line. The same lines get the same ids."""
+    kept = classified.where(f"{_IS_RECORD} OR {_IS_BAD}")
     kept = kept.withColumn("line_text", F.when(F.expr(_IS_BAD), F.col("line_text")))
     # Bad lines sort after all records, so they ride along in the one saved copy without leaving gaps.
     return clean_lines(add_row_id(kept, ROW_ID, [F.expr(_IS_BAD), *LINE_KEY], first_id))
 
 
+def clean_by_place(lines: DataFrame) -> CleanedSheets:
+    """Clean the sheets, with each record's place in its own sheet as ``record_no``. A bad record has a place too."""
+    kept = materialize(classify_lines(lines).where(f"{_IS_RECORD} OR {_IS_BAD}"))
+    placed = add_group_position(kept, "place", ["file_name"], ["line_no"], start=1)
+    cleaned = clean_lines(placed.withColumn("line_no", F.col("place")))
+    return CleanedSheets(*(table.withColumnRenamed("line_no", "record_no") for table in cleaned))
+
+
 def preview(lines: DataFrame, n: int) -> DataFrame:
     """The first ``n`` records in file order, as raw ``cells``."""
     return top_k(classify_lines(lines).where(_IS_RECORD).select(*LINE_KEY, "cells"), LINE_KEY, n)

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,17 @@ from specloom.streaming import responses, rows
 BATCH_MODULES = (stages, ingest, search, linking, maintenance, storage, serving, analysis, modelling, audits)
 STREAM_MODULES = (rows, responses)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (*BATCH_MODULES, *STREAM_MODULES)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+Job = Callable[..., DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that these modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*BATCH_MODULES, *STREAM_MODULES)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 ROW_ID = "kaggle_row_id"
 REPO_ID = "hf_repo_id"
+# The stripped repository id, which stored rows carry for lookups.
+REPO_KEY = "repo_key"
 
 # The headers of an uploaded sheet, in their expected order, and the columns they become.
 SHEET_HEADERS = {

@@ -1,20 +1,19 @@
 """A Parquet table that grows by numbered batches, for appends and upserts that survive a stop."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specloom.operators.frames import small_table
 from specloom.schema import ddl
-from specloom.sources.files import matching_paths, write_note
+from specloom.session import setting
+from specloom.sources.files import commit, committed
 
 BATCH = "batch"
 _SNAPSHOT = "snapshot"
-_MARKER = "_COMMITTED"
 
 COMPACT_EVERY = 50
 
@@ -25,7 +24,8 @@ class BatchTable:
 
     A batch counts once its marker exists, so a stopped write is invisible and can simply be repeated.
     With a ``key``, a row replaces those of earlier batches with the same key. An upsert therefore
-    writes the changed rows only, however large the table is.
+    writes the changed rows only, however large the table is. Now and then the batches are folded
+    into a ``snapshot=<n>``, so that a read touches few folders.
     """
 
     spark: SparkSession
@@ -39,10 +39,10 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch: int) -> None:
         """Store the rows as the given batch, in place of an earlier attempt at it."""
+        # Only earlier batches are folded, because this one may yet be written again.
+        if batch and batch % COMPACT_EVERY == 0:
+            self.compact(until=batch - 1)
         self._commit(df.select(*self.columns), f"{self.path}/{BATCH}={batch}")
-        # Replaced rows would otherwise pile up and slow every read.
-        if self.key and (batch + 1) % COMPACT_EVERY == 0:
-            self.compact()
 
     def append(self, df: DataFrame) -> int:
         """Store the rows as a new batch and return its number."""
@@ -50,41 +50,51 @@ class BatchTable:
         self.write(df, batch)
         return batch
 
-    def read(self, until: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after batch ``until``. A missing table is empty."""
-        return self.read_with_batch(until).drop(BATCH)
+    def read(self, until: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it is now, or as it was after batch ``until``. A missing table is empty.
 
-    def read_with_batch(self, until: int | None = None) -> DataFrame:
+        ``where`` is applied in the scan. If it holds for a keyed row, it must hold for all that replace it.
+        """
+        return self.read_with_batch(until, where).drop(BATCH)
+
+    def read_with_batch(self, until: int | None = None, where: Column | None = None) -> DataFrame:
         """As ``read``, with the number of the ``batch`` that each row came in."""
         schema = ddl({**self.columns, BATCH: "bigint"})
-        snapshot = max(self._committed(_SNAPSHOT, until), default=-1)
-        batches = [f"{self.path}/{BATCH}={n}" for n in self._committed(BATCH, until) if n > snapshot]
+        snapshots = self._committed(_SNAPSHOT, until)[-1 if self.key else 0 :]
+        batches = [n for n in self._committed(BATCH, until) if not snapshots or n > snapshots[-1]]
         parts = []
-        if snapshot >= 0:
-            parts.append(self.spark.read.schema(schema).parquet(f"{self.path}/{_SNAPSHOT}={snapshot}"))
+        if snapshots:
+            parts.append(self.spark.read.schema(schema).parquet(*[f"{self.path}/{_SNAPSHOT}={n}" for n in snapshots]))
         if batches:
-            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*batches))
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            parts.append(reader.parquet(*[f"{self.path}/{BATCH}={n}" for n in batches]))
         if not parts:
             return small_table(self.spark, [], schema)
 
         rows = reduce(DataFrame.unionByName, parts)
-        if not self.key or len(batches) + (snapshot >= 0) == 1:
+        rows = rows if where is None else rows.where(where)
+        if not self.key or len(snapshots) + len(batches) == 1:
             return rows
         # A key has at most one row per batch.
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def compact(self) -> None:
-        """Fold all batches into one snapshot. Readers then skip the older folders, which may be retired."""
-        last = self.last_batch()
-        if last > max(self._committed(_SNAPSHOT), default=-1):
-            self._commit(self.read_with_batch(last), f"{self.path}/{_SNAPSHOT}={last}")
+    def compact(self, until: int | None = None) -> None:
+        """Fold the batches into a snapshot. Readers then skip their folders, which may be retired.
+
+        A keyed snapshot holds the whole table without its replaced rows. Without a key nothing is replaced, so a
+        snapshot holds only the batches since the last one, and no row is rewritten twice.
+        """
+        last, folded = (max(self._committed(kind, until), default=-1) for kind in (BATCH, _SNAPSHOT))
+        if last > folded:
+            rows = self.read_with_batch(last, where=None if self.key else F.col(BATCH) > folded)
+            self._commit(rows, f"{self.path}/{_SNAPSHOT}={last}")
 
     def _commit(self, df: DataFrame, folder: str) -> None:
-        df.write.mode("overwrite").parquet(folder)
-        write_note(self.spark, f"{folder}/{_MARKER}")
+        # Spark's default encoding of timestamps has no statistics, so no scan could skip files by time.
+        with setting(df.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            df.write.mode("overwrite").parquet(folder)
+        commit(self.spark, folder)
 
     def _committed(self, kind: str, until: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}=*/{_MARKER}")
-        numbers = [int(re.search(rf"=(\d+)/{_MARKER}$", marker)[1]) for marker in markers]
-        return sorted(n for n in numbers if until is None or n <= until)
+        return [n for n in committed(self.spark, self.path, kind) if until is None or n <= until]

@@ -1,7 +1,11 @@
 """Small operations on any file system that Spark can reach. Nothing here deletes."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_MARKER = "_COMMITTED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,3 +51,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a numbered folder as complete."""
+    write_note(spark, f"{folder}/{_MARKER}")
+
+
+def committed(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """The numbers of the complete folders ``<kind>=<n>`` under ``path``, in order."""
+    markers = matching_paths(spark, f"{path}/{kind}=*/{_MARKER}")
+    return sorted(int(re.search(rf"=(\d+)/{_MARKER}$", marker)[1]) for marker in markers)

@@ -56,6 +56,12 @@ def write_parquet(df: DataFrame, path: str, options: Mapping[str, str] | None =
     return _overwrite(df, path, "parquet", options or {})
 
 
+def stored_copy(df: DataFrame, path: str) -> DataFrame:
+    """Replace a folder of Parquet files, and return a scan of them."""
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _overwrite(df: DataFrame, path: str, file_format: str, options: Mapping[str, str]) -> int:
     written = Observation()
     counted = df.observe(written, F.count(F.lit(1)).alias("n_rows"))

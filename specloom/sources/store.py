@@ -1,22 +1,25 @@
-"""The query store: the row-level and repository-level tables as Parquet, opened for SQL by name."""
+"""The query store: the row-level and repository-level tables as Parquet, opened for SQL by name.
+
+Each replacement is a new ``version=<n>`` folder, which readers see only once both its tables are complete.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specloom.functions.text import strip
 from specloom.operators.frames import cast_key, coerce_numeric, strip_headers
 from specloom.operators.quality import require_columns, require_unique
-from specloom.schema import REPO_ID, REPO_LEVEL, ROW_ID, ROW_LEVEL
-from specloom.sources.files import read_note, require_path, write_note
+from specloom.schema import REPO_ID, REPO_KEY, REPO_LEVEL, ROW_ID, ROW_LEVEL
+from specloom.sources.files import commit, committed, require_path
 from specloom.sources.formats import write_parquet
 from specloom.workspace import materialize
 
 ROW_TABLE = "llm_row"
 REPO_TABLE = "llm_repo"
 
-_STATE_FILE = "_STATE"
-_READY = "ready"
+_VERSION = "version"
 
 
 def save_table(df: DataFrame, path: str, sort_by: Sequence[str], bloom_filters: Sequence[str] = ()) -> int:
@@ -34,7 +37,7 @@ def save_table(df: DataFrame, path: str, sort_by: Sequence[str], bloom_filters:
 def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan a stored table and register it as a view; fail if it is missing."""
     table = spark.read.parquet(require_path(spark, path))
-    table.createOrReplaceTempView(name)
+    table.drop(REPO_KEY).createOrReplaceTempView(name)
     return table
 
 
@@ -53,21 +56,25 @@ def typed_repos(repos: DataFrame) -> DataFrame:
 
 
 def replace_store(rows: DataFrame, repos: DataFrame, store_dir: str) -> None:
-    """Validate both tables, and only then replace their stored copies."""
+    """Validate both tables, and only then replace their stored copies. A stop leaves the old ones in service."""
     rows, repos = typed_rows(rows), materialize(typed_repos(repos))
     require_unique(rows, ROW_ID, ROW_TABLE)
     require_unique(repos, REPO_ID, REPO_TABLE)
 
-    # After a stop between the two writes, nobody must query one new table together with one old.
-    write_note(rows.sparkSession, f"{store_dir}/{_STATE_FILE}", "replacing")
-    save_table(rows, f"{store_dir}/{ROW_TABLE}", ["provider", "context_window", REPO_ID, ROW_ID], [REPO_ID])
-    save_table(repos, f"{store_dir}/{REPO_TABLE}", ["provider", "context_window", REPO_ID], [REPO_ID])
-    write_note(rows.sparkSession, f"{store_dir}/{_STATE_FILE}", _READY)
+    folder = f"{store_dir}/{_VERSION}={max(committed(rows.sparkSession, store_dir, _VERSION), default=-1) + 1}"
+    keyed = rows.withColumn(REPO_KEY, strip(REPO_ID))
+    save_table(keyed, f"{folder}/{ROW_TABLE}", ["provider", "context_window", REPO_ID, ROW_ID], [REPO_ID, REPO_KEY])
+    save_table(repos, f"{folder}/{REPO_TABLE}", ["provider", "context_window", REPO_ID], [REPO_ID])
+    commit(rows.sparkSession, folder)
 
 
 def open_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Register ``llm_row`` and ``llm_repo`` for SQL and return them; fail unless the store is complete."""
-    if read_note(spark, f"{store_dir}/{_STATE_FILE}") != _READY:
+    """Register the latest ``llm_row`` and ``llm_repo`` for SQL and return them; fail if no version is complete.
+
+    The returned rows also have the stripped repository id as ``repo_key``, by which a lookup skips files.
+    """
+    if not (versions := committed(spark, store_dir, _VERSION)):
         raise FileNotFoundError(f"Missing or unfinished store: {store_dir}")
-    rows = load_table(spark, f"{store_dir}/{ROW_TABLE}", ROW_TABLE)
-    return rows, load_table(spark, f"{store_dir}/{REPO_TABLE}", REPO_TABLE)
+    folder = f"{store_dir}/{_VERSION}={versions[-1]}"
+    rows = load_table(spark, f"{folder}/{ROW_TABLE}", ROW_TABLE)
+    return rows, load_table(spark, f"{folder}/{REPO_TABLE}", REPO_TABLE)

@@ -36,10 +36,12 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return small_table(spark, [], ddl(INPUT_TABLES[name]))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, with its declared schema; fail if it is missing."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, **optional: str
+) -> DataFrame:
+    """Stream a table's files with its declared columns and any ``optional`` ones, by type; fail if it is missing."""
     require_path(spark, table_path(data_dir, name))
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name] | optional))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.

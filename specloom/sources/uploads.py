@@ -1,18 +1,24 @@
-"""Raw files as tables: CSV sheets line by line, and keyed JSON files whole."""
+"""Raw files as tables: CSV sheets record by record, and keyed JSON files whole."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from specloom.operators.skew import lookup
+from specloom.functions.csv_lines import is_complete, leaves_quote_open
+from specloom.operators.ordering import list_in_order, max_before, sum_before, with_running
+from specloom.operators.skew import HotKeys, lookup
 from specloom.sources.files import require_path
 from specloom.sources.tables import read_table_or_empty, table_path
 from specloom.workspace import materialize
 
 
 def land_files(spark: SparkSession, path: str, kind: str, data_dir: str) -> None:
-    """Append ``sheets``, ``candidates`` or ``metrics`` files to their input table, except those it already has."""
+    """Append ``sheets``, ``candidates`` or ``metrics`` files to their input table, except those it already has.
+
+    A large sheet lands in several parts. Each of its lines carries the ``header_text``, which Parquet stores about
+    once per part, so that a stream can read any part without the others.
+    """
     table = "sheet_lines" if kind == "sheets" else "keyed_files"
-    files = read_sheet_lines(spark, path) if kind == "sheets" else read_keyed_files(spark, path, kind)
+    files = _with_headers(read_sheet_lines(spark, path)) if kind == "sheets" else read_keyed_files(spark, path, kind)
     landed = read_table_or_empty(spark, data_dir, table).select("file_name").distinct()
     unseen = lookup(files, landed, ["file_name"], spread_by=files.columns, how="left_anti")
     unseen.write.mode("append").parquet(table_path(data_dir, table))
@@ -22,9 +28,10 @@ def read_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``sheet_lines`` table of the UTF-8 CSV files at a path, folder or glob pattern.
 
     A large file is read in parallel. Each split numbers its own lines and adds those of earlier splits.
+    Lines end in LF or CRLF. A record whose quoted cells span lines is one row, under its first line's number.
     """
     lines = materialize(
-        spark.read.text(require_path(spark, path)).select(
+        spark.read.text(require_path(spark, path), lineSep="\n").select(
             _file_name(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
@@ -34,7 +41,53 @@ def read_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line - F.col("last_serial")).alias("shift"))
-    return lines.join(shifts, ["file_name", "split"]).selectExpr("file_name", "serial + shift AS line_no", "line_text")
+    shifted = lines.join(shifts, ["file_name", "split"])
+    numbered = shifted.selectExpr("file_name", "serial + shift AS line_no", "line_text")
+    if not lines.where(leaves_quote_open(F.col("line_text"))).isEmpty():
+        numbered = _join_spanning_records(materialize(numbered))
+    return materialize(numbered.withColumn("line_text", _without_return(F.col("line_text"))))
+
+
+def _join_spanning_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. Those after a quote that is never soundly closed stay apart, and so survive."""
+    marked = materialize(_with_record_starts(lines))
+    record = ["file_name", "record_start"]
+    closes_record = F.col("is_inside") & is_complete(F.concat(F.lit('"'), _without_return(F.col("line_text"))))
+    closed = marked.where(closes_record).select(*record)
+    parts = lookup(marked, closed, record, ["line_no"], "left_semi").groupBy(*record)
+    joined = parts.agg(F.array_join(list_in_order("line_text", "line_no"), "\n"))
+    return lookup(marked, closed, record, ["line_no"], "left_anti").select(*lines.columns).union(joined)
+
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``is_inside`` a quoted cell when it begins, and the line where its record starts.
+
+    A line either keeps that state, flips it, or ends in the same state however it began. So the state follows from
+    the last line of the third kind and the number of flips since, and running aggregates find both across tasks.
+    """
+    text, hot = F.col("line_text"), HotKeys.of(lines, ["file_name"])
+    from_outside, from_inside = leaves_quote_open(text), leaves_quote_open(F.concat(F.lit('"'), text))
+    flips = (from_outside & ~from_inside).cast("int")
+    fixed = F.struct("line_no", (from_outside.cast("int") + F.col("n_flips")).alias("parity"))
+    is_inside = (F.zeroifnull("last_fixed.parity") + F.col("n_flips")) % 2 == 1
+    steps = {
+        "n_flips": sum_before(flips),
+        "last_fixed": max_before(F.when(from_outside == from_inside, fixed)),
+        "last_start": max_before(F.when(~is_inside, F.col("line_no"))),
+    }
+    for name, running in steps.items():
+        lines = with_running(lines, ["file_name"], ["line_no"], {name: running}, hot)
+    record_start = F.when(is_inside, F.col("last_start")).otherwise(F.col("line_no"))
+    return lines.withColumns({"is_inside": is_inside, "record_start": record_start}).drop(*steps)
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _with_headers(lines: DataFrame) -> DataFrame:
+    headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header_text")
+    return lookup(lines, headers, ["file_name"], spread_by=["line_no"])
 
 
 def read_keyed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:

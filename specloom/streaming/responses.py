@@ -9,6 +9,7 @@ from specloom.functions.hub_answers import HTTP_OK, HTTP_RATE_LIMITED
 from specloom.functions.text import namespace_of
 from specloom.functions.times import is_later_by, utc_hour
 from specloom.jobs.outputs import output_folder
+from specloom.operators.frames import value_range, within_range_of
 from specloom.operators.sessions import with_session_start
 from specloom.operators.skew import lookup
 from specloom.plans.metrics import ENTRY_FIELDS, parse_metrics
@@ -71,12 +72,11 @@ def stream_rate_limit_episodes(
     episodes = BatchTable(spark, f"{folder}/table", EPISODE, EPISODE_KEY)
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
-        refusals.write(arrived.distinct().join(refusals.read(batch - 1), "response_id", "left_anti"), batch)
-        known = refusals.read_with_batch(batch)
-        if batch == 0:
-            changes = _episodes(known)
-        else:
-            changes = _episode_changes(known.where(F.col(BATCH) == batch), known, _standing(episodes.read(batch - 1)))
+        # A second delivery has the time of the first, so only that period of the history is read.
+        delivered = refusals.read(batch - 1, where=within_range_of(arrived, "fetched_at"))
+        refusals.write(arrived.distinct().join(delivered, "response_id", "left_anti"), batch)
+        new = refusals.read(batch, where=F.col(BATCH) == batch)
+        changes = _episode_changes(new, refusals.read(batch), episodes, batch) if batch else _episodes(new)
         episodes.write(changes, batch)
 
     responses = stream_table(spark, data_dir, "repo_responses", files_per_batch)
@@ -94,13 +94,18 @@ def _episodes(refusals: DataFrame) -> DataFrame:
     )
 
 
-def _episode_changes(arrived: DataFrame, known: DataFrame, stored: DataFrame) -> DataFrame:
+def _episode_changes(arrived: DataFrame, known: DataFrame, episodes: BatchTable, batch: int) -> DataFrame:
     """Rebuild the episodes within reach of the new answers. One that merged into another keeps only its key."""
     spans = materialize(_spans(arrived, "fetched_at", "fetched_at"))
+    # An episode's end only ever moves later, or becomes null when it is merged, so the scan may filter on it.
+    earliest, _ = value_range(spans, "first")
+    is_recent = F.col("ended_at") >= (earliest and earliest - EPISODE_GAP)
+    stored = _standing(episodes.read(batch - 1, where=is_recent | F.isnull("ended_at")))
     is_in_reach = ~(is_later_by("first", "ended_at", EPISODE_GAP) | is_later_by("started_at", "last", EPISODE_GAP))
     touched = materialize(lookup(stored, spans, ["namespace"], ["started_at"], "inner").where(is_in_reach))
-    widened = _spans(spans.unionByName(_spans(touched, "started_at", "ended_at")), "first", "last")
-    nearby = lookup(known, widened, ["namespace"], ["response_id"], "inner")
+    widened = materialize(_spans(spans.unionByName(_spans(touched, "started_at", "ended_at")), "first", "last"))
+    period = within_range_of(widened.selectExpr("explode(array(first, last)) AS fetched_at"), "fetched_at")
+    nearby = lookup(known.where(period), widened, ["namespace"], ["response_id"], "inner")
     affected = materialize(nearby.where("fetched_at BETWEEN first AND last"))
     return _episodes(affected).join(touched.select(*EPISODE_KEY), EPISODE_KEY, "full")
 

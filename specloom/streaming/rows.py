@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from specloom.functions.matching import best_candidate, is_excluded
 from specloom.functions.times import is_later_by, utc_day
 from specloom.jobs.outputs import output_folder
+from specloom.operators.frames import within_range_of
 from specloom.operators.grouping import group_means
 from specloom.operators.skew import lookup
 from specloom.plans.linking import attach_candidates
@@ -34,17 +35,30 @@ SEARCH_DEADLINE = timedelta(hours=1)
 def stream_clean_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Clean sheets as they are uploaded, and set their bad lines aside. All lines of a sheet must arrive together."""
+    """Clean sheets as they are uploaded, and set their bad lines aside.
+
+    A sheet that was added by ``land`` may arrive in any number of batches, since every part carries its header.
+    Any other sheet must arrive in one batch, and the stream fails rather than misread one that does not.
+    """
     folder = f"{output_folder(spark, out_dir)}/stream_clean_sheets"
     records = BatchTable(spark, f"{folder}/table", {"file_name": "string", "line_no": "bigint", **SHEET_RECORD})
     bad_lines = BatchTable(spark, f"{folder}/bad_lines", BAD_LINE)
-
-    def store_batch(lines: DataFrame, batch: int) -> None:
-        cleaned = clean_lines(materialize(classify_lines(lines)))
+    seen = BatchTable(spark, f"{folder}/sheets", {"file_name": "string"})
+
+    def store_batch(arrived: DataFrame, batch: int) -> None:
+        sheets = materialize(arrived.select("file_name", "header_text").distinct())
+        whole = sheets.where(F.isnull("header_text"))
+        earlier = seen.read(batch - 1, where=within_range_of(whole, "file_name"))
+        if returning := whole.join(earlier, "file_name", "left_semi").first():
+            raise ValueError(f"More lines of {returning.file_name} arrived after its header was chosen")
+        seen.write(whole, batch)
+
+        headers = sheets.dropna().selectExpr("file_name", "1L AS line_no", "header_text AS line_text")
+        cleaned = clean_lines(materialize(classify_lines(arrived.drop("header_text").unionByName(headers))))
         bad_lines.write(cleaned.bad_lines, batch)
         records.write(cleaned.records, batch)
 
-    drain(stream_table(spark, data_dir, "sheet_lines", files_per_batch), folder, store_batch)
+    drain(stream_table(spark, data_dir, "sheet_lines", files_per_batch, header_text="string"), folder, store_batch)
     return records.read()
 
 
@@ -62,7 +76,9 @@ def stream_link_and_enrich(
     state = F.when(F.isnull("hf_status"), "pending").when(is_usable(), "ready").otherwise("unusable")
 
     def store_batch(hits: DataFrame, batch: int) -> None:
-        links = attach_candidates(rows, hits, rules, "inner").select(ROW_ID, best_candidate("eligible").alias(REPO_ID))
+        # Row ids rise with time, so the range of a batch lets the scan skip nearly all older rows.
+        screened = attach_candidates(rows.where(within_range_of(hits, ROW_ID)), hits, rules, "inner")
+        links = screened.select(ROW_ID, best_candidate("eligible").alias(REPO_ID))
         enriched = lookup(materialize(links).dropna(), cache, [REPO_ID], spread_by=[ROW_ID])
         table.write(enriched.withColumn("state", state), batch)
 

@@ -13,7 +13,18 @@ from specloom.jobs import (
 )
 from specloom.streaming import streams_sql
 
+# The requests that the statements of the serving jobs answer.
+EXAMPLE_REQUESTS = {
+    "list_models": {"provider": " Tessaquine Labs ", "min_context_window": "200000"},
+    "list_repos": {"provider": " ", "limit": "5000"},
+    "repo_detail": {"repo_id": " brindlewock-ai/Marrowen-2-base "},
+}
+
 EXPECTED_SQL = {
+    "run_from_landed_answers": ingest_sql.REPOS_FROM_LANDED_ANSWERS,
+    "serve_from_store": serving_sql.ANSWERS_FROM_STORE,
+    "integrate_saved_files": ingest_sql.ENRICHED_SAVED_RECORDS,
+    "integration_selection_bias": audits_sql.SELECTION_BIAS,
     "run_all_stages": ingest_sql.REPOS_FROM_SHEETS,
     "check_sheet_files": ingest_sql.SHEET_SHAPES,
     "preview_sheet_rows": ingest_sql.FIRST_RECORDS,

@@ -4,16 +4,17 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from specloom.schema import HITS_TYPE, INPUT_TABLES
-from specloom.sources import batch_table
+from specloom.sources import files
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -54,14 +55,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
 @contextmanager
 def stopped_before_commit(folder: str):
     """Expect the block to stop with a batch's files written into ``folder``, but not yet committed."""
-    write_marker = batch_table.write_note
+    write_marker = files.write_note
 
     def write_or_stop(spark: SparkSession, path: str) -> None:
         if f"{folder}/" in path:
             raise RuntimeError("simulated stop")
         write_marker(spark, path)
 
-    with patch.object(batch_table, "write_note", write_or_stop), pytest.raises(Exception, match="simulated stop"):
+    with patch.object(files, "write_note", write_or_stop), pytest.raises(Exception, match="simulated stop"):
         yield
 
 
@@ -94,6 +95,25 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def saved_tables(spark: SparkSession):
+    """Collect the plan of every DataFrame that the block saves or writes, and each checkpoint."""
+    frame_class, saved = type(spark.range(0)), SimpleNamespace(plans=[], checkpoints=[])
+    checkpoint = frame_class.checkpoint
+
+    def record_checkpoint(df: DataFrame) -> DataFrame:
+        saved.plans.append(plan_of(df))
+        saved.checkpoints.append(checkpoint(df))
+        return saved.checkpoints[-1]
+
+    def record_write(df: DataFrame) -> DataFrameWriter:
+        saved.plans.append(plan_of(df))
+        return DataFrameWriter(df)
+
+    with patch.multiple(frame_class, checkpoint=record_checkpoint, write=property(record_write)):
+        yield saved
+
+
 def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 

@@ -3,11 +3,12 @@
 import re
 from collections import Counter
 from random import Random
+from statistics import mean
 
 import pytest
 
 from specloom import MatchRules
-from specloom.jobs import audits, modelling, search, search_sql
+from specloom.jobs import audits, modelling, search, search_sql, shared_sql
 from tests import brute_force
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, records, run_sql, tuples, write_tables
@@ -102,6 +103,24 @@ def test_loose_search_finds_more_confirmed_repositories_than_the_exact_one(spark
     assert len(loose) < 1.25 * len(exact)
 
 
+def test_loose_search_recalls_the_hits_of_the_hub(spark, larger_sample_dir):
+    found = {row["kaggle_row_id"]: row for row in records(search.hub_relevance_search(spark, larger_sample_dir))}
+    hub = run_sql(larger_sample_dir, shared_sql.eligible_hits()).to_pylist()
+    recalled = [hit["hf_repo_id"] in {own["id"] for own in found[hit["kaggle_row_id"]]["candidates"]} for hit in hub]
+    same_link = [hit["hf_repo_id"] == found[hit["kaggle_row_id"]]["hf_repo_id"] for hit in hub if hit["choice"] == 1]
+    assert mean(recalled) >= 0.9 and mean(same_link) >= 0.75
+
+
+def test_rare_names_are_resolved_by_spelling_and_measures_too(spark, tmp_path):
+    sightings = [("Quorvane-3", 10.0), ("Qourvane-3", 10.1), ("Marrowen-2", 40.0), ("Marrowin-2", 400.0)]
+    rows = [
+        {"kaggle_row_id": n, "model_name": name, "compute_power": power} for n, (name, power) in enumerate(sightings)
+    ]
+    found = modelling.resolve_model_identities(spark, write_tables(tmp_path, model_rows=rows, search_hits=[]))
+    merged = found.where("model_name != identity_name").select("model_name", "identity_name")
+    assert tuples(merged) == [("Qourvane-3", "Quorvane-3")]
+
+
 def test_identities_of_planted_models(spark, tmp_path):
     rng = Random(0)
     models = [

@@ -2,14 +2,17 @@
 
 import re
 
-from specloom.plans.metrics import keep_usable_metrics, parse_metrics
+import pytest
+
+from specloom.plans.metrics import keep_usable_metrics, lookup_metrics, parse_metrics
 from specloom.registry import JOBS
 from specloom.sources.tables import read_table
-from tests.support import plan_of
+from tests.expected_sql import EXAMPLE_REQUESTS
+from tests.support import plan_of, saved_tables, write_tables
 
 
 def test_a_listing_pushes_its_filters_into_the_scan_and_shuffles_nothing(spark, sample_dir):
-    plan = plan_of(JOBS["list_models"](spark, sample_dir))
+    plan = plan_of(JOBS["list_models"](spark, sample_dir, **EXAMPLE_REQUESTS["list_models"]))
     assert "EqualTo(provider,Tessaquine Labs)" in plan and "GreaterThanOrEqual(context_window,200000)" in plan
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan and "price_rating" not in plan
 
@@ -25,3 +28,40 @@ def test_hits_are_cut_to_one_page_before_the_shuffle(spark, sample_dir):
 def test_a_body_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     usable = keep_usable_metrics(parse_metrics(read_table(spark, sample_dir, "repo_responses")))
     assert plan_of(usable).count("regexp_replace(body") == 1
+
+
+def test_the_earliest_answers_are_found_without_bodies_and_fetched_by_broadcast(spark, sample_dir):
+    with saved_tables(spark) as saved:
+        entries = lookup_metrics(*(read_table(spark, sample_dir, name) for name in ("metrics_cache", "repo_responses")))
+    assert saved.plans and not any("body" in plan for plan in saved.plans)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(entries)
+
+
+def test_only_the_winning_search_answers_are_decoded(spark, sample_dir):
+    with saved_tables(spark) as saved:
+        JOBS["candidates_from_responses"](spark, sample_dir)
+    choosing, decoding = (plan for plan in saved.plans if "search_responses" in plan)
+    assert "regexp_replace" not in choosing
+    assert decoding.index("Left keys [1]: [response_id") < decoding.index("regexp_replace(body")
+
+
+@pytest.mark.parametrize("name", ["official_hits_lost_to_cut", "hub_relevance_search"])
+def test_broad_searches_save_no_table_of_all_pairs(spark, tmp_path, any_size, name):
+    # Each of 30 made-up searches matches all 400 ids.
+    words = [f"w{n:02}" for n in range(30)]
+    rows = [{"kaggle_row_id": n, "model_name": word, "provider": "Meta"} for n, word in enumerate(words)]
+    catalog = [{"id": f"meta-llama/{'-'.join(words)}-{n}", "downloads": n} for n in range(400)]
+    folder = write_tables(tmp_path, model_rows=rows, hub_catalog=catalog, search_hits=[])
+    with saved_tables(spark) as saved:
+        assert JOBS[name](spark, folder).count() == 30
+    assert max(table.count() for table in saved.checkpoints) <= 2 * 51 * 30
+
+
+def test_request_logs_sort_only_what_was_asked_for(spark, tmp_path):
+    archive = [{"kaggle_row_id": n, "provider": f"p{n % 50}", "hf_repo_id": str(n)} for n in range(500)]
+    requests = [{"request_id": n, "endpoint": name, "provider": "p7"} for n, name in enumerate(["repos", "models"])]
+    folder = write_tables(tmp_path, archive_rows=archive, api_requests=requests)
+    for name in ("answer_repo_requests", "answer_model_requests"):
+        with saved_tables(spark) as saved:
+            JOBS[name](spark, folder)
+        assert re.search(r"row_number\(\), 2000, Partial", saved.plans[-1]) and saved.checkpoints[-1].count() == 10

@@ -65,6 +65,13 @@ def test_a_stage_names_its_missing_input(spark, tmp_path, stage, missing):
         run_all_stages(spark, str(tmp_path), str(tmp_path), stage)
 
 
+def test_a_table_that_was_not_committed_is_refused(spark, tmp_path):
+    unmarked = spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{tmp_path}/tables/row_level")
+    with pytest.raises(FileNotFoundError, match="unfinished input: .*/row_level"):
+        run_all_stages(spark, str(tmp_path), str(tmp_path), "roll_up")
+
+
 def test_checks_on_a_missing_store_fail(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         storage.store_consistency_checks(spark, awkward_dir, store_dir=str(tmp_path))

@@ -1,4 +1,4 @@
-"""Requests with other parameters than the defaults."""
+"""Listings and lookups under all kinds of parameters."""
 
 import json
 import math
@@ -63,16 +63,36 @@ def test_repo_detail(spark, data_dir):
     assert serving.repo_detail(spark, data_dir, " ").isEmpty()
 
 
+def test_an_omitted_parameter_filters_nothing_and_the_limit_is_200(spark, tmp_path):
+    archive = [{"kaggle_row_id": n, "provider": "Acme", "context_window": n, "hf_repo_id": str(n)} for n in range(250)]
+    folder = write_tables(tmp_path, archive_rows=archive)
+    assert serving.list_models(spark, folder, provider="Acme", max_context_window="68").count() == 69
+    assert serving.list_models(spark, folder).count() == serving.list_repos(spark, folder).count() == 200
+
+
+def test_a_repository_of_several_pages_comes_whole_or_by_the_page(spark, tmp_path, any_size):
+    archive = [{"kaggle_row_id": n, "context_window": n % 7, "hf_repo_id": "big"} for n in range(4500)]
+    folder, ordered = write_tables(tmp_path, archive_rows=archive), sorted(range(4500), key=lambda n: -(n % 7))
+
+    def served(page: int | None) -> list[tuple]:
+        return tuples(
+            serving.repo_detail(spark, folder, "big", page).select("n_kaggle_rows", "kaggle_rows.kaggle_row_id")
+        )
+
+    assert [served(page) for page in (None, 3, 4)] == [[(4500, ordered)], [(4500, ordered[4000:])], [(4500, [])]]
+
+
 def test_a_repository_without_rows_has_an_empty_list(spark, data_dir):
     repos = small_table(spark, [("a/none",)], "hf_repo_id string")
     document = serving_plans.repo_document(repos, read_table(spark, data_dir, "archive_rows"), "a/none")
     assert tuples(document) == [("a/none", [])]
 
 
-def test_answers_that_span_two_pages(spark, tmp_path):
+@pytest.mark.parametrize("sizes", [[None, *range(12)], [None, 2, *[5] * 9, 8]], ids=["even", "one_common_size"])
+def test_answers_that_span_two_pages(spark, tmp_path, sizes):
     rng = Random(0)
     archive = [
-        {"kaggle_row_id": n, "provider": rng.choice("AAAB"), "context_window": rng.choice([None, *range(12)])}
+        {"kaggle_row_id": n, "provider": rng.choice("AAAB"), "context_window": rng.choice(sizes)}
         for n in range(7000)
     ]
     requests = [

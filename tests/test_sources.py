@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -11,12 +12,12 @@ from pyspark.errors import SparkRuntimeException
 from specloom.operators.frames import small_table
 from specloom.operators.quality import DataQualityError
 from specloom.plans.keyed_files import read_metrics_cache
-from specloom.sources import formats
+from specloom.sources import batch_table, formats
 from specloom.sources.batch_table import BatchTable
 from specloom.sources.store import open_store, replace_store
 from specloom.sources.uploads import read_keyed_files, read_sheet_lines
 from specloom.workspace import new_folder, shared_folder
-from tests.support import settings, tuples
+from tests.support import settings, stopped_before_commit, tuples
 
 ODD_TEXTS = [" a ", "a,b", '"', 'a""b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "end\n", "#note", "研究所🦉", "x" * 100_000]
 
@@ -69,6 +70,20 @@ def test_line_numbers_hold_across_files_and_splits(spark, tmp_path):
     assert [(path.rpartition("/")[2], n, line) for path, n, line in found] == expected
 
 
+def test_quoted_cells_may_span_lines_and_splits(spark, tmp_path, any_size):
+    rng = Random(0)
+    cells = [
+        ["".join(rng.choices(['"', ",", "\n", "\r", "\r\n", "a"], k=rng.randint(1, 6))) for _ in "ab"] for _ in range(80),
+    ]
+    with (tmp_path / "sound.csv").open("w", newline="") as sheet:
+        csv.writer(sheet).writerows(cells)
+    (tmp_path / "torn.csv").write_text('h\n"open\nkept\n"a",b\n"c\nd"\n"never closed\nlast')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}):
+        found = tuples(read_sheet_lines(spark, str(tmp_path)))
+    assert list(csv.reader(text for _, _, text in found[:80])) == cells
+    assert [text for _, _, text in found[80:]] == ["h", '"open', "kept", '"a",b', '"c\nd"', '"never closed', "last"]
+
+
 def test_keyed_json_files_are_read_whole_and_damaged_ones_reported(spark, tmp_path):
     text = json.dumps({"a.b/c": {"hf_status": "ok", "hf_downloads": 3}}, indent=2)
     (tmp_path / "good.json").write_text(text)
@@ -107,6 +122,16 @@ def test_compaction_keeps_the_rows_and_skips_the_old_files(spark, keyed_table):
     assert not any("batch=0" in path or "batch=1" in path for path in keyed_table.read().inputFiles())
 
 
+def test_a_table_without_a_key_folds_each_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "COMPACT_EVERY", 2)
+    table = BatchTable(spark, str(tmp_path), {"id": "bigint"})
+    for batch in range(5):
+        table.append(spark.range(batch, batch + 1))
+    assert tuples(table.read_with_batch()) == [(n, n) for n in range(5)]
+    assert tuples(table.read(until=2)) == [(0,), (1,), (2,)]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot=1", "snapshot=3", "batch=4"}
+
+
 @pytest.fixture
 def store_dir(spark, tmp_path):
     rows = small_table(
@@ -132,14 +157,18 @@ def test_a_bad_table_replaces_nothing(spark, store_dir):
     assert tuples(spark.sql("SELECT * FROM llm_row JOIN llm_repo USING (hf_repo_id)")) == [("a/b", 1, 4096)]
 
 
-def test_a_half_replaced_store_cannot_be_opened(spark, store_dir):
-    rows = spark.range(1).selectExpr(
-        "id AS kaggle_row_id", "'x' AS hf_repo_id", "string(raise_error('stop')) AS model_name"
-    )
-    with pytest.raises(Exception, match="stop"):
-        replace_store(rows, spark.sql("SELECT 'x' AS hf_repo_id"), store_dir)
+def test_a_stopped_replacement_leaves_the_old_store_in_service(spark, store_dir):
+    rows, repos = spark.sql("SELECT 2 AS kaggle_row_id, 'x' AS hf_repo_id"), spark.sql("SELECT 'x' AS hf_repo_id")
+    with stopped_before_commit("version=1"):
+        replace_store(rows, repos, store_dir)
+    assert [tuples(table.select("hf_repo_id")) for table in open_store(spark, store_dir)] == [[("a/b",)]] * 2
+    replace_store(rows, repos, store_dir)
+    assert [tuples(table.select("hf_repo_id")) for table in open_store(spark, store_dir)] == [[("x",)]] * 2
+
+    with stopped_before_commit("version=0"):
+        replace_store(rows, repos, f"{store_dir}/other")
     with pytest.raises(FileNotFoundError, match="unfinished store"):
-        open_store(spark, store_dir)
+        open_store(spark, f"{store_dir}/other")
 
 
 def test_scratch_goes_to_the_folder_that_the_session_names(spark):
