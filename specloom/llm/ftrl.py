@@ -16,7 +16,9 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 3
 
-    def fit(self, examples: Iterable[tuple[np.ndarray, np.ndarray, int]], n_features: int, n_classes: int) -> np.ndarray:
+    def fit(
+        self, examples: Iterable[tuple[np.ndarray, np.ndarray, int]], n_features: int, n_classes: int
+    ) -> np.ndarray:
         """The weights by feature and class, from examples of distinct features, their values and a class."""
         examples = list(examples)
         leader, squares = np.zeros((2, n_features, n_classes), np.float32)

@@ -74,4 +74,5 @@ def _place(batches: Batches, shared: Broadcast):
         ranks = batch["rank"].to_numpy()
         entry = slots.first_rank.searchsorted(ranks, "right") - 1
         repeat, place = np.divmod(ranks - slots.first_rank[entry], slots.per_sequence[entry])
-        yield batch["row"], slots.first_sequence[entry] + repeat, slots.first_offset[entry] + place * slots.length[entry]
+        offsets = slots.first_offset[entry] + place * slots.length[entry]
+        yield batch["row"], slots.first_sequence[entry] + repeat, offsets

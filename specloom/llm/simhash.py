@@ -104,7 +104,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _fingerprint(batches: Batches, shingle_words: int):
     for chunk in chunks(batches, limit=2**22):
-        yield chunk["doc"], np.array([fingerprint(text, shingle_words) for text in chunk["text"].to_pylist()], np.uint64)
+        fingerprints = [fingerprint(text, shingle_words) for text in chunk["text"].to_pylist()]
+        yield chunk["doc"], np.array(fingerprints, np.uint64)
 
 
 def _distinct_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -119,7 +120,7 @@ def _distinct_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFr
 
 
 def _divide(buckets: DataFrame, n_blocks: int) -> DataFrame:
-    """Copy each row into one finer bucket per block of its ``width`` unused bits, which are the low ones of ``rest``."""
+    """Copy each row into one finer bucket per block of its ``width`` unused bits, the low ones of ``rest``."""
     blocks = buckets.withColumn("block", F.explode(F.lit(list(range(n_blocks)))))
     blocks = blocks.selectExpr(
         "*", f"int(width * block div {n_blocks}) AS low", f"int(width * (block + 1) div {n_blocks}) AS high"

@@ -62,7 +62,7 @@ class _LyndonGrouping:
             self._refine(*self._hand_over(steps[-1].astype(np.intp)))
 
     def _hand_over(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Append each chain of adjacent members to its previous smaller suffix. Returns those, and the chains' lengths."""
+        """Append each chain of adjacent members to its previous smaller suffix; return those and the lengths."""
         before = self.previous_open[members]
         heads, lengths = runs_between(before[1:] != members[:-1])
         stops = heads + lengths

@@ -93,7 +93,10 @@ def test_odd_rows_come_back_out_of_the_assembled_sequences(spark):
     pieces, sequences = records(placed), {row["sequence_id"]: row for row in records(assemble_sequences(placed))}
     assert_tightly_packed(pieces, 100)
     recovered = [
-        (*list(piece.values())[:4], sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :][: 4 * piece["length"]])
+        (
+            *list(piece.values())[:4],
+            sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :][: 4 * piece["length"]],
+        )
         for piece in pieces
     ]
     assert_same_rows(recovered, plain_pieces(odd_rows(), 100))
@@ -122,5 +125,7 @@ def test_an_empty_table(spark):
 def test_the_job(spark, larger_sample_dir):
     placed = packed_sequences(spark, larger_sample_dir)
     expected = plain_pieces(table_rows(larger_sample_dir, "documents", "doc_id", "text"), 4096)
-    assert_same_rows(tuples(placed.drop("sequence_id", "offset")), [(*rest, zlib.crc32(ids)) for *rest, ids in expected])
+    assert_same_rows(
+        tuples(placed.drop("sequence_id", "offset")), [(*rest, zlib.crc32(ids)) for *rest, ids in expected]
+    )
     assert_tightly_packed(records(placed), 4096)

@@ -92,7 +92,13 @@ def test_an_empty_table(spark):
 
 def test_the_job_reports_digests(spark, sample_dir):
     expected = [
-        (r["doc_id"], r["n_bytes"], r["n_bytes"] - len(r["kept"]), len(r["spans"]), hashlib.sha256(r["kept"]).hexdigest())
+        (
+            r["doc_id"],
+            r["n_bytes"],
+            r["n_bytes"] - len(r["kept"]),
+            len(r["spans"]),
+            hashlib.sha256(r["kept"]).hexdigest(),
+        )
         for r in brute_force(table_rows(sample_dir, "documents", "doc_id", "text"), 200)
     ]
     assert_same_rows(tuples(repeated_passages(spark, sample_dir)), expected)
