@@ -44,11 +44,8 @@ def test_fingerprints(text):
 
 
 def test_groups_of_planted_copies_and_odd_rows(spark):
-    found = [
-        (doc_id, bits % 2**64, group) for doc_id,
-        bits,
-        group in tuples(simhash_groups(documents(spark, planted_rows()))),
-    ]
+    groups = tuples(simhash_groups(documents(spark, planted_rows())))
+    found = [(doc_id, bits % 2**64, group) for doc_id, bits, group in groups]
     assert_same_rows(found, brute_force(planted_rows()))
     assert len({bits for _, bits, group in found if group == 1}) > 3
 
