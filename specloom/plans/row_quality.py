@@ -10,7 +10,6 @@ from specloom.operators.edit_distance import best_matches, close_matches
 from specloom.operators.frames import (
     drop_blank_keys,
     exact_measures_to_rows,
-    measures_to_rows,
     nans_to_null,
     non_finite_to_null,
     small_table,
