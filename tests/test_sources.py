@@ -72,9 +72,8 @@ def test_line_numbers_hold_across_files_and_splits(spark, tmp_path):
 
 def test_quoted_cells_may_span_lines_and_splits(spark, tmp_path, any_size):
     rng = Random(0)
-    cells = [
-        ["".join(rng.choices(['"', ",", "\n", "\r", "\r\n", "a"], k=rng.randint(1, 6))) for _ in "ab"] for _ in range(80),
-    ]
+    parts = ['"', ",", "\n", "\r", "\r\n", "a"]
+    cells = [["".join(rng.choices(parts, k=rng.randint(1, 6))) for _ in "ab"] for _ in range(80)]
     with (tmp_path / "sound.csv").open("w", newline="") as sheet:
         csv.writer(sheet).writerows(cells)
     (tmp_path / "torn.csv").write_text('h\n"open\nkept\n"a",b\n"c\nd"\n"never closed\nlast')
