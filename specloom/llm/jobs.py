@@ -7,19 +7,15 @@ from specloom.llm.decontamination import find_contamination
 from specloom.llm.embeddings import embedding_groups
 from specloom.llm.language import fit_languages, identify_languages
 from specloom.llm.licenses import scan_licenses, standard_templates
-from specloom.llm.packing import pack_pieces
+from specloom.llm.packing import PACKING_TOKENIZER, packing_manifest
 from specloom.llm.quality import importance_resample, target_from_labels
 from specloom.llm.repeats import find_repeats
 from specloom.llm.simhash import simhash_groups
 from specloom.llm.token_counts import UnigramModel, count_tokens
-from specloom.llm.tokenizing import tokenize_into_pieces
 from specloom.llm.urls import ALLOW, BLOCK, filter_urls, rule_table
 from specloom.operators.frames import spread_out
 from specloom.sources.tables import read_table_as_written
 
-SEQUENCE_LENGTH = 4096
-END_OF_DOCUMENT_ID = 1
-PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 URL_RULES = [
@@ -92,11 +88,5 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_resample(docs, *target_from_labels(docs, read_table_as_written(spark, data_dir, "labels")))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_path: str = PACKING_TOKENIZER) -> DataFrame:
-    """Where each piece of ``docs`` goes. Its ids are reduced to a checksum first, so that none is shuffled."""
-    pieces = tokenize_into_pieces(docs, tokenizer_path, END_OF_DOCUMENT_ID, SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_out(read_table_as_written(spark, data_dir, "documents"))

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from specloom.llm.encoder import Encoder
-from specloom.llm.jobs import PACKING_TOKENIZER, packed_sequences
-from specloom.llm.packing import assemble_sequences, pack_pieces
+from specloom.llm.jobs import packed_sequences
+from specloom.llm.packing import PACKING_TOKENIZER, assemble_sequences, pack_pieces
 from specloom.llm.packing_plan import enumerate_patterns, fit_repeats, pack_residual, plan_packing, round_repeats
 from specloom.llm.tokenizing import tokenize_into_pieces
 from specloom.llm.vocabularies import read_vocabulary_file
