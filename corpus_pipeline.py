@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from specloom.llm.corpus import save
 from specloom.llm.decontamination import drop_contaminated
-from specloom.llm.jobs import packing_manifest
+from specloom.llm.packing import packing_manifest
 from specloom.llm.quality import keep_resampled, target_from_labels
 from specloom.llm.repeats import remove_repeats
 from specloom.llm.simhash import drop_near_duplicates
