@@ -87,8 +87,11 @@ class HotKeys:
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], limit: int) -> "HotKeys":
         """The keys above ``limit`` in a table that already has each key's ``count``."""
-        loads = counts.where(F.col("count") > limit).groupBy(F.xxhash64(*keys).alias("_hash"))
-        return cls._from_loads(loads.agg((F.sum("count") / limit).alias("load")))
+        above = counts.where(F.col("count") > limit)
+        if above.isEmpty():
+            return cls()
+        by_hash = above.groupBy(F.xxhash64(*keys).alias("_hash"))
+        return cls._from_loads(by_hash.agg((F.sum("count") / limit).alias("load")))
 
     @classmethod
     def _from_loads(cls, loads: DataFrame) -> "HotKeys":
