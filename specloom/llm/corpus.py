@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specloom.operators.graph import connected_components
-from specloom.operators.skew import lookup, max_broadcast_bytes
+from specloom.operators.skew import HotKeys, lookup, max_broadcast_bytes, max_group_rows
+from specloom.session import setting, shuffle_partitions
 from specloom.workspace import materialize, new_folder
 
 DOC_TYPE = "struct<doc_id: bigint, text_hash: int>"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_NOT_WORTH_SPLITTING = 1000
 
 
 def text_or_empty() -> Column:
@@ -42,20 +44,11 @@ def save(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, label)
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for steps whose work is too heavy to be merged by input size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def sized_lookup(
     facts: DataFrame, table: DataFrame, table_bytes: int, keys: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
@@ -65,6 +58,18 @@ def sized_lookup(
     return lookup(facts, table, keys, spread_by, how)
 
 
+def counted_lookup(
+    facts: DataFrame, counts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join saved ``facts`` to a saved table that has the ``count`` of each key in them.
+
+    Those counts name the hot keys exactly, so every key above a task's fair share is salted, without a sample.
+    """
+    spark = facts.sparkSession
+    limit = min(max_group_rows(spark), max(facts.count() // shuffle_partitions(spark), _ROWS_NOT_WORTH_SPLITTING))
+    return lookup(facts, counts, keys, spread_by, how, HotKeys.from_counts(counts, keys, limit))
+
+
 def with_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``leader`` to a saved table of ``node, first``: the least ``first`` that ``source, target`` edges reach."""
     linked = materialize(nodes.select("node", "first").join(connected_components(edges), "node"))

@@ -1,72 +1,39 @@
-"""Near-duplicate vectors by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, 2004).
+"""Near-duplicate vectors by Euclidean p-stable hashing.
 
 On the unit sphere a cosine is a distance. Each table projects the normalized vectors on some Gaussian directions
 and quantizes the results, and vectors in the same cell have their cosine checked exactly.
 
 Only ids are shuffled per table. A vector follows only into buckets where it has company, and only once if several
 tables bring the same company together. A large bucket is checked in tiles on many tasks, which report counts and
-a spanning forest instead of pairs.
+a spanning forest instead of pairs. A crowd of near copies is spared its pairs: vectors within half the linking
+angle of one centre form a *clique*, whose members are all linked and need only be checked against outsiders.
 """
 
 import math
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specloom.llm.arrays import runs, scramble, unite
+from specloom.llm.arrays import runs, unite
 from specloom.llm.batches import Batches, map_batches, whole_groups
-from specloom.llm.corpus import save, shuffle_partitions, with_leaders
+from specloom.llm.corpus import counted_lookup, save, with_leaders
+from specloom.llm.stable_hash import StableHash, on_grid, unit_vectors
+from specloom.operators.frames import small_table
+from specloom.operators.ordering import list_in_order
 from specloom.operators.skew import lookup
+from specloom.session import shuffle_partitions
 
 MIN_COSINE = 0.95
 MISS_RATE = 0.001
 TILE_SIZE = 512
 
-# The width of a cell in units of the greatest linked distance. Around this value a given recall is cheapest.
-_CELL_WIDTH = 6.0
-# Tables are made so fine that this many orthogonal vectors are expected to share a vector's cell.
-_STRANGERS_PER_CELL = 0.05
-# Projections are sums of products of multiples of this. They are exact, so every machine finds the same cell.
-_GRID = 2.0**-16
 _VECTORS_AT_ONCE = 1024
-
-
-@dataclass(frozen=True)
-class StableHash:
-    """``n_tables`` hash functions of ``n_projections`` quantized projections each."""
-
-    n_tables: int
-    n_projections: int
-    width: float
-    seed: int = 0
-
-    @classmethod
-    def design(cls, n_vectors: int, min_cosine: float, miss_rate: float, seed: int = 0) -> "StableHash":
-        """Cells fine enough for ``n_vectors``, and enough tables to miss a pair at the threshold only that rarely."""
-        reach = max(math.sqrt(2 - 2 * min_cosine), 2**-6)
-        width = _CELL_WIDTH * reach
-        crowding = max(n_vectors, 1) / _STRANGERS_PER_CELL
-        n_projections = math.ceil(math.log(crowding) / -math.log(collision_probability(math.sqrt(2), width)))
-        hit = collision_probability(reach, width) ** n_projections
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-hit)), n_projections, width, seed)
-
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The bucket of each vector in each table. Different tables and dimensions share none."""
-        directions, offsets, weights = _draw(self, vectors.shape[1])
-        units = _on_grid(vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True)))
-        cells = np.floor((units @ directions + offsets) / self.width).astype(np.int64).view(np.uint64)
-        terms = (2 * cells + 1) * weights
-        return scramble(terms.reshape(len(vectors), self.n_tables, self.n_projections).sum(axis=2))
-
-
-def collision_probability(distance: float, width: float) -> float:
-    """How likely one quantized Gaussian projection puts two points at ``distance`` into the same cell."""
-    ratio = width / distance
-    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) * (1 - math.exp(-(ratio**2) / 2)) / ratio
+# So many of the fullest cells may found a clique. The vectors of any further crowd are checked pair by pair.
+_MAX_CLIQUES = 1024
 
 
 def embedding_groups(
@@ -81,7 +48,7 @@ def embedding_groups(
     No pair below ``min_cosine`` is linked. One right at it is missed with probability ``miss_rate``, closer ones
     far more rarely, and identical vectors never. Vectors that are null, empty or zero, or hold a null or non-finite
     component, link with nothing; nor do vectors of different lengths. Repeated rows are copies of each other. A
-    null id is never ``kept``. ``tile_size`` changes the cost only.
+    null id is never ``kept``. A task checks about ``tile_size`` vectors against as many at a time.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -93,8 +60,12 @@ def embedding_groups(
     distinct = save(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     hasher = StableHash.design(distinct.count(), min_cosine, miss_rate, seed)
-    tiles = _tiles(distinct.select("node", "copies", "embedding"), hasher, tile_size)
-    found = save(map_batches(tiles, _check, "node bigint, root bigint, n bigint", hasher, min_cosine), "links")
+    cells = map_batches(distinct.select("node", "embedding"), _hash, "node long, table short, bucket long", hasher)
+    cells = save(cells, "cells")
+    cliques = _cliques(distinct, cells.where("table = 0"), min_cosine, tile_size)
+    jobs = _jobs(_members(cells, cliques), distinct.select("node", "copies", "embedding"), tile_size)
+    found = map_batches(jobs, _check, "node bigint, root bigint, n bigint", hasher, min_cosine)
+    found = save(found.union(_links_within(cliques)), "links")
     edges = found.where("node != root").selectExpr("node AS source", "root AS target")
     nodes = with_leaders(distinct.drop("embedding"), edges)
     nodes = nodes.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
@@ -106,38 +77,98 @@ def embedding_groups(
     return linked.union(alone).withColumn("kept", F.expr("nvl(vec_id = component_id, false)"))
 
 
-def _tiles(vectors: DataFrame, hasher: StableHash, tile_size: int) -> DataFrame:
-    """The vectors clustered by ``job``: a pair of tiles of a bucket, in which ``is_second`` tells them apart."""
-    cells = map_batches(vectors.drop("copies"), _hash, "node bigint, table smallint, bucket bigint", hasher)
-    cells = save(cells, "cells")
+def _cliques(vectors: DataFrame, cells: DataFrame, min_cosine: float, crowd_size: int) -> DataFrame:
+    """``node, copies, clique`` for the vectors that lie close to the mean direction of a crowded cell."""
+    spark, schema = vectors.sparkSession, "node bigint, copies bigint, clique int"
+    sizes = cells.groupBy("bucket").count().where(F.col("count") > crowd_size)
+    crowded = sizes.orderBy(F.desc("count"), "bucket").select("bucket").take(_MAX_CLIQUES)
+    if not crowded:
+        return small_table(spark, [], schema)
+    founders = small_table(spark, enumerate(bucket for (bucket,) in crowded), "clique int, bucket bigint")
+    crowds = cells.join(F.broadcast(founders), "bucket").join(vectors, "node").select("clique", "embedding")
+    sums = map_batches(crowds, _sum_directions, "clique int, axis int, value double").groupBy("clique", "axis")
+    centres = sums.agg(F.sum("value").alias("value")).groupBy("clique").agg(list_in_order("value", "axis"))
+    centres = spark.sparkContext.broadcast({clique: np.array(centre) for clique, centre in sorted(centres.collect())})
+    # The margin keeps rounding from admitting a vector that is a hair too far out.
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    candidates = vectors.select("node", "copies", "embedding")
+    return save(map_batches(candidates, _join_cliques, schema, centres, half_angle_cosine), "cliques")
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return cliques.join(F.broadcast(totals), "clique").selectExpr("node", "root", "total - copies AS n")
+
+
+def _members(cells: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The ``node``, ``table`` and ``clique`` of all that have company in a ``bucket`` that no earlier one repeats."""
     buckets = cells.groupBy("bucket").agg(
-        *map(F.expr, ["min(table) table", "count(*) size", "bit_xor(xxhash64(node)) company"])
+        F.min("table").alias("table"), F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("company")
     )
-    earliest = buckets.where("size > 1").groupBy("size", "company").agg(F.min_by("bucket", "table").alias("bucket"))
-    members = save(lookup(cells, earliest.drop("company"), ["bucket"], ["node"], "inner"), "members")
+    earliest = buckets.where("count > 1").groupBy("count", "company").agg(F.min_by("bucket", "table").alias("bucket"))
+    members = counted_lookup(cells, save(earliest.drop("company"), "buckets"), ["bucket"], ["node"], "inner")
+    return save(members.join(cliques.drop("copies"), "node", "left"), "members")
+
 
-    tiled = members.join(vectors, "node").withColumn("n_tiles", F.ceil(F.col("size") / tile_size))
-    tiled = tiled.selectExpr("*", "pmod(xxhash64(node), n_tiles) AS own", "explode(sequence(0, n_tiles - 1)) AS other")
-    jobs = tiled.selectExpr(
+def _jobs(members: DataFrame, vectors: DataFrame, tile_size: int) -> DataFrame:
+    """The vectors clustered by ``job``: a pair of tiles of a bucket, in which ``is_second`` tells them apart.
+
+    The bucket's ``main`` clique has tiles of its own, after the others, and these are not paired with each other.
+    """
+    shares = members.groupBy("bucket", "count", "clique").agg(F.count("clique").alias("n"))
+    buckets = shares.groupBy("bucket", "count").agg(F.max(F.struct("n", "clique")).alias("main"))
+    buckets = save(buckets.where("main.n < count"), "buckets")
+    tiled = counted_lookup(members.drop("count"), buckets, ["bucket"], ["node"], "inner").join(vectors, "node")
+
+    n_others, n_main = (F.expr(f"ceil({size} / {tile_size})") for size in ("(count - main.n)", "main.n"))
+    is_main, lot = F.col("clique") == F.col("main.clique"), F.xxhash64("node")
+    own = F.when(is_main, n_others + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_others))
+    n_partners = F.when(is_main, n_others).otherwise(n_others + n_main)
+    paired = tiled.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    jobs = paired.selectExpr(
         "xxhash64(bucket, least(own, other), greatest(own, other)) AS job",
         "own = other AS is_diagonal",
         "own > other AS is_second",
+        "nvl(clique, ~node) AS clique",
         "table",
         *vectors.columns,
     )
     return jobs.repartition(shuffle_partitions(vectors.sparkSession), "job").sortWithinPartitions("job", "node")
 
 
-def _hash(batches: Batches, hasher: StableHash):
+def _of_one_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A bounded number of rows at a time whose vectors are equally long, and those vectors."""
     for batch in batches:
         dimensions = batch["embedding"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions):
             alike = batch.filter(dimensions == dimension)
             for first in range(0, len(alike), _VECTORS_AT_ONCE):
-                part = alike[first : first + _VECTORS_AT_ONCE]
-                nodes = part["node"].to_numpy().repeat(hasher.n_tables)
-                tables = np.tile(np.arange(hasher.n_tables), len(part))
-                yield nodes, tables, hasher.buckets(_matrix(part["embedding"])).ravel()
+                rows = alike[first : first + _VECTORS_AT_ONCE]
+                yield rows, _matrix(rows["embedding"])
+
+
+def _hash(batches: Batches, hasher: StableHash):
+    for rows, vectors in _of_one_length(batches):
+        tables = np.tile(np.arange(hasher.n_tables), len(rows))
+        yield rows["node"].to_numpy().repeat(hasher.n_tables), tables, hasher.buckets(vectors).ravel()
+
+
+def _sum_directions(batches: Batches):
+    for rows, vectors in _of_one_length(batches):
+        cliques, places = np.unique(rows["clique"].to_numpy(), return_inverse=True)
+        sums = np.zeros((len(cliques), vectors.shape[1]))
+        np.add.at(sums, places, on_grid(unit_vectors(vectors)))
+        yield cliques.repeat(sums.shape[1]), np.tile(np.arange(sums.shape[1]), len(cliques)), sums.ravel()
+
+
+def _join_cliques(batches: Batches, centres: Broadcast, min_cosine: float):
+    """Each vector joins the first centre that it is close to, so that a crowd over several cells is one clique."""
+    for rows, vectors in _of_one_length(batches):
+        fitting = {clique: centre for clique, centre in centres.value.items() if len(centre) == vectors.shape[1]}
+        if fitting:
+            close = unit_vectors(vectors) @ unit_vectors(np.array(list(fitting.values()))).T >= min_cosine
+            inside = close.any(axis=1)
+            yield *rows.filter(inside).columns[:2], np.array(list(fitting))[close[inside].argmax(axis=1)]
 
 
 def _check(batches: Batches, hasher: StableHash, min_cosine: float):
@@ -154,6 +185,8 @@ def _check_job(job: pa.RecordBatch, hasher: StableHash, min_cosine: float) -> np
     rows, columns = np.flatnonzero(~is_second), np.flatnonzero(is_second | is_diagonal)
     norms = np.linalg.norm(vectors, axis=1)
     close = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns]) >= min_cosine
+    cliques = job["clique"].to_numpy()
+    close &= cliques[rows, None] != cliques[columns]
     left, right = np.nonzero(np.triu(close, 1) if is_diagonal else close)
     if not len(left):
         return np.empty((3, 0), np.int64)
@@ -176,15 +209,3 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length in double precision, each scaled by a power of two so that no square overflows."""
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _GRID) * _GRID
-
-
-@lru_cache(maxsize=4)
-def _draw(hasher: StableHash, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    random = np.random.default_rng([hasher.seed, dimension])
-    count = hasher.n_tables * hasher.n_projections
-    directions = _on_grid(random.standard_normal((dimension, count)))
-    return directions, random.uniform(0, hasher.width, count), random.integers(2**64, size=count, dtype=np.uint64)

@@ -19,9 +19,10 @@ from xxhash import xxh3_64_intdigest
 
 from specloom.llm.arrays import SpanHasher, ranges, runs, runs_between, sliding_minimum
 from specloom.llm.batches import Batches, byte_lengths, chunks, joined_bytes, lists, map_batches, whole_groups
-from specloom.llm.corpus import DOC_TYPE, doc_key, save, shuffle_partitions, text_or_empty
+from specloom.llm.corpus import DOC_TYPE, doc_key, save, text_or_empty
 from specloom.llm.suffix_array import suffix_arrays
 from specloom.operators.skew import lookup
+from specloom.session import shuffle_partitions
 
 MIN_LENGTH = 200
 MAX_VARIANTS = 256

@@ -18,8 +18,9 @@ from xxhash import xxh64_intdigest
 
 from specloom.llm.arrays import portions, ranges, runs, scramble, unite
 from specloom.llm.batches import Batches, chunks, map_batches, whole_groups
-from specloom.llm.corpus import DOC_TYPE, doc_key, keyed_rows, save, shuffle_partitions, text_or_empty, with_leaders
+from specloom.llm.corpus import DOC_TYPE, doc_key, keyed_rows, save, text_or_empty, with_leaders
 from specloom.operators.skew import lookup
+from specloom.session import shuffle_partitions
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

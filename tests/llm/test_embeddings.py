@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from specloom.llm.embeddings import StableHash, embedding_groups
+from specloom.llm import embeddings
+from specloom.llm.embeddings import embedding_groups
 from specloom.llm.jobs import embedding_duplicates
+from specloom.llm.stable_hash import StableHash
 from specloom.operators.frames import small_table
 from tests.brute_force import components
 from tests.llm.corpora import table_rows, with_clashing_columns
@@ -37,13 +39,21 @@ def at_cosine(vectors: np.ndarray, cosine: float, random: np.random.Generator) -
 def test_every_link_counts_once_in_a_crowd_of_copies_and_near_copies(spark, tile_size):
     random = np.random.default_rng(0)
     strangers = random.standard_normal((150, 32))
-    crowd = strangers[0] + 0.2 * random.standard_normal((100, 32))
+    crowd = strangers[[0, 149] * 150] + random.uniform(0, 0.3, (300, 1)) * random.standard_normal((300, 32))
     borderline = [at_cosine(strangers[1:30], 0.9501, random), at_cosine(strangers[30:60], 0.9499, random)]
     vectors = random.permutation(np.vstack([strangers, crowd, crowd[:1].repeat(40, 0), 7 * crowd[:5], *borderline]))
     found = groups_of(spark, enumerate(vectors.tolist()), miss_rate=1e-6, tile_size=tile_size)
     assert found == brute_force(vectors)
 
 
+def test_a_tight_crowd_is_linked_without_checking_its_pairs(spark, monkeypatch):
+    checked, jobs = [], embeddings._jobs
+    monkeypatch.setattr(embeddings, "_jobs", lambda *arguments: checked.append(jobs(*arguments)) or checked[0])
+    crowd = 1 + 0.05 * np.random.default_rng(0).standard_normal((6000, 32))
+    assert groups_of(spark, enumerate(crowd.tolist())) == [(n, 5999, 0, n == 0) for n in range(6000)]
+    assert checked[0].isEmpty()
+
+
 @pytest.mark.parametrize("n_vectors", [100, 10**6])
 def test_the_designed_tables_find_pairs_at_the_threshold_and_few_strangers(n_vectors):
     random = np.random.default_rng(1)
