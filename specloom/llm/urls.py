@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from specloom.llm.batches import Batches, chunks, map_batches
 from specloom.llm.corpus import save, sized_lookup
-from specloom.operators.frames import small_table
+from specloom.operators.frames import small_table, with_computed
 from specloom.operators.graph import connected_components
 from specloom.operators.skew import lookup, total_bytes
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
+_ALIAS_ATTRIBUTE = r"""=\s*+["']?[-\w\s]*(?i:canonical|refresh)"""
 _REFRESH_TARGET = re.compile(r"""\s*[\d.]*\s*[;,]\s*(?:url\s*=\s*)?(["']?)(.+?)\1\s*""", re.IGNORECASE | re.DOTALL)
 
 
@@ -39,53 +40,46 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     A page with an allow rule stays allowed. A null URL, or one without ``://``, has an empty host and path, no
     aliases and no rule, and is allowed. Repeated rows are judged alike.
     """
-    urls = pages.selectExpr("page_id", "make_valid_utf8(url) AS url").withColumn("address", _address("url"))
+    urls = save(_parsed(pages.select("page_id", "url"), "url"), "urls").withColumnRenamed("url", "address")
     links = alias_links(pages)
     if redirects is not None:
         links = links.union(redirects.select("source", "target"))
-    edges = links.select(_address("source").alias("source"), _address("target").alias("target"))
+    edges = _parsed(_parsed(links, "source").drop("host", "path"), "target").drop("host", "path")
     components = connected_components(save(edges.where("source != target"), "aliases")).toDF("address", "component")
 
-    addresses = urls.select("address").union(components.select("address")).dropna().distinct()
-    ruled = save(_winning_rules(save(addresses, "addresses"), rules), "rulings")
+    aliases = _parsed(components.select("address"), "address")
+    ruled = save(_winning_rules(urls.drop("page_id").unionByName(aliases), rules), "rulings")
     blocks = ruled.where(F.col("action") == BLOCK).join(components, "address")
     blocks = blocks.groupBy("component").agg(F.min("rule").alias("inherited_rule"))
     inherited = lookup(components, blocks, ["component"], ["address"], "inner").drop("component")
     decided = ruled.unionByName(inherited.join(ruled, "address", "left_anti"), allowMissingColumns=True)
 
     verdict = F.coalesce("action", F.when(F.col("inherited_rule").isNotNull(), BLOCK), F.lit(ALLOW))
-    return lookup(urls, decided, ["address"], spread_by=["page_id"]).select(
-        "page_id", _host("url"), _path("url"), "rule", verdict.alias("verdict"), "inherited_rule"
-    )
+    judged = lookup(urls, decided, ["address"], spread_by=["page_id"])
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "inherited_rule")
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """``source, target`` for every canonical link and refresh tag in ``html``, resolved against ``url``."""
-    # Only the few pages that hold one of the two words are worth parsing.
-    tagged = pages.where(F.col("url").contains("://") & F.col("html").rlike("(?i)canonical|refresh"))
+    # Only the few pages with one of the two words in an attribute are worth parsing.
+    tagged = pages.where(F.col("url").contains("://") & F.col("html").rlike(_ALIAS_ATTRIBUTE))
     texts = tagged.select(*(F.make_valid_utf8(name).alias(name) for name in ("url", "html")))
     return map_batches(texts, _read_links, "source string, target string")
 
 
-def _part(url: str, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
+def _parsed(df: DataFrame, url: str) -> DataFrame:
+    """Add a URL's ``host`` and ``path``, and reduce it to its address: no scheme or fragment; null without a host."""
+    text = F.make_valid_utf8(F.coalesce(url, F.lit("")))
+    groups = enumerate(("host", "path", "query"), start=1)
+    parts = with_computed(df, **{name: F.regexp_extract(text, _HOST_PATH_QUERY, group) for group, name in groups})
+    parts = parts.withColumn("host", _lower_ascii(F.col("host")))
+    address = F.when(F.col("host") != "", F.concat(F.lit("://"), "host", "path", "query"))
+    return parts.withColumn(url, address).drop("query")
 
 
 def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
-def _host(url: str) -> Column:
-    return _lower_ascii(_part(url, 1)).alias("host")
-
-
-def _path(url: str) -> Column:
-    return _part(url, 2).alias("path")
-
-
-def _address(url: str) -> Column:
-    """A URL without its scheme and fragment; null without a host."""
-    return F.when(_part(url, 1) != "", F.concat(F.lit("://"), _host(url), _path(url), _part(url, 3)))
+    # Translating is slow, and few hosts need it.
+    return F.when(F.lower(text) == text, text).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -97,7 +91,7 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.regexp_replace("rule", "^[^/]*", "").alias("prefix"),
     )
     rules = rules.where("domain != ''")
-    parts = addresses.select("address", F.split(_host("address"), r"\.").alias("labels"), _path("address"))
+    parts = addresses.withColumn("labels", F.split("host", r"\."))
     depth, n_bytes = rules.agg(F.max(F.size(F.split("domain", r"\."))), total_bytes(rules)).first()
     tails = f"transform(sequence(1, least(size(labels), {depth or 1})), n -> array_join(slice(labels, -n, n), '.'))"
     domains = parts.selectExpr("address", "path", f"explode({tails}) AS domain")
