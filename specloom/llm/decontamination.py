@@ -10,6 +10,7 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,9 @@ def find_contamination(
     Null and empty texts are clean. Items of fewer than five tokens say too little and match nothing. Repeated
     items count once, and an item without an id is reported with a null one.
     """
-    matches = _matches(docs, benchmark, window, min_tokens)
+    every_row, matches = _matches(docs, benchmark, window, min_tokens)
     listed = matches.groupBy("doc").agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    judged = keyed_texts(docs).select("doc").join(listed, "doc", "left")
+    judged = every_row.join(listed, "doc", "left")
     return judged.selectExpr("doc.doc_id", "matches IS NOT NULL AS contaminated", "nvl(matches, array()) AS matches")
 
 
@@ -55,12 +56,13 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_tokens: int = MIN_TOKENS
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that `find_contamination` calls clean."""
-    contaminated = save(_matches(docs, benchmark, window, min_tokens).select("doc"), "contaminated")
+    _, matches = _matches(docs, benchmark, window, min_tokens)
+    contaminated = save(matches.select("doc"), "contaminated")
     return keyed_rows(docs).join(contaminated, "doc", "left_anti").select("row.*")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """``doc`` and its best ``match`` with each item."""
+def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """The ``doc`` of every row, and each ``doc`` with its best ``match`` per item. The texts are read once."""
     # Names cannot be told from words in a copy that is all in one case, so each item is indexed like that too.
     spellings = F.expr("array_distinct(array(text, lower(text), lower(upper(text))))")
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text").dropna(subset="text")
@@ -71,11 +73,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
 
     n_known, lengths = known.agg(F.count("*"), F.collect_set("length")).first()
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(known))
-    seen = map_batches(keyed_texts(docs), _document_windows, f"doc {DOC_TYPE}, {_WINDOW}", lengths, sieve)
-    seen = save(seen.drop("n_tokens"), "windows")
+    schema = f"doc {DOC_TYPE}, windows array<struct<{_WINDOW}>>"
+    sieved = save(map_batches(keyed_texts(docs), _document_windows, schema, lengths or [window], sieve), "windows")
+    seen = sieved.select("doc", F.inline("windows")).drop("n_tokens")
     known = known.withColumnsRenamed({name: f"item_{name}" for name in ("position", "wording", "fillers")})
     hits = sized_lookup(seen, known, n_known * (96 + 8 * window), ["template", "length"], ["doc"], "inner")
-    return _judge(hits, min_tokens)
+    return sieved.select("doc"), _judge(hits, min_tokens)
 
 
 def _judge(hits: DataFrame, min_tokens: int) -> DataFrame:
@@ -185,7 +188,7 @@ class _Windows:
         """The columns that describe these windows. ``fillers`` are the names and units in them."""
         owners, lengths = self.owners[starts], ends - starts
         yield from (self.n_tokens[owners], starts - self.first_tokens[owners], lengths)
-        yield from (self.keys(starts, ends), self._wordings.spans(starts, ends))
+        yield from (self.keys(starts, ends).view(np.int64), self._wordings.spans(starts, ends).view(np.int64))
         tokens = ranges(starts, lengths)
         is_bound = self.slots[tokens] >= NAME
         n_bound = np.bincount(np.arange(len(starts)).repeat(lengths)[is_bound], minlength=len(starts))
@@ -204,9 +207,10 @@ def _item_windows(batches: Batches, window: int):
 def _document_windows(batches: Batches, lengths: Sequence[int], sieve: Broadcast):
     for chunk in chunks(batches):
         windows = _Windows(chunk["text"].to_pylist())
-        for starts, ends in map(windows.of_length, lengths):
-            places = windows.keys(starts, ends) >> (64 - _SIEVE_BITS)
-            passed = np.flatnonzero((sieve.value[places >> 6] >> (places & 63)) & 1)
-            if len(passed):
-                starts, ends = starts[passed], ends[passed]
-                yield chunk["doc"].take(windows.owners[starts]), *windows.columns(starts, ends)
+        starts, ends = map(np.concatenate, zip(*map(windows.of_length, lengths)))
+        places = windows.keys(starts, ends) >> (64 - _SIEVE_BITS)
+        passed = np.flatnonzero((sieve.value[places >> 6] >> (places & 63)) & 1)
+        passed = passed[starts[passed].argsort()]
+        columns = list(windows.columns(starts[passed], ends[passed]))
+        found = pa.StructArray.from_arrays(columns, [field.split()[0] for field in _WINDOW.split(",")])
+        yield chunk["doc"], lists(found, np.bincount(windows.owners[starts[passed]], minlength=len(chunk)))
