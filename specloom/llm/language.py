@@ -153,7 +153,10 @@ def _fit_weights(sample: DataFrame, n_languages: int, optimizer: Ftrl) -> tuple[
 
 def _fit_shards(batches: Batches, n_languages: int, optimizer: Ftrl):
     for shard in whole_groups(batches, "shard", max_rows=1):
-        seen, features = np.unique(shard["features"].flatten().to_numpy(), return_inverse=True)
+        # The optimizer's state covers only the features that the shard has.
+        features, is_seen = shard["features"].flatten().to_numpy(), np.zeros(2**FEATURE_BITS, bool)
+        is_seen[features] = True
+        seen, features = np.flatnonzero(is_seen), (is_seen.cumsum(dtype=np.int32) - 1)[features]
         bounds = np.cumsum(shard["features"].value_lengths().to_numpy())[:-1]
         values = shard["values"].flatten().to_numpy()
         examples = zip(np.split(features, bounds), np.split(values, bounds), shard["label"].to_numpy())
