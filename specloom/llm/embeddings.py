@@ -31,9 +31,12 @@ MIN_COSINE = 0.95
 MISS_RATE = 0.001
 TILE_SIZE = 512
 
-_VECTORS_AT_ONCE = 1024
+_HASHED_AT_ONCE = 128
+_CHECKED_AT_ONCE = 2048
 # So many of the fullest cells may found a clique. The vectors of any further crowd are checked pair by pair.
 _MAX_CLIQUES = 1024
+# No computed cosine is off by this much.
+_ROUNDING = 1e-9
 
 
 def embedding_groups(
@@ -89,8 +92,7 @@ def _cliques(vectors: DataFrame, cells: DataFrame, min_cosine: float, crowd_size
     sums = map_batches(crowds, _sum_directions, "clique int, axis int, value double").groupBy("clique", "axis")
     centres = sums.agg(F.sum("value").alias("value")).groupBy("clique").agg(list_in_order("value", "axis"))
     centres = spark.sparkContext.broadcast({clique: np.array(centre) for clique, centre in sorted(centres.collect())})
-    # The margin keeps rounding from admitting a vector that is a hair too far out.
-    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
     candidates = vectors.select("node", "copies", "embedding")
     return save(map_batches(candidates, _join_cliques, schema, centres, half_angle_cosine), "cliques")
 
@@ -136,25 +138,29 @@ def _jobs(members: DataFrame, vectors: DataFrame, tile_size: int) -> DataFrame:
     return jobs.repartition(shuffle_partitions(vectors.sparkSession), "job").sortWithinPartitions("job", "node")
 
 
-def _of_one_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """A bounded number of rows at a time whose vectors are equally long, and those vectors."""
+def _by_length(batches: Batches) -> Batches:
+    """Each batch in parts whose vectors are equally long."""
     for batch in batches:
         dimensions = batch["embedding"].value_lengths().to_numpy()
-        for dimension in np.unique(dimensions):
-            alike = batch.filter(dimensions == dimension)
-            for first in range(0, len(alike), _VECTORS_AT_ONCE):
-                rows = alike[first : first + _VECTORS_AT_ONCE]
-                yield rows, _matrix(rows["embedding"])
+        yield from (batch.filter(dimensions == dimension) for dimension in np.unique(dimensions))
+
+
+def _matrices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows at a time, and their vectors."""
+    for alike in _by_length(batches):
+        for first in range(0, len(alike), _HASHED_AT_ONCE):
+            rows = alike[first : first + _HASHED_AT_ONCE]
+            yield rows, _matrix(rows["embedding"])
 
 
 def _hash(batches: Batches, hasher: StableHash):
-    for rows, vectors in _of_one_length(batches):
+    for rows, vectors in _matrices(batches):
         tables = np.tile(np.arange(hasher.n_tables), len(rows))
         yield rows["node"].to_numpy().repeat(hasher.n_tables), tables, hasher.buckets(vectors).ravel()
 
 
 def _sum_directions(batches: Batches):
-    for rows, vectors in _of_one_length(batches):
+    for rows, vectors in _matrices(batches):
         cliques, places = np.unique(rows["clique"].to_numpy(), return_inverse=True)
         sums = np.zeros((len(cliques), vectors.shape[1]))
         np.add.at(sums, places, on_grid(unit_vectors(vectors)))
@@ -163,7 +169,7 @@ def _sum_directions(batches: Batches):
 
 def _join_cliques(batches: Batches, centres: Broadcast, min_cosine: float):
     """Each vector joins the first centre that it is close to, so that a crowd over several cells is one clique."""
-    for rows, vectors in _of_one_length(batches):
+    for rows, vectors in _matrices(batches):
         fitting = {clique: centre for clique, centre in centres.value.items() if len(centre) == vectors.shape[1]}
         if fitting:
             close = unit_vectors(vectors) @ unit_vectors(np.array(list(fitting.values()))).T >= min_cosine
@@ -172,9 +178,15 @@ def _join_cliques(batches: Batches, centres: Broadcast, min_cosine: float):
 
 
 def _check(batches: Batches, hasher: StableHash, min_cosine: float):
-    for batch in whole_groups(batches, "job", 8 * _VECTORS_AT_ONCE):
-        jobs = (batch.slice(start, size) for start, size in zip(*runs(batch["job"].to_numpy())))
-        yield np.hstack([_check_job(job, hasher, min_cosine) for job in jobs])
+    for batch in _by_length(whole_groups(batches, "job", _CHECKED_AT_ONCE)):
+        units, found = unit_vectors(_matrix(batch["embedding"])), []
+        for start, size in zip(*runs(batch["job"].to_numpy())):
+            # Most buckets hold strangers only, which one small product shows.
+            own = units[start : start + size]
+            if np.count_nonzero(own @ own.T >= min_cosine - _ROUNDING) > size:
+                found.append(_check_job(batch.slice(start, size), hasher, min_cosine))
+        if found:
+            yield np.hstack(found)
 
 
 def _check_job(job: pa.RecordBatch, hasher: StableHash, min_cosine: float) -> np.ndarray:
@@ -188,8 +200,6 @@ def _check_job(job: pa.RecordBatch, hasher: StableHash, min_cosine: float) -> np
     cliques = job["clique"].to_numpy()
     close &= cliques[rows, None] != cliques[columns]
     left, right = np.nonzero(np.triu(close, 1) if is_diagonal else close)
-    if not len(left):
-        return np.empty((3, 0), np.int64)
     left, right = rows[left], columns[right]
 
     # A pair counts in the first table that brings it together.
