@@ -9,33 +9,49 @@ a window repeats if it equals a neighbour in that order. An anchor with too many
 edge of a very common passage, is dealt out again with longer substrings, at last with the whole window.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from specloom.llm.arrays import SpanHasher, ranges, runs, runs_between, sliding_minimum
-from specloom.llm.batches import Batches, byte_lengths, chunks, joined_bytes, lists, map_batches, whole_groups
-from specloom.llm.corpus import DOC_TYPE, doc_key, save, text_or_empty
+from specloom.llm.batches import (
+    CHUNK_BYTES,
+    Batches,
+    byte_lengths,
+    chunks,
+    joined_bytes,
+    lists,
+    map_batches,
+    whole_groups,
+)
+from specloom.llm.corpus import DOC_TYPE, counted_lookup, doc_key, save, text_or_empty
 from specloom.llm.suffix_array import suffix_arrays
-from specloom.operators.skew import lookup
+from specloom.operators.skew import HotKeys, max_broadcast_bytes
 from specloom.session import shuffle_partitions
 
 MIN_LENGTH = 200
 MAX_VARIANTS = 256
 
-_SORTED_BYTES_AT_ONCE = 2**21
-_COMPARED_WINDOWS_AT_ONCE = 2**14
-_CUT_BYTES_AT_ONCE = 2**22
+_SORTED_BYTES_AT_ONCE = 2**19
+_COMPARED_WINDOWS_AT_ONCE = 2**12
+_CUT_BYTES_AT_ONCE = 2**20
+
+# These find the anchors with more than about 2,000 stretches. They affect only how the work is spread.
+_SAMPLED_SHARE = 0.005
+_FREQUENT_IN_SAMPLE = 10
 
 # Some bytes of a document, from its byte ``base`` on, that stand for so many identical ``copies``.
 _EXCERPT = f"doc {DOC_TYPE}, base int, copies bigint, data binary"
 _STRETCH = (
     f"doc {DOC_TYPE}, base int, copies bigint, start int, stop int, anchor bigint, digest bigint, periodic boolean"
 )
+_SPANS = "spans array<struct<start: bigint, stop: bigint>>"
+_VARIANT = ["anchor", "digest"]
 
 
 def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_variants: int = MAX_VARIANTS) -> DataFrame:
@@ -75,12 +91,9 @@ def repeated_spans(texts: DataFrame, min_length: int, max_variants: int) -> Data
     excerpts = texts.selectExpr("doc", "0 AS base", "1L AS copies", "data")
     found = []
     for reach in _reaches(min_length):
-        stretches = _with_shared_anchors(save(map_batches(excerpts, _cut, _STRETCH, min_length, reach), "stretches"))
-        variants = stretches.groupBy("anchor", "digest").agg(
-            F.sum("copies").alias("copies"), F.min(F.struct("doc", "base", "start", "stop")).alias("place")
-        )
-        variants = save(variants, "variants")
-        copied = lookup(stretches, variants.where("copies > 1"), ["anchor", "digest"], ["doc", "start"], "left_semi")
+        stretches = save(_stretches_with_shared_anchors(excerpts, min_length, reach), "stretches")
+        variants = save(_variants(stretches), "variants")
+        copied = counted_lookup(stretches, variants.where("copies > 1"), _VARIANT, ["doc", "start"], "left_semi")
         contested = save(_fetch(_contested(variants), excerpts), "contested")
         is_crowded = (F.col("n_variants") > max_variants) & F.lit(reach > 1)
         spans = copied.select("doc", "start", "stop").union(_sort_and_compare(contested.where(~is_crowded), min_length))
@@ -96,12 +109,24 @@ def _reaches(min_length: int) -> list[int]:
     return sorted({max(1, 3 * min_length // 4), max(1, min_length // 16), 1}, reverse=True)
 
 
-def _cut(batches: Batches, min_length: int, reach: int):
-    """Cut excerpts into stretches of at most ``reach`` windows."""
+def _blocks(batches: Batches, min_length: int) -> Iterator[tuple[pa.RecordBatch, bytes, np.ndarray, int]]:
+    """Rows that have a window, their joined bytes, the size of each, and how many bytes came in earlier blocks.
+
+    A very long excerpt comes in several blocks, which overlap so that each window lies in exactly one.
+    """
     for chunk in chunks(batches, "data"):
         data, sizes = joined_bytes(chunk["data"]), byte_lengths(chunk["data"])
-        if sizes.max() < min_length:
-            continue
+        if len(chunk) == 1:
+            for skipped in range(0, len(data) - min_length + 1, CHUNK_BYTES):
+                block = data[skipped : skipped + CHUNK_BYTES + min_length - 1]
+                yield chunk, block, np.array([len(block)]), skipped
+        elif sizes.max() >= min_length:
+            yield chunk, data, sizes, 0
+
+
+def _cut(batches: Batches, min_length: int, reach: int):
+    """Cut excerpts into stretches of at most ``reach`` windows."""
+    for chunk, data, sizes, skipped in _blocks(batches, min_length):
         substrings = SpanHasher(np.frombuffer(data, np.uint8)).windows(min_length - reach + 1)
         anchors = sliding_minimum(substrings, reach)
 
@@ -117,37 +142,70 @@ def _cut(batches: Batches, min_length: int, reach: int):
         starts, stops, owners = starts[inside], stops[inside], owners[inside]
 
         digests = [xxh3_64_intdigest(data[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
-        # Two equal windows within one stretch hold its anchor at two places.
-        n_substrings = stops - starts - min_length + reach
-        is_anchor = substrings[ranges(starts, n_substrings)] == anchors[starts].repeat(n_substrings)
-        periodic = np.add.reduceat(is_anchor, np.cumsum(n_substrings) - n_substrings, dtype=np.int32) > 1
-        shifts = (chunk["base"].to_numpy() - offsets)[owners]
+        # A stretch can repeat within itself only if its anchor occurs twice.
+        lowest = np.sort(substrings[substrings <= anchors[starts].max()])
+        periodic = lowest.searchsorted(anchors[starts], "right") - lowest.searchsorted(anchors[starts]) > 1
+        shifts = (chunk["base"].to_numpy() + skipped - offsets)[owners]
         origins = chunk.select(["doc", "base", "copies"]).take(owners).columns
         yield *origins, starts + shifts, stops + shifts, anchors[starts], np.array(digests, np.uint64), periodic
 
 
-def _with_shared_anchors(stretches: DataFrame) -> DataFrame:
-    """Most stretches are alone with their anchor, and so hold no repeat unless they are periodic."""
-    shared = stretches.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) AS n")).where("n > 1")
-    return save(lookup(stretches, shared, ["anchor"], ["doc", "start"], "left_semi"), "shared")
+def _stretches_with_shared_anchors(excerpts: DataFrame, min_length: int, reach: int) -> DataFrame:
+    """Most stretches are alone with their anchor, and so hold no repeat unless they are periodic.
+
+    An anchor that is frequent in a sample is known to be shared, so its stretches need not meet in one task.
+    """
+    sampled = map_batches(excerpts.sample(_SAMPLED_SHARE, seed=0), _cut, _STRETCH, min_length, reach)
+    counts = sampled.groupBy("anchor").count().where(F.col("count") > _FREQUENT_IN_SAMPLE)
+    frequent = HotKeys.from_counts(save(counts, "anchors"), ["anchor"], _FREQUENT_IN_SAMPLE)
+
+    stretches, is_frequent = map_batches(excerpts, _cut, _STRETCH, min_length, reach), F.lit(False)
+    if frequent:
+        stretches, is_frequent = frequent.with_slices(stretches, ["anchor"]), F.isnotnull("_slices")
+    salted = stretches.withColumn("salt", F.when(is_frequent, F.hash("doc", "start"))).drop("_slices")
+    counted = salted.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "salt")))
+    return counted.where("n > 1 OR salt IS NOT NULL OR copies > 1 OR periodic").drop("n", "salt", "periodic")
+
+
+def _variants(stretches: DataFrame) -> DataFrame:
+    """The different stretches, each with its ``copies`` in the corpus and one ``place`` where it can be read."""
+    place = F.min(F.struct("doc", "base", "start", "stop")).alias("place")
+    return stretches.groupBy(*_VARIANT).agg(F.count("*").alias("count"), F.sum("copies").alias("copies"), place)
 
 
 def _contested(variants: DataFrame) -> DataFrame:
     """The variants of those anchors under which some stretch is not already known to repeat as a whole."""
-    anchors = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"), F.min("copies").alias("rarest"))
-    return lookup(variants, anchors.where("rarest = 1"), ["anchor"], ["digest"], "inner")
+    anchors = variants.groupBy("anchor").agg(F.count("*").alias("count"), F.min("copies").alias("rarest"))
+    undecided = save(anchors.where("rarest = 1"), "anchors")
+    contested = counted_lookup(variants.drop("count"), undecided, ["anchor"], ["digest"], "inner")
+    return contested.withColumnRenamed("count", "n_variants")
 
 
 def _fetch(variants: DataFrame, excerpts: DataFrame) -> DataFrame:
     """Each variant as an excerpt of its own, with its ``anchor`` and ``n_variants``."""
     request = F.struct("place.start", "place.stop", "copies", "anchor", "n_variants")
     requests = variants.groupBy("place.doc", "place.base").agg(F.collect_list(request).alias("requests"))
-    requested = excerpts.drop("copies").join(requests, ["doc", "base"])
+    requested = _with_lists(excerpts.drop("copies"), requests, "requests", "inner")
     return map_batches(requested, _slice, f"{_EXCERPT}, anchor bigint, n_variants bigint")
 
 
+def _with_lists(texts: DataFrame, table: DataFrame, name: str, how: str) -> DataFrame:
+    """Join texts to a table of their keys and one list of numbers. If that measures small, no text is shuffled."""
+    table = save(table, name)
+    item_bytes = 8 * (len(table.schema[name].dataType.elementType) + 2)
+    n_bytes = table.agg(F.zeroifnull(F.sum(80 + item_bytes * F.size(name)))).first()[0]
+    is_small = n_bytes <= max_broadcast_bytes(texts.sparkSession)
+    return texts.join(table.hint("broadcast" if is_small else "merge"), table.drop(name).columns, how)
+
+
 def _slice(batches: Batches):
+    seen = set()
     for chunk in chunks(batches, "data", _CUT_BYTES_AT_ONCE):
+        # Of a repeated row, one copy per task is enough.
+        keys = zip(*(column.to_pylist() for column in (*chunk["doc"].flatten(), chunk["base"])))
+        new = {key: row for row, key in enumerate(keys) if key not in seen}
+        seen.update(new)
+        chunk = chunk.take(np.array(list(new.values()), int))
         data, sizes = joined_bytes(chunk["data"]), byte_lengths(chunk["data"])
         owners = np.arange(len(chunk)).repeat(chunk["requests"].value_lengths().to_numpy())
         starts, stops, copies, anchors, n_variants = chunk["requests"].flatten().flatten()
@@ -196,28 +254,29 @@ def _cut_out(texts: DataFrame, spans: DataFrame, whole_characters: bool = False)
     """``payload, n_bytes, spans, kept`` for every row of ``doc, data, payload``."""
     # A set holds at most a few spans per byte of one text, however often its row is repeated.
     by_doc = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    marked = texts.join(by_doc, "doc", "left").select("payload", "data", "spans")
+    merged = map_batches(by_doc, _merge, f"doc {DOC_TYPE}, {_SPANS}")
+    marked = _with_lists(texts, merged, "spans", "left").select("payload", "data", "spans")
     payload = texts.select("payload").schema.toNullable().toDDL()
-    schema = f"{payload}, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
-    return map_batches(marked, _splice, schema, whole_characters)
+    return map_batches(marked, _splice, f"{payload}, n_bytes bigint, {_SPANS}, kept binary", whole_characters)
+
+
+def _merge(batches: Batches):
+    """Join each document's sorted spans where they touch or overlap."""
+    for batch in batches:
+        owners = np.arange(len(batch)).repeat(batch["spans"].value_lengths().to_numpy())
+        starts, stops = (bound.to_numpy() for bound in batch["spans"].flatten().flatten())
+        # Shifted far apart, all documents can share one running maximum.
+        reached = np.maximum.accumulate(stops + (owners << 32))
+        firsts, _ = runs_between((starts + (owners << 32))[1:] > reached[:-1])
+        spans = pa.StructArray.from_arrays([starts[firsts], np.maximum.reduceat(stops, firsts)], ["start", "stop"])
+        yield batch["doc"], lists(spans, np.bincount(owners[firsts]))
 
 
 def _splice(batches: Batches, whole_characters: bool):
     for chunk in chunks(batches, "data", _CUT_BYTES_AT_ONCE):
-        kept, n_spans, merged = chunk["data"].to_pylist(), np.zeros(len(chunk), int), [np.empty((2, 0), int)]
+        spans, kept = chunk["spans"].fill_null([]), chunk["data"].to_pylist()
         for row in np.flatnonzero(chunk["spans"].is_valid()):
-            starts, stops = _merge(*(bound.to_numpy() for bound in chunk["spans"][row].values.flatten()))
-            data = kept[row]
-            parts = [data[start:stop] for start, stop in zip([0, *stops], [*starts, len(data)])]
+            starts, stops = (bound.to_pylist() for bound in spans[row].values.flatten())
+            parts = [kept[row][start:stop] for start, stop in zip([0, *stops], [*starts, None])]
             kept[row] = b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
-            n_spans[row] = len(starts)
-            merged.append([starts, stops])
-        spans = pa.StructArray.from_arrays(list(np.hstack(merged)), ["start", "stop"])
-        yield chunk["payload"], byte_lengths(chunk["data"]), lists(spans, n_spans), kept
-
-
-def _merge(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join sorted spans that touch or overlap."""
-    reached = np.maximum.accumulate(stops)
-    firsts, counts = runs_between(starts[1:] > reached[:-1])
-    return starts[firsts], reached[firsts + counts - 1]
+        yield chunk["payload"], byte_lengths(chunk["data"]), spans, kept

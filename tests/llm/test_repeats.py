@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from specloom.llm.batches import CHUNK_BYTES
 from specloom.llm.jobs import repeated_passages
 from specloom.llm.repeats import find_repeats, remove_repeats
 from specloom.llm.suffix_array import suffix_arrays
@@ -60,6 +61,8 @@ def planted_rows() -> list[tuple]:
     texts += [original, original, original[:700] + "#" + original[700:], original[300:1100]]
     texts += [f"<{prose(size, 80)[:size]}{end}" for size in (198, 199, 200) for end in ">)"]
     texts += ["ab" * 100, "cd" * 101, "é" * 300, prose("period", 9) * 12, prose("long period", 50) * 2]
+    # The very long odd row is hashed in blocks, and this part of it straddles two.
+    texts.append(prose("long", 40_000)[CHUNK_BYTES - 1 :][:201])
     return [*enumerate(texts), *odd_rows()]
 
 
