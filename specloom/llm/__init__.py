@@ -7,4 +7,5 @@ The rest of specloom does not depend on this package. Unless an operator says ot
   gets a result row, and rows that agree in both get the same one.
 - A null text is an empty text, and an empty table gives an empty result with the usual columns.
 - Texts are processed whole. A task holds a fixed amount of text at a time, or one text if that is longer.
+  It works through such a text in sections that end between words, which changes no result.
 """

@@ -1,8 +1,10 @@
 """Running Python over Arrow batches, a bounded amount of data at a time."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,13 @@ from pyspark.sql.types import StructType
 from specloom.llm.arrays import portions, runs
 
 Batches = Iterable[pa.RecordBatch]
+Featurizer = Callable[[list[str]], Iterable[np.ndarray]]
 
 # Arrays derived from this much text still fit in a processor's cache.
 CHUNK_BYTES = 2**17
 
+_BLANK = re.compile(r"\s", re.ASCII)
+
 
 def map_batches(df: DataFrame, work: Callable[..., Iterable[Sequence]], schema: str, *arguments) -> DataFrame:
     """Run ``work(batches, *arguments)`` on every partition. It yields lists of columns in the order of ``schema``."""
@@ -57,6 +62,20 @@ def chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES) ->
             yield batch[rows]
 
 
+def sections(text: AnyStr, ending: re.Pattern = _BLANK, size: int = CHUNK_BYTES) -> Iterator[AnyStr]:
+    """A text in one or more parts. Each runs for ``size`` characters, and on to the end of the next ``ending``."""
+    start = 0
+    while found := ending.search(text, start + size):
+        yield text[start : found.end()]
+        start = found.end()
+    yield text[start:]
+
+
+def blocks(texts: Sequence[str], ending: re.Pattern = _BLANK, size: int = CHUNK_BYTES) -> Iterable[Sequence[str]]:
+    """The texts of one of the `chunks` all at once, or if one stands alone, each of its `sections` in its place."""
+    return ([section] for section in sections(texts[0], ending, size)) if len(texts) == 1 else [texts]
+
+
 def whole_groups(batches: Batches, key: str, max_rows: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are clustered by ``key`` into batches of up to ``max_rows`` that split no group."""
     held = None
@@ -85,7 +104,7 @@ def lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths, dtype=int)), pa.int32()), values)
 
 
-def count_features(texts: DataFrame, features: Callable[[list[str]], np.ndarray], n_features: int) -> np.ndarray:
+def count_features(texts: DataFrame, features: Featurizer, n_features: int) -> np.ndarray:
     """How often ``features`` names each number below ``n_features``, over the ``text`` of all rows.
 
     Each task adds up its own counts first, so neither the shuffle per task nor the result grows with the corpus.
@@ -97,9 +116,10 @@ def count_features(texts: DataFrame, features: Callable[[list[str]], np.ndarray]
     return counts
 
 
-def _count_features(batches: Batches, features: Callable[[list[str]], np.ndarray], n_features: int):
+def _count_features(batches: Batches, features: Featurizer, n_features: int):
     counts = np.zeros(n_features, np.int64)
     for chunk in chunks(batches):
-        np.add.at(counts, features(chunk["text"].to_pylist()), 1)
+        for named in features(chunk["text"].to_pylist()):
+            np.add.at(counts, named, 1)
     seen = np.flatnonzero(counts)
     yield seen, counts[seen]

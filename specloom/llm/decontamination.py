@@ -5,6 +5,7 @@ name and unit. "Alice ran 3 km." and "Bob ran twelve miles!" are both "NAME ran
 templates are hash-joined with those of the benchmark, and matches at one alignment are judged together.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from specloom.llm import slot_words
 from specloom.llm.arrays import SpanHasher, ranges, runs_between, scramble
-from specloom.llm.batches import Batches, chunks, lists, map_batches
+from specloom.llm.batches import CHUNK_BYTES, Batches, blocks, chunks, lists, map_batches
 from specloom.llm.characters import CAPITAL, DIGIT, LETTER, SYMBOL, lower_case, split_tokens
 from specloom.llm.corpus import DOC_TYPE, keyed_rows, keyed_texts, save, sized_lookup
 
@@ -30,7 +31,11 @@ LITERAL, NUMBER, NAME, UNIT, _FUNCTION_WORD = range(5)
 
 # The sieve that keeps hopeless windows out of the join has 2**26 bits, whatever the size of the benchmark.
 _SIEVE_BITS = 26
-_WINDOW = "n_tokens int, position int, length int, template bigint, wording bigint, fillers array<bigint>"
+_WINDOW = "position int, length int, template bigint, wording bigint, fillers array<bigint>"
+
+# No slot reaches across an ideograph or an unlisted word in lower case, so a long text may be cut after one.
+_LISTED = "|".join(map(re.escape, (slot_words.NUMBERS + slot_words.UNITS).split()))
+_SURE_LITERAL = re.compile(rf"[\u4e00-\u9fa5]|\s(?!(?:{_LISTED})\s)[a-zà-öø-ÿα-ωа-я]+\s", re.ASCII)
 
 
 def find_contamination(
@@ -68,14 +73,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text").dropna(subset="text")
     items = items.distinct().withColumn("text", F.explode(spellings))
     items = items.selectExpr("struct(item_id, hash(text) AS spelling) AS item", "text")
-    item_schema = f"item struct<item_id: bigint, spelling: int>, {_WINDOW}"
+    item_schema = f"item struct<item_id: bigint, spelling: int>, n_tokens int, {_WINDOW}"
     known = save(map_batches(items, _item_windows, item_schema, window), "benchmark")
 
     n_known, lengths = known.agg(F.count("*"), F.collect_set("length")).first()
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(known))
     schema = f"doc {DOC_TYPE}, windows array<struct<{_WINDOW}>>"
     sieved = save(map_batches(keyed_texts(docs), _document_windows, schema, lengths or [window], sieve), "windows")
-    seen = sieved.select("doc", F.inline("windows")).drop("n_tokens")
+    seen = sieved.select("doc", F.inline("windows"))
     known = known.withColumnsRenamed({name: f"item_{name}" for name in ("position", "wording", "fillers")})
     hits = sized_lookup(seen, known, n_known * (96 + 8 * window), ["template", "length"], ["doc"], "inner")
     return sieved.select("doc"), _judge(hits, min_tokens)
@@ -162,11 +167,11 @@ def _lexicon() -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Windows:
-    """The windows of the templates of some texts."""
+    """The windows of the templates of some texts, whose first ``n_skipped`` tokens are left out."""
 
-    def __init__(self, texts: Sequence[str]):
-        self.owners, self.slots, self.values = canonicalize(texts)
-        self.n_tokens = np.bincount(self.owners, minlength=len(texts))
+    def __init__(self, templates: Templates, n_texts: int, n_skipped: int = 0):
+        self.owners, self.slots, self.values = templates
+        self.n_tokens, self._n_skipped = np.bincount(self.owners, minlength=n_texts), n_skipped
         self.first_tokens = np.cumsum(self.n_tokens) - self.n_tokens
         self._templates = SpanHasher(np.where(self.slots == LITERAL, self.values, self.slots.astype(np.uint64)))
         self._wordings = SpanHasher(self.values)
@@ -187,7 +192,7 @@ class _Windows:
     def columns(self, starts: np.ndarray, ends: np.ndarray) -> Iterator:
         """The columns that describe these windows. ``fillers`` are the names and units in them."""
         owners, lengths = self.owners[starts], ends - starts
-        yield from (self.n_tokens[owners], starts - self.first_tokens[owners], lengths)
+        yield from (starts - self.first_tokens[owners] + self._n_skipped, lengths)
         yield from (self.keys(starts, ends).view(np.int64), self._wordings.spans(starts, ends).view(np.int64))
         tokens = ranges(starts, lengths)
         is_bound = self.slots[tokens] >= NAME
@@ -197,20 +202,36 @@ class _Windows:
 
 def _item_windows(batches: Batches, window: int):
     for chunk in chunks(batches):
-        windows = _Windows(chunk["text"].to_pylist())
+        windows = _Windows(canonicalize(chunk["text"].to_pylist()), len(chunk))
         short = (windows.n_tokens >= MIN_ITEM_TOKENS) & (windows.n_tokens < window)
         whole_items = windows.first_tokens[short], (windows.first_tokens + windows.n_tokens)[short]
         for starts, ends in (windows.of_length(window), whole_items):
-            yield chunk["item"].take(windows.owners[starts]), *windows.columns(starts, ends)
+            owners = windows.owners[starts]
+            yield chunk["item"].take(owners), windows.n_tokens[owners], *windows.columns(starts, ends)
 
 
 def _document_windows(batches: Batches, lengths: Sequence[int], sieve: Broadcast):
     for chunk in chunks(batches):
-        windows = _Windows(chunk["text"].to_pylist())
+        owners, found = zip(*sieved_windows(chunk["text"].to_pylist(), lengths, sieve.value))
+        yield chunk["doc"], lists(pa.concat_arrays(found), np.bincount(np.concatenate(owners), minlength=len(chunk)))
+
+
+def sieved_windows(
+    texts: Sequence[str], lengths: Sequence[int], sieve: np.ndarray, block_size: int = CHUNK_BYTES
+) -> Iterator[tuple[np.ndarray, pa.StructArray]]:
+    """Block by block: whose the windows are that pass the sieve, and their descriptions."""
+    carried, n_skipped = Templates(*np.empty((2, 0), int), np.empty(0, np.uint64)), 0
+    for block in blocks(texts, _SURE_LITERAL, block_size):
+        templates = Templates(*map(np.append, carried, canonicalize(block)))
+        windows = _Windows(templates, len(block), n_skipped)
         starts, ends = map(np.concatenate, zip(*map(windows.of_length, lengths)))
         places = windows.keys(starts, ends) >> (64 - _SIEVE_BITS)
-        passed = np.flatnonzero((sieve.value[places >> 6] >> (places & 63)) & 1)
+        passed = np.flatnonzero((sieve[places >> 6] >> (places & 63)) & 1)
+        passed = passed[ends[passed] > len(carried.values)]
         passed = passed[starts[passed].argsort()]
         columns = list(windows.columns(starts[passed], ends[passed]))
         found = pa.StructArray.from_arrays(columns, [field.split()[0] for field in _WINDOW.split(",")])
-        yield chunk["doc"], lists(found, np.bincount(windows.owners[starts[passed]], minlength=len(chunk)))
+        yield windows.owners[starts[passed]], found
+
+        n_finished = max(len(templates.values) - max(lengths) + 1, 0)
+        carried, n_skipped = Templates(*(column[n_finished:] for column in templates)), n_skipped + n_finished

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
 from specloom.llm.arrays import SpanHasher, ranges, runs_between
+from specloom.llm.batches import blocks
 from specloom.llm.characters import code_points, lower_case
 
 ID_TYPE = np.dtype("<u4")
@@ -51,6 +52,9 @@ class Encoder:
         """The ids of each text."""
         if not self.encodes_by_word:
             return [np.array(self._ids(text), ID_TYPE) for text in texts]
+        return [np.concatenate(parts) for parts in zip(*map(self._encode_by_word, blocks(texts)))]
+
+    def _encode_by_word(self, texts: Sequence[str]) -> list[np.ndarray]:
         if self._pool_size > 2 * len(self._slots):
             self._slots[:], self._pool_size = 0, 0
         points, starts, ends, is_word = self._cut(code_points("\n".join(["", *texts, ""])))

@@ -1,6 +1,6 @@
 """Language identification by sparse multinomial logistic regression on TF-IDF character n-grams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specloom.llm.arrays import runs
-from specloom.llm.batches import Batches, chunks, count_features, lists, map_batches, whole_groups
+from specloom.llm.batches import CHUNK_BYTES, Batches, chunks, count_features, lists, map_batches, whole_groups
 from specloom.llm.characters import IDEOGRAPH, code_points, kinds_of, lower_case
 from specloom.llm.corpus import keyed_texts, save
 from specloom.llm.ftrl import Ftrl, fit_temperature, softmax
@@ -90,18 +90,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(texts, _predict, "doc_id bigint, lang_pred string, score double", shared)
 
 
-def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+def ngram_counts(text: str, block_size: int = CHUNK_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of a text and their counts. All that lies between two words is one space."""
-    points = code_points(f" {text} ")
-    is_letter = kinds_of(points) >= IDEOGRAPH
-    symbols = np.where(is_letter, lower_case(points), ord(" "))
-    is_letter[:-1] |= is_letter[1:]
-    is_letter[-1] = True
-    symbols = symbols[is_letter]
-    hashes = [symbols * _MULTIPLIER]
-    for last in range(1, LONGEST_NGRAM):
-        hashes.append((hashes[-1][:-1] + symbols[last:]) * _MULTIPLIER)
-    features = np.sort(np.concatenate(hashes) >> (32 - FEATURE_BITS))
+    if len(text) > block_size:
+        counts = sum(np.bincount(features, minlength=2**FEATURE_BITS) for features in _ngrams(text, block_size))
+        return np.flatnonzero(counts), counts[counts > 0]
+    features = np.sort(np.concatenate([*_ngrams(text, block_size)]))
     firsts, counts = runs(features)
     return features[firsts].astype(np.intp), counts
 
@@ -113,9 +107,26 @@ def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return features, values / np.sqrt(values @ values)
 
 
-def _present_features(texts: Sequence[str]) -> np.ndarray:
+def _ngrams(text: str, block_size: int) -> Iterator[np.ndarray]:
+    """The n-grams that end in each block of characters."""
+    # A space counts only before a letter. The last letter is there to be looked ahead to, and is never read itself.
+    padded, symbols = f" {text} a", np.empty(0, np.uint32)
+    for first in range(0, len(padded) - 1, block_size):
+        points = code_points(padded[first : first + block_size + 1])
+        is_letter = kinds_of(points) >= IDEOGRAPH
+        fresh = np.where(is_letter, lower_case(points), ord(" "))[:-1][is_letter[:-1] | is_letter[1:]]
+        carried = symbols[1 - LONGEST_NGRAM :]
+        symbols = np.concatenate([carried, fresh])
+        hashes = [symbols * _MULTIPLIER]
+        for last in range(1, LONGEST_NGRAM):
+            hashes.append((hashes[-1][:-1] + symbols[last:]) * _MULTIPLIER)
+        unseen = [ngrams[max(len(carried) - last, 0) :] for last, ngrams in enumerate(hashes)]
+        yield np.concatenate(unseen) >> (32 - FEATURE_BITS)
+
+
+def _present_features(texts: Sequence[str]) -> Iterator[np.ndarray]:
     """Each text's features once. A further feature, which every text has, counts the texts."""
-    return np.concatenate([*(ngram_counts(text)[0] for text in texts), np.full(len(texts), 2**FEATURE_BITS)])
+    yield np.concatenate([*(ngram_counts(text)[0] for text in texts), np.full(len(texts), 2**FEATURE_BITS)])
 
 
 def _sample(rows: DataFrame, shares: DataFrame, idf: np.ndarray) -> DataFrame:

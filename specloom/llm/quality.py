@@ -5,7 +5,7 @@ probabilities that they give a document is its importance weight. Adding Gumbel
 keeping the largest ``k`` draws documents without replacement, in proportion to their weights.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark import Broadcast
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specloom.llm.arrays import SpanHasher, scramble
-from specloom.llm.batches import Batches, chunks, count_features, map_batches
+from specloom.llm.batches import CHUNK_BYTES, Batches, blocks, chunks, count_features, map_batches
 from specloom.llm.characters import split_tokens
 from specloom.llm.corpus import DOC_TYPE, keyed_rows, keyed_texts, save, sized_lookup
 from specloom.operators.ordering import add_row_id
@@ -72,19 +72,25 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
     return np.log((target_counts / raw + n_features) / (target_counts.sum() + n_features))
 
 
-def hashed_ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The feature of every token and every pair of adjacent tokens, and the text that each belongs to."""
-    points, _, starts, ends, owners = split_tokens(texts)
-    tokens = SpanHasher(points).spans(starts, ends)
-    followed = np.flatnonzero(owners[1:] == owners[:-1])
-    tokens[followed[tokens[followed] == tokens[followed + 1]] + 1] = _DITTO
-    pairs = scramble(scramble(tokens[followed]) + tokens[followed + 1])
-    features = np.concatenate([tokens, pairs]) >> (64 - FEATURE_BITS)
-    return features.astype(np.intp), np.concatenate([owners, owners[followed]])
+def hashed_ngrams(texts: Sequence[str], block_size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block: the feature of every token and every pair of adjacent tokens, and the text of each."""
+    carried = np.empty(0, np.uint64)
+    for block in blocks(texts, size=block_size):
+        points, _, starts, ends, owners = split_tokens(block)
+        n_carried = len(carried)
+        tokens, owners = np.append(carried, SpanHasher(points).spans(starts, ends)), np.pad(owners, (n_carried, 0))
+        # The next block pairs up with the last token, which may be a ditto of the one before it.
+        carried = tokens[-2:].copy()
+        followed = np.flatnonzero(owners[1:] == owners[:-1])
+        tokens[followed[tokens[followed] == tokens[followed + 1]] + 1] = _DITTO
+        followed = followed[max(n_carried - 1, 0) :]
+        pairs = scramble(scramble(tokens[followed]) + tokens[followed + 1])
+        features = np.concatenate([tokens[n_carried:], pairs]) >> (64 - FEATURE_BITS)
+        yield features.astype(np.intp), np.concatenate([owners[n_carried:], owners[followed]])
 
 
-def _ngrams(texts: Sequence[str]) -> np.ndarray:
-    return hashed_ngrams(texts)[0]
+def _ngrams(texts: Sequence[str]) -> Iterator[np.ndarray]:
+    return (features for features, _ in hashed_ngrams(texts))
 
 
 def _draw(docs: DataFrame, target: DataFrame, k: int, seed: int) -> DataFrame:
@@ -99,7 +105,8 @@ def _draw(docs: DataFrame, target: DataFrame, k: int, seed: int) -> DataFrame:
 
 def _weigh(batches: Batches, ratios: Broadcast):
     for chunk in chunks(batches):
-        features, owners = hashed_ngrams(chunk["text"].to_pylist())
-        counts = np.bincount(owners, minlength=len(chunk))
-        totals = np.bincount(owners, ratios.value[features], minlength=len(chunk))
+        counts, totals = np.zeros((2, len(chunk)))
+        for features, owners in hashed_ngrams(chunk["text"].to_pylist()):
+            counts += np.bincount(owners, minlength=len(chunk))
+            totals += np.bincount(owners, ratios.value[features], minlength=len(chunk))
         yield chunk["doc"], np.ma.masked_where(counts == 0, totals / np.maximum(counts / PASSAGE_NGRAMS, 1))

@@ -8,6 +8,7 @@ A table covers one bucket of bounded size. Buckets lose no pair: of ``max_distan
 fingerprints agree in at least one. A bucket that is too large is divided in the same way on its other bits.
 """
 
+import re
 from functools import reduce
 from itertools import islice, repeat
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from specloom.llm.arrays import portions, ranges, runs, scramble, unite
-from specloom.llm.batches import Batches, chunks, map_batches, whole_groups
+from specloom.llm.batches import Batches, chunks, map_batches, sections, whole_groups
 from specloom.llm.corpus import DOC_TYPE, doc_key, keyed_rows, save, text_or_empty, with_leaders
 from specloom.operators.skew import lookup
 from specloom.session import shuffle_partitions
@@ -28,7 +29,9 @@ N_PIVOTS = 24
 MAX_BUCKET = 2048
 
 _HASH_SEED = 42
-_SHINGLES_AT_ONCE = 2**15
+_BLANK = re.compile(rb"\s")
+# The shingles of this much text can be counted in 16 bits.
+_BYTES_AT_ONCE = 2**16
 _FINGERPRINTS_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**20
 
@@ -59,14 +62,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
     Words are split at ASCII white space and lower-cased in A-Z only. Too few words make one shorter shingle.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), ">u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)))
+    words, votes, n_shingles = [], np.zeros(64, np.int64), 0
+    for section in sections(text, _BLANK, _BYTES_AT_ONCE):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + section.lower().split()
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    if words and not n_shingles:
+        return xxh64_intdigest(b" ".join(words), _HASH_SEED)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles))
 
 
 def link_fingerprints(

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from specloom.llm.batches import Batches, chunks, map_batches
+from specloom.llm.batches import Batches, chunks, map_batches, sections
 from specloom.llm.corpus import keyed_texts
 from specloom.llm.vocabularies import read_vocabulary_file
 
@@ -78,6 +78,14 @@ class PrefixTrie(dict):
         """How many prefixes have a score, the empty one included."""
         return len(self._scores)
 
+    def measure(self, text: str) -> tuple[int, int]:
+        """How many words and how many tokens a text has."""
+        n_words = n_tokens = 0
+        for words in map(str.split, sections(text)):
+            n_words += len(words)
+            n_tokens += sum(map(self.__getitem__, words))
+        return n_words, n_tokens
+
     def _restart(self) -> None:
         self.clear()
         self._children, self._scores, self._counts = {}, array("d", [0.0]), array("q", [0])
@@ -116,7 +124,6 @@ class PrefixTrie(dict):
 
 
 def _count(batches: Batches, model: Broadcast, max_trie_nodes: int):
-    count_of = PrefixTrie(model.value, max_trie_nodes).__getitem__
+    trie = PrefixTrie(model.value, max_trie_nodes)
     for chunk in chunks(batches, limit=2**22):
-        texts = map(str.split, chunk["text"].to_pylist())
-        yield chunk["doc_id"], *zip(*((len(words), sum(map(count_of, words))) for words in texts))
+        yield chunk["doc_id"], *zip(*map(trie.measure, chunk["text"].to_pylist()))
