@@ -3,6 +3,9 @@
 A text becomes a *template*: its words in lower case, without punctuation, and with a typed slot for every number,
 name and unit. "Alice ran 3 km." and "Bob ran twelve miles!" are both "NAME ran NUMBER UNIT". Windows of the
 templates are hash-joined with those of the benchmark, and matches at one alignment are judged together.
+
+Thousands of items may open with the same *stock phrase*, which joined by hash would pair each of them with every
+document that has it. Such windows are only looked up where the item's other windows have found an alignment.
 """
 
 import re
@@ -20,7 +23,7 @@ from specloom.llm import slot_words
 from specloom.llm.arrays import SpanHasher, ranges, runs_between, scramble
 from specloom.llm.batches import CHUNK_BYTES, Batches, blocks, chunks, lists, map_batches
 from specloom.llm.characters import CAPITAL, DIGIT, LETTER, SYMBOL, lower_case, split_tokens
-from specloom.llm.corpus import DOC_TYPE, keyed_rows, keyed_texts, save, sized_lookup
+from specloom.llm.corpus import DOC_TYPE, counted_lookup, keyed_rows, keyed_texts, save, sized_lookup
 
 WINDOW = 8
 MIN_TOKENS = 13
@@ -31,6 +34,9 @@ LITERAL, NUMBER, NAME, UNIT, _FUNCTION_WORD = range(5)
 
 # The sieve that keeps hopeless windows out of the join has 2**26 bits, whatever the size of the benchmark.
 _SIEVE_BITS = 26
+# A window is stock if the benchmark has it more often than this. The number changes no result.
+_STOCK_OCCURRENCES = 16
+_JOIN_KEY = ["template", "length"]
 _WINDOW = "position int, length int, template bigint, wording bigint, fillers array<bigint>"
 
 # No slot reaches across an ideograph or an unlisted word in lower case, so a long text may be cut after one.
@@ -80,12 +86,50 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(known))
     schema = f"doc {DOC_TYPE}, windows array<struct<{_WINDOW}>>"
     sieved = save(map_batches(keyed_texts(docs), _document_windows, schema, lengths or [window], sieve), "windows")
-    seen = sieved.select("doc", F.inline("windows"))
-    known = known.withColumnsRenamed({name: f"item_{name}" for name in ("position", "wording", "fillers")})
-    hits = sized_lookup(seen, known, n_known * (96 + 8 * window), ["template", "length"], ["doc"], "inner")
+    hits = _join_windows(sieved.select("doc", F.inline("windows")), known, n_known * (96 + 8 * window), min_tokens)
     return sieved.select("doc"), _judge(hits, min_tokens)
 
 
+def _join_windows(seen: DataFrame, known: DataFrame, known_bytes: int, min_tokens: int) -> DataFrame:
+    """The equal windows of documents and items, at every alignment that could be a match."""
+    stock = _stock_places(known, min_tokens)
+    known = known.withColumnsRenamed({name: f"item_{name}" for name in ("position", "wording", "fillers")})
+    if stock is None:
+        return sized_lookup(seen, known, known_bytes, _JOIN_KEY, ["doc"], "inner")
+
+    telling, deferred = (known.join(stock, stock.columns, how) for how in ("left_anti", "left_semi"))
+    seeds = save(sized_lookup(seen, telling, known_bytes, _JOIN_KEY, ["doc"], "inner"), "seeds")
+    alignments = seeds.selectExpr("doc", "item", "position - item_position AS shift").distinct()
+    expected = sized_lookup(alignments, deferred, known_bytes, ["item"], ["doc"], "inner")
+    expected = expected.withColumn("position", F.expr("item_position + shift")).drop("shift")
+    return seeds.unionByName(expected.join(seen, ["doc", "position", *_JOIN_KEY]))
+
+
+def _stock_places(known: DataFrame, min_tokens: int) -> DataFrame | None:
+    """``item, item_position`` of the windows that can wait for an alignment, or None if the benchmark has no stock.
+
+    Of each item these are its commonest, as long as together they cover too few tokens for a match. So every
+    match has at least one window that does not wait.
+    """
+    counts = known.groupBy(*_JOIN_KEY).count().where(F.col("count") > _STOCK_OCCURRENCES)
+    if counts.isEmpty():
+        return None
+    common = counted_lookup(known, save(counts, "stock"), _JOIN_KEY, ["item", "position"], "inner")
+    commonest_first = F.expr("sort_array(collect_list(struct(-count, position))).position AS positions")
+    per_item = common.groupBy("item", "n_tokens", "length").agg(commonest_first)
+
+    def widened(tokens: Column, position: Column) -> Column:
+        return F.array_union(tokens, F.sequence(position, position + F.col("length") - 1))
+
+    def widened_if_no_match(tokens: Column, position: Column) -> Column:
+        wider = widened(tokens, position)
+        return F.when(F.size(wider) < F.least("n_tokens", F.lit(min_tokens)), wider).otherwise(tokens)
+
+    covered = per_item.withColumn("tokens", F.aggregate("positions", F.array().cast("array<int>"), widened_if_no_match))
+    inside = F.filter("positions", lambda position: widened(F.col("tokens"), position) == F.col("tokens"))
+    return save(covered.select("item", F.explode(inside).alias("item_position")), "stock")
+
+
 def _judge(hits: DataFrame, min_tokens: int) -> DataFrame:
     def distinct(elements: Column) -> Column:
         # One alignment has at most one window per token of the item.
