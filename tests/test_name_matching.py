@@ -121,6 +121,22 @@ def test_rare_names_are_resolved_by_spelling_and_measures_too(spark, tmp_path):
     assert tuples(merged) == [("Qourvane-3", "Quorvane-3")]
 
 
+def test_identities_agree_with_the_spot_checks(spark, larger_sample_dir):
+    found = modelling.resolve_model_identities(spark, larger_sample_dir)
+    identity_of = {(row["model_name"], row["provider"]): row["identity_id"] for row in records(found)}
+    rows = spark.read.parquet(f"{larger_sample_dir}/model_rows.parquet")
+    spellings = tuples(rows.select("kaggle_row_id", "model_name", "provider"))
+    identities = {row_id: identity_of[name, provider] for row_id, name, provider in spellings}
+    checks = spark.read.parquet(f"{larger_sample_dir}/identity_reviews.parquet").dropna(subset="is_same")
+    outcomes = [
+        (is_same, identities[one] is not None and identities[one] == identities[other])
+        for one, other, is_same in tuples(checks.select("kaggle_row_id", "other_row_id", "is_same"))
+    ]
+    precision = mean(is_same for is_same, is_merged in outcomes if is_merged)
+    recall = mean(is_merged for is_same, is_merged in outcomes if is_same)
+    assert precision >= 0.95 and recall >= 0.95
+
+
 def test_identities_of_planted_models(spark, tmp_path):
     rng = Random(0)
     models = [
