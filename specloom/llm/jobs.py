@@ -83,7 +83,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, vocabulary_path: s
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw documents that resemble those labelled good, as many as the labels suggest there are."""
+    """Draw documents that resemble those labelled good, as many as pass a cut fitted on the labels."""
     docs = _documents(spark, data_dir)
     return importance_resample(docs, *target_from_labels(docs, read_table_as_written(spark, data_dir, "labels")))
 

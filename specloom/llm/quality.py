@@ -3,6 +3,8 @@
 Two bag-of-n-grams models are counted, one on text of the wanted kind and one on the raw corpus. The ratio of the
 probabilities that they give a document is its importance weight. Adding Gumbel noise to the log weights and
 keeping the largest ``k`` draws documents without replacement, in proportion to their weights.
+
+Both models count each distinct text once, so that being copied changes no document's weight.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,15 +19,19 @@ from specloom.llm.batches import CHUNK_BYTES, Batches, blocks, chunks, count_fea
 from specloom.llm.characters import split_tokens
 from specloom.llm.corpus import DOC_TYPE, keyed_rows, keyed_texts, save, sized_lookup
 from specloom.operators.ordering import add_row_id
+from specloom.operators.skew import max_broadcast_bytes
 
 FEATURE_BITS = 16
 PASSAGE_NGRAMS = 256
 
+_N_FEATURES = 2**FEATURE_BITS
 # Stands for a token that repeats the one before it, so that stammering is learned once and not word by word.
 _DITTO = np.uint64(1)
+# Cuts are tried this far apart, far finer than the noise of the draw. Weights are bounded, so the steps are too.
+_CUT_STEP = 2**-6
 
 
-def importance_resample(docs: DataFrame, target: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def importance_resample(docs: DataFrame, target: DataFrame, k: int | DataFrame, seed: int = 0) -> DataFrame:
     """Per document: ``doc_id``, its ``log_weight``, and whether it is ``kept`` among the ``k`` drawn.
 
     ``target`` has the ``text`` of the wanted kind. The n-grams are tokens and pairs of tokens, with their case and
@@ -33,43 +39,39 @@ def importance_resample(docs: DataFrame, target: DataFrame, k: int, seed: int =
     that length alone does not decide. Texts without a token have a null weight and are never kept. Without
     target text all others weigh the same. The draw depends only on ``seed`` and on each id and text; of repeated
     rows that tie for the last place, only as many are kept as fit.
+
+    In place of a number, ``k`` may be the verdicts of `target_from_labels`. Then as many rows are drawn as reach
+    the log weight that best tells the good texts from the bad ones. If no text is called bad, all rows reach it.
     """
     return _draw(docs, target, k, seed).select("doc.doc_id", "log_weight", "kept")
 
 
-def keep_resampled(docs: DataFrame, target: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def keep_resampled(docs: DataFrame, target: DataFrame, k: int | DataFrame, seed: int = 0) -> DataFrame:
     """The documents that `importance_resample` keeps, with all their columns and rows."""
     kept = save(_draw(docs, target, k, seed).where("kept").select("doc"), "kept")
     return keyed_rows(docs).join(kept, "doc", "left_semi").select("row.*")
 
 
-def target_from_labels(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
-    """The texts that ``doc_id, quality`` labels call good, and as ``k`` the same share of all documents.
+def target_from_labels(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts that ``doc_id, quality`` labels call good, and the verdicts ``doc_id, is_good`` to fit ``k`` on.
 
     Labels with a null are ignored, and a document with several is good only if all are 1. Without any label
-    there is no target, and ``k`` is the number of documents.
+    there is no target, and every document with a token is drawn.
     """
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
     verdicts = verdicts.agg(F.expr("every(int(quality) = 1) AS is_good"))
     verdicts = save(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
-    n_labelled, n_good = verdicts.agg(F.count("*"), F.count_if("is_good")).first()
     good = verdicts.where("is_good").select("doc_id")
-    target = sized_lookup(docs.select("doc_id", "text"), good, 16 * n_good, ["doc_id"], ["text"], "left_semi")
-    return target, round(docs.count() * (n_good / n_labelled if n_labelled else 1))
+    target = sized_lookup(docs.select("doc_id", "text"), good, 16 * good.count(), ["doc_id"], ["text"], "left_semi")
+    return target, verdicts
 
 
-def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
-    """The log of target probability over raw probability for each hashed n-gram.
+def log_ratios(raw: np.ndarray, target_counts: np.ndarray, n_target: int | np.ndarray) -> np.ndarray:
+    """The log of target probability over ``raw`` probability, for n-grams so often among the target's ``n_target``.
 
     The target model is smoothed towards the raw one, so that an n-gram without evidence is neutral.
     """
-    n_features = 2**FEATURE_BITS
-    raw_counts, target_counts = (
-        count_features(texts.selectExpr("make_valid_utf8(nvl(text, '')) AS text"), _ngrams, n_features)
-        for texts in (docs, target)
-    )
-    raw = (raw_counts + 1) / (raw_counts.sum() + n_features)
-    return np.log((target_counts / raw + n_features) / (target_counts.sum() + n_features))
+    return np.log((target_counts / raw + _N_FEATURES) / (n_target + _N_FEATURES))
 
 
 def hashed_ngrams(texts: Sequence[str], block_size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -93,9 +95,44 @@ def _ngrams(texts: Sequence[str]) -> Iterator[np.ndarray]:
     return (features for features, _ in hashed_ngrams(texts))
 
 
-def _draw(docs: DataFrame, target: DataFrame, k: int, seed: int) -> DataFrame:
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, target))
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Every ``text`` once. Texts with a hash of their own are not shuffled, if the other hashes can be broadcast."""
+    texts = docs.selectExpr("make_valid_utf8(nvl(text, '')) AS text")
+    hashes = texts.groupBy(F.xxhash64("text").alias("hash")).count()
+    repeated = save(hashes.where("count > 1").select("hash"), "repeated")
+    if 16 * repeated.count() > max_broadcast_bytes(docs.sparkSession):
+        return texts.distinct()
+    same_hash = F.xxhash64("text") == F.col("hash")
+    single, copied = (texts.join(F.broadcast(repeated), same_hash, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.distinct())
+
+
+def _fit_cut(good: DataFrame, bad: DataFrame) -> float:
+    """The ``log_weight`` that leaves the fewest labelled texts on its wrong side; of several, the lowest.
+
+    It lies midway between the labelled texts next to it, or at infinity if all are on one side.
+    """
+    labelled = good.selectExpr("log_weight", "1 AS vote").union(bad.selectExpr("log_weight", "-1")).dropna()
+    per_step = labelled.groupBy(F.floor(F.col("log_weight") / _CUT_STEP).alias("step"))
+    histogram = per_step.agg(F.sum("vote").alias("surplus")).toArrow().sort_by("step")
+    if not len(histogram):
+        return -np.inf
+    centres = (histogram["step"].to_numpy() + 0.5) * _CUT_STEP
+    cuts = np.concatenate([[-np.inf], (centres[:-1] + centres[1:]) / 2, [np.inf]])
+    added_errors = np.append(0, histogram["surplus"].to_numpy().cumsum())
+    return float(cuts[added_errors.argmin()])
+
+
+def _draw(docs: DataFrame, target: DataFrame, k: int | DataFrame, seed: int) -> DataFrame:
+    context, target = docs.sparkSession.sparkContext, _distinct_texts(target)
+    raw_counts, target_counts = (count_features(side, _ngrams, _N_FEATURES) for side in (_distinct_texts(docs), target))
+    raw = (raw_counts + 1) / (raw_counts.sum() + _N_FEATURES)
+    ratios = context.broadcast(log_ratios(raw, target_counts, target_counts.sum()))
     weights = save(map_batches(keyed_texts(docs), _weigh, f"doc {DOC_TYPE}, log_weight double", ratios), "weights")
+    if isinstance(k, DataFrame):
+        good = map_batches(target, _weigh_left_out, "log_weight double", context.broadcast((raw, target_counts)))
+        bad = weights.select("doc.*", "log_weight").distinct().join(k.where("NOT is_good"), "doc_id", "left_semi")
+        k = weights.where(F.col("log_weight") >= _fit_cut(good, bad.drop("doc_id").distinct())).count()
     # Noise from a hash stays the same when a lost task is run again.
     uniform = (F.shiftrightunsigned(F.xxhash64("doc", F.lit(seed)), 12) + 0.5) / 2.0**52
     perturbed = weights.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
@@ -109,4 +146,23 @@ def _weigh(batches: Batches, ratios: Broadcast):
         for features, owners in hashed_ngrams(chunk["text"].to_pylist()):
             counts += np.bincount(owners, minlength=len(chunk))
             totals += np.bincount(owners, ratios.value[features], minlength=len(chunk))
-        yield chunk["doc"], np.ma.masked_where(counts == 0, totals / np.maximum(counts / PASSAGE_NGRAMS, 1))
+        yield chunk["doc"], _per_passage(totals, counts)
+
+
+def _weigh_left_out(batches: Batches, models: Broadcast):
+    """Weigh each target text as if the target lacked it. Its own counts would lift it above unlabelled good text."""
+    raw, target_counts = models.value
+    for chunk in chunks(batches):
+        cells, own = np.empty(0, int), np.empty(0)
+        for features, owners in hashed_ngrams(chunk["text"].to_pylist()):
+            added = owners.astype(int) * _N_FEATURES + features
+            cells, places = np.unique(np.append(cells, added), return_inverse=True)
+            own = np.bincount(places, np.append(own, np.ones(len(features))))
+        owners, features = np.divmod(cells, _N_FEATURES)
+        counts = np.bincount(owners, own, minlength=len(chunk))
+        ratios = log_ratios(raw[features], target_counts[features] - own, target_counts.sum() - counts[owners])
+        yield [_per_passage(np.bincount(owners, own * ratios, minlength=len(chunk)), counts)]
+
+
+def _per_passage(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.ma.masked_where(counts == 0, totals / np.maximum(counts / PASSAGE_NGRAMS, 1))

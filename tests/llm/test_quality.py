@@ -37,7 +37,9 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights_and_repeatably(spark):
-    docs = documents(spark, [(n, "wanted" if n % 2 else "other") for n in range(40_000)])
+    # Trailing blanks make the texts distinct, so that each counts in the models.
+    blanks = str.maketrans("01", " \t")
+    docs = documents(spark, [(n, ("wanted" if n % 2 else "other") + f"{n:b}".translate(blanks)) for n in range(40_000)])
     target = docs.where("doc_id % 2 = 1")
     found = tuples(importance_resample(docs, target, k=1000))
     odds = math.exp(found[1][1] - found[0][1])
@@ -59,9 +61,30 @@ def test_odd_labels(spark, any_size):
     docs = documents(spark, [(n, prose(n, 5)) for n in range(9)])
     rows = [(0, 1), (0, 1), (1, 1), (1, 0), (2, 0), (3, None), (None, 1), (99, 1)]
     labels = small_table(spark, rows, "doc_id bigint, quality int")
-    target, k = target_from_labels(docs, labels)
-    assert (tuples(target.select("doc_id")), k) == ([(0,)], 3)
-    assert target_from_labels(docs, labels.limit(0))[1] == 9
+    target, verdicts = target_from_labels(docs, labels)
+    assert (tuples(target.select("doc_id")), tuples(verdicts)) == ([(0,)], [(0, True), (1, False), (2, False)])
+    for some, n_kept in [(labels.limit(0), 9), (labels.where("doc_id = 0"), 9), (labels.where("doc_id = 2"), 0)]:
+        assert keep_resampled(docs, *target_from_labels(docs, some)).count() == n_kept
+
+
+def test_copies_change_no_weight(spark, any_size):
+    def weights(rows: list[tuple]) -> list[tuple]:
+        docs = documents(spark, rows)
+        return tuples(importance_resample(docs, docs.where("doc_id % 2 = 1"), k=1).where("doc_id < 6").drop("kept"))
+
+    rows = [(n, prose(n, 30)) for n in range(6)]
+    assert_same_rows(weights(rows + [(n, prose(1, 30)) for n in range(6, 36)]), weights(rows))
+
+
+@pytest.mark.parametrize("copied", [1, 30], ids=["clean", "junk"])
+def test_unlabelled_copies_share_the_fate_of_their_text_and_change_no_other(spark, copied):
+    # The junk is made up for the test.
+    texts = [prose(n, 80) for n in range(30)] + ["BUY!! NOW!! " * n for n in range(30, 40)]
+    labels = small_table(spark, [(n, int(n < 30)) for n in range(40)], "doc_id bigint, quality int")
+    texts += [texts[copied]] * 30
+    docs = documents(spark, enumerate(texts))
+    kept = keep_resampled(docs, *target_from_labels(docs, labels))
+    assert tuples(kept.select("doc_id")) == [(n,) for n, text in enumerate(texts) if "BUY!!" not in text]
 
 
 def test_empty_tables(spark):
