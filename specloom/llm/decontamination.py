@@ -6,6 +6,9 @@ templates are hash-joined with those of the benchmark, and matches at one alignm
 
 Thousands of items may open with the same *stock phrase*, which joined by hash would pair each of them with every
 document that has it. Such windows are only looked up where the item's other windows have found an alignment.
+
+The template of a window that is mostly slots would match almost anything. Such a window finds an alignment by its
+wording. It is listed a second time, as a *loose* window, to be compared by template at the alignments found.
 """
 
 import re
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specloom.llm import slot_words
-from specloom.llm.arrays import SpanHasher, ranges, runs_between, scramble
+from specloom.llm.arrays import SpanHasher, ranges, runs, runs_between, scramble
 from specloom.llm.batches import CHUNK_BYTES, Batches, blocks, chunks, lists, map_batches
 from specloom.llm.characters import CAPITAL, DIGIT, LETTER, SYMBOL, lower_case, split_tokens
 from specloom.llm.corpus import DOC_TYPE, counted_lookup, keyed_rows, keyed_texts, save, sized_lookup
@@ -37,6 +40,7 @@ _SIEVE_BITS = 26
 # A window is stock if the benchmark has it more often than this. The number changes no result.
 _STOCK_OCCURRENCES = 16
 _JOIN_KEY = ["template", "length"]
+_ROLE = "loose boolean, seeds boolean"
 _WINDOW = "position int, length int, template bigint, wording bigint, fillers array<bigint>"
 
 # No slot reaches across an ideograph or an unlisted word in lower case, so a long text may be cut after one.
@@ -54,6 +58,9 @@ def find_contamination(
     question can be equal by chance. Each match has ``item_id``, ``n_tokens``, the ``coverage`` of the item, and
     whether it is ``reparameterized`` rather than verbatim.
 
+    Changed windows with fewer than three plain words count beside a window that has three or is unchanged. On their
+    own they match only a whole item that has three plain words in all.
+
     Null and empty texts are clean. Items of fewer than five tokens say too little and match nothing. Repeated
     items count once, and an item without an id is reported with a null one.
     """
@@ -79,7 +86,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text").dropna(subset="text")
     items = items.distinct().withColumn("text", F.explode(spellings))
     items = items.selectExpr("struct(item_id, hash(text) AS spelling) AS item", "text")
-    item_schema = f"item struct<item_id: bigint, spelling: int>, n_tokens int, {_WINDOW}"
+    item_schema = f"item struct<item_id: bigint, spelling: int>, n_tokens int, {_ROLE}, {_WINDOW}"
     known = save(map_batches(items, _item_windows, item_schema, window), "benchmark")
 
     n_known, lengths = known.agg(F.count("*"), F.collect_set("length")).first()
@@ -94,10 +101,13 @@ def _join_windows(seen: DataFrame, known: DataFrame, known_bytes: int, min_token
     """The equal windows of documents and items, at every alignment that could be a match."""
     stock = _stock_places(known, min_tokens)
     known = known.withColumnsRenamed({name: f"item_{name}" for name in ("position", "wording", "fillers")})
-    if stock is None:
+    telling, deferred = known.where("seeds"), known.where("NOT seeds")
+    if stock is not None:
+        deferred = deferred.unionByName(telling.join(stock, stock.columns, "left_semi"))
+        telling = telling.join(stock, stock.columns, "left_anti")
+    elif deferred.isEmpty():
         return sized_lookup(seen, known, known_bytes, _JOIN_KEY, ["doc"], "inner")
 
-    telling, deferred = (known.join(stock, stock.columns, how) for how in ("left_anti", "left_semi"))
     seeds = save(sized_lookup(seen, telling, known_bytes, _JOIN_KEY, ["doc"], "inner"), "seeds")
     alignments = seeds.selectExpr("doc", "item", "position - item_position AS shift").distinct()
     expected = sized_lookup(alignments, deferred, known_bytes, ["item"], ["doc"], "inner")
@@ -108,24 +118,29 @@ def _join_windows(seen: DataFrame, known: DataFrame, known_bytes: int, min_token
 def _stock_places(known: DataFrame, min_tokens: int) -> DataFrame | None:
     """``item, item_position`` of the windows that can wait for an alignment, or None if the benchmark has no stock.
 
-    Of each item these are its commonest, as long as together they cover too few tokens for a match. So every
-    match has at least one window that does not wait.
+    Of each item these are its commonest, as long as they and its loose windows cover too few tokens for a match.
+    So every match has at least one window that does not wait.
     """
-    counts = known.groupBy(*_JOIN_KEY).count().where(F.col("count") > _STOCK_OCCURRENCES)
+    firm = known.where("NOT loose")
+    counts = firm.groupBy(*_JOIN_KEY).count().where(F.col("count") > _STOCK_OCCURRENCES)
     if counts.isEmpty():
         return None
-    common = counted_lookup(known, save(counts, "stock"), _JOIN_KEY, ["item", "position"], "inner")
+    common = counted_lookup(firm, save(counts, "stock"), _JOIN_KEY, ["item", "position"], "inner")
     commonest_first = F.expr("sort_array(collect_list(struct(-count, position))).position AS positions")
-    per_item = common.groupBy("item", "n_tokens", "length").agg(commonest_first)
+    loose_tokens = F.expr("array_distinct(flatten(collect_list(sequence(position, position + length - 1)))) AS tokens")
+    loose = known.where("loose").groupBy("item").agg(loose_tokens)
+    per_item = common.groupBy("item", "n_tokens", "length").agg(commonest_first).join(loose, "item", "left")
+    needed = F.least("n_tokens", F.lit(min_tokens))
 
     def widened(tokens: Column, position: Column) -> Column:
         return F.array_union(tokens, F.sequence(position, position + F.col("length") - 1))
 
     def widened_if_no_match(tokens: Column, position: Column) -> Column:
         wider = widened(tokens, position)
-        return F.when(F.size(wider) < F.least("n_tokens", F.lit(min_tokens)), wider).otherwise(tokens)
+        return F.when(F.size(wider) < needed, wider).otherwise(tokens)
 
-    covered = per_item.withColumn("tokens", F.aggregate("positions", F.array().cast("array<int>"), widened_if_no_match))
+    waiting = F.aggregate("positions", F.coalesce("tokens", F.array()).cast("array<int>"), widened_if_no_match)
+    covered = per_item.withColumn("tokens", waiting).where(F.size("tokens") < needed)
     inside = F.filter("positions", lambda position: widened(F.col("tokens"), position) == F.col("tokens"))
     return save(covered.select("item", F.explode(inside).alias("item_position")), "stock")
 
@@ -136,15 +151,21 @@ def _judge(hits: DataFrame, min_tokens: int) -> DataFrame:
         return F.array_distinct(F.flatten(F.collect_set(elements)))
 
     covered = F.expr("sequence(item_position, item_position + length - 1)")
+
+    def n_consistent(chosen: Column) -> Column:
+        bindings = distinct(F.when(chosen, F.arrays_zip("item_fillers", "fillers")))
+        n_bound = F.least(*(F.size(F.array_distinct(bindings[side])) for side in ("item_fillers", "fillers")))
+        return F.when(F.size(bindings) == n_bound, F.size(distinct(F.when(chosen, covered))))
+
     alignments = hits.groupBy("doc", "item", "n_tokens", F.expr("position - item_position")).agg(
-        F.size(distinct(covered)).alias("n_matched"),
+        n_consistent(F.lit(True)).alias("n_matched"),
+        n_consistent(~F.col("loose")).alias("n_firm"),
         F.size(distinct(F.when(F.expr("wording = item_wording"), covered))).alias("n_verbatim"),
-        distinct(F.arrays_zip("item_fillers", "fillers")).alias("bindings"),
-    )
-    one_to_one = F.expr(
-        "size(bindings) = least(size(array_distinct(bindings.item_fillers)), size(array_distinct(bindings.fillers)))"
+        F.every("loose").alias("all_loose"),
     )
-    counted = alignments.withColumn("n", F.when(one_to_one, F.col("n_matched")).otherwise(F.col("n_verbatim")))
+    # A clash of slots in a loose window does not undo what the others have matched.
+    n = F.expr("coalesce(if(all_loose AND n_matched < n_tokens, NULL, n_matched), n_firm, n_verbatim)")
+    counted = alignments.withColumn("n", n)
     match = F.expr("struct(item.item_id, n AS n_tokens, n / n_tokens AS coverage, n > n_verbatim AS reparameterized)")
     enough = counted.where(F.col("n") >= F.least("n_tokens", F.lit(min_tokens)))
     best = F.max_by(match, F.expr("struct(n / n_tokens, n = n_verbatim, n)"))
@@ -226,18 +247,22 @@ class _Windows:
         starts = ranges(self.first_tokens, np.maximum(self.n_tokens - length + 1, 0))
         return starts, starts + length
 
-    def keys(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The join keys. A window that is mostly slots would match anything, so it is keyed by its wording."""
+    def n_literals(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How many plain words these windows have."""
+        return self._n_literals[ends] - self._n_literals[starts]
+
+    def keys(self, starts: np.ndarray, ends: np.ndarray, by_wording: np.ndarray) -> np.ndarray:
+        """The join keys: the hash of each window's template, or of its wording where that is asked for."""
         keys = self._templates.spans(starts, ends)
-        vague = np.flatnonzero(self._n_literals[ends] - self._n_literals[starts] < MIN_LITERALS)
-        keys[vague] = scramble(self._wordings.spans(starts[vague], ends[vague]))
+        keys[by_wording] = scramble(self._wordings.spans(starts[by_wording], ends[by_wording]))
         return keys
 
-    def columns(self, starts: np.ndarray, ends: np.ndarray) -> Iterator:
+    def columns(self, starts: np.ndarray, ends: np.ndarray, by_wording: np.ndarray) -> Iterator:
         """The columns that describe these windows. ``fillers`` are the names and units in them."""
         owners, lengths = self.owners[starts], ends - starts
         yield from (starts - self.first_tokens[owners] + self._n_skipped, lengths)
-        yield from (self.keys(starts, ends).view(np.int64), self._wordings.spans(starts, ends).view(np.int64))
+        yield self.keys(starts, ends, by_wording).view(np.int64)
+        yield self._wordings.spans(starts, ends).view(np.int64)
         tokens = ranges(starts, lengths)
         is_bound = self.slots[tokens] >= NAME
         n_bound = np.bincount(np.arange(len(starts)).repeat(lengths)[is_bound], minlength=len(starts))
@@ -249,9 +274,29 @@ def _item_windows(batches: Batches, window: int):
         windows = _Windows(canonicalize(chunk["text"].to_pylist()), len(chunk))
         short = (windows.n_tokens >= MIN_ITEM_TOKENS) & (windows.n_tokens < window)
         whole_items = windows.first_tokens[short], (windows.first_tokens + windows.n_tokens)[short]
-        for starts, ends in (windows.of_length(window), whole_items):
-            owners = windows.owners[starts]
-            yield chunk["item"].take(owners), windows.n_tokens[owners], *windows.columns(starts, ends)
+        starts, ends = map(np.append, windows.of_length(window), whole_items)
+        vague = windows.n_literals(starts, ends) < MIN_LITERALS
+        listed, loose = _list_twice(vague & (ends - starts < windows.n_tokens[windows.owners[starts]]))
+        seeds = ~loose | _lone_seeds(windows, starts, ends)[listed]
+        owners = windows.owners[starts[listed]]
+        columns = windows.columns(starts[listed], ends[listed], vague[listed] & ~loose)
+        yield chunk["item"].take(owners), windows.n_tokens[owners], loose, seeds, *columns
+
+
+def _list_twice(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All indices followed by the chosen ones, and for each whether it is the second listing."""
+    listed = np.append(np.arange(len(chosen)), np.flatnonzero(chosen))
+    return listed, np.arange(len(listed)) >= len(chosen)
+
+
+def _lone_seeds(windows: _Windows, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Mark the wordiest window of each item that has enough plain words, but too far apart for any one window."""
+    owners, n_literals = windows.owners[starts], windows.n_literals(starts, ends)
+    order = np.lexsort((-n_literals, owners))
+    wordiest = np.zeros(len(starts), bool)
+    wordiest[order[runs(owners[order])[0]]] = True
+    n_in_item = windows.n_literals(windows.first_tokens, windows.first_tokens + windows.n_tokens)
+    return wordiest & (n_literals < MIN_LITERALS) & (n_in_item[owners] >= MIN_LITERALS)
 
 
 def _document_windows(batches: Batches, lengths: Sequence[int], sieve: Broadcast):
@@ -269,11 +314,13 @@ def sieved_windows(
         templates = Templates(*map(np.append, carried, canonicalize(block)))
         windows = _Windows(templates, len(block), n_skipped)
         starts, ends = map(np.concatenate, zip(*map(windows.of_length, lengths)))
-        places = windows.keys(starts, ends) >> (64 - _SIEVE_BITS)
+        listed, by_wording = _list_twice(windows.n_literals(starts, ends) < MIN_LITERALS)
+        starts, ends = starts[listed], ends[listed]
+        places = windows.keys(starts, ends, by_wording) >> (64 - _SIEVE_BITS)
         passed = np.flatnonzero((sieve[places >> 6] >> (places & 63)) & 1)
         passed = passed[ends[passed] > len(carried.values)]
         passed = passed[starts[passed].argsort()]
-        columns = list(windows.columns(starts[passed], ends[passed]))
+        columns = list(windows.columns(starts[passed], ends[passed], by_wording[passed]))
         found = pa.StructArray.from_arrays(columns, [field.split()[0] for field in _WINDOW.split(",")])
         yield windows.owners[starts[passed]], found
 
