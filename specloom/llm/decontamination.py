@@ -46,6 +46,7 @@ _WINDOW = "position int, length int, template bigint, wording bigint, fillers ar
 # No slot reaches across an ideograph or an unlisted word in lower case, so a long text may be cut after one.
 _LISTED = "|".join(map(re.escape, (slot_words.NUMBERS + slot_words.UNITS).split()))
 _SURE_LITERAL = re.compile(rf"[\u4e00-\u9fa5]|\s(?!(?:{_LISTED})\s)[a-zà-öø-ÿα-ωа-я]+\s", re.ASCII)
+_DIGIT_SEPARATOR = re.compile(r"(?<=\d)[^\w\s](?=\d)")
 
 
 def find_contamination(
@@ -61,8 +62,9 @@ def find_contamination(
     Changed windows with fewer than three plain words count beside a window that has three or is unchanged. On their
     own they match only a whole item that has three plain words in all.
 
-    Null and empty texts are clean. Items of fewer than five tokens say too little and match nothing. Repeated
-    items count once, and an item without an id is reported with a null one.
+    Null and empty texts are clean. A name or number of several words is one token. An item of fewer than five
+    tokens matches only word for word, and not at all if it also has fewer than five words, which say too little.
+    Repeated items count once, and an item without an id is reported with a null one.
     """
     every_row, matches = _matches(docs, benchmark, window, min_tokens)
     listed = matches.groupBy("doc").agg(F.sort_array(F.collect_list("match")).alias("matches"))
@@ -251,6 +253,10 @@ class _Windows:
         """How many plain words these windows have."""
         return self._n_literals[ends] - self._n_literals[starts]
 
+    def vague(self, starts: np.ndarray, ends: np.ndarray, min_length: int = MIN_ITEM_TOKENS) -> np.ndarray:
+        """Whether each window has too few tokens or plain words for its template alone to tell anything."""
+        return (ends - starts < min_length) | (self.n_literals(starts, ends) < MIN_LITERALS)
+
     def keys(self, starts: np.ndarray, ends: np.ndarray, by_wording: np.ndarray) -> np.ndarray:
         """The join keys: the hash of each window's template, or of its wording where that is asked for."""
         keys = self._templates.spans(starts, ends)
@@ -271,11 +277,12 @@ class _Windows:
 
 def _item_windows(batches: Batches, window: int):
     for chunk in chunks(batches):
-        windows = _Windows(canonicalize(chunk["text"].to_pylist()), len(chunk))
-        short = (windows.n_tokens >= MIN_ITEM_TOKENS) & (windows.n_tokens < window)
+        texts = chunk["text"].to_pylist()
+        windows = _Windows(canonicalize(texts), len(chunk))
+        short = (np.maximum(windows.n_tokens, _count_words(texts)) >= MIN_ITEM_TOKENS) & (windows.n_tokens < window)
         whole_items = windows.first_tokens[short], (windows.first_tokens + windows.n_tokens)[short]
         starts, ends = map(np.append, windows.of_length(window), whole_items)
-        vague = windows.n_literals(starts, ends) < MIN_LITERALS
+        vague = windows.vague(starts, ends, min(window, MIN_ITEM_TOKENS))
         listed, loose = _list_twice(vague & (ends - starts < windows.n_tokens[windows.owners[starts]]))
         seeds = ~loose | _lone_seeds(windows, starts, ends)[listed]
         owners = windows.owners[starts[listed]]
@@ -283,6 +290,12 @@ def _item_windows(batches: Batches, window: int):
         yield chunk["item"].take(owners), windows.n_tokens[owners], loose, seeds, *columns
 
 
+def _count_words(texts: Sequence[str]) -> np.ndarray:
+    """The words of each text before runs of them are merged into slots. A figure such as 1,250.5 is one word."""
+    _, kinds, starts, _, owners = split_tokens([_DIGIT_SEPARATOR.sub("", text) for text in texts])
+    return np.bincount(owners[kinds[starts] != SYMBOL], minlength=len(texts))
+
+
 def _list_twice(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All indices followed by the chosen ones, and for each whether it is the second listing."""
     listed = np.append(np.arange(len(chosen)), np.flatnonzero(chosen))
@@ -314,7 +327,7 @@ def sieved_windows(
         templates = Templates(*map(np.append, carried, canonicalize(block)))
         windows = _Windows(templates, len(block), n_skipped)
         starts, ends = map(np.concatenate, zip(*map(windows.of_length, lengths)))
-        listed, by_wording = _list_twice(windows.n_literals(starts, ends) < MIN_LITERALS)
+        listed, by_wording = _list_twice(windows.vague(starts, ends))
         starts, ends = starts[listed], ends[listed]
         places = windows.keys(starts, ends, by_wording) >> (64 - _SIEVE_BITS)
         passed = np.flatnonzero((sieve[places >> 6] >> (places & 63)) & 1)
