@@ -1,55 +1,77 @@
 """Exact nearest neighbours in up to five dimensions, with equi-joins only.
 
-Points are sorted along a Z-order curve and packed into leaves of equal size, under a tree of bounding
-boxes. The leaves next to a point give it an upper bound on its k-th distance. It then walks down the
-tree, entering only the boxes nearer than that. A pile of equal points has the bound 0 and enters none.
+Points are sorted along a Z-order curve, which is cut into stretches of equal length. A point's own
+stretch gives it an upper bound on its k-th distance. Each stretch makes up to two leaves of a tree of
+bounding boxes. The point walks down that tree, entering only the boxes nearer than its bound, and takes
+at most k points from each leaf. A pile of equal points has the bound 0 and enters none.
 """
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from specloom.operators.frames import with_computed
 from specloom.operators.ordering import add_row_id, top_n_per_key
-from specloom.operators.skew import HotKeys, lookup, max_broadcast_bytes
+from specloom.operators.skew import lookup, max_broadcast_bytes
+from specloom.session import shuffle_partitions
 from specloom.workspace import materialize
 
 FAN_OUT = 16
 
+# A longer stretch costs more distances per point, but gives a tighter bound and sends the point to fewer leaves.
+STRETCH_LENGTH = 128
+
 
 def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str], k: int) -> DataFrame:
     """The ``k`` nearest other points of each point: ``key, pos, neighbor_id, distance``. Coordinates must be finite."""
     axes = [f"x{index}" for index in range(len(coordinates))]
     points = points.select(key, *[F.col(name).cast("double") for name in coordinates]).toDF("id", *axes)
-    leaf_size = max(FAN_OUT, k + 1)
     placed = add_row_id(points.withColumn("curve", _z_order(points, axes)), "place", ["curve", *axes, "id"])
-    placed = placed.selectExpr("id", *axes, f"place div {leaf_size} AS leaf")
-    members = F.collect_list(F.struct("id", *axes)).alias("members")
-    leaves = materialize(placed.groupBy(F.col("leaf").alias("node")).agg(members, *_box(axes)))
-
-    def closest(visits: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        visited = lookup(visits, leaves.select("node", "members"), ["node"], ["id"], "inner", hot)
-        pairs = visited.withColumn("other", F.explode("members"))
-        distance = F.expr(_norm([f"{axis} - other.{axis}" for axis in axes])).alias("distance")
-        return pairs.where("id != other.id").select(*placed.columns, F.col("other.id").alias("neighbor_id"), distance)
-
-    def keep_nearest(pairs: DataFrame) -> DataFrame:
-        return top_n_per_key(pairs, ["id"], ["distance", "neighbor_id"], k)
-
-    adjacent = placed.withColumn("node", F.explode(F.expr("sequence(leaf - 1, leaf + 1)")))
-    # A leaf is adjacent to three leaves' points only, so none is hot.
-    near = materialize(keep_nearest(closest(adjacent, HotKeys())))
-    bounded = near.where(f"pos = {k} AND distance > 0").selectExpr(*placed.columns, "distance AS radius")
-    further = closest(_leaves_within_radius(bounded, leaves, axes).where("abs(node - leaf) > 1"))
-    nearest = keep_nearest(near.drop("pos").unionByName(further))
+    members = F.collect_list(F.struct("id", *axes))
+    placed = _with_leaves(placed, max(STRETCH_LENGTH, 4 * k), members)
+
+    # The point itself comes first. In a last stretch of too few points there is no bound.
+    radius = F.expr(f"coalesce(get(sort_array(transform(members, other -> {_distance(axes)})), {k}), double('inf'))")
+    closest = _closest_members(axes, k)
+    near = with_computed(placed, radius=radius).select("id", *axes, "leaf", "radius", closest.alias("closest"))
+    near = materialize(near)
+    leaves = materialize(near.groupBy(F.col("leaf").alias("node")).agg(members.alias("members"), *_box(axes)))
+
+    visits = _leaves_within_radius(near.where("radius > 0").drop("closest"), leaves, axes)
+    elsewhere = visits.where("node div 2 != leaf div 2")
+    visited = lookup(elsewhere, leaves.select("node", "members"), ["node"], ["id"], "inner")
+    pairs = near.select("id", F.inline("closest")).unionByName(visited.select("id", F.inline(closest)))
+    nearest = top_n_per_key(pairs, ["id"], ["distance", "neighbor_id"], k)
     return nearest.select(F.col("id").alias(key), "pos", "neighbor_id", "distance")
 
 
+def _with_leaves(placed: DataFrame, length: int, members: Column) -> DataFrame:
+    """Add the ``members`` of each point's stretch, and its ``leaf``: twice the stretch's number, or one more.
+
+    The two leaves part where the curve crosses its coarsest border. One box across that would overlap many others.
+    """
+    placed = placed.withColumn("stretch", F.expr(f"place div {length}"))
+    # The distances cost far more than the size of the points suggests, so Spark must not merge these partitions.
+    placed = placed.repartition(shuffle_partitions(placed.sparkSession), "stretch")
+    stretch = Window.partitionBy("stretch")
+    changed_bits = F.min("curve").over(stretch).bitwiseXOR(F.max("curve").over(stretch))
+    side = F.getbit("curve", F.length(F.bin(changed_bits)) - 1)
+    return placed.withColumns({"leaf": 2 * F.col("stretch") + side, "members": members.over(stretch)})
+
+
+def _closest_members(axes: Sequence[str], k: int) -> Column:
+    """The ``distance`` and ``neighbor_id`` of the nearest ``k`` other ``members`` within the point's ``radius``."""
+    within = f"filter(members, other -> {_distance(axes)} <= radius AND other.id != id)"
+    pairs = f"transform({within}, other -> struct({_distance(axes)} AS distance, other.id AS neighbor_id))"
+    return F.slice(F.sort_array(F.expr(pairs)), 1, max(k, 0))
+
+
 def _leaves_within_radius(points: DataFrame, leaves: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Each point with every leaf ``node`` whose box is nearer than the point's ``radius``."""
     corners = [f"{side}_{axis}" for axis in axes for side in ("lo", "hi")]
-    boxes, n_boxes = leaves.select("node", *corners), leaves.count()
+    boxes, n_boxes = leaves.select("node", *corners), leaves.agg(F.zeroifnull(F.max("node") + 1)).first()[0]
     most_broadcast = max_broadcast_bytes(points.sparkSession) // (16 * len(boxes.columns))
     levels = []
     while n_boxes > FAN_OUT or not levels:
@@ -74,8 +96,12 @@ def _box(axes: Sequence[str], low_prefix: str = "", high_prefix: str = "") -> li
     return lows + [F.max(high_prefix + axis).alias(f"hi_{axis}") for axis in axes]
 
 
+def _distance(axes: Sequence[str]) -> str:
+    return _norm([f"{axis} - other.{axis}" for axis in axes])
+
+
 def _norm(differences: Sequence[str]) -> str:
-    return "sqrt(" + " + ".join(f"({difference}) * ({difference})" for difference in differences) + ")"
+    return "sqrt(" + " + ".join(f"pow({difference}, 2)" for difference in differences) + ")"
 
 
 def _z_order(points: DataFrame, axes: Sequence[str]) -> Column:

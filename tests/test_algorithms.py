@@ -3,6 +3,7 @@
 from itertools import pairwise, product
 from random import Random
 from string import ascii_uppercase
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from specloom.operators.edit_distance import LONGEST_SHORT_TEXT, best_matches, c
 from specloom.operators.frames import small_table
 from specloom.operators.graph import connected_components, follow_pointers
 from specloom.operators.neighbours import nearest_neighbours
+from specloom.operators.ordering import top_n_per_key
 from specloom.operators.skyline import skyline
 from specloom.operators.substring_join import match_all_terms
 from tests import brute_force
@@ -125,5 +127,13 @@ def test_neighbours_are_exact_among_clusters_piles_and_outliers(spark, any_size)
     assert_exact_neighbours(spark, np.vstack(groups), k=5)
 
 
+def test_neighbours_are_ranked_among_a_few_candidates_per_point(spark, any_size):
+    # The last two points along the curve are too few to bound each other's search.
+    points = np.random.default_rng(0).lognormal(size=(2050, 3))
+    with patch("specloom.operators.neighbours.top_n_per_key", wraps=top_n_per_key) as ranking:
+        assert_exact_neighbours(spark, points, k=5)
+    assert 5 * len(points) <= sum(call.args[0].count() for call in ranking.call_args_list) <= 10 * len(points)
+
+
 def test_fewer_points_than_neighbours(spark):
     assert_exact_neighbours(spark, np.zeros((3, 3)), k=5)
