@@ -13,7 +13,7 @@ from specloom.functions.text import strip, words
 from specloom.operators.edit_distance import best_matches, close_matches
 from specloom.operators.frames import spread_out, with_computed
 from specloom.operators.ordering import list_in_order, top_n_per_key
-from specloom.operators.skew import lookup
+from specloom.operators.skew import likely_matches, lookup
 from specloom.plans.candidates import MODEL_KEY, NOTE_CLOSED, catalog_hit, hit_order, screen_hits, spread_to_rows
 from specloom.plans.linking import with_link
 from specloom.rules import DEFAULT_RULES, MatchRules
@@ -80,18 +80,20 @@ def _search(probes: DataFrame, documents: DataFrame) -> DataFrame:
 
     A posting carries all features of its id, as hashes. So a pair is scored where it meets, and counts only at the
     last probe that it shares. That leaves no repeats to remove, and the pairs can be cut before any shuffle.
+    Most features are looked up by no query, and their postings are dropped where they arise.
     """
-    postings = documents.withColumn("feature", F.explode("features"))
+    postings = likely_matches(documents.withColumn("feature", F.explode("features")), probes, "feature")
     met = lookup(postings, probes.hint("merge"), ["feature"], ["id"], "inner")
     scored = _with_relevance(met.where(~F.arrays_overlap("hashes", "later")))
     return scored.select("query", "relevance", *documents.drop("features", "hashes").columns)
 
 
 def _score_pairs(pairs: DataFrame, probes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of the given ``query, id`` pairs that have at least the lowest ``relevance``."""
-    described = lookup(materialize(pairs), documents.select("id", "hashes"), ["id"], ["query"], "inner")
+    """Those of the given ``query, id_hash`` pairs that have at least the lowest ``relevance``."""
+    features = documents.select(F.xxhash64("id").alias("id_hash"), "hashes")
+    described = lookup(materialize(pairs), features, ["id_hash"], ["query"], "inner")
     queries = probes.where("size(later) = 0").select("query", "shares")
-    return _with_relevance(lookup(described, queries, ["query"], ["id"], "inner"))
+    return _with_relevance(lookup(described, queries, ["query"], ["id_hash"], "inner"))
 
 
 def learn_threshold(returned: DataFrame) -> int:
@@ -128,16 +130,18 @@ def _with_queries(models: DataFrame, frequencies: DataFrame, rules: MatchRules)
         spread_out(side.where(F.col("text").rlike(CORRECTABLE_WORD))).withColumn("block", F.lit(""))
         for side in (materialize(unknown), known)
     )
-    corrections = best_matches(close_matches(probes, targets)).selectExpr("probe.text", "target.text AS meant")
+    matches = close_matches(probes, targets, few_probes=True)
+    corrections = best_matches(matches).selectExpr("probe.text", "target.text AS meant")
     corrected = lookup(typed, corrections, ["text"], spread_by=MODEL_KEY)
     query = F.array_join(list_in_order(F.coalesce("meant", "text"), "place"), " ")
     return corrected.groupBy(*MODEL_KEY).agg(F.when(~is_excluded("provider", rules), query).alias("query"))
 
 
 def _returned_ids(rows: DataFrame, hub_hits: DataFrame, models: DataFrame) -> DataFrame:
-    """Each distinct ``id`` that the hub returned for the rows of each ``query``."""
-    listed = spread_to_rows(rows, models).join(hub_hits, ROW_ID).select("query", F.explode("hits.id").alias("id"))
-    return listed.select("query", strip("id").alias("id")).distinct()
+    """The ``id_hash`` of each distinct id that the hub returned for the rows of each ``query``."""
+    hashed = hub_hits.select(ROW_ID, F.transform("hits.id", lambda repo: F.xxhash64(strip(repo))).alias("id_hashes"))
+    listed = spread_to_rows(rows, models).join(hashed, ROW_ID)
+    return listed.select("query", F.explode("id_hashes").alias("id_hash")).dropna().distinct()
 
 
 def _weighted_features(queries: DataFrame, frequencies: DataFrame, n_documents: int) -> DataFrame:

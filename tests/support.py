@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -114,6 +115,31 @@ def saved_tables(spark: SparkSession):
         yield saved
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession):
+    """Count per column name the rows that carry it through a shuffle on the way to the block's checkpoints."""
+    frame_class, counts = type(spark.range(0)), Counter()
+    checkpoint = frame_class.checkpoint
+
+    def count_below(step) -> None:
+        if step.nodeName() == "Exchange":
+            counts.update(dict.fromkeys(step.schema().names(), step.metrics().apply("shuffleRecordsWritten").value()))
+        elif step.nodeName() == "AdaptiveSparkPlan":
+            count_below(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            count_below(step.plan())
+        for index in range(step.children().size()):
+            count_below(step.children().apply(index))
+
+    def checkpoint_and_count(df: DataFrame) -> DataFrame:
+        saved = checkpoint(df)
+        count_below(df._jdf.queryExecution().executedPlan())
+        return saved
+
+    with patch.object(frame_class, "checkpoint", checkpoint_and_count):
+        yield counts
+
+
 def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 

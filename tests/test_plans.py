@@ -1,6 +1,7 @@
 """Filters, column lists and limits reach the places in a plan where they save work."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -8,7 +9,7 @@ from specloom.plans.metrics import keep_usable_metrics, lookup_metrics, parse_me
 from specloom.registry import JOBS
 from specloom.sources.tables import read_table
 from tests.expected_sql import EXAMPLE_REQUESTS
-from tests.support import plan_of, saved_tables, write_tables
+from tests.support import plan_of, saved_tables, shuffled_rows, tuples, write_tables
 
 
 def test_a_listing_pushes_its_filters_into_the_scan_and_shuffles_nothing(spark, sample_dir):
@@ -57,6 +58,16 @@ def test_broad_searches_save_no_table_of_all_pairs(spark, tmp_path, any_size, na
     assert max(table.count() for table in saved.checkpoints) <= 2 * 51 * 30
 
 
+def test_loose_search_shuffles_only_the_parts_of_ids_that_a_name_asks_for(spark, tmp_path):
+    # The ids and the mistyped name are made up for the test.
+    ids = ["acme/Quorvane-3", *[f"other/{''.join(letters)}-7b-chat" for letters in product("bcdf", repeat=4)]]
+    rows = [{"kaggle_row_id": 0, "model_name": "Qourvane-3", "provider": "Acme"}]
+    folder = write_tables(tmp_path, model_rows=rows, hub_catalog=[{"id": repo} for repo in ids], search_hits=[])
+    with shuffled_rows(spark) as shuffled:
+        assert tuples(JOBS["hub_relevance_search"](spark, folder).select("hf_repo_id")) == [("acme/Quorvane-3",)]
+    assert 0 < shuffled["hashes"] < len(ids) and 0 < shuffled["remainder"] < len(ids)
+
+
 def test_request_logs_sort_only_what_was_asked_for(spark, tmp_path):
     archive = [{"kaggle_row_id": n, "provider": f"p{n % 50}", "hf_repo_id": str(n)} for n in range(500)]
     requests = [{"request_id": n, "endpoint": name, "provider": "p7"} for n, name in enumerate(["repos", "models"])]

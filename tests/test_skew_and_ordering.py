@@ -22,7 +22,7 @@ from specloom.operators.ordering import (
     with_running,
 )
 from specloom.operators.skew import HotKeys, lookup, total_bytes
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records, settings, tuples
 
 
 def skewed_rows() -> list[tuple]:
@@ -145,3 +145,12 @@ def test_aggregates_skip_what_is_missing(spark, any_size):
 def test_top_groups_break_ties_by_name_with_null_first(spark):
     table = small_table(spark, [("z",), ("z",), ("b",), ("a",), (None,)], "name string")
     assert tuples(keep_top_groups(table, "name", 3)) == [(None,), ("a",), ("z",), ("z",)]
+
+
+@pytest.mark.parametrize("n_bytes, most_kept", [(0, 2001), (2**10, 300), (2**26, 101)])
+def test_likely_matches_lose_no_match_however_small_the_bitmap(spark, n_bytes, most_kept):
+    keys = [(None,), *[(f"key {n}",) for n in range(2000)]]
+    facts, table = small_table(spark, keys, "key string"), small_table(spark, keys[::20] * 2, "key string")
+    with settings(spark, {skew.MAX_BROADCAST_BYTES_SETTING: str(n_bytes)}):
+        kept = tuples(skew.likely_matches(facts, table, "key"))
+    assert set(keys[::20]) <= set(kept) and len(set(kept)) == len(kept) <= most_kept
