@@ -10,7 +10,7 @@ from specloom.functions.numbers import is_number, is_whole
 from specloom.functions.text import strip
 from specloom.operators.frames import coerce_numeric, marks_to_null, with_computed
 from specloom.operators.ordering import add_group_position, add_row_id, top_k
-from specloom.operators.skew import lookup
+from specloom.operators.skew import broadcast_if_small, lookup
 from specloom.schema import MEASURES, ROW_ID, SHEET_HEADERS, SHEET_RECORD
 from specloom.workspace import materialize
 
@@ -31,16 +31,21 @@ class CleanedSheets(NamedTuple):
 def sheet_headers(lines: DataFrame) -> DataFrame:
     """Per file: its ``header_line``, its ``column_names``, and the ``places`` of the expected ones (-1 if absent)."""
     first = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    text = F.regexp_replace("first.line_text", r"\A\x{FEFF}", "")
+    first = broadcast_if_small(first.select("file_name", "first.*"))
+    text = F.regexp_replace("line_text", r"\A\x{FEFF}", "")
     names = F.coalesce(F.when(text != "", F.transform(split_fields(text), strip)), F.array())
     places = F.transform(F.lit(list(SHEET_HEADERS)), lambda header: F.array_position("column_names", header) - 1)
-    headers = first.select("file_name", F.col("first.line_no").alias("header_line"), names.alias("column_names"))
+    headers = first.select("file_name", F.col("line_no").alias("header_line"), names.alias("column_names"))
     return headers.withColumn("places", places.cast("array<int>"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``cells`` and its ``kind``: header, empty, record, or the reason why it is bad."""
-    headers = sheet_headers(lines).withColumn("n_columns", F.size("column_names")).drop("column_names")
+    return _classify(lines, sheet_headers(lines))
+
+
+def _classify(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    headers = headers.withColumn("n_columns", F.size("column_names")).drop("column_names")
     parsed = lookup(lines, headers, ["file_name"], spread_by=["line_no"])
     kind = (
         F.when(F.col("line_no") == F.col("header_line"), "header")
@@ -86,9 +91,13 @@ def clean_models(classified: DataFrame, first_id: int = 0) -> CleanedSheets:
 
 def clean_by_place(lines: DataFrame) -> CleanedSheets:
     """Clean the sheets, with each record's place in its own sheet as ``record_no``. A bad record has a place too."""
-    kept = materialize(classify_lines(lines).where(f"{_IS_RECORD} OR {_IS_BAD}"))
+    headers = sheet_headers(lines)
+    known = lookup(lines, headers.select("file_name", "header_line"), ["file_name"], spread_by=["line_no"])
+    kept = known.where("line_no != header_line AND line_text IS DISTINCT FROM ''").drop("header_line")
+    # A line is far smaller than its cells, so it is placed first and split after. The header's place is then 0.
     placed = add_group_position(kept, "place", ["file_name"], ["line_no"], start=1)
-    cleaned = clean_lines(placed.withColumn("line_no", F.col("place")))
+    placed = materialize(placed.withColumn("line_no", F.col("place")).drop("place"))
+    cleaned = clean_lines(_classify(placed, headers.withColumn("header_line", F.lit(0))))
     return CleanedSheets(*(table.withColumnRenamed("line_no", "record_no") for table in cleaned))
 
 

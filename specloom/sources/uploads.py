@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from specloom.functions.csv_lines import is_complete, leaves_quote_open
 from specloom.operators.ordering import list_in_order, max_before, sum_before, with_running
-from specloom.operators.skew import HotKeys, lookup
+from specloom.operators.skew import HotKeys, broadcast_if_small, lookup
 from specloom.sources.files import require_path
 from specloom.sources.tables import read_table_or_empty, table_path
 from specloom.workspace import materialize
@@ -41,22 +41,36 @@ def read_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line - F.col("last_serial")).alias("shift"))
-    shifted = lines.join(shifts, ["file_name", "split"])
+    shifted = lines.join(broadcast_if_small(shifts), ["file_name", "split"])
     numbered = shifted.selectExpr("file_name", "serial + shift AS line_no", "line_text")
     if not lines.where(leaves_quote_open(F.col("line_text"))).isEmpty():
-        numbered = _join_spanning_records(materialize(numbered))
+        numbered = _join_spanning_records(numbered)
     return materialize(numbered.withColumn("line_text", _without_return(F.col("line_text"))))
 
 
 def _join_spanning_records(lines: DataFrame) -> DataFrame:
     """Join the lines of each record. Those after a quote that is never soundly closed stay apart, and so survive."""
-    marked = materialize(_with_record_starts(lines))
-    record = ["file_name", "record_start"]
-    closes_record = F.col("is_inside") & is_complete(F.concat(F.lit('"'), _without_return(F.col("line_text"))))
-    closed = marked.where(closes_record).select(*record)
-    parts = lookup(marked, closed, record, ["line_no"], "left_semi").groupBy(*record)
+    spanned, line = broadcast_if_small(_spanned_lines(lines)), ["file_name", "line_no"]
+    parts = lines.join(spanned, line).groupBy("file_name", "record_start")
     joined = parts.agg(F.array_join(list_in_order("line_text", "line_no"), "\n"))
-    return lookup(marked, closed, record, ["line_no"], "left_anti").select(*lines.columns).union(joined)
+    return lines.join(spanned, line, "left_anti").union(joined)
+
+
+def _spanned_lines(lines: DataFrame) -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``record_start`` of every line of a soundly closed record of several lines.
+
+    Only a line with a quote can open or close a cell. What it does is judged in place, so no text is shuffled.
+    """
+    text, quote = F.col("line_text"), F.lit('"')
+    marks = lines.where(text.contains(quote)).select(
+        "file_name",
+        "line_no",
+        leaves_quote_open(text).alias("open_from_outside"),
+        leaves_quote_open(F.concat(quote, text)).alias("open_from_inside"),
+        is_complete(F.concat(quote, _without_return(text))).alias("can_close"),
+    )
+    closing = _with_record_starts(materialize(marks)).where("is_inside AND can_close")
+    return closing.selectExpr("file_name", "explode(sequence(record_start, line_no)) AS line_no", "record_start")
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
@@ -65,8 +79,8 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
     A line either keeps that state, flips it, or ends in the same state however it began. So the state follows from
     the last line of the third kind and the number of flips since, and running aggregates find both across tasks.
     """
-    text, hot = F.col("line_text"), HotKeys.of(lines, ["file_name"])
-    from_outside, from_inside = leaves_quote_open(text), leaves_quote_open(F.concat(F.lit('"'), text))
+    hot = HotKeys.of(lines, ["file_name"])
+    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
     flips = (from_outside & ~from_inside).cast("int")
     fixed = F.struct("line_no", (from_outside.cast("int") + F.col("n_flips")).alias("parity"))
     is_inside = (F.zeroifnull("last_fixed.parity") + F.col("n_flips")) % 2 == 1

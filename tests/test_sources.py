@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from specloom.jobs.ingest import land_sheet_files
 from specloom.operators.frames import small_table
 from specloom.operators.quality import DataQualityError
 from specloom.plans.keyed_files import read_metrics_cache
@@ -17,7 +18,7 @@ from specloom.sources.batch_table import BatchTable
 from specloom.sources.store import open_store, replace_store
 from specloom.sources.uploads import read_keyed_files, read_sheet_lines
 from specloom.workspace import new_folder, shared_folder
-from tests.support import settings, stopped_before_commit, tuples
+from tests.support import settings, shuffled_rows, stopped_before_commit, tuples
 
 ODD_TEXTS = [" a ", "a,b", '"', 'a""b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "end\n", "#note", "研究所🦉", "x" * 100_000]
 
@@ -83,6 +84,15 @@ def test_quoted_cells_may_span_lines_and_splits(spark, tmp_path, any_size):
     assert [text for _, _, text in found[80:]] == ["h", '"open', "kept", '"a",b', '"c\nd"', '"never closed', "last"]
 
 
+def test_landing_shuffles_each_line_once_and_never_its_cells(spark, tmp_path):
+    names = [f"model, {n}" if n % 100 else f"model\n\n{n}" for n in range(300)]
+    (tmp_path / "sheet.csv").write_text("Model\n\n" + "".join(f'"{name}"\n' for name in names))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffled:
+        landed = land_sheet_files(spark, f"{tmp_path}/sheet.csv")
+    assert tuples(landed.select("record_no", "model_name")) == list(enumerate(names, start=1))
+    assert len(names) <= shuffled["line_text"] < 1.1 * len(names) and not shuffled["cells"]
+
+
 def test_keyed_json_files_are_read_whole_and_damaged_ones_reported(spark, tmp_path):
     text = json.dumps({"a.b/c": {"hf_status": "ok", "hf_downloads": 3}}, indent=2)
     (tmp_path / "good.json").write_text(text)
